@@ -100,7 +100,10 @@ LEFT JOIN {primary("applprev_1", numbers("annuity_853A", "mainoccupationinc_437A
 
 MODEL_TABLE = f"SELECT * FROM ({FEATURES_OF_ALL_CASES}) WHERE target IS NOT NULL"
 
-NARROWED_FEATURES = f"SELECT case_id, COLUMNS(* EXCLUDE (case_id, target))::FLOAT FROM ({MODEL_TABLE})"
+_FEATURES = "COLUMNS(* EXCLUDE (case_id, target))"
+NARROWED_FEATURES = f"""
+SELECT case_id, coalesce(try_cast({_FEATURES} AS FLOAT), sign({_FEATURES}) * 'inf'::FLOAT) FROM ({MODEL_TABLE})
+"""
 
 
 def _column_figures(table: str, left_out: str) -> str:

@@ -8,7 +8,8 @@ FOLDED_WEEK = "CASE WHEN WEEK_NUM >= 52 THEN WEEK_NUM % 52 ELSE WEEK_NUM END"
 
 
 def number(column: str) -> str:
-    return f"(CASE WHEN NOT isnan({column}) THEN {column} END)"
+    """NaN as null. DuckDB would optimise ``isnan`` away, since Parquet's column statistics do not mention NaN."""
+    return f"(CASE WHEN isfinite({column}) THEN {column} END)"
 
 
 def numbers(*columns: str) -> str:

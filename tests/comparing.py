@@ -56,3 +56,14 @@ def pairwise_auc(scores, labels) -> float | None:
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def lines_of(output: Path) -> list[str]:
+    """The header of a CSV output, then the rows of its part files in name order."""
+    parts = [part.read_text().splitlines() for part in sorted(Path(output).glob("part-*"))]
+    return [parts[0][0], *(line for lines in parts for line in lines[1:])]
+
+
+def files_of(folder: Path) -> dict[Path, int]:
+    """Every file under a folder with its modification time, for checking that nothing was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
