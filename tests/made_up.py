@@ -84,7 +84,7 @@ def lender_tables() -> dict[str, pa.Table]:
             for key in _record_keys(random, name, case)
         ]
         if name == "static_0":
-            rows = [row | {SIGNAL: late_share.get(row["case_id"], 0.5)} for row in rows[6:]] + rows[:6]
+            rows = [row | {SIGNAL: late_share.get(row["case_id"], 0.5)} for row in rows]
             rows[0] |= {SIGNAL: float("nan")}
             rows[1] |= {"maxdebt4_972A": 1e300, "price_1097A": 16777217.0}
         elif name != "static_cb_0":

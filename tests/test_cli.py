@@ -22,4 +22,4 @@ def test_every_parameter_of_a_job_has_an_option(job, capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args([job.__name__, "--help"])
     options = [line for line in capsys.readouterr().out.splitlines() if line.startswith("  --")]
-    assert len(options) == len(inspect.signature(job).parameters) - 1
+    assert len(options) == len({*inspect.signature(job).parameters, "output_dir"} - {"spark"})
