@@ -19,6 +19,7 @@ REGISTRY = "registry"
 
 PATTERN = "pattern"
 VECTOR = "features"
+USED = "used_features"
 FOLD = "fold"
 SCORE = "score"
 

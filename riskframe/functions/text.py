@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 _NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
-_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(\.0+)? *\z"
+_WHOLE_NUMBER = r"\A *[+-]?[0-9]+(\.0+)? *\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -17,15 +17,20 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def looks_like_number(text: str) -> str:
+    """Whether text has the form of a decimal number, whatever its size."""
+    return f"{text} RLIKE r'{_NUMBER}'"
+
+
 def parse_number(text: str) -> str:
     """A finite decimal number, with an optional exponent and outer spaces. Any other text gives null."""
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
+    return f"CASE WHEN {looks_like_number(text)} AND abs({number}) < double('inf') THEN {number} END"
 
 
 def parse_integer(text: str) -> str:
     """A 64-bit integer, exactly, also when written as ``12.0``. Any other text gives null."""
-    return f"try_cast(regexp_extract({text}, r'{_WHOLE_NUMBER}', 1) AS BIGINT)"
+    return f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast(substring_index({text}, '.', 1) AS BIGINT) END"
 
 
 def parse_date(text: str) -> str:

@@ -7,12 +7,16 @@ import io
 import numpy as np
 import pyarrow as pa
 
-from riskframe.columns import KEY, LABEL, VECTOR
+from riskframe.columns import KEY, LABEL, USED, VECTOR
 
 
 def feature_matrix(rows: pa.Table) -> np.ndarray:
-    """The equally long feature arrays of some rows, as one row each of a matrix."""
-    return rows[VECTOR].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    """The equally long feature arrays of one set's rows as a matrix, narrowed to ``used_features`` if given."""
+    matrix = rows[VECTOR].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+    if USED not in rows.column_names:
+        return matrix
+    used = rows[USED][0].as_py()
+    return matrix.take([place for place in range(matrix.shape[1]) if used >> place & 1], axis=1)
 
 
 def examples(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.columns import KEY, LABEL, VECTOR
+from riskframe.columns import KEY
 from riskframe.learning.arrays import examples, from_bytes, to_bytes
 from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.session import parallelism, small_table
@@ -101,7 +101,7 @@ def _packed(rows: DataFrame, keys: Sequence[str], sets: Sequence[tuple[tuple, in
     placed = project(
         rows.join(F.broadcast(small_table(spark, layout, schema)), list(keys)),
         {"block": block, "_task": f"CAST({block} % {tasks} AS INT)"},
-        keep=["set", KEY, LABEL, VECTOR],
+        keep=["set", *(name for name in rows.columns if name not in keys)],
     )
     return placed.repartitionById(tasks, "_task").groupBy("_task", "set", "block").applyInArrow(_pack_block, _BLOCKS)
 

@@ -12,12 +12,12 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from riskframe.columns import KEY, PATTERN, SCORE, VECTOR
+from riskframe.columns import KEY, PATTERN, SCORE, USED, VECTOR
 from riskframe.functions.missing import pattern_names, pattern_values
 from riskframe.learning.sets import SET_ROWS, Learner, TrainingSets
-from riskframe.operators.joins import exclude_keys
+from riskframe.operators.joins import exclude_keys, join_lookup
 from riskframe.operators.patterns import Pools, build_pools
-from riskframe.operators.sampling import MIN_CLASS_ROWS, NEGATIVES_PER_POSITIVE, SEED, downsample, enough_of_both
+from riskframe.operators.sampling import MIN_CLASS_ROWS, NEGATIVES_PER_POSITIVE, SEED, enough_of_both, keep_quotas
 from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.storage import materialize
 
@@ -54,7 +54,7 @@ def pools_for(labelled: DataFrame, scored: DataFrame, holdout: Literal["all", "f
     if holdout != "first":
         raise ValueError(f"holdout must be 'all' or 'first', not {holdout!r}")
     pools = build_pools(labelled, aggregate(scored, [PATTERN], {"_first": f"min({KEY})"}))
-    return replace(pools.without(f"{KEY} = _first"), keys=(PATTERN,))
+    return replace(pools, keys=(PATTERN,)).without(f"{KEY} = _first")
 
 
 def plan_samples(pools: Pools, sampling: Sampling = SEVEN_TO_ONE) -> DataFrame:
@@ -65,16 +65,15 @@ def plan_samples(pools: Pools, sampling: Sampling = SEVEN_TO_ONE) -> DataFrame:
 
 
 def draw_samples(pools: Pools, sampling: Sampling = SEVEN_TO_ONE) -> TrainingSets:
-    """The training sets of all pools at once. Rows keep only the features of the pool's pattern."""
-    rows = pools.rows.where(f"{PATTERN} != 0")
-    if VECTOR in rows.columns:
-        rows = _pattern_features_only(rows)
-    if sampling.ratio is not None:
-        rows = downsample(rows, pools.keys, sampling.ratio, sampling.seed)
-        rows = rows.where(enough_of_both(least=sampling.min_class_rows)).drop("positives", "negatives")
+    """The training sets of all trainable pools at once. Each uses only the features of its pool's pattern."""
     plan = plan_samples(pools, sampling).where("trainable")
+    if sampling.ratio is None:
+        rows = join_lookup(pools.rows, plan.select(*pools.keys), pools.keys, at_most=pools.count)
+    else:
+        quotas = project(plan, {"negatives": "pool_negatives", "quota": "sample_negatives"}, keep=pools.keys)
+        rows = keep_quotas(pools.rows, quotas, pools.keys, pools.count, sampling.seed)
     sizes = project(plan, {SET_ROWS: "pool_positives + sample_negatives"}, keep=pools.keys)
-    return TrainingSets(pools.keys, rows, sizes, sampling.min_class_rows)
+    return TrainingSets(pools.keys, derive_columns(rows, {USED: PATTERN}), sizes, sampling.min_class_rows)
 
 
 def score_by_pattern(
@@ -82,7 +81,8 @@ def score_by_pattern(
 ) -> DataFrame:
     """Add ``score`` and ``sample_rows`` from the model of each case's pattern. Without a model both are 0."""
     filled = {SCORE: f"coalesce({SCORE}, {FALLBACK_SCORE}D)", "sample_rows": "coalesce(fit_rows, 0)"}
-    return derive_columns(learner.score(_pattern_features_only(cases), models, keys), filled)
+    present_only = derive_columns(cases, {VECTOR: pattern_values(VECTOR, PATTERN)})
+    return derive_columns(learner.score(present_only, models, keys), filled)
 
 
 def fit_and_score(cases: DataFrame, pools: Pools, learner: Learner, sampling: Sampling = SEVEN_TO_ONE) -> DataFrame:
@@ -95,7 +95,3 @@ def coefficient_table(models: DataFrame, features: Sequence[str]) -> DataFrame:
     terms = f"array_prepend({pattern_names(PATTERN, features)}, 'intercept')"
     rows = models.selectExpr("*", "posexplode(array_prepend(coefficients, intercept)) AS (position, coefficient)")
     return derive_columns(rows, {"term": f"{terms}[position]"}).drop("intercept", "coefficients")
-
-
-def _pattern_features_only(rows: DataFrame) -> DataFrame:
-    return derive_columns(rows, {VECTOR: pattern_values(VECTOR, PATTERN)})

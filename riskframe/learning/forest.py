@@ -25,7 +25,6 @@ from riskframe.operators.sampling import SEED
 from riskframe.operators.tables import derive_columns, project
 
 _TASK_VALUES = 20_000_000
-_TREE_ROWS_PER_TASK = 200_000
 _MAX_COPIES = 50
 _MLLIB_BINS = 128
 _MLLIB_TREES_PER_FIT = 25
@@ -44,13 +43,12 @@ class Forest:
         """Importances in feature order for ``rows`` complete, labelled cases. They sum to 1, or are all 0."""
         table = project(cases, {VECTOR: float_vector([quoted(name) for name in features])}, keep=[KEY, LABEL])
         fits_a_task = rows <= self.task_rows and rows * len(features) <= _TASK_VALUES
-        per_tree = self._spread_trees(table, rows) if fits_a_task else self._spread_rows(table, len(features))
+        per_tree = self._spread_trees(table) if fits_a_task else self._spread_rows(table, len(features))
         return _shares(sum(per_tree, np.zeros(len(features)))).tolist()
 
-    def _spread_trees(self, table: DataFrame, rows: int) -> list[np.ndarray]:
+    def _spread_trees(self, table: DataFrame) -> list[np.ndarray]:
         trees, depth, seed = self.trees, self.depth, self.seed
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        tasks = min(1 + rows * trees // _TREE_ROWS_PER_TASK, cores, trees, _MAX_COPIES)
+        tasks = min(table.sparkSession.sparkContext.defaultParallelism, trees, _MAX_COPIES)
 
         def grow(copy: pa.Table) -> pa.Table:
             matrix, labels = examples(copy)

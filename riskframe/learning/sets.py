@@ -7,7 +7,7 @@ fitted by passes over the whole cluster. Both ways minimise the same loss over a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import Protocol
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.columns import KEY, LABEL, VECTOR
+from riskframe.columns import KEY, LABEL, USED, VECTOR
 from riskframe.functions.text import quoted
 from riskframe.learning.arrays import examples
 from riskframe.learning.blocks import Blocks
@@ -38,9 +38,10 @@ SETS_PER_WAVE = 128
 class TrainingSets:
     """Training sets, each identified by its values of ``keys``.
 
-    ``rows`` has the keys, ``case_id``, ``target`` and ``features``: an array of finite numbers, equally long within a
-    set. ``sizes`` has the keys and ``set_rows``, an upper bound on the set's rows. A set with fewer than
-    ``min_class_rows`` in either class gets no model.
+    ``rows`` has the keys, ``case_id``, ``target`` and ``features``, an array that is equally long within a set. It may
+    have ``used_features``, a bit mask of the positions that the set's model is to use; those must hold finite numbers.
+    ``sizes`` has the keys and ``set_rows``, an upper bound on the set's rows. A set with fewer than ``min_class_rows``
+    in either class gets no model.
     """
 
     keys: tuple[str, ...]
@@ -53,9 +54,13 @@ class TrainingSets:
         """The sets in ``rows``, with their sizes counted."""
         return cls(tuple(keys), rows, aggregate(rows, keys, {SET_ROWS: "count(*)"}))
 
+    def examples(self) -> DataFrame:
+        """The rows with only the columns that a fit needs."""
+        return self.rows.select(*self.keys, *(name for name in self.rows.columns if name in (KEY, LABEL, VECTOR, USED)))
+
     def stored(self) -> TrainingSets:
         """The same sets with their rows computed once, for fitting several kinds of model."""
-        return replace(self, rows=materialize(self.rows))
+        return replace(self, rows=materialize(self.examples()))
 
 
 class Learner(Protocol):
@@ -82,31 +87,26 @@ class Fitter:
     tasks_per_core: int
 
     def fit(self, sets: TrainingSets) -> DataFrame:
-        rows = sets.rows.select(*sets.keys, KEY, LABEL, VECTOR)
-        sizes = sets.sizes.select(*sets.keys, SET_ROWS)
-        folder = ScratchFolder(rows.sparkSession)
-        largest = self._largest(sizes)
-        if not largest or largest[0][SET_ROWS] <= self.task_rows:
-            return folder.hold(self._fit_small(sets, rows, largest))
-
-        is_large = f"{SET_ROWS} > {self.task_rows}"
-        waves = math.ceil(sizes.where(is_large).count() / SETS_PER_WAVE)
-        wave_of_set = f"IF({is_large}, pmod(hash({', '.join(map(quoted, sets.keys))}), {waves}), -1)"
-        sizes = materialize(derive_columns(sizes, {"_wave": wave_of_set}))
-        rows = join_lookup(rows, sizes, sets.keys)
-        if waves > 1:
-            rows = materialize(rows, partition_by="_wave")
-        if small := self._largest(sizes.where("_wave < 0").drop("_wave")):
-            folder.hold(self._fit_small(sets, rows.where("_wave < 0"), small))
-        for wave in range(waves):
-            if members := sizes.where(f"_wave = {wave}").drop("_wave").collect():
-                models = folder.hold(self._fit_large(sets, rows.where(f"_wave = {wave}"), members))
+        """Large sets go in waves, so that only one wave's rows are ever stored and only its models collected."""
+        spark, rows, sizes = sets.rows.sparkSession, sets.examples(), sets.sizes.select(*sets.keys, SET_ROWS)
+        tasks = self.tasks_per_core * spark.sparkContext.defaultParallelism
+        largest = _largest(sizes, tasks)
+        small = [size for size in largest if size[SET_ROWS] <= self.task_rows]
+        folder = ScratchFolder(spark)
+        if small == largest:
+            return folder.hold(self._fit_small(sets, rows, small))
+
+        small_sizes = sizes.where(f"{SET_ROWS} <= {self.task_rows}")
+        if len(largest) < min(tasks, SETS_PER_WAVE):
+            waves = [largest[: len(largest) - len(small)]]
+        else:
+            waves, small = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}")), _largest(small_sizes, tasks)
+        for wave in waves:
+            models = folder.hold(self._fit_large(sets, rows, wave))
+        if small:
+            models = folder.hold(self._fit_small(sets, join_lookup(rows, small_sizes.drop(SET_ROWS), sets.keys), small))
         return models
 
-    def _largest(self, sizes: DataFrame) -> list[Row]:
-        tasks = self.tasks_per_core * sizes.sparkSession.sparkContext.defaultParallelism
-        return sizes.orderBy(F.desc(SET_ROWS)).limit(tasks).collect()
-
     def _fit_small(self, sets: TrainingSets, rows: DataFrame, largest: list[Row]) -> DataFrame:
         """The largest sets get a task each and start first; the others are spread over the same tasks by hash."""
         keys, least, fit, tasks = list(sets.keys), sets.min_class_rows, self.in_one_task, max(len(largest), 1)
@@ -129,7 +129,8 @@ class Fitter:
 
     def _fit_large(self, sets: TrainingSets, rows: DataFrame, members: list[Row]) -> DataFrame:
         sized = [(member[:-1], member[SET_ROWS]) for member in members]
-        with closing(Blocks(rows, sets.keys, sized, sets.min_class_rows)) as blocks:
+        in_wave = rows.where(F.col(sets.keys[0]).isin([member[0] for member in members]))
+        with closing(Blocks(in_wave, sets.keys, sized, sets.min_class_rows)) as blocks:
             fitted = self.across_tasks(blocks)
         models = [
             (*members[number][:-1], size.rows, size.positives, *fitted[number]) for number, size in blocks.sizes.items()
@@ -140,6 +141,16 @@ class Fitter:
         return _keys_and(sets, f"fit_rows bigint, fit_positives bigint, {self.parameters}")
 
 
+def _largest(sizes: DataFrame, count: int) -> list[Row]:
+    return sizes.orderBy(F.desc(SET_ROWS)).limit(count).collect()
+
+
+def _waves(sizes: DataFrame) -> Iterator[list[Row]]:
+    count = math.ceil(sizes.count() / SETS_PER_WAVE)
+    wave_of_set = f"pmod(hash({', '.join(map(quoted, sizes.columns))}), {count})"
+    return filter(None, (sizes.where(f"{wave_of_set} = {wave}").collect() for wave in range(count)))
+
+
 def _keys_and(sets: TrainingSets, columns: str) -> StructType:
     keys = [f"{quoted(name)} {sets.rows.schema[name].dataType.simpleString()}" for name in sets.keys]
     return StructType.fromDDL(", ".join([*keys, columns]))

@@ -7,11 +7,11 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from riskframe.columns import FOLD, KEY, LABEL, SCORE, VECTOR
+from riskframe.columns import FOLD, SCORE, USED, VECTOR
 from riskframe.learning.boosting import Boosted
 from riskframe.learning.logistic import Logistic, logistic_curve
 from riskframe.learning.sets import Learner, TrainingSets
-from riskframe.operators.sampling import FOLDS, SEED, assign_folds, fold_of_draw
+from riskframe.operators.sampling import FOLDS, SEED, assign_folds
 from riskframe.operators.tables import derive_columns, project
 from riskframe.storage import materialize
 
@@ -45,10 +45,11 @@ class Stacked:
     seed: int = SEED
 
     def fit(self, sets: TrainingSets) -> DataFrame:
-        sets = replace(sets, rows=materialize(self._with_folds(sets).select(*sets.keys, KEY, LABEL, FOLD, VECTOR)))
+        dealt = assign_folds(sets.examples(), sets.keys, self.folds, self.seed, purpose="sample")
+        sets = replace(sets, rows=materialize(dealt))
         variants = leave_folds_out(sets, [NO_FOLD, *range(self.folds)])
         base_models = self.base.fit(variants)
-        out_of_fold = self.base.score(sets.rows, base_models, variants.keys)
+        out_of_fold = self.base.score(sets.rows, base_models, variants.keys).drop(USED)
         meta_models = self.meta.fit(replace(sets, rows=derive_columns(out_of_fold, {VECTOR: f"array({SCORE})"})))
         layers = project(meta_models, {"meta_slope": "coefficients[0]", "meta_intercept": "intercept"}, sets.keys)
         return materialize(base_models.where(f"{FOLD} = {NO_FOLD}").drop(FOLD).join(layers, list(sets.keys)))
@@ -61,9 +62,3 @@ class Stacked:
     def settings(self) -> dict:
         layers = {"base": self.base.settings(), "meta": self.meta.settings()}
         return {"learner": "stacked", "folds": self.folds, "seed": self.seed, **layers}
-
-    def _with_folds(self, sets: TrainingSets) -> DataFrame:
-        """Rows of a drawn sample are already numbered at random, which saves shuffling them again."""
-        if "draw" in sets.rows.columns:
-            return derive_columns(sets.rows, {FOLD: fold_of_draw(self.folds)})
-        return assign_folds(sets.rows, sets.keys, self.folds, self.seed)

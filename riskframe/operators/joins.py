@@ -25,6 +25,16 @@ def star_join(base: DataFrame, sides: Iterable[DataFrame], key: str = KEY) -> Da
     return reduce(lambda joined, side: joined.join(side, key, "left"), sides, base)
 
 
+def with_key_bounds(cases: DataFrame, key: str = KEY) -> DataFrame:
+    """The same rows, with the range of their integer keys stated as a filter.
+
+    Spark carries the filter over to whatever is joined on the key, so an increment of recent cases skips the old files
+    of every source.
+    """
+    lowest, highest = aggregate(cases, [], {"lowest": f"min({quoted(key)})", "highest": f"max({quoted(key)})"}).first()
+    return cases.where("false" if lowest is None else f"{quoted(key)} >= {lowest} AND {quoted(key)} <= {highest}")
+
+
 def heavy_keys(table: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
     """The most frequent keys that have more than so many rows, with their counts, or None if there are none.
 
@@ -86,15 +96,16 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: str = KEY,
+    at_most: int | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     block_rows: int = 10_000,
 ) -> DataFrame:
     """Inner- or left-join on keys that many rows share, such as a pattern.
 
-    The lookup is counted, so it should be cheap to read twice. If it is small it is broadcast; otherwise heavy keys are
-    salted in proportion to their rows.
+    The lookup's rows are counted, unless the caller knows that there are ``at_most`` so many. A small lookup is
+    broadcast; otherwise heavy keys are salted in proportion to their rows.
     """
-    if lookup.count() <= broadcast_rows:
+    if (lookup.count() if at_most is None else at_most) <= broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
     rows, lookup = split_heavy_keys(rows, lookup, keys, block_rows, spread_by)
     return rows.join(lookup, [*keys, BLOCK], how).drop(BLOCK)

@@ -29,7 +29,7 @@ def with_patterns(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return project(table, {PATTERN: null_pattern(values), VECTOR: float_vector(values)}, keep=others)
 
 
-def join_contained(case_patterns: DataFrame, patterns: DataFrame) -> DataFrame:
+def join_contained(case_patterns: DataFrame, patterns: DataFrame, pattern_rows: int | None = None) -> DataFrame:
     """Pair each distinct ``case_pattern`` with the rows of ``patterns`` whose ``pattern`` it contains.
 
     This is an equi-join on a signature: the few features that tell the patterns apart best. A case pattern asks only
@@ -43,7 +43,7 @@ def join_contained(case_patterns: DataFrame, patterns: DataFrame) -> DataFrame:
     contained = f"filter({every_signature}, signature -> signature & {CASE_PATTERN} = signature)"
     asking = derive_columns(case_patterns, {"_signature": f"explode({contained})"})
     offered = derive_columns(patterns, {"_signature": f"{PATTERN} & {max(signatures)}L"})
-    matches = join_lookup(asking, offered, ["_signature"], spread_by=CASE_PATTERN)
+    matches = join_lookup(asking, offered, ["_signature"], spread_by=CASE_PATTERN, at_most=pattern_rows)
     return matches.where(f"{PATTERN} & {CASE_PATTERN} = {PATTERN}").drop("_signature")
 
 
@@ -57,37 +57,44 @@ def _telling_features(patterns: DataFrame) -> list[int]:
 
 @dataclass(frozen=True)
 class Pools:
-    """Training pools, each identified by its values of ``keys``.
+    """At most ``count`` training pools, each identified by its values of ``keys``.
 
-    ``rows`` has one row per pool and case, with the case's own pattern as ``case_pattern``. ``sizes`` has one row per
-    pool, empty ones included, with ``pool_positives`` and ``pool_negatives`` before any case is left out.
+    ``rows`` has one row per pool and case, with the case's own pattern as ``case_pattern``. ``sizes`` has each pool's
+    ``pool_positives`` and ``pool_negatives``.
     """
 
     keys: tuple[str, ...]
+    count: int
     rows: DataFrame
     sizes: DataFrame
 
+    def only(self, condition: str) -> Pools:
+        """The pools whose keys meet a condition."""
+        return replace(self, rows=self.rows.where(condition), sizes=self.sizes.where(condition))
+
     def without(self, condition: str) -> Pools:
         """Leave out of each pool the cases that meet a condition on the case and the pool's keys."""
-        return replace(self, rows=self.rows.where(f"NOT ({condition})"))
+        rows = self.rows.where(f"NOT ({condition})")
+        counts = {f"pool_{name}": count for name, count in class_counts().items()}
+        return replace(self, rows=rows, sizes=materialize(aggregate(rows, self.keys, counts)))
 
 
 def build_pools(training: DataFrame, wanted: DataFrame) -> Pools:
-    """A pool of the training cases for each distinct row of ``wanted``: a ``pattern`` and any further keys.
+    """A pool of the training cases, even if empty, for each distinct row of ``wanted``: a ``pattern`` and other keys.
 
     Containment is settled between distinct patterns, and pool sizes are added up from their counts. Cases are touched
     only when ``rows`` is used, by a join on their own pattern.
     """
-    keys = wanted.columns
-    wanted = materialize(wanted.distinct())
+    keys, wanted = wanted.columns, materialize(wanted.distinct())
+    count = wanted.count()
     cases = training.withColumnRenamed(PATTERN, CASE_PATTERN)
-    links = materialize(join_contained(aggregate(cases, [CASE_PATTERN], class_counts()), wanted))
+    links = materialize(join_contained(aggregate(cases, [CASE_PATTERN], class_counts()), wanted, count))
     sizes = aggregate(
         union_all([links, wanted], fill_missing=True),
         keys,
-        {"pool_positives": "coalesce(sum(positives), 0)", "pool_negatives": "coalesce(sum(negatives), 0)"},
+        {f"pool_{name}": f"coalesce(sum({name}), 0)" for name in class_counts()},
     )
-    return Pools(tuple(keys), join_lookup(cases, links.select(CASE_PATTERN, *keys), [CASE_PATTERN]), sizes)
+    return Pools(tuple(keys), count, join_lookup(cases, links.select(CASE_PATTERN, *keys), [CASE_PATTERN]), sizes)
 
 
 def richest_contained(cases: DataFrame, available: DataFrame) -> DataFrame:

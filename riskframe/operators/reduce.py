@@ -1,7 +1,7 @@
 """Reducing one-to-many histories to one row per case.
 
-Each reduction is a single grouped aggregate. Spark combines rows before it shuffles them, so a case that holds a third
-of a table costs no more than any other. A case's *primary* record is the one whose index is 0. Rows with the same
+Reductions are grouped aggregates. Spark combines rows before it shuffles them, so a case that holds a third of a
+table costs no more than any other. A case's *primary* record is the one whose index is 0. Rows with the same
 indexes are taken to be copies of each other: they count in totals but never repeat a case.
 """
 
@@ -49,14 +49,17 @@ def primary_with_totals(
     return reduced.where(HAS_PRIMARY).drop(HAS_PRIMARY)
 
 
-def first_per_key(
-    history: DataFrame, order: Sequence[str], totals: Mapping[str, str] | None = None, key: str = KEY
-) -> DataFrame:
-    """Each case's first row in the given order, beside ``totals`` over all its rows."""
-    totals = dict(totals or {})
-    fields = [*order, *(name for name in history.columns if name != key and name not in order)]
-    reduced = aggregate(history, [key], {"_first": f"min(struct({', '.join(map(quoted, fields))}))", **totals})
-    return reduced.selectExpr(quoted(key), "_first.*", *map(quoted, totals))
+def first_per_key(history: DataFrame, order: Sequence[str], summed: Sequence[str] = (), key: str = KEY) -> DataFrame:
+    """Each case's first row by the non-null ``order`` columns, beside ``all_<column>`` for the ``summed`` columns.
+
+    One order column is settled at a time, the last first, which Spark does by hashing and without sorting the rows.
+    """
+    totals, carried = totals_of(summed), [name for name in history.columns if name != key and name not in order]
+    for level, column in reversed(list(enumerate(order))):
+        first = {name: f"min_by({quoted(name)}, {quoted(column)})" for name in carried}
+        history = aggregate(history, [key, *order[:level]], {column: f"min({quoted(column)})", **first, **totals})
+        totals, carried = {name: f"sum({quoted(name)})" for name in totals}, [column, *carried]
+    return history
 
 
 def first_non_null(value: str, order: Sequence[str]) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from riskframe.columns import FOLD, KEY, LABEL
 from riskframe.functions.aggregates import class_counts
 from riskframe.functions.text import literal, quoted
+from riskframe.operators.joins import join_lookup
 from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.session import parallelism
 
@@ -23,6 +24,8 @@ FOLDS = 4
 MIN_CLASS_ROWS = 4
 
 _SLICES_PER_TASK = 4
+# n uniform lots stray further than this over the root of n from their expected places with a chance below 1e-21.
+_LOT_SLACK = 5
 
 
 def _lot(key: str, seed: int, purpose: str) -> str:
@@ -83,6 +86,32 @@ def downsample(
     return number_at_random(cases, "sample", groups, seed, key, label).where(in_sample(ratio, label))
 
 
+def keep_quotas(
+    cases: DataFrame, quotas: DataFrame, groups: Sequence[str], group_count: int, seed: int = SEED
+) -> DataFrame:
+    """The sample of ``downsample`` as a filter, for groups whose sizes are known. The cases are not shuffled.
+
+    ``quotas`` has each group's number of ``negatives`` and how many of them to keep, as a positive ``quota``; other
+    groups are dropped. What is needed per group is the last lot inside the quota. Lots are uniform, so it lies in a
+    narrow band: lots below the band are merely counted, and only the few within it are sorted.
+    """
+    lot = _lot(KEY, seed, "sample")
+
+    def band_edge(side: str, beyond: int) -> str:
+        place = f"quota / negatives {side} {_LOT_SLACK} / sqrt(negatives)"
+        return f"coalesce(try_cast(({place} - 0.5) * {2.0**64}D AS BIGINT), {beyond}L)"
+
+    edges = {"_low": band_edge("-", -(2**63)), "_high": band_edge("+", 2**63 - 1), "_quota": "quota"}
+    negatives = join_lookup(cases.where(f"{LABEL} = 0"), project(quotas, edges, groups), groups, at_most=group_count)
+    near = project(negatives.where(f"{lot} <= _high"), {"_last_lot": f"greatest({lot}, _low)"}, [*groups, "_quota"])
+    counts = aggregate(near, near.columns, {"_cases": "count(*)"})
+    drawn = f"sum(_cases) OVER (PARTITION BY {', '.join(map(quoted, groups))} ORDER BY _last_lot)"
+    reaching = derive_columns(counts, {"_drawn": drawn}).where("_drawn - _cases < _quota AND _quota <= _drawn")
+    last_lots = reaching.select(*groups, "_last_lot")
+    kept = join_lookup(cases, last_lots, groups, at_most=group_count).where(f"{LABEL} = 1 OR {lot} <= _last_lot")
+    return kept.drop("_last_lot")
+
+
 def assign_folds(
     cases: DataFrame,
     groups: Sequence[str] = (),
@@ -90,9 +119,10 @@ def assign_folds(
     seed: int = SEED,
     key: str = KEY,
     label: str = LABEL,
+    purpose: str = "folds",
 ) -> DataFrame:
     """Add ``fold`` and ``class_rows``. Every fold of a group keeps the group's share of positives."""
-    numbered = number_at_random(cases, "folds", groups, seed, key, label)
+    numbered = number_at_random(cases, purpose, groups, seed, key, label)
     added = {FOLD: fold_of_draw(folds), "class_rows": f"IF({quoted(label)} = 1, positives, negatives)"}
     return project(numbered, added, keep=cases.columns)
 

@@ -32,7 +32,7 @@ def aggregate(table: DataFrame, keys: Sequence[str], aggregates: Mapping[str, st
 
 
 def stack(table: DataFrame, rows: Iterable[Mapping[str, str]], keep: Iterable[str] = ()) -> DataFrame:
-    """Turn each row into several: one for each mapping of output names to expressions."""
+    """Turn each row into several, one for each mapping of names to expressions. Aggregates see the whole table."""
     structs = (", ".join(f"{literal(name)}, {sql}" for name, sql in row.items()) for row in rows)
     array = ", ".join(f"named_struct({fields})" for fields in structs)
     return table.selectExpr(*map(quoted, keep), f"inline(array({array}))")

@@ -8,10 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import KEY, LABEL, WEEK
-from riskframe.functions.text import literal, quoted
+from riskframe.functions.text import literal
 from riskframe.operators.patterns import with_patterns
 from riskframe.operators.profile import split_by_null
-from riskframe.operators.tables import derive_columns, split_features_label, stack, union_all
+from riskframe.operators.tables import aggregate, derive_columns, split_features_label, stack, union_all
 from riskframe.plans.features import (
     APPROVED_APPLICATIONS,
     CURRENT_DEBT,
@@ -97,19 +97,24 @@ def compare_train_and_test_tables(spark: SparkSession, input_dir: str) -> DataFr
     dataset = Dataset(spark, input_dir)
     in_test = {f.name: f if f in TRAIN_FEATURES else replace(f, name=f"{f.name}_in_test") for f in TEST_FEATURES}
     test_column = {WEEK: WEEK} | {name: feature.name for name, feature in in_test.items()}
-    table = assemble(dataset, dataset.cases(WEEK, LABEL), list(dict.fromkeys([*TRAIN_FEATURES, *in_test.values()])))
+    features = list(dict.fromkeys([*TRAIN_FEATURES, *in_test.values()]))
+    names = feature_names(features)
+    table = derive_columns(assemble(dataset, dataset.cases(WEEK, LABEL), features), {"is_test": f"{LABEL} IS NULL"})
+    null_shares = {f"null_share_{name}": f"(count(*) - count({name})) / count(*)" for name in names}
+    means = {f"mean_{name}": f"try_divide(sum(double({name})), count({name}))" for name in names}
 
-    def figures(prefix: str, column: str | None, rows: str) -> dict[str, str]:
-        value = f"IF({rows}, CAST({quoted(column)} AS DOUBLE), NULL)" if column else "double(NULL)"
-        is_null = f"IF({rows}, CAST({quoted(column)} IS NULL AS DOUBLE), NULL)" if column else "double(NULL)"
-        return {f"{prefix}_null_share": f"avg({is_null})", f"{prefix}_mean": f"avg({value})"}
+    def figure(kind: str, column: str | None, is_test: bool) -> str:
+        return f"max(IF(is_test = {is_test}, {kind}_{column}, NULL))" if column else "double(NULL)"
 
     comparison = [
-        {"feature": literal(name), "in_test": str(name in test_column)}
-        | figures("train", name, f"{LABEL} IS NOT NULL")
-        | figures("test", test_column.get(name), f"{LABEL} IS NULL")
+        {
+            "feature": literal(name),
+            "in_test": str(name in test_column),
+            "train_null_share": figure("null_share", name, is_test=False),
+            "test_null_share": figure("null_share", test_column.get(name), is_test=True),
+            "train_mean": figure("mean", name, is_test=False),
+            "test_mean": figure("mean", test_column.get(name), is_test=True),
+        }
         for name in feature_names(TRAIN_FEATURES)
     ]
-    return stack(table, comparison).select(
-        "feature", "in_test", "train_null_share", "test_null_share", "train_mean", "test_mean"
-    )
+    return stack(aggregate(table, ["is_test"], null_shares | means), comparison)

@@ -17,23 +17,25 @@ from riskframe.sources.dataset import BASE, SOURCE_TABLES, TAX_REGISTRIES, TAX_T
 def audit_source_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per source the repeated keys, unknown cases, missing primary records and skew that would upset a join."""
     dataset = Dataset(spark, input_dir).open([BASE, *SOURCE_TABLES])
-    record_key = [KEY, REGISTRY, INDEX, SUB_INDEX]
-
-    def keys_of(source: str) -> DataFrame:
-        table = dataset.delivered(source)
-        place = {"place": str(SOURCE_TABLES.index(source))}
-        return project(table, place, keep=[name for name in record_key if name in table.columns])
-
-    rows = union_all(map(keys_of, SOURCE_TABLES), fill_missing=True)
-    records = aggregate(rows, ["place", *record_key], {"copies": "count(*)"})
+    rows = union_all([_record_bits(dataset.delivered(source), source) for source in SOURCE_TABLES], fill_missing=True)
+    runs = aggregate(
+        rows,
+        ["place", KEY, REGISTRY, INDEX, "run"],
+        {
+            "run_rows": "count(*)",
+            "records": "bit_count(bit_or(record_bit))",
+            "primary_rows": "sum(int(is_primary))",
+            "primary_records": "bit_count(bit_or(IF(is_primary, record_bit, 0)))",
+        },
+    )
     per_case = aggregate(
-        records,
+        runs,
         ["place", KEY],
         {
-            "case_rows": "sum(copies)",
-            "repeated": "sum(copies - 1)",
-            "repeated_primary": f"sum(IF({INDEX} = 0, copies - 1, 0))",
-            "has_primary": f"bool_or({INDEX} = 0)",
+            "case_rows": "sum(run_rows)",
+            "repeated": "sum(run_rows - records)",
+            "repeated_primary": "sum(primary_rows - primary_records)",
+            "has_primary": "sum(primary_rows) > 0",
         },
     )
     findings = {
@@ -52,6 +54,19 @@ def audit_source_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     return project(every_source.join(per_source, "place", "left"), zero_if_empty, keep=["source"])
 
 
+def _record_bits(table: DataFrame, source: str) -> DataFrame:
+    """A table's record keys, the last index as a bit within a run of 64, so that a run is shuffled as one row."""
+    key = [name for name in (KEY, REGISTRY, INDEX, SUB_INDEX) if name in table.columns]
+    last_index = key.pop() if depth(source) else "0L"
+    parts = {
+        "place": str(SOURCE_TABLES.index(source)),
+        "run": f"shiftright({last_index}, 6)",
+        "record_bit": f"shiftleft(1L, int({last_index} & 63))",
+        "is_primary": f"{INDEX} = 0" if depth(source) else "boolean(NULL)",
+    }
+    return project(table, parts, keep=key)
+
+
 def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure the missing share of every value column, and mark the numeric ones that are dense enough to screen."""
     dataset = Dataset(spark, input_dir).open(SOURCE_TABLES)

@@ -32,7 +32,7 @@ from riskframe.operators.tables import aggregate, derive_columns, project, split
 from riskframe.plans.assembly import build_model_table, model_inputs, split_model_table
 from riskframe.plans.features import MODEL_FEATURES, feature_names
 from riskframe.plans.patterns import holdout_pools
-from riskframe.session import concurrently, small_table
+from riskframe.session import concurrently, side_by_side, small_table
 from riskframe.sources.csv_files import read_features, write_scores
 from riskframe.sources.dataset import Dataset
 from riskframe.storage import Location, materialize, output_folder, subpath
@@ -52,8 +52,11 @@ def labelled_inputs(spark: SparkSession, input_dir: str, model_table: str | None
 def report_scores(scores: DataFrame, labels: DataFrame, output_dir: str, in_sample: bool = False) -> DataFrame:
     """Write the score file and its AUC, and return the scores with both label and AUC. Every score needs a label."""
     labelled = materialize(align_labels(scores, labels).select(KEY, LABEL, PATTERN, "sample_rows", SCORE))
-    write_scores(labelled, subpath(output_dir, "scores"))
-    figures = area_under_roc(labelled).first().asDict()
+    _, figures = side_by_side(
+        scores.sparkSession,
+        lambda: write_scores(labelled, subpath(output_dir, "scores")),
+        lambda: area_under_roc(labelled).first().asDict(),
+    )
     Location(scores.sparkSession, subpath(output_dir, "auc.json")).write_record(figures | {"in_sample": in_sample})
     return labelled.withColumn("auc", F.lit(figures["auc"]).cast("double"))
 
@@ -86,9 +89,10 @@ def evaluate_stacked(spark: SparkSession, input_dir: str, output_dir: str | None
     Only each pattern's first case is kept out of its pool, so the AUC is in-sample and is marked as such.
     """
     output, names = output_folder(spark, output_dir), feature_names(MODEL_FEATURES)
-    labelled = materialize(with_patterns(build_model_table(spark, input_dir, output), names))
+    build_model_table(spark, input_dir, output)
     features, labels = split_model_table(spark, subpath(output, "model"), output)
-    unseen = materialize(with_patterns(features, names))
+    labelled = materialize(align_labels(with_patterns(features, names), labels))
+    unseen = labelled.drop(LABEL)
     scores = fit_and_score(unseen, pools_for(labelled, unseen, holdout="first"), LEARNERS["stacked"])
     return report_scores(scores, labels, output, in_sample=True)
 

@@ -34,7 +34,7 @@ def attach_payment_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def first_payment_per_case(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reduce the payment history to each case's first payment of its first contract, beside the case's totals."""
-    return first_per_key(_payments(spark, input_dir), [INDEX, SUB_INDEX], totals_of(PAYMENT_VALUES))
+    return first_per_key(_payments(spark, input_dir), [INDEX, SUB_INDEX], summed=PAYMENT_VALUES)
 
 
 def join_unreduced_history(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import INDEX, KEY, LABEL, MONTH, PATTERN, SHARD, WEEK
+from riskframe.operators.joins import with_key_bounds
 from riskframe.operators.patterns import with_patterns
 from riskframe.operators.tables import aggregate, project, union_all
 from riskframe.plans.features import (
@@ -96,7 +97,7 @@ def load_months(spark: SparkSession, input_dir: str, output_dir: str, months: Se
     dataset, path = Dataset(spark, input_dir), subpath(output_dir, "model_by_month")
     cases = dataset.labelled(MONTH, WEEK)
     cases = cases.where(cases[MONTH].isin(list(months)))
-    rows = assemble(dataset, cases, MODEL_FEATURES)
+    rows = assemble(dataset, with_key_bounds(cases), MODEL_FEATURES)
     writer = rows.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=MONTH)
     for month in set(months) - set(_months_of(cases)):

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.columns import FOLD, HOLDOUT, KEY, LABEL, MONTH, PATTERN, VECTOR, WEEK, value_columns
 from riskframe.functions.missing import PATTERN_BITS, null_pattern, pattern_names
 from riskframe.functions.text import quoted
-from riskframe.learning.by_pattern import SEVEN_TO_ONE, draw_samples, plan_samples
+from riskframe.learning.by_pattern import SEVEN_TO_ONE, plan_samples
 from riskframe.operators.patterns import CASE_PATTERN, Pools, build_pools
-from riskframe.operators.sampling import fold_of_draw
+from riskframe.operators.sampling import downsample, enough_of_both, fold_of_draw
 from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.plans.assembly import model_inputs
 from riskframe.plans.features import AS_DELIVERED, MODEL_FEATURES, Feature, assemble, feature_names
@@ -64,8 +64,9 @@ def plan_pattern_training(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def pattern_training_samples(spark: SparkSession, input_dir: str) -> DataFrame:
     """Draw the seven-to-one sample of every holdout pattern's pool at once, and deal each into four folds."""
-    samples = draw_samples(holdout_pools(_labelled_patterns(spark, input_dir)))
-    return project(samples.rows, {FOLD: fold_of_draw()}, keep=[PATTERN, LABEL, "draw", KEY])
+    pools = holdout_pools(_labelled_patterns(spark, input_dir))
+    samples = downsample(pools.rows, pools.keys).where(enough_of_both())
+    return project(samples, {FOLD: fold_of_draw()}, keep=[PATTERN, LABEL, "draw", KEY])
 
 
 def wide_null_patterns(spark: SparkSession, input_dir: str) -> DataFrame:

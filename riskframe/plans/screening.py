@@ -36,7 +36,7 @@ from riskframe.plans.features import (
     reduce_source,
     with_week_of_year,
 )
-from riskframe.session import concurrently, small_table
+from riskframe.session import concurrently, side_by_side, small_table
 from riskframe.sources.csv_files import write_table
 from riskframe.sources.dataset import BASE, TAX_REGISTRIES, Dataset
 from riskframe.storage import materialize, output_folder, subpath
@@ -137,8 +137,11 @@ def run_screenings(
     def run(name: str) -> list[Ranked]:
         population = screenings[name].population(dataset, cases)
         table = screening_table(population)
-        write_table(table, subpath(output_dir, "screening", name, "table"))
-        ranking = rank_features(table, forest)
+        ranking, _ = side_by_side(
+            dataset.spark,
+            lambda: rank_features(table, forest),
+            lambda: write_table(table, subpath(output_dir, "screening", name, "table")),
+        )
         if screenings[name].segment and not ranking[0].fit_rows and population.isEmpty():
             ranking = []
         report = small_table(dataset.spark, ranking, _RANKING).coalesce(1)

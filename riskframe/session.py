@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,13 +16,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+# One assembly generates about as many classes as Spark keeps by default, so each job would compile them anew.
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "5000"}
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Per-case stream state is kept on disk unless the cluster chooses otherwise."""
-    builder = SparkSession.builder.appName("riskframe").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("riskframe").config(map={**_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if not spark.sparkContext.getConf().contains(_STATE_STORE):
         spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
@@ -41,6 +43,11 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run different independent steps at the same time, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few summary rows, whose size Spark knows and which needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,7 +9,15 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType, NullType, Num
 
 from riskframe.columns import STRUCTURE_TYPES, SchemaError, require_columns
 from riskframe.functions.missing import without_nan
-from riskframe.functions.text import or_fail, parse_boolean, parse_date, parse_integer, parse_number, quoted
+from riskframe.functions.text import (
+    looks_like_number,
+    or_fail,
+    parse_boolean,
+    parse_date,
+    parse_integer,
+    parse_number,
+    quoted,
+)
 from riskframe.operators.tables import aggregate, project, union_all
 
 # The last letter of a column name: date, masked text, category, days past due, amount.
@@ -118,7 +126,7 @@ def _kind_bit(text: str) -> str:
     return f"""CASE
         WHEN {text} IS NULL THEN 0
         WHEN NOT contains({text}, '.') AND {parse_integer(text)} IS NOT NULL THEN 2
-        WHEN {parse_number(text)} IS NOT NULL OR {text} RLIKE r'{_NOT_FINITE}' THEN 4
+        WHEN {looks_like_number(text)} OR {text} RLIKE r'{_NOT_FINITE}' THEN 4
         WHEN {parse_boolean(text)} IS NOT NULL THEN 1
         ELSE 8 END"""
 

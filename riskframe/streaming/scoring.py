@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import KEY, LABEL, PATTERN, SCORE, WEEK
 from riskframe.learning.logistic import Logistic
+from riskframe.operators.joins import with_key_bounds
 from riskframe.plans.assembly import model_inputs
 from riskframe.plans.scoring import open_models
 from riskframe.session import small_table
@@ -32,7 +33,7 @@ def stream_score_cases(
     training.commit("labelled", model_inputs(dataset, dataset.labelled(WEEK)))
 
     def score(arrivals: DataFrame) -> DataFrame:
-        cases = materialize(model_inputs(dataset, arrivals))
+        cases = materialize(model_inputs(dataset, with_key_bounds(arrivals)))
         models.train_missing(training.read(), cases)
         return models.score(cases).select(KEY, PATTERN, "sample_rows", SCORE)
 

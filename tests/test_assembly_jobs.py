@@ -3,6 +3,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from riskframe.operators.joins import with_key_bounds
 from riskframe.plans import assembly, audits, cleaning
 from riskframe.plans.features import MODEL_FEATURES, assemble
 from riskframe.sources.dataset import Dataset
@@ -42,6 +43,13 @@ def test_without_broadcasts_each_table_is_scanned_and_shuffled_once(spark, confi
     assert not re.search(r"Python|SortAggregate|Window|_\d+[DM]\b", plan)
 
 
+def test_the_key_range_of_an_increment_reaches_every_scan(spark, configure, sample_tables):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    dataset = Dataset(spark, sample_tables)
+    plan = physical_plan(assemble(dataset, with_key_bounds(dataset.unlabelled("WEEK_NUM")), MODEL_FEATURES))
+    assert plan.count("GreaterThanOrEqual(case_id") == 11
+
+
 def test_quarantined_rows_are_stored_unaltered(spark, odd_tables, tmp_path):
     with pytest.raises(cleaning.MalformedValues, match="debitcard_1.last30dayturnover_651A"):
         cleaning.quarantine_malformed_values(spark, odd_tables, tmp_path, strict=True)

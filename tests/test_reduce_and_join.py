@@ -51,7 +51,7 @@ def test_a_copied_primary_record_does_not_repeat_its_case(history):
 
 
 def test_the_first_row_keeps_its_own_nulls(history):
-    first = first_per_key(history, ["num_group1"], totals_of(["x"]))
+    first = first_per_key(history, ["num_group1"], summed=["x"])
     assert rows_of(first) == [(1, 0, 10.0, 25.0), (2, 0, None, 0.0), (3, 2, None, 7.0), (9, 0, 1.0, 1.0)]
 
 

@@ -1,8 +1,17 @@
 import numpy as np
 import pytest
 
-from riskframe.operators.sampling import assign_folds, downsample, number_at_random, split_by_class, thin_independently
+from riskframe.operators.sampling import (
+    assign_folds,
+    downsample,
+    keep_quotas,
+    number_at_random,
+    split_by_class,
+    thin_independently,
+)
+from riskframe.operators.tables import union_all
 from riskframe.plans import sampling
+from riskframe.session import small_table
 from tests.comparing import as_pandas, lines_of, physical_plan, rows_of
 
 
@@ -66,3 +75,12 @@ def test_the_sampling_jobs_cover_every_labelled_case(spark, sample_tables, tmp_p
     assert set(lines_of(tmp_path / "sample")[1:]) == {f"{row.case_id},{row.target}" for row in kept.itertuples()}
     for job in (sampling.stratified_folds, sampling.approx_downsample_majority):
         assert sorted(as_pandas(job(spark, sample_tables)).case_id) == sorted(marked.case_id)
+
+
+def test_filtering_by_quota_keeps_the_same_cases_as_numbering_them_all(spark):
+    sizes = {"large": (900, 60_000), "thin": (1, 30_000), "short": (50, 200), "even": (3, 21), "all repaid": (0, 9)}
+    cases = union_all(labelled(spark, *size).selectExpr("*", f"'{pool}' AS pool") for pool, size in sizes.items())
+    plan = [(pool, negatives, min(negatives, 7 * positives)) for pool, (positives, negatives) in sizes.items()]
+    quotas = small_table(spark, plan, "pool string, negatives bigint, quota bigint").where("quota > 0")
+    kept = keep_quotas(cases, quotas, ["pool"], len(sizes))
+    assert rows_of(kept["pool", "case_id"]) == rows_of(downsample(cases, ["pool"])["pool", "case_id"])
