@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from riskframe.columns import KEY
 from riskframe.learning.arrays import examples, from_bytes, to_bytes
 from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.session import parallelism, small_table
-from riskframe.storage import ScratchFolder
+from riskframe.storage import LARGE_ROWS, ScratchFolder
 
 Measure = Callable[..., Iterable[tuple[int, np.ndarray]]]
 Finish = Callable[[int, np.ndarray], np.ndarray]
@@ -28,9 +29,8 @@ Finish = Callable[[int, np.ndarray], np.ndarray]
 FAN_IN = 32
 _MIN_BLOCK_ROWS = 1_000
 _MAX_BLOCK_ROWS = 200_000
-_BLOCKS = "set int, block bigint, rows bigint, positives bigint, arrays array<binary>"
-_SUMS = "set int, block bigint, part bigint, sums binary"
-_LARGE_VALUES = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+_BLOCKS = "set int, rows bigint, positives bigint, arrays array<binary>"
+_SUMS = "set int, lane int, part int, sums binary"
 
 
 class SetSize(NamedTuple):
@@ -45,6 +45,7 @@ class Blocks:
     def __init__(self, rows: DataFrame, keys: Sequence[str], sets: Sequence[tuple[tuple, int]], min_class_rows: int):
         """Pack the rows of ``sets``, given as key values and expected rows. Set ``i`` gets the number ``i``."""
         self._folder = self._table = None
+        self._tasks = parallelism(rows.sparkSession)
         self._store(_packed(rows, keys, sets))
         counts = {"rows": "sum(rows)", "positives": "sum(positives)", "blocks": "count(*)"}
         self.sizes = {
@@ -56,16 +57,17 @@ class Blocks:
     def total(self, sets: Iterable[int], measure: Measure, finish: Finish | None = None) -> dict[tuple, np.ndarray]:
         """One pass: the sums per set and part of what ``measure(set, *arrays)`` yields for each block.
 
-        Sums are added in a tree, so no task receives more than ``FAN_IN`` of one kind. ``finish(set, sums)`` shrinks
-        each total on the executors before it is collected.
+        Each task adds up its own blocks. The tasks' sums are then added in a tree, ``FAN_IN`` at a time, and
+        ``finish(set, sums)`` shrinks each total before it is collected.
         """
         sets = frozenset(sets)
         finish = finish or (lambda _, sums: sums)
         sums = self._table.mapInArrow(partial(_measure_blocks, sets, measure), _SUMS)
-        if sum(self.sizes[number].blocks for number in sets) <= FAN_IN:
+        senders = [min(self.sizes[number].blocks, self._tasks) for number in sets]
+        if sum(senders) <= FAN_IN:
             totals = _added(((row.set, row.part), from_bytes(row.sums)) for row in sums.collect())
             return {(number, part): finish(number, total) for (number, part), total in totals.items()}
-        lanes = max(self.sizes[number].blocks for number in sets)
+        lanes = self._tasks if max(senders) > FAN_IN else 1
         while lanes > FAN_IN:
             lanes = math.ceil(lanes / FAN_IN)
             sums = _add_lanes(sums, lanes, lambda _, total: total)
@@ -82,7 +84,7 @@ class Blocks:
 
     def _store(self, table: DataFrame) -> None:
         folder = ScratchFolder(table.sparkSession)
-        stored = folder.hold(table, **_LARGE_VALUES).persist()
+        stored = folder.hold(table, **LARGE_ROWS).coalesce(self._tasks).persist()
         self.close()
         self._folder, self._table = folder, stored
 
@@ -96,11 +98,11 @@ def _packed(rows: DataFrame, keys: Sequence[str], sets: Sequence[tuple[tuple, in
         layout.append((*key, number, blocks, math.ceil(size / block_rows)))
         blocks += layout[-1][-1]
     schema = rows.select(*keys).schema.add("set", "integer").add("_first", "long").add("_blocks", "long")
-    tasks = min(blocks, 4 * parallelism(spark))
+    tasks = min(blocks, parallelism(spark))
     block = f"(_first + pmod(xxhash64({KEY}), _blocks))"
     placed = project(
         rows.join(F.broadcast(small_table(spark, layout, schema)), list(keys)),
-        {"block": block, "_task": f"CAST({block} % {tasks} AS INT)"},
+        {"block": block, "_task": f"CAST({block} * {tasks} DIV {blocks} AS INT)"},
         keep=["set", *(name for name in rows.columns if name not in keys)],
     )
     return placed.repartitionById(tasks, "_task").groupBy("_task", "set", "block").applyInArrow(_pack_block, _BLOCKS)
@@ -109,7 +111,7 @@ def _packed(rows: DataFrame, keys: Sequence[str], sets: Sequence[tuple[tuple, in
 def _pack_block(rows: pa.Table) -> pa.Table:
     matrix, labels = examples(rows)
     return (
-        rows.select(["set", "block"])
+        rows.select(["set"])
         .slice(0, 1)
         .append_column("rows", [[len(labels)]])
         .append_column("positives", [[int(labels.sum())]])
@@ -129,16 +131,14 @@ def _change_blocks(sets: frozenset[int], change: Callable, batches: Iterable) ->
 
 
 def _measure_blocks(sets: frozenset[int], measure: Measure, batches: Iterable) -> Iterator[pa.RecordBatch]:
-    for _, block in _each_block(sets, batches):
-        parts, sums = zip(*measure(block["set"], *map(from_bytes, block["arrays"])))
-        yield pa.record_batch(
-            {
-                "set": pa.array([block["set"]] * len(parts), pa.int32()),
-                "block": [block["block"]] * len(parts),
-                "part": parts,
-                "sums": [to_bytes(array) for array in sums],
-            }
-        )
+    totals = _added(
+        ((block["set"], TaskContext.get().partitionId(), part), sums)
+        for _, block in _each_block(sets, batches)
+        for part, sums in measure(block["set"], *map(from_bytes, block["arrays"]))
+    )
+    if totals:
+        keys = [pa.array(column, pa.int32()) for column in zip(*totals)]
+        yield pa.record_batch([*keys, list(map(to_bytes, totals.values()))], ["set", "lane", "part", "sums"])
 
 
 def _added(contributions: Iterable[tuple[tuple, np.ndarray]]) -> dict[tuple, np.ndarray]:
@@ -154,4 +154,4 @@ def _add_lanes(sums: DataFrame, lanes: int, finish: Finish) -> DataFrame:
         first = lane.slice(0, 1).drop_columns("sums")
         return first.append_column("sums", pa.array([to_bytes(finish(first["set"][0].as_py(), total))]))
 
-    return derive_columns(sums, {"block": f"block % {lanes}"}).groupBy("set", "block", "part").applyInArrow(add, _SUMS)
+    return derive_columns(sums, {"lane": f"lane % {lanes}"}).groupBy("set", "lane", "part").applyInArrow(add, _SUMS)

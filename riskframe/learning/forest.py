@@ -62,8 +62,14 @@ class Forest:
         return [np.array(shares) for _, shares in sorted(grown.collect())]
 
     def _spread_rows(self, table: DataFrame, features: int) -> list[np.ndarray]:
-        """Trees are fitted a few at a time, since MLlib holds all nodes of a forest in one JVM."""
-        vectors = table.select(LABEL, array_to_vector(VECTOR).alias(VECTOR))
+        """Trees are fitted a few at a time, since MLlib holds all nodes of a forest in one JVM.
+
+        Every partition sends histograms for all open nodes, so there is just one per core. MLlib draws its samples by
+        position, so rows are put in key order, which makes a recomputed partition draw the same again.
+        """
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        ordered = table.repartition(cores, KEY).sortWithinPartitions(KEY)
+        vectors = ordered.select(LABEL, array_to_vector(VECTOR).alias(VECTOR))
         per_tree = []
         for first in range(0, self.trees, _MLLIB_TREES_PER_FIT):
             classifier = RandomForestClassifier(

@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -27,7 +28,7 @@ from riskframe.operators.joins import join_lookup
 from riskframe.operators.sampling import MIN_CLASS_ROWS
 from riskframe.operators.tables import aggregate, derive_columns
 from riskframe.session import small_table
-from riskframe.storage import ScratchFolder, materialize
+from riskframe.storage import LARGE_ROWS, ScratchFolder, materialize
 
 SET_ROWS = "set_rows"
 TASK_ROWS = 500_000
@@ -92,9 +93,9 @@ class Fitter:
         tasks = self.tasks_per_core * spark.sparkContext.defaultParallelism
         largest = _largest(sizes, tasks)
         small = [size for size in largest if size[SET_ROWS] <= self.task_rows]
-        folder = ScratchFolder(spark)
+        keep = partial(ScratchFolder(spark).hold, **LARGE_ROWS)
         if small == largest:
-            return folder.hold(self._fit_small(sets, rows, small))
+            return keep(self._fit_small(sets, rows, small))
 
         small_sizes = sizes.where(f"{SET_ROWS} <= {self.task_rows}")
         if len(largest) < min(tasks, SETS_PER_WAVE):
@@ -102,9 +103,9 @@ class Fitter:
         else:
             waves, small = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}")), _largest(small_sizes, tasks)
         for wave in waves:
-            models = folder.hold(self._fit_large(sets, rows, wave))
+            models = keep(self._fit_large(sets, rows, wave))
         if small:
-            models = folder.hold(self._fit_small(sets, join_lookup(rows, small_sizes.drop(SET_ROWS), sets.keys), small))
+            models = keep(self._fit_small(sets, join_lookup(rows, small_sizes.drop(SET_ROWS), sets.keys), small))
         return models
 
     def _fit_small(self, sets: TrainingSets, rows: DataFrame, largest: list[Row]) -> DataFrame:

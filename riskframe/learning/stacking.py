@@ -13,7 +13,7 @@ from riskframe.learning.logistic import Logistic, logistic_curve
 from riskframe.learning.sets import Learner, TrainingSets
 from riskframe.operators.sampling import FOLDS, SEED, assign_folds
 from riskframe.operators.tables import derive_columns, project
-from riskframe.storage import materialize
+from riskframe.storage import LARGE_ROWS, materialize
 
 NO_FOLD = -1
 
@@ -52,7 +52,8 @@ class Stacked:
         out_of_fold = self.base.score(sets.rows, base_models, variants.keys).drop(USED)
         meta_models = self.meta.fit(replace(sets, rows=derive_columns(out_of_fold, {VECTOR: f"array({SCORE})"})))
         layers = project(meta_models, {"meta_slope": "coefficients[0]", "meta_intercept": "intercept"}, sets.keys)
-        return materialize(base_models.where(f"{FOLD} = {NO_FOLD}").drop(FOLD).join(layers, list(sets.keys)))
+        refitted = base_models.where(f"{FOLD} = {NO_FOLD}").drop(FOLD)
+        return materialize(refitted.join(layers, list(sets.keys)), **LARGE_ROWS)
 
     def score(self, rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Adds ``base_score``, ``meta_slope`` and ``meta_intercept`` beside the score."""

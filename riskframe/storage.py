@@ -8,6 +8,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark decodes thousands of rows of a row group at once, so rows that hold whole models or blocks need small groups.
+LARGE_ROWS = {
+    "parquet.block.size": str(2 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary": "false",
+}
+
 
 def subpath(folder: str, *names: str) -> str:
     """The path or URI of something inside ``folder``."""
@@ -75,9 +83,9 @@ class ScratchFolder(Location):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def hold(self, table: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
-        """Write ``table`` here as Parquet and return the written copy."""
-        table.write.options(**options).parquet(self.path, mode="append", partitionBy=partition_by)
+    def hold(self, table: DataFrame, **options: str) -> DataFrame:
+        """Add ``table`` to the Parquet files here, and return all that they hold."""
+        table.write.options(**options).parquet(self.path, mode="append")
         return table.sparkSession.read.schema(table.schema).parquet(self.path)
 
     def remove(self) -> None:
@@ -107,12 +115,12 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen) if chosen else new_folder(spark, "output")
 
 
-def materialize(table: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(table: DataFrame, **options: str) -> DataFrame:
     """Compute a table once into the shared folder.
 
     Later steps read only the columns they need, and losing an executor never repeats the work behind the table.
     """
-    return ScratchFolder(table.sparkSession).hold(table, partition_by)
+    return ScratchFolder(table.sparkSession).hold(table, **options)
 
 
 class SettingsMismatch(ValueError):
