@@ -51,6 +51,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     cleaning.audit_category_codes,
     cleaning.apply_custom_recodes,
     audits.audit_source_keys,
+    audits.audit_record_dates,
     audits.null_profile,
     audits.source_coverage,
     audits.class_counts_by_week,
@@ -89,12 +90,16 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     evaluation.evaluate_boosted,
     evaluation.evaluate_stacked,
     evaluation.evaluate_files,
+    evaluation.evaluate_out_of_time,
     evaluation.compare_learners,
     evaluation.cross_validate_patterns,
     evaluation.holdout_leakage_gap,
     evaluation.auc_by_pattern,
+    evaluation.score_calibration,
     evaluation.score_on_full_pools,
     scoring.score_new_cases,
+    scoring.train_pattern_models,
+    scoring.score_from_store,
     scoring.score_with_saved_models,
     scoring.resume_pattern_training,
     scoring.pattern_logistic_coefficients,
@@ -103,6 +108,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     separation.weekly_auc,
     separation.feature_auc,
     separation.approx_feature_auc,
+    separation.feature_drift,
     ingest.stream_typed_ingest,
     totals.stream_payment_totals,
     totals.stream_approved_applications,
@@ -118,6 +124,7 @@ _OPTIONS = {
     "learner": ("--learner", {"choices": list(evaluation.LEARNERS)}),
     "holdout": ("--holdout", {"choices": ["all", "first"], "help": "which scored cases are kept out of training"}),
     "months": ("--months", {"type": int, "nargs": "+", "help": "decision months to rebuild, as yyyyMM"}),
+    "weeks": ("--weeks", {"type": int, "help": "how many of the last labelled weeks to hold out"}),
     "score": ("--score", {"help": "the application column to use as the risk score"}),
     "strict": ("--strict", {"action": "store_true", "help": "fail on a value that does not fit"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "most files to take into one batch"}),

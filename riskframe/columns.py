@@ -11,6 +11,7 @@ KEY = "case_id"
 LABEL = "target"
 WEEK = "WEEK_NUM"
 MONTH = "MONTH"
+DECISION_DATE = "date_decision"
 HOLDOUT = "holdout"
 INDEX = "num_group1"
 SUB_INDEX = "num_group2"

@@ -18,11 +18,11 @@ def without_nan(field: StructField) -> str:
     return f"IF(isnan({name}), NULL, {name})" if isinstance(field.dataType, (DoubleType, FloatType)) else name
 
 
-def null_pattern(values: Sequence[str]) -> str:
-    """A bit mask in which bit ``i`` tells that value ``i`` is not null."""
-    if len(values) > PATTERN_BITS:
-        raise ValueError(f"one pattern covers at most {PATTERN_BITS} features, not {len(values)}")
-    bits = [f"IF({value} IS NULL, 0L, {1 << position}L)" for position, value in enumerate(values)]
+def null_pattern(values: Sequence[str], first_bit: int = 0) -> str:
+    """A bit mask in which bit ``first_bit + i`` tells that value ``i`` is not null."""
+    if first_bit + len(values) > PATTERN_BITS:
+        raise ValueError(f"one pattern covers at most {PATTERN_BITS} features, not {first_bit + len(values)}")
+    bits = [f"IF({value} IS NULL, 0L, {1 << position}L)" for position, value in enumerate(values, first_bit)]
     return f"({' | '.join(bits) or '0L'})"
 
 

@@ -12,11 +12,11 @@ from riskframe.columns import KEY, LABEL, USED, VECTOR
 
 def feature_matrix(rows: pa.Table) -> np.ndarray:
     """The equally long feature arrays of one set's rows as a matrix, narrowed to ``used_features`` if given."""
-    matrix = rows[VECTOR].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
-    if USED not in rows.column_names:
-        return matrix
-    used = rows[USED][0].as_py()
-    return matrix.take([place for place in range(matrix.shape[1]) if used >> place & 1], axis=1)
+    width = len(rows[VECTOR][0])
+    used = rows[USED][0].as_py() if USED in rows.column_names else -1
+    places = [place for place in range(width) if used >> place & 1]
+    chunks = (chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) for chunk in rows[VECTOR].chunks)
+    return np.concatenate([chunk.take(places, axis=1) for chunk in chunks])
 
 
 def examples(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -49,7 +49,7 @@ class Stacked:
         sets = replace(sets, rows=materialize(dealt))
         variants = leave_folds_out(sets, [NO_FOLD, *range(self.folds)])
         base_models = self.base.fit(variants)
-        out_of_fold = self.base.score(sets.rows, base_models, variants.keys).drop(USED)
+        out_of_fold = self.base.score(sets.rows, base_models.where(f"{FOLD} != {NO_FOLD}"), variants.keys).drop(USED)
         meta_models = self.meta.fit(replace(sets, rows=derive_columns(out_of_fold, {VECTOR: f"array({SCORE})"})))
         layers = project(meta_models, {"meta_slope": "coefficients[0]", "meta_intercept": "intercept"}, sets.keys)
         refitted = base_models.where(f"{FOLD} = {NO_FOLD}").drop(FOLD)

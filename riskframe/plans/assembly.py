@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.columns import KEY, LABEL, WEEK
+from riskframe.columns import KEY, LABEL, PATTERN, WEEK
+from riskframe.functions.missing import null_pattern
 from riskframe.functions.text import literal
 from riskframe.operators.patterns import with_patterns
 from riskframe.operators.profile import split_by_null
-from riskframe.operators.tables import aggregate, derive_columns, split_features_label, stack, union_all
+from riskframe.operators.tables import aggregate, derive_columns, project, split_features_label, stack, union_all
 from riskframe.plans.features import (
     APPROVED_APPLICATIONS,
     CURRENT_DEBT,
@@ -26,7 +28,7 @@ from riskframe.plans.features import (
 )
 from riskframe.session import concurrently
 from riskframe.sources.csv_files import read_features, write_table
-from riskframe.sources.dataset import Dataset
+from riskframe.sources.dataset import TAX_TABLE, Dataset
 from riskframe.sources.schema import to_float32
 from riskframe.storage import materialize, output_folder, subpath
 
@@ -44,6 +46,25 @@ def model_inputs(dataset: Dataset, cases: DataFrame, features: Sequence[Feature]
     return with_patterns(assemble(dataset, cases, features), feature_names(features))
 
 
+def model_patterns(dataset: Dataset, cases: DataFrame) -> DataFrame:
+    """Cases that have their week, with just the ``pattern`` of their model features.
+
+    Sources are reduced to bit masks, so no value is shuffled. A total is present for every case that its source covers,
+    so the columns behind it are not even read.
+    """
+    masks, bit = [], 1
+    for _, run in groupby(MODEL_FEATURES, key=lambda f: f.name if f.source == TAX_TABLE else (f.source, f.is_total)):
+        features = list(run)
+        if features[0].is_total:
+            inputs, sql = (), f"max({null_pattern(['0'] * len(features), bit)})"
+        else:
+            inputs, sql = tuple(chain(*(f.inputs for f in features))), null_pattern([f.sql for f in features], bit)
+        masks.append(replace(features[0], name=f"bits_from_{bit}", inputs=inputs, sql=sql))
+        bit += len(features)
+    pattern = " | ".join([null_pattern([WEEK]), *(f"coalesce({mask.name}, 0L)" for mask in masks)])
+    return project(assemble(dataset, cases, masks), {PATTERN: pattern}, keep=cases.drop(WEEK).columns)
+
+
 def case_credit_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each application its week of the year, current debt, approved earlier applications and total deposits."""
     dataset = Dataset(spark, input_dir)

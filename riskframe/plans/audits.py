@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.columns import INDEX, KEY, LABEL, MONTH, REGISTRY, SUB_INDEX, WEEK, value_columns
+from riskframe.columns import DECISION_DATE, INDEX, KEY, LABEL, MONTH, PATTERN, REGISTRY, SUB_INDEX, WEEK, value_columns
 from riskframe.functions.aggregates import class_counts
+from riskframe.functions.missing import has_feature
 from riskframe.functions.text import literal
 from riskframe.operators.profile import null_shares, numeric_columns
 from riskframe.operators.tables import aggregate, derive_columns, project, stack, union_all
-from riskframe.plans.features import MODEL_FEATURES, assemble, feature_names, with_week_of_year
+from riskframe.plans.assembly import model_patterns
+from riskframe.plans.features import MODEL_FEATURES, feature_names, with_week_of_year
 from riskframe.session import concurrently, small_table
 from riskframe.sources.dataset import BASE, SOURCE_TABLES, TAX_REGISTRIES, TAX_TABLE, Dataset, depth
+from riskframe.sources.schema import cast_by_suffix, cast_columns, suffix_type
 
 
 def audit_source_keys(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -131,8 +134,36 @@ def class_counts_by_week(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def monthly_feature_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track the missing share of each model feature by month, to see sources start, fade or fail."""
-    dataset = Dataset(spark, input_dir)
-    table = assemble(dataset, dataset.cases(MONTH, WEEK), MODEL_FEATURES)
-    return null_shares(table, feature_names(MODEL_FEATURES), [MONTH]).withColumnsRenamed(
+    dataset, names = Dataset(spark, input_dir), feature_names(MODEL_FEATURES)
+    marks = {name: f"IF({has_feature(PATTERN, place)}, 1, NULL)" for place, name in enumerate(names)}
+    table = project(model_patterns(dataset, dataset.cases(MONTH, WEEK)), marks, keep=[MONTH])
+    return null_shares(table, names, [MONTH]).withColumnsRenamed(
         {"column_name": "feature", "row_count": "cases", "null_rows": "null_cases"}
     )
+
+
+def audit_record_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count per date column the records that are dated after their case's decision, and so may leak its outcome.
+
+    Only valid dates of known cases count. Records are counted per case and day first, so no case is heavy in the join.
+    """
+    dataset = Dataset(spark, input_dir).open([BASE, *SOURCE_TABLES])
+
+    def days_of(source: str, column: str) -> DataFrame:
+        dates = cast_by_suffix(dataset.delivered(source, [KEY, column]))
+        return project(dates, {"source": literal(source), "column_name": literal(column), "day": column}, keep=[KEY])
+
+    records = union_all(
+        days_of(source, field.name)
+        for source in SOURCE_TABLES
+        for field in dataset.delivered(source).schema
+        if suffix_type(field) == "date"
+    )
+    per_day = aggregate(records, records.columns, {"day_rows": "count(day)"}).where("day_rows > 0")
+    decided = per_day.join(cast_columns(dataset.cases(DECISION_DATE), {DECISION_DATE: "date"}).dropna(), KEY)
+    figures = {
+        "dated_rows": "sum(day_rows)",
+        "rows_after_decision": f"sum(IF(day > {DECISION_DATE}, day_rows, 0))",
+        "most_days_after": f"greatest(max(datediff(day, {DECISION_DATE})), 0)",
+    }
+    return aggregate(decided, ["source", "column_name"], figures)

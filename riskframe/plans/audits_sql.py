@@ -1,7 +1,8 @@
 """The reports on sources and features, restated in DuckDB SQL."""
 
 from riskframe.plans.assembly_sql import FEATURES_OF_ALL_CASES
-from riskframe.plans.common_sql import FOLDED_WEEK, appended
+from riskframe.plans.cleaning_sql import PARSED_TEXT
+from riskframe.plans.common_sql import FOLDED_WEEK, appended, date_of
 
 _LISTS = ["person_1", "applprev_1", "other_1", "deposit_1", "debitcard_1", "credit_bureau_a_1", "credit_bureau_b_1"]
 _RECORD_KEYS = {
@@ -79,3 +80,15 @@ FROM (
 )
 JOIN case_base USING (case_id) GROUP BY MONTH, feature
 """
+
+RECORDS_AFTER_DECISION = appended(
+    f"""
+    SELECT '{table}' AS source, '{column}' AS column_name, count(days) AS dated_rows,
+           count(*) FILTER (days > 0) AS rows_after_decision, greatest(max(days), 0)::INTEGER AS most_days_after
+    FROM (SELECT {date_of(column)} - {date_of("date_decision")} AS days FROM {table} JOIN case_base USING (case_id))
+    HAVING count(days) > 0
+    """
+    for table, columns in PARSED_TEXT.items()
+    for column in columns
+    if column.endswith("D")
+)

@@ -11,7 +11,7 @@ from riskframe.operators.recode import map_values, pipe
 from riskframe.operators.reduce import first_non_null
 from riskframe.operators.tables import aggregate, project, stack, union_all
 from riskframe.plans.features import CATEGORIES
-from riskframe.session import concurrently
+from riskframe.session import concurrently, small_table
 from riskframe.sources.csv_files import replace_output
 from riskframe.sources.dataset import SOURCE_TABLES, Dataset
 from riskframe.sources.schema import (
@@ -30,6 +30,10 @@ _CODED_COLUMNS = {"familystate_447L": "person_1", "incometype_1044T": "person_1"
 _PRODUCT_CODES = {"GOODS": 0.0, "CASH": 1.0, "REVOLVING": 2.0}
 _FLAG_CODES = {"false": 0.0, "true": 1.0}
 
+_OFFENCES = f"{KEY} bigint, source string, column_name string, raw_value string, expected_type string"
+_VERDICTS = """source string, column_name string, filled_rows bigint, boolean_rows bigint, number_rows bigint,
+    resolved_type string, first_value string"""
+
 
 class MalformedValues(ValueError):
     """A column holds text that is not the date or number that its name promises."""
@@ -37,14 +41,13 @@ class MalformedValues(ValueError):
 
 def type_bureau_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Type every column of the credit bureau's summary by the last letter of its name."""
-    dataset = Dataset(spark, input_dir)
-    return cast_by_suffix(dataset.table("static_cb_0"))
+    return cast_by_suffix(Dataset(spark, input_dir).table("static_cb_0"))
 
 
 def infer_loose_types(spark: SparkSession, input_dir: str) -> DataFrame:
     """Judge from all its values whether each loosely typed text column is boolean, numeric or text."""
     dataset = Dataset(spark, input_dir).open(_LOOSELY_TYPED_SOURCES)
-    verdicts = []
+    verdicts = [small_table(spark, [], _VERDICTS)]
     for source in _LOOSELY_TYPED_SOURCES:
         table = dataset.delivered(source)
         order = [name for name in (KEY, INDEX) if name in table.columns]
@@ -93,7 +96,7 @@ def quarantine_malformed_values(
 
     checked = [source for source in SOURCE_TABLES if malformed_tests(dataset.delivered(source))]
     report = aggregate(
-        union_all(concurrently(spark, set_aside, checked)),
+        union_all([small_table(spark, [], _OFFENCES), *concurrently(spark, set_aside, checked)]),
         ["source", "column_name", "raw_value", "expected_type"],
         {"row_count": "count(*)", "first_case_id": f"min({KEY})"},
     )

@@ -31,7 +31,7 @@ LOOSE_TYPE_VERDICTS = appended(
     for column in columns
 )
 
-_PARSED_TEXT = {
+PARSED_TEXT = {
     "static_0": ["lastapplydate_12D"],
     "static_cb_0": ["birthdate_41D", "pensionamount_74A"],
     "person_1": ["birth_33D"],
@@ -57,7 +57,7 @@ MALFORMED_VALUES = appended(
     WHERE {column} IS NOT NULL AND {(date_of if column.endswith("D") else number_of)(column)} IS NULL
     GROUP BY {column}
     """
-    for table, columns in _PARSED_TEXT.items()
+    for table, columns in PARSED_TEXT.items()
     for column in columns
 )
 

@@ -18,6 +18,7 @@ from riskframe.learning.by_pattern import (
     WHOLE_POOLS,
     draw_samples,
     fit_and_score,
+    plan_samples,
     pools_for,
     score_by_pattern,
 )
@@ -37,7 +38,11 @@ from riskframe.sources.csv_files import read_features, write_scores
 from riskframe.sources.dataset import Dataset
 from riskframe.storage import Location, materialize, output_folder, subpath
 
-LEARNERS = {"logistic": Logistic(), "boosted": Boosted(), "stacked": Stacked()}
+LearnerName = Literal["logistic", "boosted", "stacked"]
+LEARNERS: dict[LearnerName, Learner] = {"logistic": Logistic(), "boosted": Boosted(), "stacked": Stacked()}
+
+# The upper ends of the probability bands in which predicted and observed default rates are compared.
+RISK_BANDS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5, 1.0)
 
 
 def labelled_inputs(spark: SparkSession, input_dir: str, model_table: str | None = None) -> DataFrame:
@@ -103,7 +108,7 @@ def evaluate_files(
     cases: str,
     labels: str,
     output_dir: str | None = None,
-    learner: Literal["logistic", "boosted", "stacked"] = "boosted",
+    learner: LearnerName = "boosted",
     holdout: Literal["all", "first"] = "all",
 ) -> DataFrame:
     """Fit on a model table, score a file of cases and report the AUC against a file of labels. All three are CSV."""
@@ -116,12 +121,52 @@ def evaluate_files(
     return report_scores(scores, read_features(spark, labels), output_folder(spark, output_dir), holdout == "first")
 
 
+def evaluate_out_of_time(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    learner: LearnerName = "logistic",
+    weeks: int = 16,
+) -> DataFrame:
+    """Score the last labelled weeks with models fitted on the earlier ones, as they would be used, and report the AUC.
+
+    Unlike a random holdout, this shows what it costs when sources start or fade and new patterns appear.
+    """
+    dataset = Dataset(spark, input_dir)
+    cases = dataset.labelled(WEEK)
+    (last_week,) = aggregate(cases, [], {"last_week": f"coalesce(max({WEEK}), 0)"}).first()
+    labelled = materialize(model_inputs(dataset, derive_columns(cases, {HOLDOUT: f"{WEEK} > {last_week - weeks}"})))
+    return evaluate_holdout(labelled, LEARNERS[learner], output_folder(spark, output_dir))
+
+
+def score_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Turn the logistic holdout scores into default probabilities, and compare them with the outcomes per risk band.
+
+    Thinning a pool's negatives inflates the odds by a known factor, which is divided out again. Cases without a model
+    have no probability, and form the band whose ``band_up_to`` is null.
+    """
+    labelled = labelled_inputs(spark, input_dir)
+    pools = holdout_pools(labelled)
+    kept = {"kept_share": "IF(trainable, sample_negatives / pool_negatives, NULL)"}
+    cases = join_lookup(labelled.where(HOLDOUT), project(plan_samples(pools), kept, [PATTERN]), [PATTERN])
+    probability = f"{SCORE} * kept_share / ({SCORE} * kept_share + (1 - {SCORE}))"
+    band = f"CASE {' '.join(f'WHEN probability <= {end}D THEN {end}D' for end in RISK_BANDS)} END"
+    scored = derive_columns(fit_and_score(cases, pools, LEARNERS["logistic"]), {"probability": probability})
+    figures = {
+        "cases": "count(*)",
+        "mean_score": f"avg({SCORE})",
+        "mean_probability": "avg(probability)",
+        "default_rate": f"avg({LABEL})",
+    }
+    return aggregate(derive_columns(scored, {"band_up_to": band}), ["band_up_to"], figures)
+
+
 def score_on_full_pools(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the holdout cases with logistic models fitted on whole pools, so that scores are default probabilities."""
     labelled = labelled_inputs(spark, input_dir)
     pools = holdout_pools(labelled)
     sizes = project(pools.sizes, {"pool_rows": "pool_positives + pool_negatives"}, keep=[PATTERN, "pool_positives"])
-    cases = join_lookup(labelled.where(HOLDOUT), sizes, [PATTERN])
+    cases = join_lookup(labelled.where(HOLDOUT), sizes, [PATTERN], at_most=pools.count)
     scored = fit_and_score(cases, pools, LEARNERS["logistic"], WHOLE_POOLS)
     return scored.select(KEY, LABEL, PATTERN, "pool_rows", "pool_positives", SCORE)
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.columns import FOLD, HOLDOUT, KEY, LABEL, MONTH, PATTERN, VECTOR, WEEK, value_columns
+from riskframe.columns import FOLD, HOLDOUT, KEY, LABEL, MONTH, PATTERN, WEEK, value_columns
 from riskframe.functions.missing import PATTERN_BITS, null_pattern, pattern_names
 from riskframe.functions.text import quoted
 from riskframe.learning.by_pattern import SEVEN_TO_ONE, plan_samples
 from riskframe.operators.patterns import CASE_PATTERN, Pools, build_pools
 from riskframe.operators.sampling import downsample, enough_of_both, fold_of_draw
 from riskframe.operators.tables import aggregate, derive_columns, project
-from riskframe.plans.assembly import model_inputs
+from riskframe.plans.assembly import model_patterns
 from riskframe.plans.features import AS_DELIVERED, MODEL_FEATURES, Feature, assemble, feature_names
 from riskframe.sources.dataset import Dataset
 from riskframe.storage import materialize
@@ -28,7 +28,7 @@ def holdout_pools(labelled: DataFrame) -> Pools:
 def case_null_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Label every case with the set of model features that it has, which decides the model that scores it."""
     dataset = Dataset(spark, input_dir)
-    cases = model_inputs(dataset, dataset.cases(WEEK))
+    cases = model_patterns(dataset, dataset.cases(WEEK))
     return project(cases, {"present_features": f"bit_count({PATTERN})"}, keep=[KEY, PATTERN])
 
 
@@ -36,7 +36,7 @@ def distinct_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the patterns with their labelled and unlabelled cases: how many models are needed, and which are new."""
     dataset = Dataset(spark, input_dir)
     return aggregate(
-        model_inputs(dataset, dataset.cases(WEEK, LABEL)),
+        model_patterns(dataset, dataset.cases(WEEK, LABEL)),
         [PATTERN],
         {
             "features": f"array_join({pattern_names(PATTERN, feature_names(MODEL_FEATURES))}, ',')",
@@ -101,7 +101,7 @@ def approx_pattern_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _labelled_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     dataset = Dataset(spark, input_dir)
-    return materialize(model_inputs(dataset, dataset.labelled(WEEK, HOLDOUT)).drop(VECTOR))
+    return materialize(model_patterns(dataset, dataset.labelled(WEEK, HOLDOUT)))
 
 
 def _wide_masks(dataset: Dataset, *columns: str) -> tuple[DataFrame, list[Feature]]:

@@ -39,7 +39,7 @@ from riskframe.plans.features import (
 from riskframe.session import concurrently, side_by_side, small_table
 from riskframe.sources.csv_files import write_table
 from riskframe.sources.dataset import BASE, TAX_REGISTRIES, Dataset
-from riskframe.storage import materialize, output_folder, subpath
+from riskframe.storage import materialize, output_folder, scratch_scope, subpath
 
 FOREST = Forest()
 
@@ -134,6 +134,7 @@ def run_screenings(
     """Run screenings side by side on labelled cases with their week. An empty segment gives an empty ranking."""
     dataset.open([BASE, *(screening.source for screening in screenings.values())])
 
+    @scratch_scope()
     def run(name: str) -> list[Ranked]:
         population = screenings[name].population(dataset, cases)
         table = screening_table(population)

@@ -19,10 +19,18 @@ _TOTAL_DECIMALS = 4
 def roc_auc(spark: SparkSession, input_dir: str, score: str = LATE_PAYMENT_SHARE) -> DataFrame:
     """Compute the exact ROC AUC of an application column, and count the labels and scores that found no partner."""
     dataset = Dataset(spark, input_dir)
-    paired = dataset.labelled().join(_scores(dataset, score), KEY, "full")
-    unpaired = {"unscored_cases": f"count_if({SCORE} IS NULL)", "unlabelled_scores": f"count_if({LABEL} IS NULL)"}
-    both = union_all([area_under_roc(paired), aggregate(paired, [], unpaired)], fill_missing=True)
-    return aggregate(both, [], {name: f"max({name})" for name in both.columns})
+    labels, scores = dataset.labelled(), _scores(dataset, score)
+    parts = [
+        area_under_roc(labels.join(scores, KEY)),
+        aggregate(labels, [], {"labels": "count(*)"}),
+        aggregate(scores, [], {"scores": "count(*)"}),
+    ]
+    figures = {
+        **{name: f"max({name})" for name in parts[0].columns},
+        "unscored_cases": "max(labels) - max(positives + negatives)",
+        "unlabelled_scores": "max(scores) - max(positives + negatives)",
+    }
+    return aggregate(union_all(parts, fill_missing=True), [], figures)
 
 
 def roc_curve(spark: SparkSession, input_dir: str, score: str = LATE_PAYMENT_SHARE) -> DataFrame:
@@ -38,14 +46,20 @@ def weekly_auc(spark: SparkSession, input_dir: str, score: str = LATE_PAYMENT_SH
 
 
 def feature_auc(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute the exact ROC AUC of each model feature alone, among the cases that have it.
+    """Compute the exact ROC AUC of each model feature alone, among the cases that have it."""
+    dataset = Dataset(spark, input_dir)
+    return _auc_of_model_features(dataset, dataset.labelled(WEEK))
+
+
+def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how each model feature has moved from the labelled cases to the new ones that models will score.
 
-    Totals are rounded first, so that equal totals tie whatever the order in which they were added up.
+    ``new_higher_share`` is the share of pairs of a new and a labelled case in which the new one has the higher value,
+    ties counting half. It is 0.5 for a feature that has not moved.
     """
-    dataset, names = Dataset(spark, input_dir), feature_names(MODEL_FEATURES)
-    rounded = {f.name: f"round({f.name}, {_TOTAL_DECIMALS})" for f in MODEL_FEATURES if f.is_total}
-    table = derive_columns(assemble(dataset, dataset.labelled(WEEK), MODEL_FEATURES), rounded)
-    return _for_every_feature(area_under_roc(melt(table, [LABEL], names, SCORE), ["feature"]), names)
+    dataset = Dataset(spark, input_dir)
+    is_new = derive_columns(dataset.cases(WEEK, LABEL), {LABEL: f"int({LABEL} IS NULL)"})
+    return _auc_of_model_features(dataset, is_new).toDF("feature", "new_cases", "labelled_cases", "new_higher_share")
 
 
 def approx_feature_auc(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,6 +74,14 @@ def _scores(dataset: Dataset, column: str) -> DataFrame:
     return reduce_source(dataset, "static_0", copied("static_0", column)).withColumnRenamed(column, SCORE).dropna()
 
 
+def _auc_of_model_features(dataset: Dataset, cases: DataFrame) -> DataFrame:
+    """Totals are rounded first, so that equal totals tie whatever the order in which they were added up."""
+    names = feature_names(MODEL_FEATURES)
+    rounded = {f.name: f"round({f.name}, {_TOTAL_DECIMALS})" for f in MODEL_FEATURES if f.is_total}
+    table = derive_columns(assemble(dataset, cases, MODEL_FEATURES), rounded)
+    return _for_every_feature(area_under_roc(melt(table, [LABEL], names, SCORE), ["feature"]), names)
+
+
 def _for_every_feature(measured: DataFrame, names: list[str]) -> DataFrame:
     """A feature without any value still gets its row."""
     features = small_table(measured.sparkSession, [(name,) for name in names], "feature string")

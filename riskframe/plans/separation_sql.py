@@ -1,6 +1,6 @@
 """ROC measures of single columns, restated in DuckDB SQL."""
 
-from riskframe.plans.assembly_sql import MODEL_TABLE
+from riskframe.plans.assembly_sql import FEATURES_OF_ALL_CASES
 from riskframe.plans.common_sql import auc_by, number
 
 _LATE_SHARES = f"""
@@ -26,16 +26,24 @@ FROM ({_LATE_SHARES}) WHERE score IS NOT NULL AND target IS NOT NULL GROUP BY sc
 
 AUC_BY_WEEK = auc_by(_LATE_SHARES, "WEEK_NUM")
 
-_FEATURE_VALUES = f"""
-SELECT feature, target,
-       CASE WHEN feature = 'deposit' OR starts_with(feature, 'all_') THEN round(amount, 4) ELSE amount END AS score
-FROM (SELECT target, COLUMNS(* EXCLUDE (case_id, target))::DOUBLE FROM ({MODEL_TABLE}))
-UNPIVOT INCLUDE NULLS (amount FOR feature IN (COLUMNS(* EXCLUDE (target))))
-"""
 
-AUC_BY_FEATURE = f"""
-WITH feature_values AS ({_FEATURE_VALUES})
-SELECT feature, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives, auc
-FROM (SELECT DISTINCT feature FROM feature_values)
-LEFT JOIN ({auc_by("FROM feature_values", "feature")}) USING (feature)
+def _auc_by_feature(label: str) -> str:
+    return f"""
+    WITH feature_values AS (
+        SELECT feature, target,
+               if(feature = 'deposit' OR starts_with(feature, 'all_'), round(amount, 4), amount) AS score
+        FROM (SELECT {label} AS target, COLUMNS(* EXCLUDE (case_id, target))::DOUBLE FROM ({FEATURES_OF_ALL_CASES}))
+        UNPIVOT INCLUDE NULLS (amount FOR feature IN (COLUMNS(* EXCLUDE (target))))
+    )
+    SELECT feature, coalesce(positives, 0) AS positives, coalesce(negatives, 0) AS negatives, auc
+    FROM (SELECT DISTINCT feature FROM feature_values)
+    LEFT JOIN ({auc_by("FROM feature_values", "feature")}) USING (feature)
+    """
+
+
+AUC_BY_FEATURE = _auc_by_feature("target")
+
+DRIFT_BY_FEATURE = f"""
+SELECT feature, positives AS new_cases, negatives AS labelled_cases, auc AS new_higher_share
+FROM ({_auc_by_feature("(target IS NULL)::INTEGER")})
 """

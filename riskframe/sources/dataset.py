@@ -41,7 +41,7 @@ SOURCE_TABLES = (
     TAX_TABLE,
 )
 
-_CSV_NAME = re.compile(r"\.csv(\.\w+)?\Z")
+_CSV = r"\.csv(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?"
 
 
 def depth(source: str) -> int:
@@ -146,26 +146,31 @@ class Dataset:
         return union_relaxed([_with_typed_structure(table) for table in tables])
 
     def _shards(self, source: str) -> list[_Shard]:
-        delivery = re.compile(rf"(?:train_|test_)?(?:{'|'.join(_spellings(source))})(?:_(\d+))?(\.parquet|\.csv.*)?")
-        shards = []
-        for match in filter(None, map(delivery.fullmatch, self._entries)):
-            path, number = subpath(self.folder, match[0]), int(match[1]) if match[1] else None
-            inside = [] if match[2] == ".parquet" else Location(self.spark, path).names()
-            loose = [name for name in inside if _CSV_NAME.search(name) and not name.startswith("part-")]
-            if loose:
-                shards += [_Shard(subpath(path, name), _last_number(name, number), True) for name in inside]
-            else:
-                shards.append(_Shard(path, number, any(map(_CSV_NAME.search, [match[0], *inside]))))
-        return shards
+        delivery = re.compile(rf"(?:train_|test_)?(?:{'|'.join(_spellings(source))})(?:_(\d+))?(\.parquet|{_CSV})?")
+        return [
+            shard
+            for match in filter(None, map(delivery.fullmatch, self._entries))
+            for shard in self._shards_at(subpath(self.folder, match[0]), int(match[1]) if match[1] else None)
+        ]
+
+    def _shards_at(self, path: str, number: int | None) -> list[_Shard]:
+        """A file, a Parquet folder or a folder of CSV part files is one shard. Any other folder holds several."""
+        inside = [] if path.endswith(".parquet") else Location(self.spark, path).names()
+        if not inside:
+            return [_Shard(path, number, bool(re.search(rf"{_CSV}\Z", path)))]
+        is_csv = self._shards_at(subpath(path, inside[0]), None)[0].is_csv
+        if not is_csv or all(name.startswith("part-") for name in inside):
+            return [_Shard(path, number, is_csv)]
+        return [shard for name in inside for shard in self._shards_at(subpath(path, name), _last_number(name, number))]
 
 
 def _spellings(source: str) -> tuple[str, ...]:
     return (BASE, "base") if source == BASE else (source,)
 
 
-def _last_number(file_name: str, default: int | None) -> int | None:
-    match = re.search(r"(\d+)\.csv", file_name)
-    return int(match[1]) if match else default
+def _last_number(name: str, default: int | None) -> int | None:
+    match = re.search(r"\d+\Z", name.partition(".")[0])
+    return int(match[0]) if match else default
 
 
 def _with_typed_structure(table: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,8 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+_made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
+
 
 def subpath(folder: str, *names: str) -> str:
     """The path or URI of something inside ``folder``."""
@@ -82,6 +87,7 @@ class ScratchFolder(Location):
         super().__init__(spark, self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+        _made_in_scope.get([]).append(self)
 
     def hold(self, table: DataFrame, **options: str) -> DataFrame:
         """Add ``table`` to the Parquet files here, and return all that they hold."""
@@ -93,6 +99,19 @@ class ScratchFolder(Location):
         self._fs.cancelDeleteOnExit(self._path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block on leaving it. No DataFrame that reads them may outlive it."""
+    made: list[ScratchFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``."""
     context = spark.sparkContext

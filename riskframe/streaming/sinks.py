@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.session import small_table
 from riskframe.sources.stored_tables import AppendTable, KeyedTable
-from riskframe.storage import subpath
+from riskframe.storage import scratch_scope, subpath
 
 
 def commit_batches(
@@ -16,6 +16,7 @@ def commit_batches(
 ) -> None:
     """Commit every batch that is available now. The checkpoint lives inside the table, so the two cannot part."""
 
+    @scratch_scope()
     def commit(batch: DataFrame, number: int) -> None:
         if f"batch_{number}" in table.labels():
             # A replayed batch is already stored, but Spark saves its aggregation state only if the batch is read.

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-CASES = 600
+CASES = 2000
 HOT_CASE = 7
 SIGNAL = "pctinstlsallpaidlate1d_3546856L"
 
@@ -113,7 +113,7 @@ def _record_keys(random: np.random.Generator, table: str, case: int) -> list[dic
     indexes = [2, 5] if case in (11, 12, 9_002) else [0, 1, 3][: random.integers(1, 4)]
     keys = [{"case_id": case, "num_group1": index} for index in indexes]
     if table == "tax_registry_1":
-        return [key | {"registry": registry} for key in keys for registry in ("ab" if case > 300 else "ac")]
+        return [key | {"registry": registry} for key in keys for registry in ("ab" if case > CASES / 2 else "ac")]
     return [key | {"num_group2": payment} for key in keys for payment in (1, 2)] if table.endswith("2") else keys
 
 
@@ -123,7 +123,7 @@ def _value(random: np.random.Generator, column: str):
     choices = _CHOICES.get(column) or {"D": _DATES, "M": ["plain"] * 200 + AWKWARD_TEXT}.get(column[-1])
     if choices:
         return None if random.random() < 0.05 else choices[random.integers(len(choices))]
-    if random.random() < _MISSING_SHARES.get(column, 0.001):
+    if random.random() < _MISSING_SHARES.get(column, 0.6 / CASES):
         return None if random.random() < 0.5 else float("nan")
     return float(random.integers(-4, 400)) * (62.5 if column.endswith("A") else 0.25)
 

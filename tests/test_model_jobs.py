@@ -6,8 +6,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from riskframe.plans import assembly_sql, evaluation, scoring, single_models
+from riskframe.storage import SettingsMismatch
 from tests.comparing import as_pandas, lines_of, pairwise_auc, run_sql
 from tests.made_up import SIGNAL, lender_tables, write_csv, write_parquet
 
@@ -81,7 +84,7 @@ def assert_auc(scores: pd.DataFrame, at_least: float) -> None:
 def test_holdout_cases_are_scored_from_pools_without_them(evaluations, labelled, learner):
     scores, output = evaluations[learner]
     assert_scored(scores, labelled[labelled.holdout], lambda row: pool_of(labelled[~labelled.holdout], row.pattern))
-    assert_auc(scores, 0.6)
+    assert_auc(scores, 0.8)
     assert_score_file(output / "scores", scores)
     assert json.loads((output / "auc.json").read_text())["in_sample"] is False
 
@@ -121,7 +124,7 @@ def test_cross_validation_scores_each_fold_from_the_others(spark, odd_tables, la
     scores = by_case(evaluation.cross_validate_patterns(spark, odd_tables))
     sizes = [sample_size(pool_of(labelled[scores.fold != row.fold], row.pattern)) for row in scores.itertuples()]
     assert scores.pattern.equals(labelled.pattern) and (scores.score[np.equal(sizes, 0)] == 0).all()
-    assert_auc(scores, 0.6)
+    assert_auc(scores, 0.8)
     assert (np.ptp(pd.crosstab(scores.target, scores.fold).to_numpy(), axis=1) <= 1).all()
 
 
@@ -150,11 +153,42 @@ def test_leaking_scored_cases_overstates_the_auc(spark, odd_tables, evaluations)
     assert leaky.auc > honest.auc == pytest.approx(scores.auc.max())
 
 
-def test_whole_pools_are_counted_and_used(spark, odd_tables, labelled):
+def test_the_last_weeks_are_scored_from_the_earlier_ones(spark, odd_tables, labelled):
+    scores = by_case(evaluation.evaluate_out_of_time(spark, odd_tables, weeks=30))
+    recent = labelled.WEEK_NUM > labelled.WEEK_NUM.max() - 30
+    assert_scored(scores, labelled[recent], lambda row: pool_of(labelled[~recent], row.pattern))
+    assert_auc(scores, 0.6)
+
+
+def test_calibration_divides_the_sampling_out_of_the_odds(spark, odd_tables, evaluations, labelled):
+    scores, _ = evaluations["logistic"]
+    fitted = scores[scores.sample_rows > 0]
+    pools = [pool_of(labelled[~labelled.holdout], pattern).target for pattern in fitted.pattern]
+    kept = np.array([min(1, 7 * pool.sum() / (pool == 0).sum()) for pool in pools])
+    chance = fitted.score * kept / (fitted.score * kept + (1 - fitted.score))
+    bands = {row.band_up_to: row[1:] for row in evaluation.score_calibration(spark, odd_tables).collect()}
+    assert sum(band[0] for band in bands.values()) == len(scores) and kept.min() < 1
+    for place, part in fitted.assign(chance=chance).groupby(np.searchsorted(evaluation.RISK_BANDS, chance)):
+        expected = (len(part), *part[["score", "chance", "target"]].mean())
+        assert bands[evaluation.RISK_BANDS[place]] == pytest.approx(expected)
+
+
+def test_whole_pools_give_the_scores_that_mllib_gives(spark, odd_tables, labelled, features):
     scores = by_case(evaluation.score_on_full_pools(spark, odd_tables))
     pools = [pool_of(labelled[~labelled.holdout], pattern) for pattern in labelled[labelled.holdout].pattern]
     assert list(zip(scores.pool_rows, scores.pool_positives)) == [(len(pool), pool.target.sum()) for pool in pools]
-    assert pairwise_auc(scores.score, scores.target) > 0.6
+    assert pairwise_auc(scores.score, scores.target) > 0.8
+
+    for pattern in scores.pattern.value_counts().index:
+        pool = pool_of(labelled[~labelled.holdout], pattern)
+        own = features.loc[scores.index[scores.pattern == pattern]].dropna(axis=1)
+        matrix = features.loc[pool.index, own.columns].to_numpy()
+        if matrix.max() < 1e30:
+            break
+    rows = spark.createDataFrame(zip(pool.target, map(Vectors.dense, matrix)), ["label", "features"]).coalesce(1)
+    model = LogisticRegression(regParam=1 / len(pool), standardization=False, tol=1e-14, maxIter=1000).fit(rows)
+    expected = 1 / (1 + np.exp(-model.intercept - own.to_numpy() @ model.coefficients.toArray()))
+    assert scores.score[own.index].to_numpy() == pytest.approx(expected, abs=1e-5)
 
 
 def test_new_cases_with_more_late_payments_score_higher(spark, odd_tables, cases, labelled, features, tmp_path):
@@ -189,6 +223,19 @@ def test_saved_models_score_with_the_richest_published_pattern(spark, odd_tables
     assert_score_file(tmp_path / "scores", scores)
 
 
+def test_models_trained_on_one_delivery_score_another_that_has_no_labels(spark, odd_tables, cases, tmp_path):
+    base = lender_tables()["case_base"].drop_columns(["target", "holdout"])
+    unlabelled = write_parquet(lender_tables() | {"case_base": base}, tmp_path / "in")
+    with pytest.raises(FileNotFoundError):
+        scoring.score_from_store(spark, unlabelled, tmp_path / "out", "boosted")
+    stored = as_pandas(scoring.train_pattern_models(spark, odd_tables, tmp_path / "out", "boosted"))
+    with pytest.raises(SettingsMismatch):
+        scoring.score_from_store(spark, unlabelled, tmp_path / "out", "logistic")
+    scores = by_case(scoring.score_from_store(spark, unlabelled, tmp_path / "out", "boosted"))
+    assert (scores.model_pattern == scores.pattern).equals(cases.pattern.isin(stored.pattern))
+    assert pairwise_auc(scores.score, cases.target) > 0.9
+
+
 @pytest.fixture(scope="module")
 def complete(labelled, features) -> pd.DataFrame:
     return labelled[features.iloc[:, :15].notna().all(axis=1)[labelled.index]]

@@ -2,9 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskframe.session import small_table
+from riskframe.session import concurrently, small_table
 from riskframe.sources.stored_tables import AppendTable, KeyedTable
-from riskframe.storage import Location, SettingsMismatch, keep_settings, materialize, shared_folder
+from riskframe.storage import Location, SettingsMismatch, keep_settings, materialize, scratch_scope, shared_folder
 from tests.comparing import rows_of
 
 
@@ -14,6 +14,13 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = concurrently(spark, materialize, [spark.range(3)])
+    assert [Location(spark, table.inputFiles()[0]).exists() for table in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
