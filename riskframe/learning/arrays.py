@@ -10,13 +10,16 @@ import pyarrow as pa
 from riskframe.columns import KEY, LABEL, USED, VECTOR
 
 
+def used_columns(matrix: np.ndarray, used: int) -> np.ndarray:
+    """The columns whose bit is set in ``used``."""
+    return matrix.take([place for place in range(matrix.shape[1]) if used >> place & 1], axis=1)
+
+
 def feature_matrix(rows: pa.Table) -> np.ndarray:
     """The equally long feature arrays of one set's rows as a matrix, narrowed to ``used_features`` if given."""
-    width = len(rows[VECTOR][0])
-    used = rows[USED][0].as_py() if USED in rows.column_names else -1
-    places = [place for place in range(width) if used >> place & 1]
+    width, used = len(rows[VECTOR][0]), rows[USED][0].as_py() if USED in rows.column_names else -1
     chunks = (chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) for chunk in rows[VECTOR].chunks)
-    return np.concatenate([chunk.take(places, axis=1) for chunk in chunks])
+    return np.concatenate([used_columns(chunk, used) for chunk in chunks])
 
 
 def examples(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

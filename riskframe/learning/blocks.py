@@ -2,6 +2,10 @@
 
 An iterative learner makes passes over the blocks. In each pass every block contributes a few sums, Spark adds them up,
 and only the outcome per set comes back. One pass serves all the sets together.
+
+There are two ways to pack rows into blocks. ``pack_by_set`` shuffles them so that a block holds many rows of one set,
+which suits a learner with large sums or with state per row. ``pack_overlapping`` shuffles nothing, and stores a case
+once however many sets it belongs to.
 """
 
 from __future__ import annotations
@@ -9,28 +13,30 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskframe.columns import KEY
-from riskframe.learning.arrays import examples, from_bytes, to_bytes
-from riskframe.operators.tables import aggregate, derive_columns, project
-from riskframe.session import parallelism, small_table
+from riskframe.columns import KEY, LABEL, USED
+from riskframe.learning.arrays import examples, feature_matrix, from_bytes, to_bytes, used_columns
+from riskframe.operators.tables import aggregate, derive_columns
+from riskframe.session import parallelism
 from riskframe.storage import LARGE_ROWS, ScratchFolder
 
 Measure = Callable[..., Iterable[tuple[int, np.ndarray]]]
 Finish = Callable[[int, np.ndarray], np.ndarray]
 
+SET = "set_number"
 FAN_IN = 32
 _MIN_BLOCK_ROWS = 1_000
 _MAX_BLOCK_ROWS = 200_000
-_BLOCKS = "set int, rows bigint, positives bigint, arrays array<binary>"
-_SUMS = "set int, lane int, part int, sums binary"
+_ARROW_BATCHES_PER_BLOCK = 50
+_BLOCKS = f"contents array<struct<{SET} bigint, rows bigint, positives bigint, used bigint>>, arrays array<binary>"
+_SUMS = f"{SET} bigint, lane bigint, part bigint, sums binary"
 
 
 class SetSize(NamedTuple):
@@ -40,17 +46,19 @@ class SetSize(NamedTuple):
 
 
 class Blocks:
-    """Stored and cached blocks of numbered sets. A block starts as two arrays: its features and its labels."""
+    """Stored and cached blocks. A set's share of a block starts as two arrays: its features and its labels.
+
+    ``sizes`` has the sets, by number, that have at least ``min_class_rows`` of each class.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], sets: Sequence[tuple[tuple, int]], min_class_rows: int):
-        """Pack the rows of ``sets``, given as key values and expected rows. Set ``i`` gets the number ``i``."""
+    def __init__(self, packed: DataFrame, min_class_rows: int):
         self._folder = self._table = None
-        self._tasks = parallelism(rows.sparkSession)
-        self._store(_packed(rows, keys, sets))
+        self._tasks = parallelism(packed.sparkSession)
+        self._store(packed)
         counts = {"rows": "sum(rows)", "positives": "sum(positives)", "blocks": "count(*)"}
         self.sizes = {
-            row.set: SetSize(*row[1:])
-            for row in aggregate(self._table, ["set"], counts).collect()
+            row[SET]: SetSize(*row[1:])
+            for row in aggregate(self._table.selectExpr("inline(contents)"), [SET], counts).collect()
             if min(row.positives, row.rows - row.positives) >= min_class_rows
         }
 
@@ -65,16 +73,16 @@ class Blocks:
         sums = self._table.mapInArrow(partial(_measure_blocks, sets, measure), _SUMS)
         senders = [min(self.sizes[number].blocks, self._tasks) for number in sets]
         if sum(senders) <= FAN_IN:
-            totals = _added(((row.set, row.part), from_bytes(row.sums)) for row in sums.collect())
+            totals = _added(((row[SET], row.part), from_bytes(row.sums)) for row in sums.collect())
             return {(number, part): finish(number, total) for (number, part), total in totals.items()}
         lanes = self._tasks if max(senders) > FAN_IN else 1
         while lanes > FAN_IN:
             lanes = math.ceil(lanes / FAN_IN)
             sums = _add_lanes(sums, lanes, lambda _, total: total)
-        return {(row.set, row.part): from_bytes(row.sums) for row in _add_lanes(sums, 1, finish).collect()}
+        return {(row[SET], row.part): from_bytes(row.sums) for row in _add_lanes(sums, 1, finish).collect()}
 
     def rewrite(self, change: Callable[..., Sequence[np.ndarray]]) -> None:
-        """Replace each block's arrays by ``change(set, *arrays)``. The stored result has no lineage to replay."""
+        """Replace each set's arrays by ``change(set, *arrays)``. The stored result has no lineage to replay."""
         self._store(self._table.mapInArrow(partial(_change_blocks, frozenset(self.sizes), change), _BLOCKS))
 
     def close(self) -> None:
@@ -89,56 +97,78 @@ class Blocks:
         self._folder, self._table = folder, stored
 
 
-def _packed(rows: DataFrame, keys: Sequence[str], sets: Sequence[tuple[tuple, int]]) -> DataFrame:
-    spark = rows.sparkSession
-    per_core = sum(size for _, size in sets) / spark.sparkContext.defaultParallelism
-    block_rows = min(max(math.ceil(per_core), _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
-    layout, blocks = [], 0
-    for number, (key, size) in enumerate(sets):
-        layout.append((*key, number, blocks, math.ceil(size / block_rows)))
-        blocks += layout[-1][-1]
-    schema = rows.select(*keys).schema.add("set", "integer").add("_first", "long").add("_blocks", "long")
-    tasks = min(blocks, parallelism(spark))
-    block = f"(_first + pmod(xxhash64({KEY}), _blocks))"
-    placed = project(
-        rows.join(F.broadcast(small_table(spark, layout, schema)), list(keys)),
-        {"block": block, "_task": f"CAST({block} * {tasks} DIV {blocks} AS INT)"},
-        keep=["set", *(name for name in rows.columns if name not in keys)],
-    )
-    return placed.repartitionById(tasks, "_task").groupBy("_task", "set", "block").applyInArrow(_pack_block, _BLOCKS)
+def pack_by_set(rows: DataFrame, set_rows: Sequence[int]) -> DataFrame:
+    """Shuffle rows into blocks of one set each. Set number ``i`` is expected to have ``set_rows[i]`` rows."""
+    per_core = math.ceil(sum(set_rows) / rows.sparkSession.sparkContext.defaultParallelism)
+    counts = [math.ceil(size / min(max(per_core, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)) for size in set_rows]
+    tasks = min(sum(counts), parallelism(rows.sparkSession))
 
+    def of_set(values: Iterable[int]) -> str:
+        return f"array({', '.join(f'{value}L' for value in values)})[{SET}]"
+
+    block = f"({of_set(np.cumsum([0, *counts]))} + pmod(xxhash64({KEY}), {of_set(counts)}))"
+    placed = derive_columns(rows, {"_block": block, "_task": f"CAST({block} * {tasks} DIV {sum(counts)} AS INT)"})
+    return placed.repartitionById(tasks, "_task").groupBy("_block", "_task").applyInArrow(_block_of_one_set, _BLOCKS)
 
-def _pack_block(rows: pa.Table) -> pa.Table:
-    matrix, labels = examples(rows)
-    return (
-        rows.select(["set"])
-        .slice(0, 1)
-        .append_column("rows", [[len(labels)]])
-        .append_column("positives", [[int(labels.sum())]])
-        .append_column("arrays", pa.array([[to_bytes(matrix), to_bytes(labels)]]))
-    )
 
+def pack_overlapping(rows: DataFrame) -> DataFrame:
+    """Pack rows with ``used_features`` where they lie. A join emits a case's rows in a run, which is stored once."""
+    return rows.mapInArrow(_blocks_of_overlapping_sets, _BLOCKS)
 
-def _each_block(sets: frozenset[int], batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Schema, dict]]:
-    for batch in batches:
-        yield from ((batch.schema, block) for block in batch.to_pylist() if block["set"] in sets)
+
+def _block(contents: list[dict], arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
+    content = pa.struct([(name, pa.int64()) for name in (SET, "rows", "positives", "used")])
+    return pa.record_batch({"contents": pa.array([contents], pa.list_(content)), "arrays": [[*map(to_bytes, arrays)]]})
+
+
+def _content(number: int, labels: np.ndarray, used: int | None = None) -> dict:
+    return {SET: number, "rows": len(labels), "positives": int(labels.sum()), "used": used}
+
+
+def _block_of_one_set(rows: pa.Table) -> pa.Table:
+    matrix, labels = examples(rows)
+    return pa.table(_block([_content(rows[SET][0].as_py(), labels)], [matrix, labels]))
+
+
+def _blocks_of_overlapping_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while group := list(islice(batches, _ARROW_BATCHES_PER_BLOCK)):
+        rows = pa.Table.from_batches(group)
+        matrix, labels = feature_matrix(rows.drop_columns(USED)), rows[LABEL].to_numpy().astype(np.uint8)
+        owners, raw = rows[SET].to_numpy().astype(np.int16), matrix.view(np.uint32)
+        starts_run = np.append(True, (raw[1:] != raw[:-1]).any(axis=1) | (labels[1:] != labels[:-1]))
+        contents = [
+            _content(int(number), labels[owners == number], rows[USED][first].as_py())
+            for number, first in zip(*np.unique(owners, return_index=True))
+        ]
+        yield _block(contents, [matrix[starts_run], labels[starts_run], starts_run.cumsum(dtype=np.int32) - 1, owners])
+
+
+def _shares(sets: frozenset[int], batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, list[np.ndarray]]]:
+    """Each wanted set's share of each block, with its arrays."""
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        wanted = [content for content in block["contents"] if content[SET] in sets]
+        arrays = [from_bytes(payload) for payload in block["arrays"] if wanted]
+        for content in wanted:
+            if content["used"] is None:
+                yield content, arrays
+            else:
+                matrix, labels, runs, owners = arrays
+                own = runs[owners == content[SET]]
+                yield content | {"used": None}, [used_columns(matrix[own], content["used"]), labels[own]]
 
 
 def _change_blocks(sets: frozenset[int], change: Callable, batches: Iterable) -> Iterator[pa.RecordBatch]:
-    for schema, block in _each_block(sets, batches):
-        arrays = change(block["set"], *map(from_bytes, block["arrays"]))
-        yield pa.RecordBatch.from_pylist([block | {"arrays": [to_bytes(array) for array in arrays]}], schema)
+    return (_block([content], change(content[SET], *arrays)) for content, arrays in _shares(sets, batches))
 
 
 def _measure_blocks(sets: frozenset[int], measure: Measure, batches: Iterable) -> Iterator[pa.RecordBatch]:
     totals = _added(
-        ((block["set"], TaskContext.get().partitionId(), part), sums)
-        for _, block in _each_block(sets, batches)
-        for part, sums in measure(block["set"], *map(from_bytes, block["arrays"]))
+        ((content[SET], TaskContext.get().partitionId(), part), sums)
+        for content, arrays in _shares(sets, batches)
+        for part, sums in measure(content[SET], *arrays)
     )
     if totals:
-        keys = [pa.array(column, pa.int32()) for column in zip(*totals)]
-        yield pa.record_batch([*keys, list(map(to_bytes, totals.values()))], ["set", "lane", "part", "sums"])
+        yield pa.record_batch([*zip(*totals), [*map(to_bytes, totals.values())]], [SET, "lane", "part", "sums"])
 
 
 def _added(contributions: Iterable[tuple[tuple, np.ndarray]]) -> dict[tuple, np.ndarray]:
@@ -152,6 +182,6 @@ def _add_lanes(sums: DataFrame, lanes: int, finish: Finish) -> DataFrame:
     def add(lane: pa.Table) -> pa.Table:
         total = sum(map(from_bytes, lane["sums"].to_pylist()))
         first = lane.slice(0, 1).drop_columns("sums")
-        return first.append_column("sums", pa.array([to_bytes(finish(first["set"][0].as_py(), total))]))
+        return first.append_column("sums", pa.array([to_bytes(finish(first[SET][0].as_py(), total))]))
 
-    return derive_columns(sums, {"lane": f"lane % {lanes}"}).groupBy("set", "lane", "part").applyInArrow(add, _SUMS)
+    return derive_columns(sums, {"lane": f"lane % {lanes}"}).groupBy(SET, "lane", "part").applyInArrow(add, _SUMS)

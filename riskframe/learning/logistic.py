@@ -39,6 +39,7 @@ class Logistic:
             partial(_fit_across_tasks, self.c),
             self.task_rows,
             tasks_per_core=1,
+            shares_cases=True,
         ).fit(sets)
 
     def score(self, rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ fitted by passes over the whole cluster. Both ways minimise the same loss over a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from riskframe.columns import KEY, LABEL, USED, VECTOR
 from riskframe.functions.text import quoted
 from riskframe.learning.arrays import examples
-from riskframe.learning.blocks import Blocks
+from riskframe.learning.blocks import SET, Blocks, pack_by_set, pack_overlapping
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.sampling import MIN_CLASS_ROWS
 from riskframe.operators.tables import aggregate, derive_columns
@@ -33,6 +33,7 @@ from riskframe.storage import LARGE_ROWS, ScratchFolder, materialize
 SET_ROWS = "set_rows"
 TASK_ROWS = 500_000
 SETS_PER_WAVE = 128
+WAVE_ROWS_PER_CORE = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -79,18 +80,23 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class Fitter:
-    """The two ways to fit one kind of model. Each gives a model as values of the columns in ``parameters``."""
+    """The two ways to fit one kind of model. Each gives a model as values of the columns in ``parameters``.
+
+    A learner that keeps no state per row and sends only small sums ``shares_cases`` between overlapping sets.
+    """
 
     parameters: str
     in_one_task: Callable[[np.ndarray, np.ndarray], tuple]
     across_tasks: Callable[[Blocks], dict[int, tuple]]
     task_rows: int
     tasks_per_core: int
+    shares_cases: bool = False
 
     def fit(self, sets: TrainingSets) -> DataFrame:
         """Large sets go in waves, so that only one wave's rows are ever stored and only its models collected."""
         spark, rows, sizes = sets.rows.sparkSession, sets.examples(), sets.sizes.select(*sets.keys, SET_ROWS)
-        tasks = self.tasks_per_core * spark.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
+        tasks = self.tasks_per_core * cores
         largest = _largest(sizes, tasks)
         small = [size for size in largest if size[SET_ROWS] <= self.task_rows]
         keep = partial(ScratchFolder(spark).hold, **LARGE_ROWS)
@@ -102,7 +108,7 @@ class Fitter:
             waves = [largest[: len(largest) - len(small)]]
         else:
             waves, small = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}")), _largest(small_sizes, tasks)
-        for wave in waves:
+        for wave in waves if self.shares_cases else _within_budget(waves, WAVE_ROWS_PER_CORE * cores):
             models = keep(self._fit_large(sets, rows, wave))
         if small:
             models = keep(self._fit_small(sets, join_lookup(rows, small_sizes.drop(SET_ROWS), sets.keys), small))
@@ -122,16 +128,18 @@ class Fitter:
             model = (*(group[name][0].as_py() for name in keys), len(labels), positives, *fit(matrix, labels))
             return pa.Table.from_pylist([dict(zip(arrow_schema.names, model))], arrow_schema)
 
-        places = [(*size[:-1], task) for task, size in enumerate(largest)]
-        places = small_table(rows.sparkSession, places, _keys_and(sets, "_task int"))
         task = f"coalesce(_task, pmod(hash({', '.join(map(quoted, keys))}), {tasks}))"
-        placed = derive_columns(rows.join(F.broadcast(places), keys, "left"), {"_task": task})
-        return placed.repartitionById(tasks, "_task").groupBy("_task", *keys).applyInArrow(fit_group, schema)
+        placed = derive_columns(rows.join(_numbered(sets, largest, "_task"), keys, "left"), {"_task": task})
+        return placed.repartitionById(tasks, "_task").groupBy(*keys, "_task").applyInArrow(fit_group, schema)
 
     def _fit_large(self, sets: TrainingSets, rows: DataFrame, members: list[Row]) -> DataFrame:
-        sized = [(member[:-1], member[SET_ROWS]) for member in members]
         in_wave = rows.where(F.col(sets.keys[0]).isin([member[0] for member in members]))
-        with closing(Blocks(in_wave, sets.keys, sized, sets.min_class_rows)) as blocks:
+        numbered = in_wave.join(_numbered(sets, members, SET), list(sets.keys)).drop(*sets.keys)
+        if self.shares_cases and USED in rows.columns:
+            packed = pack_overlapping(numbered)
+        else:
+            packed = pack_by_set(numbered, [member[SET_ROWS] for member in members])
+        with closing(Blocks(packed, sets.min_class_rows)) as blocks:
             fitted = self.across_tasks(blocks)
         models = [
             (*members[number][:-1], size.rows, size.positives, *fitted[number]) for number, size in blocks.sizes.items()
@@ -152,6 +160,24 @@ def _waves(sizes: DataFrame) -> Iterator[list[Row]]:
     return filter(None, (sizes.where(f"{wave_of_set} = {wave}").collect() for wave in range(count)))
 
 
+def _within_budget(waves: Iterable[list[Row]], rows: int) -> Iterator[list[Row]]:
+    """Cut waves short once they have as many rows as the cluster can be expected to cache."""
+    for wave in waves:
+        part: list[Row] = []
+        for size in wave:
+            if part and sum(member[SET_ROWS] for member in (*part, size)) > rows:
+                yield part
+                part = []
+            part.append(size)
+        yield part
+
+
+def _numbered(sets: TrainingSets, sizes: list[Row], column: str) -> DataFrame:
+    """The keys of a few collected sets, with their positions in the list, ready to be broadcast."""
+    numbers = [(*size[:-1], number) for number, size in enumerate(sizes)]
+    return F.broadcast(small_table(sets.rows.sparkSession, numbers, _keys_and(sets, f"{column} int")))
+
+
 def _keys_and(sets: TrainingSets, columns: str) -> StructType:
     keys = [f"{quoted(name)} {sets.rows.schema[name].dataType.simpleString()}" for name in sets.keys]
     return StructType.fromDDL(", ".join([*keys, columns]))

@@ -1,12 +1,17 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
 from riskframe.learning import blocks, sets
+from riskframe.learning.arrays import from_bytes
+from riskframe.learning.by_pattern import Sampling, fit_and_score
 from riskframe.learning.logistic import Logistic
 from riskframe.learning.sets import TrainingSets
-from tests.comparing import as_pandas
+from riskframe.operators.patterns import build_pools, with_patterns
+from riskframe.storage import materialize
+from tests.comparing import as_pandas, physical_plan
 from tests.made_up import training_rows
 
 
@@ -91,3 +96,30 @@ def test_scores_follow_the_coefficients_and_are_null_without_a_model(rows, model
     expected = 1 / (1 + np.exp(-margins(by_number(models)[0], problems()[0][0])))
     assert scored[scored.model == 0].score.to_numpy() == pytest.approx(expected)
     assert len(scored) == rows.count() and scored.score.isna().equals(scored.model == 5)
+
+
+@pytest.fixture(scope="module")
+def gappy(spark):
+    matrix, labels = problems()[0]
+    gaps = np.random.default_rng(4).random(matrix.shape) < [0.2, 0, 0.3, 0.1]
+    columns = dict(zip("abcd", np.where(gaps, np.nan, matrix).T))
+    table = pa.table({"case_id": range(len(labels)), "target": labels.astype(np.int64), **columns})
+    return materialize(with_patterns(spark.createDataFrame(table).repartition(3), list(columns)))
+
+
+def test_overlapping_pools_spread_over_tasks_get_the_same_scores(gappy):
+    pools = build_pools(gappy, gappy.select("pattern"))
+    whole, spread = (
+        as_pandas(fit_and_score(gappy, pools, learner, Sampling(ratio=2))).sort_values("case_id")
+        for learner in (Logistic(), Logistic(task_rows=3000))
+    )
+    assert whole.sample_rows.min() < 3000 < whole.sample_rows.max()
+    assert list(spread.sample_rows) == list(whole.sample_rows)
+    assert spread.score.to_numpy() == pytest.approx(whole.score.to_numpy(), abs=1e-8)
+
+
+def test_a_case_in_many_pools_is_stored_once_and_never_shuffled(gappy):
+    members = build_pools(gappy, gappy.select("pattern")).rows
+    packed = blocks.pack_overlapping(members.selectExpr("*", f"pattern AS {blocks.SET}", "pattern AS used_features"))
+    assert "Exchange hashpartitioning" not in physical_plan(packed)
+    assert sum(len(from_bytes(block.arrays[0])) for block in packed.collect()) == gappy.count() < members.count() / 4
