@@ -4,8 +4,8 @@ An iterative learner makes passes over the blocks. In each pass every block cont
 and only the outcome per set comes back. One pass serves all the sets together.
 
 There are two ways to pack rows into blocks. ``pack_by_set`` shuffles them so that a block holds many rows of one set,
-which suits a learner with large sums or with state per row. ``pack_overlapping`` shuffles nothing, and stores a case
-once however many sets it belongs to.
+which suits a learner with large sums or with state per row. ``pack_overlapping`` moves and stores a case once, however
+many sets it belongs to.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskframe.columns import KEY, LABEL, USED
+from riskframe.columns import KEY, LABEL, VECTOR
 from riskframe.learning.arrays import examples, feature_matrix, from_bytes, to_bytes, used_columns
 from riskframe.operators.tables import aggregate, derive_columns
 from riskframe.session import parallelism
@@ -34,7 +34,7 @@ SET = "set_number"
 FAN_IN = 32
 _MIN_BLOCK_ROWS = 1_000
 _MAX_BLOCK_ROWS = 200_000
-_ARROW_BATCHES_PER_BLOCK = 50
+_ARROW_BATCHES_PER_BLOCK = 2
 _BLOCKS = f"contents array<struct<{SET} bigint, rows bigint, positives bigint, used bigint>>, arrays array<binary>"
 _SUMS = f"{SET} bigint, lane bigint, part bigint, sums binary"
 
@@ -111,9 +111,11 @@ def pack_by_set(rows: DataFrame, set_rows: Sequence[int]) -> DataFrame:
     return placed.repartitionById(tasks, "_task").groupBy("_block", "_task").applyInArrow(_block_of_one_set, _BLOCKS)
 
 
-def pack_overlapping(rows: DataFrame) -> DataFrame:
-    """Pack rows with ``used_features`` where they lie. A join emits a case's rows in a run, which is stored once."""
-    return rows.mapInArrow(_blocks_of_overlapping_sets, _BLOCKS)
+def pack_overlapping(members: DataFrame, cases: DataFrame, used: Sequence[int]) -> DataFrame:
+    """Pack each case with one bit per set. ``members`` pairs cases with sets; set ``i`` has the mask ``used[i]``."""
+    words = [f"bit_or(IF({SET} DIV 64 = {word}, shiftleft(1L, {SET}), 0))" for word in range(math.ceil(len(used) / 64))]
+    marked = cases.join(aggregate(members, [KEY], {"member_of": f"array({', '.join(words)})"}), KEY)
+    return marked.select(LABEL, VECTOR, "member_of").mapInArrow(partial(_blocks_of_overlapping_sets, used), _BLOCKS)
 
 
 def _block(contents: list[dict], arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
@@ -130,17 +132,17 @@ def _block_of_one_set(rows: pa.Table) -> pa.Table:
     return pa.table(_block([_content(rows[SET][0].as_py(), labels)], [matrix, labels]))
 
 
-def _blocks_of_overlapping_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks_of_overlapping_sets(used: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while group := list(islice(batches, _ARROW_BATCHES_PER_BLOCK)):
-        rows = pa.Table.from_batches(group)
-        matrix, labels = feature_matrix(rows.drop_columns(USED)), rows[LABEL].to_numpy().astype(np.uint8)
-        owners, raw = rows[SET].to_numpy().astype(np.int16), matrix.view(np.uint32)
-        starts_run = np.append(True, (raw[1:] != raw[:-1]).any(axis=1) | (labels[1:] != labels[:-1]))
-        contents = [
-            _content(int(number), labels[owners == number], rows[USED][first].as_py())
-            for number, first in zip(*np.unique(owners, return_index=True))
-        ]
-        yield _block(contents, [matrix[starts_run], labels[starts_run], starts_run.cumsum(dtype=np.int32) - 1, owners])
+        cases = pa.Table.from_batches(group)
+        labels = cases[LABEL].to_numpy().astype(np.uint8)
+        words = cases["member_of"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1).T.copy()
+        contents = [_content(number, labels[_members(words, number)], mask) for number, mask in enumerate(used)]
+        yield _block([content for content in contents if content["rows"]], [feature_matrix(cases), labels, words])
+
+
+def _members(words: np.ndarray, number: int) -> np.ndarray:
+    return np.flatnonzero(words[number // 64] >> number % 64 & 1)
 
 
 def _shares(sets: frozenset[int], batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, list[np.ndarray]]]:
@@ -152,9 +154,9 @@ def _shares(sets: frozenset[int], batches: Iterable[pa.RecordBatch]) -> Iterator
             if content["used"] is None:
                 yield content, arrays
             else:
-                matrix, labels, runs, owners = arrays
-                own = runs[owners == content[SET]]
-                yield content | {"used": None}, [used_columns(matrix[own], content["used"]), labels[own]]
+                matrix, labels, words = arrays
+                own = _members(words, content[SET])
+                yield content | {"used": None}, [used_columns(matrix.take(own, axis=0), content["used"]), labels[own]]
 
 
 def _change_blocks(sets: frozenset[int], change: Callable, batches: Iterable) -> Iterator[pa.RecordBatch]:

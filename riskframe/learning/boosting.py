@@ -50,6 +50,7 @@ class Boosted:
     rate: float = 0.05
     shape: TreeShape = field(default_factory=TreeShape)
     task_rows: int = TASK_ROWS
+    sets_per_wave: int = 128
     scoring_rows: int = 50_000
 
     def fit(self, sets: TrainingSets) -> DataFrame:
@@ -59,6 +60,7 @@ class Boosted:
             partial(_fit_across_tasks, self.trees, self.rate, self.shape),
             self.task_rows,
             tasks_per_core=4,
+            sets_per_wave=self.sets_per_wave,
         ).fit(sets)
 
     def score(self, rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from riskframe.columns import KEY, PATTERN, SCORE, USED, VECTOR
+from riskframe.columns import KEY, PATTERN, SCORE, VECTOR
 from riskframe.functions.missing import pattern_names, pattern_values
 from riskframe.learning.sets import SET_ROWS, Learner, TrainingSets
 from riskframe.operators.joins import exclude_keys, join_lookup
@@ -73,7 +73,7 @@ def draw_samples(pools: Pools, sampling: Sampling = SEVEN_TO_ONE) -> TrainingSet
         quotas = project(plan, {"negatives": "pool_negatives", "quota": "sample_negatives"}, keep=pools.keys)
         rows = keep_quotas(pools.rows, quotas, pools.keys, pools.count, sampling.seed)
     sizes = project(plan, {SET_ROWS: "pool_positives + sample_negatives"}, keep=pools.keys)
-    return TrainingSets(pools.keys, derive_columns(rows, {USED: PATTERN}), sizes, sampling.min_class_rows)
+    return TrainingSets(pools.keys, rows, sizes, sampling.min_class_rows, pools.cases)
 
 
 def score_by_pattern(

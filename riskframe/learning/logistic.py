@@ -20,6 +20,7 @@ from riskframe.learning.sets import TASK_ROWS, Fitter, TrainingSets
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.tables import derive_columns
 
+_ROWS_PER_CHUNK = 2048
 _MAX_PASSES = 200
 _TOLERANCE = 1e-13
 _SUFFICIENT_DECREASE = 1e-4
@@ -31,6 +32,7 @@ class Logistic:
 
     c: float = 1.0
     task_rows: int = TASK_ROWS
+    sets_per_wave: int = 1024
 
     def fit(self, sets: TrainingSets) -> DataFrame:
         return Fitter(
@@ -39,6 +41,7 @@ class Logistic:
             partial(_fit_across_tasks, self.c),
             self.task_rows,
             tasks_per_core=1,
+            sets_per_wave=self.sets_per_wave,
             shares_cases=True,
         ).fit(sets)
 
@@ -59,6 +62,11 @@ def logistic_curve(margin: str) -> str:
 
 def _loss_terms(matrix: np.ndarray, labels: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
     """Hessian, gradient and log loss of some rows, stacked in one array. The intercept is the first weight."""
+    chunks = (slice(start, start + _ROWS_PER_CHUNK) for start in range(0, len(labels), _ROWS_PER_CHUNK))
+    return sum(_chunk_terms(matrix[chunk], labels[chunk], weights) for chunk in chunks)
+
+
+def _chunk_terms(matrix: np.ndarray, labels: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
     design = np.column_stack([np.ones(len(labels)), matrix])
     signs = 1 - 2.0 * labels
     wrongness = np.zeros(len(labels)) if weights is None else signs * (design @ weights)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.columns import KEY, LABEL, USED, VECTOR
+from riskframe.columns import KEY, LABEL, PATTERN, USED, VECTOR
 from riskframe.functions.text import quoted
 from riskframe.learning.arrays import examples
 from riskframe.learning.blocks import SET, Blocks, pack_by_set, pack_overlapping
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.sampling import MIN_CLASS_ROWS
-from riskframe.operators.tables import aggregate, derive_columns
+from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.session import small_table
-from riskframe.storage import LARGE_ROWS, ScratchFolder, materialize
+from riskframe.storage import LARGE_ROWS, ScratchFolder
 
 SET_ROWS = "set_rows"
 TASK_ROWS = 500_000
-SETS_PER_WAVE = 128
 WAVE_ROWS_PER_CORE = 20_000_000
 
 
@@ -40,16 +39,19 @@ WAVE_ROWS_PER_CORE = 20_000_000
 class TrainingSets:
     """Training sets, each identified by its values of ``keys``.
 
-    ``rows`` has the keys, ``case_id``, ``target`` and ``features``, an array that is equally long within a set. It may
-    have ``used_features``, a bit mask of the positions that the set's model is to use; those must hold finite numbers.
+    ``rows`` has the keys, ``case_id``, ``target`` and ``features``, an array that is equally long within a set.
     ``sizes`` has the keys and ``set_rows``, an upper bound on the set's rows. A set with fewer than ``min_class_rows``
     in either class gets no model.
+
+    Sets that are pools of one table name it as ``cases``. One of their keys is then ``pattern``, and each model uses
+    only the features of its pattern. The features that a model uses must be finite numbers.
     """
 
     keys: tuple[str, ...]
     rows: DataFrame
     sizes: DataFrame
     min_class_rows: int = MIN_CLASS_ROWS
+    cases: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> TrainingSets:
@@ -57,16 +59,18 @@ class TrainingSets:
         return cls(tuple(keys), rows, aggregate(rows, keys, {SET_ROWS: "count(*)"}))
 
     def examples(self) -> DataFrame:
-        """The rows with only the columns that a fit needs."""
-        return self.rows.select(*self.keys, *(name for name in self.rows.columns if name in (KEY, LABEL, VECTOR, USED)))
-
-    def stored(self) -> TrainingSets:
-        """The same sets with their rows computed once, for fitting several kinds of model."""
-        return replace(self, rows=materialize(self.examples()))
+        """The rows with only the columns that a task needs to fit or score them."""
+        used = {} if self.cases is None else {USED: PATTERN}
+        return project(self.rows, used, keep=[*self.keys, KEY, LABEL, VECTOR])
 
 
 class Learner(Protocol):
-    """A kind of model. Fitted models are rows of a table, so they can be joined, stored and inspected."""
+    """A kind of model. Fitted models are rows of a table, so they can be joined, stored and inspected.
+
+    ``sets_per_wave`` is how many large sets are worth fitting together. It has no effect on the models.
+    """
+
+    sets_per_wave: int
 
     def fit(self, sets: TrainingSets) -> DataFrame:
         """A stored table with one row per model: the keys, ``fit_rows``, ``fit_positives`` and the parameters."""
@@ -90,6 +94,7 @@ class Fitter:
     across_tasks: Callable[[Blocks], dict[int, tuple]]
     task_rows: int
     tasks_per_core: int
+    sets_per_wave: int
     shares_cases: bool = False
 
     def fit(self, sets: TrainingSets) -> DataFrame:
@@ -104,10 +109,11 @@ class Fitter:
             return keep(self._fit_small(sets, rows, small))
 
         small_sizes = sizes.where(f"{SET_ROWS} <= {self.task_rows}")
-        if len(largest) < min(tasks, SETS_PER_WAVE):
+        if len(largest) < min(tasks, self.sets_per_wave):
             waves = [largest[: len(largest) - len(small)]]
         else:
-            waves, small = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}")), _largest(small_sizes, tasks)
+            waves = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}"), self.sets_per_wave)
+            small = _largest(small_sizes, tasks)
         for wave in waves if self.shares_cases else _within_budget(waves, WAVE_ROWS_PER_CORE * cores):
             models = keep(self._fit_large(sets, rows, wave))
         if small:
@@ -133,10 +139,10 @@ class Fitter:
         return placed.repartitionById(tasks, "_task").groupBy(*keys, "_task").applyInArrow(fit_group, schema)
 
     def _fit_large(self, sets: TrainingSets, rows: DataFrame, members: list[Row]) -> DataFrame:
-        in_wave = rows.where(F.col(sets.keys[0]).isin([member[0] for member in members]))
+        in_wave = rows.where(F.col(sets.keys[0]).isin({member[0] for member in members}))
         numbered = in_wave.join(_numbered(sets, members, SET), list(sets.keys)).drop(*sets.keys)
-        if self.shares_cases and USED in rows.columns:
-            packed = pack_overlapping(numbered)
+        if self.shares_cases and sets.cases is not None:
+            packed = pack_overlapping(numbered, sets.cases, [member[PATTERN] for member in members])
         else:
             packed = pack_by_set(numbered, [member[SET_ROWS] for member in members])
         with closing(Blocks(packed, sets.min_class_rows)) as blocks:
@@ -154,8 +160,8 @@ def _largest(sizes: DataFrame, count: int) -> list[Row]:
     return sizes.orderBy(F.desc(SET_ROWS)).limit(count).collect()
 
 
-def _waves(sizes: DataFrame) -> Iterator[list[Row]]:
-    count = math.ceil(sizes.count() / SETS_PER_WAVE)
+def _waves(sizes: DataFrame, sets_per_wave: int) -> Iterator[list[Row]]:
+    count = math.ceil(sizes.count() / sets_per_wave)
     wave_of_set = f"pmod(hash({', '.join(map(quoted, sizes.columns))}), {count})"
     return filter(None, (sizes.where(f"{wave_of_set} = {wave}").collect() for wave in range(count)))
 

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from riskframe.columns import FOLD, SCORE, USED, VECTOR
+from riskframe.columns import FOLD, PATTERN, SCORE, VECTOR
+from riskframe.functions.missing import pattern_values
 from riskframe.learning.boosting import Boosted
 from riskframe.learning.logistic import Logistic, logistic_curve
 from riskframe.learning.sets import Learner, TrainingSets
@@ -22,13 +23,15 @@ def leave_folds_out(sets: TrainingSets, folds: Sequence[int]) -> TrainingSets:
     """For each set and each given ``fold``, the set's rows of all other folds. ``NO_FOLD`` leaves nothing out."""
     each_fold = {FOLD: f"explode(array({', '.join(map(str, folds))}))"}
     rows = derive_columns(sets.rows.withColumnRenamed(FOLD, "_own_fold"), each_fold).where(f"{FOLD} != _own_fold")
-    return TrainingSets((*sets.keys, FOLD), rows, derive_columns(sets.sizes, each_fold), min_class_rows=1)
+    sizes = derive_columns(sets.sizes, each_fold)
+    return replace(sets, keys=(*sets.keys, FOLD), rows=rows, sizes=sizes, min_class_rows=1)
 
 
 def score_out_of_fold(sets: TrainingSets, learner: Learner, folds: int = FOLDS) -> DataFrame:
     """Score each row, which must have a ``fold``, with a model fitted on the other folds of its set."""
     others = leave_folds_out(sets, range(folds))
-    return learner.score(sets.rows, learner.fit(others), others.keys)
+    used_only = {} if sets.cases is None else {VECTOR: pattern_values(VECTOR, PATTERN)}
+    return learner.score(derive_columns(sets.rows, used_only), learner.fit(others), others.keys)
 
 
 @dataclass(frozen=True)
@@ -44,13 +47,18 @@ class Stacked:
     folds: int = FOLDS
     seed: int = SEED
 
+    @property
+    def sets_per_wave(self) -> int:
+        return self.base.sets_per_wave
+
     def fit(self, sets: TrainingSets) -> DataFrame:
         dealt = assign_folds(sets.examples(), sets.keys, self.folds, self.seed, purpose="sample")
         sets = replace(sets, rows=materialize(dealt))
         variants = leave_folds_out(sets, [NO_FOLD, *range(self.folds)])
         base_models = self.base.fit(variants)
-        out_of_fold = self.base.score(sets.rows, base_models.where(f"{FOLD} != {NO_FOLD}"), variants.keys).drop(USED)
-        meta_models = self.meta.fit(replace(sets, rows=derive_columns(out_of_fold, {VECTOR: f"array({SCORE})"})))
+        out_of_fold = self.base.score(sets.rows, base_models.where(f"{FOLD} != {NO_FOLD}"), variants.keys)
+        probabilities = derive_columns(out_of_fold, {VECTOR: f"array({SCORE})"})
+        meta_models = self.meta.fit(replace(sets, rows=probabilities, cases=None))
         layers = project(meta_models, {"meta_slope": "coefficients[0]", "meta_intercept": "intercept"}, sets.keys)
         refitted = base_models.where(f"{FOLD} = {NO_FOLD}").drop(FOLD)
         return materialize(refitted.join(layers, list(sets.keys)), **LARGE_ROWS)

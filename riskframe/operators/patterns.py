@@ -57,7 +57,7 @@ def _telling_features(patterns: DataFrame) -> list[int]:
 
 @dataclass(frozen=True)
 class Pools:
-    """At most ``count`` training pools, each identified by its values of ``keys``.
+    """At most ``count`` pools of the training ``cases``, each identified by its values of ``keys``.
 
     ``rows`` has one row per pool and case, with the case's own pattern as ``case_pattern``. ``sizes`` has each pool's
     ``pool_positives`` and ``pool_negatives``.
@@ -65,6 +65,7 @@ class Pools:
 
     keys: tuple[str, ...]
     count: int
+    cases: DataFrame
     rows: DataFrame
     sizes: DataFrame
 
@@ -94,7 +95,8 @@ def build_pools(training: DataFrame, wanted: DataFrame) -> Pools:
         keys,
         {f"pool_{name}": f"coalesce(sum({name}), 0)" for name in class_counts()},
     )
-    return Pools(tuple(keys), count, join_lookup(cases, links.select(CASE_PATTERN, *keys), [CASE_PATTERN]), sizes)
+    rows = join_lookup(cases, links.select(CASE_PATTERN, *keys), [CASE_PATTERN])
+    return Pools(tuple(keys), count, training, rows, sizes)
 
 
 def richest_contained(cases: DataFrame, available: DataFrame) -> DataFrame:

@@ -199,7 +199,7 @@ def compare_learners(spark: SparkSession, input_dir: str, output_dir: str | None
     The stacked model's lower layer is the boosted model of the same sample, so that is fitted only once.
     """
     labelled, output = labelled_inputs(spark, input_dir), output_folder(spark, output_dir)
-    samples = draw_samples(holdout_pools(labelled)).stored()
+    samples = draw_samples(holdout_pools(labelled))
 
     def scored_with(learner: Learner) -> DataFrame:
         return materialize(score_by_pattern(labelled.where(HOLDOUT), learner.fit(samples), learner))

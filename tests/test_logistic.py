@@ -1,17 +1,19 @@
+from contextlib import closing
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from riskframe.learning import blocks, sets
+from riskframe.learning import blocks
 from riskframe.learning.arrays import from_bytes
 from riskframe.learning.by_pattern import Sampling, fit_and_score
 from riskframe.learning.logistic import Logistic
 from riskframe.learning.sets import TrainingSets
 from riskframe.operators.patterns import build_pools, with_patterns
 from riskframe.storage import materialize
-from tests.comparing import as_pandas, physical_plan
+from tests.comparing import as_pandas
 from tests.made_up import training_rows
 
 
@@ -82,8 +84,8 @@ def test_the_optimum_is_the_one_that_mllib_finds(rows, models):
 @pytest.mark.parametrize("fan_in", [2, 32])
 def test_sets_spread_over_tasks_get_the_same_models(rows, models, monkeypatch, fan_in):
     monkeypatch.setattr(blocks, "FAN_IN", fan_in)
-    monkeypatch.setattr(sets, "SETS_PER_WAVE", fan_in)
-    spread = by_number(Logistic(task_rows=50).fit(TrainingSets.of(rows.where("model != 4"), ["model"])))
+    learner = Logistic(task_rows=50, sets_per_wave=fan_in)
+    spread = by_number(learner.fit(TrainingSets.of(rows.where("model != 4"), ["model"])))
     assert set(spread) == {0, 1, 2, 3}
     for number, model in spread.items():
         whole, (matrix, _) = by_number(models)[number], problems()[number]
@@ -118,8 +120,11 @@ def test_overlapping_pools_spread_over_tasks_get_the_same_scores(gappy):
     assert spread.score.to_numpy() == pytest.approx(whole.score.to_numpy(), abs=1e-8)
 
 
-def test_a_case_in_many_pools_is_stored_once_and_never_shuffled(gappy):
-    members = build_pools(gappy, gappy.select("pattern")).rows
-    packed = blocks.pack_overlapping(members.selectExpr("*", f"pattern AS {blocks.SET}", "pattern AS used_features"))
-    assert "Exchange hashpartitioning" not in physical_plan(packed)
-    assert sum(len(from_bytes(block.arrays[0])) for block in packed.collect()) == gappy.count() < members.count() / 4
+def test_a_case_in_many_sets_is_stored_once(gappy):
+    members = gappy.selectExpr("case_id", f"explode(sequence(0, 69)) AS {blocks.SET}").where(f"case_id >= {blocks.SET}")
+    packed = blocks.pack_overlapping(members, gappy, used=[0b0010] * 70)
+    assert sum(len(from_bytes(block.arrays[0])) for block in packed.collect()) == 6000
+    with closing(blocks.Blocks(packed, min_class_rows=1)) as stored:
+        totals = stored.total(stored.sizes, lambda _, matrix, labels: [(0, matrix.sum(dtype=float))])
+    column = problems()[0][0][:, 1].astype(float)
+    assert [totals[number, 0] for number in range(70)] == pytest.approx([column[first:].sum() for first in range(70)])
