@@ -17,7 +17,6 @@ from riskframe.sources.dataset import SOURCE_TABLES, Dataset
 from riskframe.sources.schema import (
     LOOSE_SUFFIX,
     any_malformed,
-    cast_by_suffix,
     cast_columns,
     malformed_tests,
     suffix_type,
@@ -41,7 +40,7 @@ class MalformedValues(ValueError):
 
 def type_bureau_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Type every column of the credit bureau's summary by the last letter of its name."""
-    return cast_by_suffix(Dataset(spark, input_dir).table("static_cb_0"))
+    return Dataset(spark, input_dir).typed("static_cb_0")
 
 
 def infer_loose_types(spark: SparkSession, input_dir: str) -> DataFrame:

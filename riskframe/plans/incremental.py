@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from riskframe.plans.features import (
     CURRENT_DEBT,
     IS_APPROVED,
     MODEL_FEATURES,
+    Feature,
     assemble,
     copied,
     feature_names,
@@ -25,6 +27,8 @@ from riskframe.sources.dataset import BASE, Dataset
 from riskframe.sources.stored_tables import KeyedTable
 from riskframe.storage import Location, output_folder, subpath
 
+MAX_COMMITS_PER_RUN = 8
+
 _EARLIER_INCOME = copied("applprev_1", "mainoccupationinc_437A")
 _BUREAU_DEBTS = copied("credit_bureau_a_1", "debtoutstand_525A", "debtoverdue_47A")
 
@@ -44,7 +48,7 @@ def shard_contributions(dataset: Dataset) -> DataFrame:
     dataset.open([BASE, "static_0", "applprev_1", "credit_bureau_a_1"])
     is_primary = f"{INDEX} = 0"
 
-    def if_primary(features: Sequence) -> dict[str, str]:
+    def if_primary(features: Sequence[Feature]) -> dict[str, str]:
         return {feature.name: f"IF({is_primary}, {feature.sql}, NULL)" for feature in features}
 
     history = {"approvals": f"IF({IS_APPROVED}, 1L, 0L)", "has_latest_application": is_primary}
@@ -60,27 +64,35 @@ def shard_contributions(dataset: Dataset) -> DataFrame:
     return union_all(contributions, fill_missing=True)
 
 
-def apply_shard(table: KeyedTable, contributions: DataFrame, shard: int) -> bool:
-    """Insert or update just the cases that a shard touches. Returns False if the shard was applied before."""
-    label = f"shard_{shard}"
-    if label in table.labels():
+def applied_shards(table: KeyedTable) -> set[int]:
+    """The shards whose rows the table includes."""
+    return {shard for notes in table.notes() for shard in notes.get("shards", [])}
+
+
+def apply_shards(table: KeyedTable, contributions: DataFrame, shards: Iterable[int]) -> bool:
+    """In one commit, insert or update just the cases that some shards touch. A shard applied before is passed over."""
+    new = sorted(set(shards) - applied_shards(table))
+    if not new:
         return False
-    changes = aggregate(contributions.where(f"{SHARD} = {shard}"), [KEY], _MERGE)
+    changes = aggregate(contributions.where(f"{SHARD} IN ({', '.join(map(str, new))})"), [KEY], _MERGE)
     if (stored := table.read()) is not None:
         changes = aggregate(union_all([stored.join(changes, KEY, "left_semi"), changes]), [KEY], _MERGE)
-    return table.commit(label, changes)
+    return table.commit(f"from_shard_{new[0]}", changes, shards=new)
 
 
 def upsert_late_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the shards that ``case_features`` has not seen, in rising order, and return the known cases' features.
 
-    Approvals are counted from the start, but shown only once the case's latest earlier application has arrived.
+    Shards are committed one by one, except that a long backlog is caught up in a few larger commits. Approvals are
+    counted from the start, but shown only once the case's latest earlier application has arrived.
     """
     dataset = Dataset(spark, input_dir)
     table = KeyedTable(spark, subpath(output_folder(spark, output_dir), "case_features"), [KEY])
     contributions = shard_contributions(dataset)
-    for (shard,) in sorted(contributions.select(SHARD).distinct().collect()):
-        apply_shard(table, contributions, shard)
+    backlog = sorted({shard for (shard,) in contributions.select(SHARD).distinct().collect()} - applied_shards(table))
+    step = math.ceil(len(backlog) / MAX_COMMITS_PER_RUN) or 1
+    for start in range(0, len(backlog), step):
+        apply_shards(table, contributions, backlog[start : start + step])
     stored = table.read() if table.labels() else aggregate(contributions, [KEY], _MERGE)
     return stored.join(dataset.cases(), KEY, "left_semi").selectExpr(
         KEY,

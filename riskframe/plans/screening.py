@@ -133,6 +133,7 @@ def run_screenings(
 ) -> dict[str, list[Ranked]]:
     """Run screenings side by side on labelled cases with their week. An empty segment gives an empty ranking."""
     dataset.open([BASE, *(screening.source for screening in screenings.values())])
+    concurrently(dataset.spark, dataset.table, {each.source for each in screenings.values() if each.all_numeric})
 
     @scratch_scope()
     def run(name: str) -> list[Ranked]:

@@ -39,6 +39,9 @@ def parallelism(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+    items = list(items)
+    if len(items) <= 1:
+        return [work(item) for item in items]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -11,10 +11,10 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from riskframe.columns import KEY, SCORE, SHARD, STRUCTURE_TYPES, SchemaError, require_columns
+from riskframe.columns import KEY, SCORE, SHARD, STRUCTURE_TYPES, WEEK, SchemaError, require_columns
+from riskframe.functions.text import quoted
 from riskframe.operators.tables import require_unique, union_all
 from riskframe.session import concurrently
 from riskframe.sources.schema import cast_by_suffix, cast_columns, infer_types, nan_to_null, resolve_loose_types
@@ -54,35 +54,40 @@ class Header(NamedTuple):
         return _READING | ({"multiLine": "true", "lineSep": self.line_end} if line_breaks else {})
 
 
+def with_shard_numbers(scan: DataFrame) -> DataFrame:
+    """Add ``shard`` to a file scan that lacks it: the number that ends the name of each row's shard."""
+    without_part = "substring_index(substring_index(_metadata.file_path, '/', -2), '/part-', 1)"
+    stem = f"substring_index(substring_index({without_part}, '/', -1), '.', 1)"
+    number = f"nullif(regexp_extract({stem}, '[0-9]+$', 0), '')"
+    return scan if SHARD in scan.columns else scan.selectExpr("*", f"try_cast({number} AS BIGINT) AS {SHARD}")
+
+
 def read_shards(
     spark: SparkSession,
-    shards: Sequence[str] | Mapping[str, int | None],
+    shards: Sequence[str],
     typed: bool = True,
     declared: Mapping[str, str] | None = None,
+    numbered: bool = False,
     line_breaks: bool = True,
 ) -> DataFrame:
     """Read shards as one table, matching columns by header. A shard with other column names is an error.
 
-    Given a mapping from path to number, the ``shard`` column tells where each row came from. If ``typed``, columns
-    take their ``declared`` type or that of their name suffix, loosely typed ones judged by their values. Spark can
-    split a large file over tasks only if ``line_breaks`` in values are ruled out.
+    If ``typed``, columns take their ``declared`` type or that of their name suffix, loosely typed ones going by their
+    values. If ``numbered``, ``shard`` tells where each row came from. Spark can split a large file over tasks only if
+    ``line_breaks`` in values are ruled out.
     """
-    numbers = shards if isinstance(shards, Mapping) else {}
-    headers = dict(zip(shards, concurrently(spark, lambda shard: Header.of(spark, shard), shards)))
-    if not headers:
-        raise ValueError("there are no shards to read")
-    names = set(next(iter(headers.values())).names)
-    scans = defaultdict(list)
-    for shard, header in headers.items():
-        if differing := names ^ set(header.names):
+    layouts = defaultdict(list)
+    for shard, header in zip(shards, concurrently(spark, lambda shard: Header.of(spark, shard), shards)):
+        layouts[header].append(str(shard))
+        if differing := set(header.names) ^ set(next(iter(layouts)).names):
             raise SchemaError(f"{shard} differs from the first shard in the columns {', '.join(sorted(differing))}")
-        scans[header, None if SHARD in names else numbers.get(shard)].append(str(shard))
-
-    def scan(header: Header, number: int | None, paths: list[str]) -> DataFrame:
-        rows = spark.read.options(**header.reader_options(line_breaks)).csv(paths, header.text_schema())
-        return rows if number is None else rows.withColumn(SHARD, F.lit(number).cast("bigint"))
-
-    table = union_all([scan(header, number, paths) for (header, number), paths in scans.items()], fill_missing=True)
+    if not layouts:
+        raise ValueError("there are no shards to read")
+    scans = [
+        spark.read.options(**header.reader_options(line_breaks)).csv(paths, header.text_schema())
+        for header, paths in layouts.items()
+    ]
+    table = union_all(map(with_shard_numbers, scans) if numbered else scans)
     if not typed:
         return table
     declared = dict(declared or {})
@@ -109,10 +114,8 @@ def read_table(
 def read_features(spark: SparkSession, path: str, key: str = KEY) -> DataFrame:
     """Read a wide numeric table with one row per key. A repeated key or a value that is no number is an error."""
     header = Header.of(spark, path)
-    types = STRUCTURE_TYPES | {key: "bigint"}
-    schema = StructType()
-    for name in header.names:
-        schema.add(name, types.get(name, "double").replace("bigint", "long"))
+    types = STRUCTURE_TYPES | {key: "bigint", WEEK: "double"}
+    schema = ", ".join(f"{quoted(name)} {types.get(name, 'double')}" for name in header.names)
     table = spark.read.options(**header.reader_options(line_breaks=False)).csv(str(path), schema)
     return require_unique(require_columns(table, [key], str(path)), key, str(path))
 

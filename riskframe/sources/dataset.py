@@ -7,18 +7,26 @@ a folder ``name`` of either kind of file. A ``train_`` or ``test_`` prefix is ac
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframe.columns import KEY, LABEL, REGISTRY, SHARD, STRUCTURE_TYPES, require_columns
+from riskframe.columns import KEY, LABEL, REGISTRY, STRUCTURE_TYPES, require_columns
 from riskframe.functions.text import literal, quoted
-from riskframe.operators.tables import project, union_all
+from riskframe.operators.tables import derive_columns, project, union_all
 from riskframe.session import concurrently
-from riskframe.sources.csv_files import Header, read_shards
-from riskframe.sources.schema import cast_columns, converted, infer_types, text_columns, union_relaxed
+from riskframe.sources.csv_files import Header, read_shards, with_shard_numbers
+from riskframe.sources.schema import (
+    cast_by_suffix,
+    cast_columns,
+    converted,
+    infer_types,
+    resolve_loose_types,
+    text_columns,
+    union_relaxed,
+)
 from riskframe.storage import Location, subpath
 
 BASE = "case_base"
@@ -49,26 +57,29 @@ def depth(source: str) -> int:
     return int(source.rpartition("_")[2])
 
 
-@dataclass(frozen=True)
-class _Shard:
+class _Shard(NamedTuple):
     path: str
-    number: int | None
     is_csv: bool
+    is_numbered: bool
 
 
 class Dataset:
-    """Opens each table of an input folder once, with keys, indexes and labels already typed."""
+    """Opens each table of an input folder once, with keys, indexes and labels already typed.
+
+    The tax registries come stacked in one table or as one table each. Either form can be asked for.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
         self._entries = Location(spark, self.folder).names()
+        self._found: dict[str, list[_Shard]] = {}
         self._delivered: dict[str, DataFrame] = {}
         self._inferred: dict[str, DataFrame] = {}
 
     def open(self, sources: Iterable[str]) -> Dataset:
         """Look up several tables side by side. Fails if one of them does not exist."""
-        tables = {self._stored_as(source) for source in sources}
+        tables = {table for source in sources for table in self._stored_in(source)}
         concurrently(self.spark, self.delivered, sorted(tables - set(self._delivered)))
         return self
 
@@ -79,18 +90,21 @@ class Dataset:
         if columns is None:
             return self._delivered[source]
         names = list(dict.fromkeys(columns))
-        return require_columns(self._delivered[source], names, source).selectExpr(*map(quoted, names))
+        return project(require_columns(self._delivered[source], names, source), {}, keep=names)
 
     def table(self, source: str) -> DataFrame:
         """A table with its stored types. For CSV they are inferred from whole columns, which costs a pass."""
         if source not in self._inferred:
             table = self.delivered(source)
-            related = [TAX_TABLE, *TAX_REGISTRIES] if source.startswith("tax_registry") else [source]
-            if any(shard.is_csv for name in related for shard in self._shards(name)):
-                table = cast_columns(table, infer_types(table, text_columns(table)))
-            self._inferred[source] = table
+            types = infer_types(table, text_columns(table)) if self._is_text(source) else {}
+            self._inferred[source] = cast_columns(table, types) if types else table
         return self._inferred[source]
 
+    def typed(self, source: str) -> DataFrame:
+        """A table typed by name suffix. In CSV, which stores no types, loosely typed columns go by their values."""
+        table = self.delivered(source)
+        return cast_by_suffix(table, declared=resolve_loose_types(table) if self._is_text(source) else None)
+
     def cases(self, *columns: str) -> DataFrame:
         """All loan applications, with their key and the given columns of the base table."""
         return self.delivered(BASE, [KEY, *columns])
@@ -106,7 +120,10 @@ class Dataset:
         return self.cases(LABEL, *columns).where(f"{LABEL} IS NULL").drop(LABEL)
 
     def stream(self, source: str, schema: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
-        """The declared columns of a table's files as they arrive, with NaN as null. CSV files must share a header."""
+        """The declared columns of a table's files as they arrive, with NaN as null.
+
+        A file must be complete when it appears. Files are Parquet, unless CSV files are there, which share one header.
+        """
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -117,67 +134,75 @@ class Dataset:
         else:
             declared = ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
             rows = reader.schema(declared).parquet(stem + "{,.parquet}")
+            if self._shards(source):
+                require_columns(self.spark.read.parquet(self._shards(source)[0].path), schema, source)
         return cast_columns(_with_typed_structure(project(require_columns(rows, schema, source), {}, schema)), schema)
 
-    def _stored_as(self, source: str) -> str:
-        return TAX_TABLE if source in TAX_REGISTRIES and not self._shards(source) else source
-
-    def _read(self, source: str) -> DataFrame:
-        """The tax registries come stacked in one table or as one table each; either can stand in for the other."""
-        if shards := self._shards(source):
-            return self._read_shards(shards)
-        if source in TAX_REGISTRIES and self._shards(TAX_TABLE):
-            return self.delivered(TAX_TABLE).where(f"{REGISTRY} = {literal(TAX_REGISTRIES[source])}")
-        if source == TAX_TABLE and all(map(self._shards, TAX_REGISTRIES)):
-            registries = [self.delivered(name).withColumn(REGISTRY, F.lit(tag)) for name, tag in TAX_REGISTRIES.items()]
-            return union_all(registries, fill_missing=True)
+    def _stored_in(self, source: str) -> list[str]:
+        """The delivered tables that hold a source's rows."""
+        stand_ins = [TAX_TABLE] if source in TAX_REGISTRIES else list(TAX_REGISTRIES) if source == TAX_TABLE else []
+        for tables in ([source], stand_ins):
+            if tables and all(map(self._shards, tables)):
+                return tables
         raise FileNotFoundError(f"{self.folder} holds no table {source}")
 
-    def _read_shards(self, shards: list[_Shard]) -> DataFrame:
-        tables = []
+    def _is_text(self, source: str) -> bool:
+        return any(shard.is_csv for table in self._stored_in(source) for shard in self._shards(table))
+
+    def _read(self, source: str) -> DataFrame:
+        if self._stored_in(source) == [source]:
+            return union_relaxed([_with_typed_structure(scan) for scan in self._scans(self._shards(source))])
+        if source in TAX_REGISTRIES:
+            stacked = require_columns(self.delivered(TAX_TABLE), [REGISTRY], TAX_TABLE)
+            return stacked.where(f"{REGISTRY} = {literal(TAX_REGISTRIES[source])}")
+        parts = [derive_columns(self.delivered(name), {REGISTRY: literal(tag)}) for name, tag in TAX_REGISTRIES.items()]
+        return union_all(parts, fill_missing=True)
+
+    def _scans(self, shards: list[_Shard]) -> Iterable[DataFrame]:
+        """Shards of one kind are read by one scan, so the plan does not grow with their number."""
+        parquet = [shard.path for shard in shards if not shard.is_csv]
+        opened = dict(zip(parquet, concurrently(self.spark, lambda path: self.spark.read.parquet(path), parquet)))
+        kinds = defaultdict(list)
         for shard in shards:
-            if not shard.is_csv:
-                table = self.spark.read.parquet(shard.path)
-                is_complete = shard.number is None or SHARD in table.columns
-                tables.append(table if is_complete else table.withColumn(SHARD, F.lit(shard.number)))
-        if numbers := {shard.path: shard.number for shard in shards if shard.is_csv}:
-            line_breaks = self.spark.conf.get("spark.riskframe.csv.lineBreaks", "true").lower() == "true"
-            tables.append(read_shards(self.spark, numbers, typed=False, line_breaks=line_breaks))
-        return union_relaxed([_with_typed_structure(table) for table in tables])
+            kinds[None if shard.is_csv else opened[shard.path].schema, shard.is_numbered].append(shard.path)
+        for (schema, numbered), paths in kinds.items():
+            if schema is None:
+                line_breaks = self.spark.conf.get("spark.riskframe.csv.lineBreaks", "true").lower() == "true"
+                yield read_shards(self.spark, paths, typed=False, numbered=numbered, line_breaks=line_breaks)
+            else:
+                scan = opened[paths[0]] if len(paths) == 1 else self.spark.read.schema(schema).parquet(*paths)
+                yield with_shard_numbers(scan) if numbered else scan
 
     def _shards(self, source: str) -> list[_Shard]:
-        delivery = re.compile(rf"(?:train_|test_)?(?:{'|'.join(_spellings(source))})(?:_(\d+))?(\.parquet|{_CSV})?")
-        return [
-            shard
-            for match in filter(None, map(delivery.fullmatch, self._entries))
-            for shard in self._shards_at(subpath(self.folder, match[0]), int(match[1]) if match[1] else None)
-        ]
-
-    def _shards_at(self, path: str, number: int | None) -> list[_Shard]:
+        if source not in self._found:
+            name = re.compile(rf"(?:train_|test_)?(?:{'|'.join(_spellings(source))})(_\d+)?(?:\.parquet|{_CSV})?")
+            self._found[source] = [
+                shard
+                for match in filter(None, map(name.fullmatch, self._entries))
+                for shard in self._shards_at(subpath(self.folder, match[0]), is_numbered=bool(match[1]))
+            ]
+        return self._found[source]
+
+    def _shards_at(self, path: str, is_numbered: bool) -> list[_Shard]:
         """A file, a Parquet folder or a folder of CSV part files is one shard. Any other folder holds several."""
         inside = [] if path.endswith(".parquet") else Location(self.spark, path).names()
         if not inside:
-            return [_Shard(path, number, bool(re.search(rf"{_CSV}\Z", path)))]
-        is_csv = self._shards_at(subpath(path, inside[0]), None)[0].is_csv
+            return [_Shard(path, bool(re.search(rf"{_CSV}\Z", path)), is_numbered)]
+        is_csv = self._shards_at(subpath(path, inside[0]), is_numbered)[0].is_csv
         if not is_csv or all(name.startswith("part-") for name in inside):
-            return [_Shard(path, number, is_csv)]
-        return [shard for name in inside for shard in self._shards_at(subpath(path, name), _last_number(name, number))]
+            return [_Shard(path, is_csv, is_numbered)]
+        return [shard for name in inside for shard in self._shards_at(subpath(path, name), is_numbered=True)]
 
 
 def _spellings(source: str) -> tuple[str, ...]:
     return (BASE, "base") if source == BASE else (source,)
 
 
-def _last_number(name: str, default: int | None) -> int | None:
-    match = re.search(r"\d+\Z", name.partition(".")[0])
-    return int(match[0]) if match else default
-
-
 def _with_typed_structure(table: DataFrame) -> DataFrame:
     """Type the keys, indexes and labels. A malformed one fails the job, as its row could not be placed."""
     retyped = {
         field.name: converted(field, STRUCTURE_TYPES[field.name], strict=True)
         for field in table.schema
-        if STRUCTURE_TYPES.get(field.name, field.dataType.simpleString()) != field.dataType.simpleString()
+        if field.name in STRUCTURE_TYPES and field.dataType.simpleString() != STRUCTURE_TYPES[field.name]
     }
-    return project(table, {name: quoted(name) for name in table.columns} | retyped) if retyped else table
+    return derive_columns(table, retyped) if retyped else table

@@ -64,12 +64,16 @@ class Location:
             stream.close()
 
     def write_record(self, record: dict) -> None:
-        """Write one line of JSON."""
-        stream = self._fs.create(self._path, True)
+        """Write one line of JSON. A new record appears whole or not at all, so its existence can serve as a marker."""
+        is_new = not self.exists()
+        draft = self._hadoop.fs.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}") if is_new else self._path
+        stream = self._fs.create(draft, True)
         try:
             stream.write(f"{json.dumps(record)}\n".encode())
         finally:
             stream.close()
+        if is_new and not self._fs.rename(draft, self._path):
+            raise OSError(f"could not write {self._path.toString()}")
 
     def read_record(self) -> dict | None:
         """The record written here, or None if there is none or its writer stopped half-way."""

@@ -45,9 +45,9 @@ def test_scores_are_in_case_order_across_part_files(spark, configure, tmp_path):
 
 def test_shards_are_matched_by_header_and_typed_by_suffix(spark, tmp_path):
     table = pa.table({"case_id": [1, 2], "paid_1A": ["3", "x"], "on_2D": ["2021-01-04", ""], "n_3L": [1, 2.5]})
-    first = write_csv(table.slice(0, 1), tmp_path / "a.csv")
-    second = write_csv(table.slice(1).select(table.column_names[::-1]), tmp_path / "b.csv", line_end="\r\n")
-    assert rows_of(read_shards(spark, {first: 0, second: 4})) == [
+    first = write_csv(table.slice(0, 1), tmp_path / "paid_1_0.csv")
+    second = write_csv(table.slice(1).select(table.column_names[::-1]), tmp_path / "paid_1_4.csv", line_end="\r\n")
+    assert rows_of(read_shards(spark, [first, second], numbered=True)) == [
         (1, 3.0, date(2021, 1, 4), 1.0, 0),
         (2, None, None, 2.5, 4),
     ]

@@ -1,10 +1,12 @@
+import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from riskframe.columns import SchemaError
 from riskframe.plans import assembly, assembly_sql, screening
 from riskframe.sources.dataset import Dataset
-from tests.comparing import assert_same_table, rows_of, run_sql
+from tests.comparing import assert_same_table, physical_plan, rows_of, run_sql
 from tests.made_up import lender_tables, write_csv, write_parquet
 
 
@@ -60,6 +62,20 @@ def test_parquet_shards_with_differing_types_are_widened(spark, tmp_path):
     assert rows_of(Dataset(spark, write_parquet(shards, tmp_path)).delivered("other_1", ["x_1A"])) == [(0.5,), (3.0,)]
 
 
+@pytest.mark.parametrize(("write", "extension"), [(write_csv, "csv"), (pq.write_table, "parquet")])
+def test_many_shards_of_one_layout_are_one_scan(spark, tmp_path, write, extension):
+    for number in range(30):
+        write(lender_tables()["other_1"].slice(number, 1), tmp_path / f"other_1_{number}.{extension}")
+    numbers = Dataset(spark, tmp_path).delivered("other_1", ["shard"])
+    assert physical_plan(numbers).count("FileScan") == 1
+    assert rows_of(numbers) == [(number,) for number in range(30)]
+
+
+def test_csv_is_typed_by_suffix_without_touching_text(spark, tmp_path):
+    write_csv(pa.table({"case_id": [1], "region_1T": ["007"], "n_2L": [3], "flag_3L": [True]}), tmp_path / "x_0.csv")
+    assert rows_of(Dataset(spark, tmp_path).typed("x_0")) == [(1, "007", 3.0, True)]
+
+
 def test_a_base_without_labels_is_all_unlabelled(spark, tmp_path):
     base = lender_tables()["case_base"].drop_columns(["target", "holdout"])
     dataset = Dataset(spark, write_parquet({"test_base": base}, tmp_path))

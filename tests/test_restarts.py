@@ -44,7 +44,10 @@ def test_a_model_store_continues_after_a_stop_and_a_crash(spark, tmp_path, monke
             ModelStore(spark, tmp_path / "stopped", features, other)
 
 
-def test_late_and_replayed_shards_leave_the_table_of_one_full_build(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("commits", [8, 1])
+def test_late_and_replayed_shards_leave_the_table_of_one_full_build(spark, odd_tables, tmp_path, monkeypatch, commits):
+    monkeypatch.setattr(incremental, "MAX_COMMITS_PER_RUN", commits)
+
     def without_shard_one(table):
         return table.filter(pc.field("shard") != 1) if "shard" in table.column_names else table
 
@@ -54,8 +57,8 @@ def test_late_and_replayed_shards_leave_the_table_of_one_full_build(spark, odd_t
         assert_same_table(state, run_sql(folder, incremental_sql.FEATURES_FROM_ALL_SHARDS))
 
     table, before = KeyedTable(spark, tmp_path / "out" / "case_features", ["case_id"]), files_of(tmp_path)
-    assert not incremental.apply_shard(table, incremental.shard_contributions(Dataset(spark, odd_tables)), 0)
-    assert table.labels() == {"shard_0", "shard_1", "shard_3"} and files_of(tmp_path) == before
+    assert not incremental.apply_shards(table, incremental.shard_contributions(Dataset(spark, odd_tables)), [3])
+    assert incremental.applied_shards(table) == {0, 1, 3} and files_of(tmp_path) == before
 
 
 def test_rebuilding_months_leaves_the_others_untouched(spark, odd_tables, tmp_path):
