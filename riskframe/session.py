@@ -17,8 +17,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
-# One assembly generates about as many classes as Spark keeps by default, so each job would compile them anew.
-_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "5000"}
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # One assembly generates about as many classes as Spark keeps by default, so each job would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
