@@ -15,7 +15,7 @@ _FLOAT_MAX = "3.4028234663852886E38D"
 def without_nan(field: StructField) -> str:
     """A column with NaN read as null, so that there is one way for a value to be missing."""
     name = quoted(field.name)
-    return f"IF(isnan({name}), NULL, {name})" if isinstance(field.dataType, (DoubleType, FloatType)) else name
+    return f"nanvl({name}, NULL)" if isinstance(field.dataType, (DoubleType, FloatType)) else name
 
 
 def null_pattern(values: Sequence[str], first_bit: int = 0) -> str:

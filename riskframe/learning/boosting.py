@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
@@ -34,8 +35,6 @@ from riskframe.learning.trees import (
 from riskframe.operators.joins import BLOCK, split_heavy_keys
 from riskframe.session import parallelism
 
-_PARAMETERS = """base_margin double,
-    trees array<struct<leaves array<int>, features array<int>, thresholds array<float>, values array<double>>>"""
 _TREES_PER_REWRITE = 20
 
 
@@ -43,7 +42,8 @@ _TREES_PER_REWRITE = 20
 class Boosted:
     """``trees`` trees, each grown best leaf first within ``shape`` and added with weight ``rate``.
 
-    Every tree sees all rows and features, so a training set decides its model without any random draw.
+    Every tree sees all rows and features, so a training set decides its model without any random draw. A model's row
+    holds its starting log-odds and its trees as JSON.
     """
 
     trees: int = 300
@@ -55,7 +55,7 @@ class Boosted:
 
     def fit(self, sets: TrainingSets) -> DataFrame:
         return Fitter(
-            _PARAMETERS,
+            "base_margin double, trees string",
             partial(_fit_in_one_task, self.trees, self.rate, self.shape),
             partial(_fit_across_tasks, self.trees, self.rate, self.shape),
             self.task_rows,
@@ -90,11 +90,15 @@ class Boosted:
 
 
 def _predict(block: pa.Table, model: pa.Table) -> pa.Array:
-    trees = [Tree(**tree) for tree in model["trees"][0].as_py()]
+    trees = [Tree(**tree) for tree in json.loads(model["trees"][0].as_py())]
     margins = np.full(block.num_rows, model["base_margin"][0].as_py())
     return pa.array(sigmoid(add_trees(margins, trees, np.ascontiguousarray(feature_matrix(block).T))))
 
 
+def _as_json(trees: list[Tree], grid: Grid) -> str:
+    return json.dumps([tree._asdict() for tree in grid.in_feature_units(trees)], separators=(",", ":"))
+
+
 def _log_odds(positives: int, rows: int) -> float:
     return math.log(positives / (rows - positives))
 
@@ -113,7 +117,7 @@ def _fit_in_one_task(count: int, rate: float, shape: TreeShape, matrix: np.ndarr
     while len(trees) < count and (chosen := _grow(grid.bounds, cells, columns, derivatives(margins, labels), shape)):
         trees.append(as_tree(chosen, rate))
         margins = add_trees(margins, trees[-1:], columns)
-    return base_margin, [tree._asdict() for tree in grid.in_feature_units(trees)]
+    return base_margin, _as_json(trees, grid)
 
 
 def _grow(
@@ -188,10 +192,7 @@ def _fit_across_tasks(count: int, rate: float, shape: TreeShape, blocks: Blocks)
             break
         for number in growing:
             trees[number].append(as_tree(chosen[number], rate))
-    return {
-        number: (base_margins[number], [tree._asdict() for tree in grids[number].in_feature_units(trees[number])])
-        for number in sizes
-    }
+    return {number: (base_margins[number], _as_json(trees[number], grids[number])) for number in sizes}
 
 
 def _grow_together(blocks: Blocks, frontiers: dict[int, _Frontier], shape: TreeShape) -> dict[int, dict[int, Split]]:
