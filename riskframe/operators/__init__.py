@@ -1 +1 @@
-"""Table-to-table operators. They take DataFrames and column names, and know nothing about files."""
+"""Table-to-table operators. They take DataFrames and column names, and know nothing about the sources."""

@@ -15,13 +15,9 @@ from riskframe.operators.tables import aggregate, derive_columns, stack
 MAX_NULL_SHARE = Fraction(1, 3)
 
 
-def numeric_columns(table: DataFrame) -> list[str]:
-    """The columns stored as numbers. Booleans, dates and text are not."""
-    return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-
-
 def select_numeric(table: DataFrame) -> DataFrame:
-    return table.selectExpr(*map(quoted, numeric_columns(table)))
+    """The columns stored as numbers. Booleans, dates and text are not."""
+    return table.selectExpr(*(quoted(field.name) for field in table.schema if isinstance(field.dataType, NumericType)))
 
 
 def null_shares(

@@ -24,9 +24,9 @@ def totals_of(columns: Sequence[str]) -> dict[str, str]:
     return {f"all_{name}": total(quoted(name)) for name in columns}
 
 
-def sum_by_key(history: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
-    """Totals over all of each case's rows, whether or not it has a primary record."""
-    return aggregate(history, [key], totals_of(columns))
+def sum_by_key(history: DataFrame, columns: Sequence[str], count_as: str | None = None, key: str = KEY) -> DataFrame:
+    """Totals over all of each case's rows, primary record or not, after their number if it is given a name."""
+    return aggregate(history, [key], ({count_as: "count(*)"} if count_as else {}) | totals_of(columns))
 
 
 def primary_record(history: DataFrame, key: str = KEY, index: str = INDEX) -> DataFrame:

@@ -1,8 +1,8 @@
 """Repeatable samples and folds of labelled cases.
 
-The random order of cases is a seeded hash of their key. It is therefore the same however the rows are ordered or
-partitioned, and the same again when Spark recomputes a lost partition. Keys must be distinct within a group, and labels
-0 or 1. Label 0 is the class to thin, whichever is larger.
+Cases are put in random order by their *lot*, a seeded hash of their key. The order is therefore the same however the
+rows are partitioned, and the same again when Spark recomputes a lost partition. Keys must be distinct within a group,
+and labels 0 or 1. Label 0 is the class to thin, whichever is larger.
 """
 
 from __future__ import annotations
@@ -91,9 +91,11 @@ def keep_quotas(
 ) -> DataFrame:
     """The sample of ``downsample`` as a filter, for groups whose sizes are known. The cases are not shuffled.
 
-    ``quotas`` has each group's number of ``negatives`` and how many of them to keep, as a positive ``quota``; other
-    groups are dropped. What is needed per group is the last lot inside the quota. Lots are uniform, so it lies in a
-    narrow band: lots below the band are merely counted, and only the few within it are sorted.
+    ``quotas`` has at most ``group_count`` rows: a group's number of ``negatives`` and how many of them to keep, as a
+    positive ``quota``. Other groups are dropped.
+
+    What is needed per group is the last lot inside the quota. Lots are uniform, so it lies in a narrow band: lots below
+    the band are merely counted, and only the few within it are sorted.
     """
     lot = _lot(KEY, seed, "sample")
 
@@ -102,7 +104,8 @@ def keep_quotas(
         return f"coalesce(try_cast(({place} - 0.5) * {2.0**64}D AS BIGINT), {beyond}L)"
 
     edges = {"_low": band_edge("-", -(2**63)), "_high": band_edge("+", 2**63 - 1), "_quota": "quota"}
-    negatives = join_lookup(cases.where(f"{LABEL} = 0"), project(quotas, edges, groups), groups, at_most=group_count)
+    negatives, _ = split_by_class(cases)
+    negatives = join_lookup(negatives, project(quotas, edges, groups), groups, at_most=group_count)
     near = project(negatives.where(f"{lot} <= _high"), {"_last_lot": f"greatest({lot}, _low)"}, [*groups, "_quota"])
     counts = aggregate(near, near.columns, {"_cases": "count(*)"})
     drawn = f"sum(_cases) OVER (PARTITION BY {', '.join(map(quoted, groups))} ORDER BY _last_lot)"

@@ -8,7 +8,7 @@ from riskframe.columns import DECISION_DATE, INDEX, KEY, LABEL, MONTH, PATTERN,
 from riskframe.functions.aggregates import class_counts
 from riskframe.functions.missing import has_feature
 from riskframe.functions.text import literal
-from riskframe.operators.profile import null_shares, numeric_columns
+from riskframe.operators.profile import null_shares, select_numeric
 from riskframe.operators.tables import aggregate, derive_columns, project, stack, union_all
 from riskframe.plans.assembly import model_patterns
 from riskframe.plans.features import MODEL_FEATURES, feature_names, with_week_of_year
@@ -76,7 +76,7 @@ def null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def profile(source: str) -> DataFrame:
         table = dataset.table(source)
-        is_numeric = f"column_name IN ({', '.join(map(literal, numeric_columns(table)))})"
+        is_numeric = f"column_name IN ({', '.join(map(literal, select_numeric(table).columns))})"
         verdict = {"source": literal(source), "is_numeric": is_numeric, "kept": f"{is_numeric} AND NOT too_sparse"}
         return derive_columns(null_shares(table, value_columns(table)), verdict)
 

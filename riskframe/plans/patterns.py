@@ -86,7 +86,7 @@ def wide_null_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_pattern_growth(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate month by month how many wide patterns occur and have occurred so far, to within about 2 percent.
+    """Estimate month by month how many wide patterns occur and have occurred so far, typically within 1 percent.
 
     Only one small sketch per month and task is shuffled, and the running union is over one row per calendar month.
     """

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.columns import KEY, LABEL, STRUCTURE_TYPES, WEEK
 from riskframe.functions.aggregates import class_counts
 from riskframe.learning.forest import Forest
-from riskframe.operators.profile import complete_cases, drop_sparse_columns, numeric_columns
+from riskframe.operators.profile import complete_cases, drop_sparse_columns, select_numeric
 from riskframe.operators.tables import aggregate, melt
 from riskframe.plans.assembly import SEGMENTS, split_segments
 from riskframe.plans.features import (
@@ -60,7 +60,7 @@ class Screening:
     segment: str | None = None
 
     def candidates(self, dataset: Dataset) -> list[Feature]:
-        numeric = numeric_columns(dataset.table(self.source)) if self.all_numeric else []
+        numeric = select_numeric(dataset.table(self.source)).columns if self.all_numeric else []
         values = [name for name in numeric if name not in STRUCTURE_TYPES]
         return [*self.leading, *copied(self.source, *values, input_type="double"), *self.trailing]
 

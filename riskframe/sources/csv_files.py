@@ -6,6 +6,7 @@ A *shard* is one file, or one folder of part files that were written together.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -20,6 +21,7 @@ from riskframe.session import concurrently
 from riskframe.sources.schema import cast_by_suffix, cast_columns, infer_types, nan_to_null, resolve_loose_types
 from riskframe.storage import Location, subpath
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-)")
 _READING = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
 _WRITING = {
     "header": "true",
@@ -121,9 +123,9 @@ def read_features(spark: SparkSession, path: str, key: str = KEY) -> DataFrame:
 
 
 def replace_output(table: DataFrame, path: str, file_format: str, **options: str) -> None:
-    """Write over an earlier output. A path that holds anything but part files is refused and left as it is."""
+    """Write over an earlier output. A path that holds anything Spark did not write is refused and left as it is."""
     place = Location(table.sparkSession, path)
-    if place.exists() and not (place.is_folder() and all(name.startswith("part-") for name in place.names())):
+    if place.exists() and not (place.is_folder() and all(map(_WRITTEN_BY_SPARK.match, place.names(hidden=True)))):
         raise FileExistsError(f"{path} holds something other than an earlier output")
     table.write.format(file_format).options(**options).mode("overwrite").save(str(path))
 

@@ -42,13 +42,13 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
-    def names(self) -> list[str]:
-        """What the folder holds, in name order and without the hidden entries that Spark skips too."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """What the folder holds, in name order. Entries that Spark skips are left out unless ``hidden`` is set."""
         if not self.is_folder():
             return []
         paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
         names = (paths[position].getName() for position in range(len(paths)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def first_line(self) -> str:
         """The text before the first line feed, decompressed if the file's extension asks for it."""

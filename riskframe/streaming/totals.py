@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import INDEX, KEY, MONTH, PATTERN, WEEK
 from riskframe.operators.patterns import with_patterns
-from riskframe.operators.reduce import primary_with_totals, totals_of
+from riskframe.operators.reduce import primary_with_totals, sum_by_key
 from riskframe.operators.tables import aggregate
 from riskframe.plans.features import APPLICATION_FEATURES, APPROVED_APPLICATIONS, PAYMENT_VALUES, feature_names
 from riskframe.sources.dataset import Dataset
@@ -25,7 +25,7 @@ def stream_payment_totals(
 ) -> DataFrame:
     """Keep each case's payment count, total delay and total overdue amount current in ``payment_totals``."""
     payments = Dataset(spark, input_dir).stream("credit_bureau_b_2", PAYMENT_SCHEMA, files_per_batch)
-    totals = aggregate(payments, [KEY], {"payment_rows": "count(*)", **totals_of(PAYMENT_VALUES)})
+    totals = sum_by_key(payments, PAYMENT_VALUES, count_as="payment_rows")
     return keep_current(totals, subpath(output_folder(spark, output_dir), "payment_totals"), [KEY])
 
 

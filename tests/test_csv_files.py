@@ -30,7 +30,8 @@ def test_an_earlier_output_is_replaced_but_other_files_never_are(spark, tmp_path
     write_table(spark.range(100).repartition(4), tmp_path / "output")
     assert rows_of(write_table(spark.range(1), tmp_path / "output")) == [(0,)]
     (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    (tmp_path / "project" / ".git").mkdir(parents=True)
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "project"):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), path)
     assert (tmp_path / "notes.txt").read_text() == "keep me"

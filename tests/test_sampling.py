@@ -77,10 +77,11 @@ def test_the_sampling_jobs_cover_every_labelled_case(spark, sample_tables, tmp_p
         assert sorted(as_pandas(job(spark, sample_tables)).case_id) == sorted(marked.case_id)
 
 
-def test_filtering_by_quota_keeps_the_same_cases_as_numbering_them_all(spark):
+@pytest.mark.parametrize("at_most", [5, 10**9], ids=["broadcast", "salted"])
+def test_filtering_by_quota_keeps_the_same_cases_as_numbering_them_all(spark, at_most):
     sizes = {"large": (900, 60_000), "thin": (1, 30_000), "short": (50, 200), "even": (3, 21), "all repaid": (0, 9)}
     cases = union_all(labelled(spark, *size).selectExpr("*", f"'{pool}' AS pool") for pool, size in sizes.items())
     plan = [(pool, negatives, min(negatives, 7 * positives)) for pool, (positives, negatives) in sizes.items()]
     quotas = small_table(spark, plan, "pool string, negatives bigint, quota bigint").where("quota > 0")
-    kept = keep_quotas(cases, quotas, ["pool"], len(sizes))
+    kept = keep_quotas(cases, quotas, ["pool"], at_most)
     assert rows_of(kept["pool", "case_id"]) == rows_of(downsample(cases, ["pool"])["pool", "case_id"])
