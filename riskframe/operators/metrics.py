@@ -41,6 +41,11 @@ def _score_ranges(table: DataFrame, groups: Sequence[str], score: str, label: st
     return derive_columns(ranged, {"_range": "spark_partition_id()"})
 
 
+def _one_task_per_range(counts: DataFrame) -> DataFrame:
+    """Hashing as many ranges as there are tasks would give some tasks several and others none."""
+    return counts.repartitionById(parallelism(counts.sparkSession), "_range")
+
+
 def _with_wins(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     """Add the pairs that each score's positives win against negatives of the same group, a tie counting half."""
     up_to_here = f"sum(negatives) OVER (PARTITION BY {', '.join(map(quoted, within))} ORDER BY {SCORE})"
@@ -50,7 +55,7 @@ def _with_wins(counts: DataFrame, within: Sequence[str]) -> DataFrame:
 def area_under_roc(table: DataFrame, groups: Sequence[str] = (), score: str = SCORE, label: str = LABEL) -> DataFrame:
     """``positives``, ``negatives`` and the exact ``auc`` per group, or one row in all. One class alone gives null."""
     ranges = [*groups, "_range"]
-    counts = _with_wins(_score_ranges(table, groups, score, label), ranges)
+    counts = _with_wins(_one_task_per_range(_score_ranges(table, groups, score, label)), ranges)
     per_range = aggregate(counts, ranges, {**_CLASS_SUMS, "wins": "sum(wins)"})
     per_group = aggregate(per_range, groups, {**_CLASS_SUMS, "auc": f"sum(wins) + {_WINS_ACROSS_RANGES}"})
     return derive_columns(per_group, {"auc": "try_divide(auc, double(positives) * negatives)"})
@@ -67,7 +72,7 @@ def roc_points(table: DataFrame, score: str = SCORE, label: str = LABEL) -> Data
     offsets = small_table(table.sparkSession, above, "_range int, positives_above bigint, negatives_above bigint")
     from_the_top = f"OVER (PARTITION BY _range ORDER BY {SCORE} DESC)"
     points = project(
-        counts.join(F.broadcast(offsets), "_range"),
+        _one_task_per_range(counts).join(F.broadcast(offsets), "_range"),
         {
             "threshold": SCORE,
             "true_positives": f"positives_above + sum(positives) {from_the_top}",

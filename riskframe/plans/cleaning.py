@@ -44,7 +44,7 @@ def type_bureau_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def infer_loose_types(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Judge from all its values whether each loosely typed text column is boolean, numeric or text."""
+    """Decide from all its values whether each loosely typed text column is boolean, numeric or text."""
     dataset = Dataset(spark, input_dir).open(_LOOSELY_TYPED_SOURCES)
     verdicts = [small_table(spark, [], _VERDICTS)]
     for source in _LOOSELY_TYPED_SOURCES:

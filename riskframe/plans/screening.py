@@ -48,8 +48,8 @@ FOREST = Forest()
 class Screening:
     """The candidates of one ranking: ``leading``, then with ``all_numeric`` every numeric column, then ``trailing``.
 
-    Gaps are judged among the cases that the source covers, or with ``all_cases`` among all labelled ones. A ``segment``
-    narrows the cases to those with or without an interest rate.
+    Gaps are counted among the cases that the source covers, or with ``all_cases`` among all labelled ones. A
+    ``segment`` narrows the cases to those with or without an interest rate.
     """
 
     source: str
@@ -229,7 +229,7 @@ def screen_static_cb(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def screen_static_joined(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the application's own numbers and its current debt, judging gaps over all labelled cases."""
+    """Rank the application's own numbers and its current debt, counting gaps over all labelled cases."""
     return _screen(spark, input_dir, output_dir, "static_joined")
 
 

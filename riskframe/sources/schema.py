@@ -132,7 +132,7 @@ def _kind_bit(text: str) -> str:
 
 
 def resolve_loose_types(table: DataFrame) -> dict[str, str]:
-    """The types of the loosely typed text columns, judged by all their values. Any number makes a double."""
+    """The types of the loosely typed text columns, going by all their values. Any number makes a double."""
     types = infer_types(table, [name for name in text_columns(table) if name.endswith(LOOSE_SUFFIX)])
     return {name: "double" if kind == "bigint" else kind for name, kind in types.items()}
 
