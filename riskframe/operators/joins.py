@@ -70,13 +70,19 @@ def attach_group_totals(
 
 
 def split_heavy_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], block_rows: int, spread_by: str = KEY
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    block_rows: int,
+    spread_by: str = KEY,
+    counted_in: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Number blocks of about ``block_rows`` within each heavy key, and give each block a copy of its lookup rows.
 
     ``spread_by`` names a column that differs between the rows of one key. Both results have the column ``BLOCK``.
+    ``counted_in`` is a table with the same keys as ``rows`` that is cheaper to read.
     """
-    heavy = heavy_keys(rows, keys, block_rows)
+    heavy = heavy_keys(rows if counted_in is None else counted_in, keys, block_rows)
     if heavy is None:
         return derive_columns(rows, {BLOCK: "0L"}), derive_columns(lookup, {BLOCK: "0L"})
     blocks = f"coalesce(ceil({_KEY_ROWS} / {block_rows}), 1L)"
