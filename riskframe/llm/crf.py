@@ -7,21 +7,27 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from riskframe.llm.texts import GAP, MARK, WORD, Characters, Memo, Tokens, owners_of
+from riskframe.llm.texts import GAP, MARK, WORD, Characters, Tokens, owners_of
 
 REACH = 3
 _OFFSETS = range(-REACH, REACH + 1)
 _SHAPE_LENGTH = 8
 _MIN_FEATURE_COUNT = 5
+_TRAINING_BATCH = 32
+_MARGIN = 4.0
 _RUNS = re.compile(r"(.)\1+")
-# Features are numbered from 2. Feature 0 is any unknown one and has no weight; feature 1 marks the edge of a text.
-_EDGE = (1, 0, 0, 0)
+# Feature 0 is any unknown one and has no weight. Feature 1 marks the edge of a text, and the next four tell on which
+# sides a token touches its neighbours.
+_EDGE = (1, 0, 0, 0, 0)
+_TOUCHING = np.arange(2, 6)
+_FIRST_FEATURE = 6
 
 
 class Span(NamedTuple):
@@ -36,18 +42,13 @@ def token_kind(character: str) -> int:
     return WORD if character.isalnum() or character == "_" else GAP if character.isspace() else MARK
 
 
-def shape_features(token: str) -> tuple[str, ...]:
-    """The shape of the token's start, its outline without repeats, its make-up with its length, and the word."""
-    if token.isalpha() and token[1:].islower():
-        shape = ("X" if token[0].isupper() else "x") + "x" * (len(token) - 1)
-    else:
-        shape = "".join(["9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in token])
-    length = min(len(token), 20) if token.isdigit() else min(len(token) // 4, 5)
+def shape_features(shape: str) -> tuple[str, ...]:
+    """Of a shape like ``Xxx99``: its start, its outline without repeats, and its make-up with its length."""
+    length = min(len(shape), 20) if shape.isdigit() else min(len(shape) // 4, 5)
     return (
-        f"shape {shape[:_SHAPE_LENGTH]}",
+        f"start {shape[:_SHAPE_LENGTH]}",
         f"outline {_RUNS.sub(lambda run: run[1], shape)[:4]}",
         f"make-up {''.join(sorted(set(shape)))} {length}",
-        f"word {token.lower() if len(token) < 20 else token[:4]}" if not token.isdigit() else "number",
     )
 
 
@@ -87,23 +88,27 @@ def decode(emissions: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -
 class Tagger:
     """A trained field. ``weights`` is indexed by a neighbour's offset, its feature and the label."""
 
-    def __init__(self, kinds: Sequence[str], features: Mapping[str, int]):
-        self.kinds, self.features = tuple(kinds), features
+    def __init__(self, kinds: Sequence[str], features: Sequence[str]):
+        self.kinds, self.features = tuple(kinds), pa.array(features, pa.string())
         labels = 2 * len(kinds) + 1
-        self.weights = np.zeros((len(_OFFSETS), len(features) + 2, labels), np.float32)
+        self.weights = np.zeros((len(_OFFSETS), _FIRST_FEATURE + len(features), labels), np.float32)
         self.transitions = np.zeros((labels, labels), np.float32)
-        self._features_of = Memo(lambda token: tuple([features.get(name, 0) for name in shape_features(token)]))
 
     @classmethod
     def fit(
-        cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 80, rate: float = 0.5, l2: float = 0.05
+        cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], epochs: int = 8, rate: float = 0.3, l2: float = 0.1
     ) -> Tagger:
-        """Maximise the penalised likelihood of the spans with AdaGrad. A token that starts within a span is in it."""
-        tokens, starts, _ = _cut(pa.array(texts, pa.string()))
-        seen = Counter(name for code in tokens.codes for name in shape_features(tokens.vocabulary[code]))
-        frequent = sorted(name for name, times in seen.items() if times >= _MIN_FEATURE_COUNT)
+        """Maximise the penalised likelihood of the spans by AdaGrad steps on batches of equally long texts.
+
+        The features are the shapes and the lower-cased words that occur often enough. A token that starts within a span
+        belongs to it.
+        """
+        cut = _Cut.of(pa.array(texts, pa.string()))
+        tokens, starts = cut.tokens, cut.starts
+        described = [(word, *shape_features(shape)) for word, shape in zip(cut.words.tolist(), cut.shapes.tolist())]
+        seen = Counter(name for code in tokens.codes for name in described[code])
         kinds = sorted({span.kind for own in spans for span in own})
-        tagger = cls(kinds, {name: number for number, name in enumerate(frequent, 2)})
+        tagger = cls(kinds, sorted(name for name, times in seen.items() if times >= _MIN_FEATURE_COUNT))
 
         truth = np.zeros(len(tokens.codes), np.intp)
         for first, last, own in zip(tokens.bounds, tokens.bounds[1:], spans):
@@ -112,21 +117,23 @@ class Tagger:
                 truth[inside] = 2 * kinds.index(span.kind) + 2
                 truth[inside[:1]] -= 1
 
-        profiles, around = tagger._neighbourhoods(tokens)
-        parameters = (tagger.weights, tagger.transitions)
-        squares = [np.full(values.shape, 1e-2) for values in parameters]
-        for _ in range(steps if kinds else 0):
-            slopes = tagger._loss_slopes(profiles, around, tokens.bounds, truth)
+        profiles, around = tagger._neighbourhoods(cut)
+        batches = list(_equally_long(tokens.bounds[:-1], np.diff(tokens.bounds), _TRAINING_BATCH))
+        parameters, random = (tagger.weights, tagger.transitions), np.random.default_rng(0)
+        squares = [np.full(values.shape, 1.0) for values in parameters]
+        for batch in (batches[number] for _ in range(epochs) for number in random.permutation(len(batches))):
+            slopes = tagger._loss_slopes(profiles[np.array([found[batch] for found in around])], truth[batch])
             for values, slope, square in zip(parameters, slopes, squares):
-                slope += l2 * values
+                slope += l2 / len(batches) * values
                 square += slope**2
                 values -= rate * slope / np.sqrt(square)
         return tagger
 
     def tag(self, texts: pa.StringArray) -> list[list[Span]]:
         """The spans of each text, in order and without overlaps."""
-        tokens, starts, ends = _cut(texts)
-        labels = decode(self._emissions(*self._neighbourhoods(tokens)), self.transitions, tokens.bounds)
+        cut = _Cut.of(texts)
+        tokens, starts, ends = cut.tokens, cut.starts, cut.ends
+        labels = decode(self._emissions(*self._neighbourhoods(cut)), self.transitions, tokens.bounds)
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         tagged = np.flatnonzero(labels)
         for place, text in zip(tagged, tokens.bounds.searchsorted(tagged, "right") - 1):
@@ -135,14 +142,25 @@ class Tagger:
             own.append(Span(kind, own.pop().start if goes_on else int(starts[place]), int(ends[place])))
         return spans
 
-    def _neighbourhoods(self, tokens: Tokens) -> tuple[np.ndarray, list[np.ndarray]]:
+    def _numbers(self, names: pa.Array) -> np.ndarray:
+        return pc.add(pc.index_in(names, self.features), _FIRST_FEATURE).fill_null(0).to_numpy()
+
+    def _neighbourhoods(self, cut: _Cut) -> tuple[np.ndarray, list[np.ndarray]]:
         """The distinct combinations of features, and for each offset the combination found there from every token."""
-        profiles = {_EDGE: 0}
-        of_words = [profiles.setdefault(self._features_of[token], len(profiles)) for token in tokens.vocabulary]
-        places = np.arange(len(tokens.codes)) + REACH * (owners_of(tokens.bounds) + 1)
-        padded = np.zeros(len(tokens.codes) + REACH * len(tokens.bounds), np.intp)
-        padded[places] = np.array(of_words, np.intp)[tokens.codes]
-        return np.array(list(profiles)), [padded[places + offset] for offset in _OFFSETS]
+        shapes, (_, codes, bounds) = cut.shapes.dictionary_encode(), cut.tokens
+        names = pa.array([name for shape in shapes.dictionary.tolist() for name in shape_features(shape)], pa.string())
+        of_shapes, base = self._numbers(names).reshape(-1, 3), self.weights.shape[1]
+        pairs, of_words = np.unique(shapes.indices.to_numpy() * base + self._numbers(cut.words), return_inverse=True)
+        looks = np.column_stack([of_shapes[pairs // base], pairs % base]).repeat(len(_TOUCHING), axis=0)
+        profiles = np.vstack([np.column_stack([looks, np.tile(_TOUCHING, len(pairs))]), _EDGE])
+
+        touches = np.zeros(len(codes) + 1, np.uint8)
+        touches[1:-1] = cut.ends[:-1] == cut.starts[1:]
+        touches[bounds] = 0
+        places = np.arange(len(codes)) + REACH * (owners_of(bounds) + 1)
+        padded = np.full(len(codes) + REACH * len(bounds), len(profiles) - 1)
+        padded[places] = of_words[codes] * len(_TOUCHING) + (2 * touches[:-1] + touches[1:])
+        return profiles, [padded[places + offset] for offset in _OFFSETS]
 
     def _emissions(self, profiles: np.ndarray, around: list[np.ndarray]) -> np.ndarray:
         emissions = np.zeros((len(around[0]), len(self.transitions)), np.float32)
@@ -150,33 +168,44 @@ class Tagger:
             emissions += weights[profiles].sum(axis=1).take(found, axis=0)
         return emissions
 
-    def _loss_slopes(
-        self, profiles: np.ndarray, around: list[np.ndarray], bounds: np.ndarray, truth: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Expected minus observed counts of every feature and transition."""
-        emissions, labels = self._emissions(profiles, around), len(self.transitions)
-        surplus, moves = np.zeros(emissions.shape), np.zeros((labels, labels))
-        for places in _equally_long(bounds[:-1], np.diff(bounds)):
-            surplus[places], expected_moves = _marginals(emissions[places], self.transitions)
-            path = np.pad(truth[places], ((0, 0), (1, 1)))
-            moves += expected_moves
-            np.subtract.at(moves, (path[:, :-1], path[:, 1:]), 1)
-        surplus[np.arange(len(truth)), truth] -= 1
-        slopes, by_label = np.zeros(self.weights.shape), np.ascontiguousarray(surplus.T)
-        for slope, found in zip(slopes, around):
-            of_profiles = np.column_stack([np.bincount(found, column, len(profiles)) for column in by_label])
-            np.add.at(slope, profiles, of_profiles[:, None])
-        slopes[:, 0] = 0
-        return slopes, moves
-
-
-def _cut(texts: pa.StringArray) -> tuple[Tokens, np.ndarray, np.ndarray]:
-    """The tokens, and where each starts and ends within its text."""
-    characters = Characters(texts)
-    starts, ends = characters.spans(token_kind)
-    tokens = characters.tokens(starts, ends)
-    text_starts = np.repeat(characters.bounds[:-1], np.diff(tokens.bounds))
-    return tokens, starts - text_starts, ends - text_starts
+    def _loss_slopes(self, features: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expected minus observed counts. ``features`` is indexed by offset, text, step and kind of feature.
+
+        False alarms get a head start of ``_MARGIN``, so the field learns to rule them out by that much.
+        """
+        labels = len(self.transitions)
+        cells = np.moveaxis(features, 0, -1) + np.arange(len(_OFFSETS)) * self.weights.shape[1]
+        cells = cells.reshape(*truth.shape, -1)
+        emissions = self.weights.reshape(-1, labels)[cells].sum(axis=2)
+        emissions[truth == 0, 0] -= _MARGIN
+        surplus, moves = _marginals(emissions, self.transitions)
+        surplus -= np.eye(labels)[truth]
+        path = np.pad(truth, ((0, 0), (1, 1)))
+        np.subtract.at(moves, (path[:, :-1], path[:, 1:]), 1)
+        by_label = (column.repeat(cells.shape[2]) for column in surplus.reshape(-1, labels).T)
+        slopes = np.column_stack([np.bincount(cells.ravel(), own, self.weights.size // labels) for own in by_label])
+        return slopes.reshape(self.weights.shape), moves
+
+
+class _Cut(NamedTuple):
+    """Tokens, where each starts and ends within its text, and the distinct ones in lower case and as shapes."""
+
+    tokens: Tokens
+    starts: np.ndarray
+    ends: np.ndarray
+    words: pa.Array
+    shapes: pa.Array
+
+    @classmethod
+    def of(cls, texts: pa.StringArray) -> _Cut:
+        characters = Characters(texts)
+        starts, ends = characters.spans(token_kind)
+        tokens = characters.tokens(starts, ends)
+        text_starts = np.repeat(characters.bounds[:-1], np.diff(tokens.bounds))
+        joined = " ".join(tokens.vocabulary)
+        signs = {ord(c): "9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in set(joined)}
+        words, shapes = (pa.array(text.split(), pa.string()) for text in (joined.lower(), joined.translate(signs)))
+        return cls(tokens, starts - text_starts, ends - text_starts, words, shapes)
 
 
 def _equally_long(starts: np.ndarray, lengths: np.ndarray, batch: int = 4096) -> Iterator[np.ndarray]:

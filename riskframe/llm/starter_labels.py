@@ -87,7 +87,7 @@ def url_examples(spark: SparkSession, rows: int = 3000, seed: int = 0) -> DataFr
     return small_table(spark, [_url(random, row % 3 == 0) for row in range(rows)], "url string, blocked boolean")
 
 
-def personal_data_examples(spark: SparkSession, rows: int = 1500, seed: int = 0) -> DataFrame:
+def personal_data_examples(spark: SparkSession, rows: int = 2500, seed: int = 0) -> DataFrame:
     """``text`` and its ``spans`` of ``kind``, ``start`` and ``end``."""
     random = Random(seed)
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
@@ -127,10 +127,16 @@ def _filled(random: Random, pattern: str) -> str:
 
 
 def _prose(random: Random) -> str:
-    words = (random.choice((random.choice(_COMMON_WORDS), _invented(random))) for _ in range(random.randrange(5)))
-    styled = (random.choices((word, word.capitalize(), word.upper()), (16, 3, 1))[0] for word in words)
-    endings = {" ": 40, ", ": 5, ". ": 6, "!! ": 1, "*** ": 1, "; ": 1}
-    return "".join(word + random.choices(list(endings), endings.values())[0] for word in styled)
+    """A few words in the style of running text, of headings, of very short sentences or of spam."""
+    capitals, stops, signs = random.choice(((1, 1, 0), (1, 1, 0), (1, 1, 0), (12, 1, 0), (8, 8, 0), (2, 1, 3)))
+    stammered = random.choice((*_STREETS, *_FIRST_NAMES[:3], "at", "dot", "com", random.choice(_COMMON_WORDS)))
+    text = f"{stammered} " * 8 if random.random() < 0.02 else ""
+    for _ in range(random.randrange(6)):
+        word = random.choice((random.choice(_COMMON_WORDS), _invented(random)))
+        text += random.choices((word, word.capitalize(), word.upper()), (8, capitals, 0.3 + signs))[0]
+        text += random.choices(("", ",", "."), (8, 1, stops))[0]
+        text += random.choice(string.punctuation) * random.randint(bool(signs), signs) + " "
+    return text
 
 
 def _sentence(random: Random) -> tuple[str, list[dict]]:
