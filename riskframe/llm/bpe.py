@@ -1,165 +1,67 @@
-"""Byte-pair encoding by speculation and verification.
-
-A sequence of tokens is the encoding of a word exactly if every two neighbours are compatible, that is, if their joined
-text encodes as just those two. So tokens are proposed by greedy longest match, all neighbours are checked at once with
-array operations, and only the words that fail are merged pair by pair.
-"""
+"""Encoding texts as byte-pair tokens, and decoding them."""
 
 from __future__ import annotations
 
-import heapq
 import json
-import re
-from array import array
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
+from riskframe.llm.merges import Merges
 from riskframe.llm.tables import TEXT, with_fields
-from riskframe.llm.texts import SLICE_BYTES, Characters, apply_to_texts, as_lists, bounds_of, owners_of, portions
-
-_NEVER = np.iinfo(np.int64).max
-_REMEMBERED = 400_000
-# Byte-level vocabularies spell bytes with code points below this one, so adding it marks a word's last byte.
-_WORD_END = 0x200
+from riskframe.llm.texts import SLICE_BYTES, Characters, apply_to_texts, as_lists, bounds_of, portions
+
+# The words of a byte-level tokenizer that names no pattern of its own.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The normalising steps that are supported, in the order in which they may occur.
+_COMPOSE = {"type": "NFC"}
+_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOWERCASE = {"type": "Lowercase"}
+# Text without these characters needs no composing, and every version of Unicode treats it alike.
+_BEYOND_LATIN = r"[^\x00-\x{24F}]"
+_PIECE_BORDER = "￿"
+# No word holds a space after a visible character, so none can be mistaken for a special token marked with this.
+_SPECIAL = "special "
 _SPACE, _VISIBLE = 1, 2
 
 
-class Merges:
-    """A vocabulary and its ranked merges. Every longer token must come from one merge of earlier tokens."""
-
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""):
-        self._marks_ends = bool(word_end)
-        self._size = max(vocabulary.values()) + 1
-        ids = np.array([[vocabulary[token] for token in (left, right, left + right)] for left, right in merges], int)
-        lefts, rights, results = ids.reshape(-1, 3).T
-        self._pairs, self._results = pd.Index(lefts * self._size + rights), results.tolist()
-        self._ranks = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
-        self._left, self._right, self._born = np.arange(self._size), np.arange(self._size), np.full(self._size, -1)
-        self._left[results], self._right[results], self._born[results] = lefts, rights, np.arange(len(results))
-        in_order = np.maximum(self._born[lefts], self._born[rights]) < self._born[results]
-        if len(set(self._results)) < len(results) or not in_order.all():
-            raise ValueError("every token must come from one merge of earlier tokens")
-
-        usable = self._encode_as_themselves()
-        self._ids = {
-            self._spell(token.removesuffix(word_end)) if token.endswith(word_end) else token: number
-            for token, number in vocabulary.items()
-            if usable[number]
-        }
-        self._ids = {text: number for text, number in self._ids.items() if len(text) == 1 or self._born[number] >= 0}
-        if sum(len(text) == 1 for text in self._ids) < 256 * (1 + self._marks_ends):
-            raise ValueError("the vocabulary must have a token for every byte")
-        self._prefixes = {text[:end]: -1 for text in self._ids for end in range(1, len(text))} | self._ids
-
-    def encode(self, words: Sequence[str]) -> list[list[int]]:
-        """The token ids of each word, given in byte-level spelling."""
-        spelled = [self._spell(word) for word in words]
-        proposals = [self._longest_matches(word) for word in spelled]
-        tokens = np.fromiter(chain.from_iterable(proposals), np.int64)
-        owners = owners_of(bounds_of([len(proposal) for proposal in proposals]))
-        inner = np.flatnonzero(owners[1:] == owners[:-1])
-        for word in np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]):
-            proposals[word] = self._merge(spelled[word])
-        return proposals
-
-    def compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | int = _NEVER) -> np.ndarray:
-        """Whether no merge ranked ``before`` would join anything across the border of two tokens.
-
-        The merges that made them are undone latest first. At each step, the two parts that touch the border must not
-        have a merge that would have come sooner than the one just undone. Of equal merges the leftmost comes first.
-        """
-        fine, undecided, limit = np.ones(len(left), bool), np.arange(len(left)), np.broadcast_to(before, len(left))
-        while len(undecided):
-            rank = self._pairs.get_indexer(left * self._size + right)
-            joins = (rank >= 0) & (rank < limit)
-            fine[undecided[joins]] = False
-            more = ~joins & (np.maximum(self._born[left], self._born[right]) >= 0)
-            undecided, left, right = undecided[more], left[more], right[more]
-            undo_left = self._born[left] > self._born[right]
-            limit = np.where(undo_left, self._born[left], self._born[right] + 1)
-            left, right = np.where(undo_left, self._right[left], left), np.where(undo_left, right, self._left[right])
-        return fine
-
-    def _encode_as_themselves(self) -> np.ndarray:
-        usable = self.compatible(self._left, self._right, self._born)
-        while (fewer := usable & usable[self._left] & usable[self._right]).sum() < usable.sum():
-            usable = fewer
-        return usable
-
-    def _spell(self, word: str) -> str:
-        return word[:-1] + chr(ord(word[-1]) + _WORD_END) if self._marks_ends and word else word
-
-    def _longest_matches(self, word: str) -> list[int]:
-        tokens, start, look_up = [], 0, self._prefixes.get
-        while start < len(word):
-            for end in range(start + 1, len(word) + 1):
-                if (token := look_up(word[start:end])) is None:
-                    break
-                if token >= 0:
-                    longest, after = token, end
-            tokens.append(longest)
-            start = after
-        return tokens
-
-    def _merge(self, word: str) -> list[int]:
-        """Apply the best-ranked merge until none is left. The heap keeps very long words from taking quadratic time."""
-        size, rank_of, end = self._size, self._ranks.get, len(word)
-        tokens = [self._ids[character] for character in word]
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        ranks = [rank_of(left * size + right) for left, right in pairwise(tokens)] + [None]
-        waiting = sorted((rank, place) for place, rank in enumerate(ranks) if rank is not None)
-        while waiting:
-            rank, place = heapq.heappop(waiting)
-            if ranks[place] != rank:
-                continue
-            gone = after[place]
-            tokens[place], tokens[gone] = self._results[rank], None
-            ranks[place] = ranks[gone] = None
-            after[place], before[after[gone]] = after[gone], place
-            for left in (before[place], place):
-                if left >= 0 and after[left] < end:
-                    ranks[left] = rank_of(tokens[left] * size + tokens[after[left]])
-                    if ranks[left] is not None:
-                        heapq.heappush(waiting, (ranks[left], left))
-        return [token for token in tokens if token is not None]
-
-
 class BytePairCodec:
     """Encodes and decodes with a byte-level BPE file of the ``tokenizers`` library, and gives the same ids and texts.
 
-    The library only normalises text and cuts it into words. Special tokens are recognised in texts but never added,
-    and nothing is truncated or padded. A null or empty text has no tokens, and no tokens decode to the empty text.
+    Special tokens are recognised in texts but never added, and nothing is truncated or padded. A null or empty text has
+    no tokens, and no tokens decode to the empty text. The library itself only normalises and splits words that are not
+    in Latin script, since the outcome depends on its Unicode tables.
     """
 
     def __init__(self, path: str | Path):
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_supported(settings)
-        model = settings["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self.merges = Merges(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        without_model = settings | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
-        self._splitter = tokenizers.Tokenizer.from_str(json.dumps(without_model))
+        vocabulary, word_end = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        restores_bytes = settings["decoder"] is not None
-        as_bytes = _byte_reader() if restores_bytes else str.encode
-        texts = {number: as_bytes(token) for token, number in model["vocab"].items()}
-        texts |= {number: token.encode() for token, number in self._special.items()}
-        self._texts = pa.array([texts.get(number, b"") for number in range(max(texts) + 1)])
-        self._separator = b"" if restores_bytes else b" "
-        self._known_words: dict[str | int, bytes] = {}
-        self._known_pieces: dict[str, bytes] = {}
+        self._steps = _steps(settings["normalizer"], "normalizers")
+        first_split = _steps(settings["pre_tokenizer"], "pretokenizers")[0]
+        self._word_pattern = first_split["pattern"]["Regex"] if "pattern" in first_split else _BYTE_LEVEL_WORDS
+
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"])
+        merges = [[vocabulary[left], vocabulary[right], vocabulary[left + right]] for left, right in pairs]
+        size, alphabet = max((vocabulary | self._special).values()) + 1, _byte_alphabet()
+        self.merges = Merges(np.array(merges, int).reshape(-1, 3), size)
+        self._inner_bytes = np.array([vocabulary[letter] for letter in alphabet])
+        self._last_bytes = np.array([vocabulary[letter + word_end] for letter in alphabet])
+
+        restores_bytes, to_bytes = settings["decoder"] is not None, {ord(c): byte for byte, c in enumerate(alphabet)}
+        texts = [b""] * size
+        for token, number in (vocabulary | self._special).items():
+            is_spelled = restores_bytes and token not in self._special
+            texts[number] = token.translate(to_bytes).encode("latin-1") if is_spelled else token.encode()
+        self._texts, self._separator = pa.array(texts), b"" if restores_bytes else b" "
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``token_ids`` and ``n_tokens``, which replace columns of those names. Rows stay as they are."""
@@ -167,15 +69,14 @@ class BytePairCodec:
         return with_fields(docs, F.struct(ids.alias("token_ids"), F.size(ids).cast("long").alias("n_tokens")))
 
     def decode(self, token_ids: Column | str) -> Column:
-        """The text of an array of ids. An id outside the vocabulary fails the job."""
+        """The text of an array of ids. Nulls are passed over, and an id outside the vocabulary fails the job."""
 
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
                 for first, last in portions(pc.list_value_length(lists).to_numpy(), SLICE_BYTES):
                     yield self.decode_batch(lists[first:last])
 
-        present = F.array_compact(F.coalesce(token_ids, F.array().cast("array<int>")))
-        return F.arrow_udf(decode_ids, "string")(present)
+        return F.arrow_udf(decode_ids, "string")(F.array_compact(F.coalesce(token_ids, F.array().cast("array<int>"))))
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """No word reaches from a visible character over a space, so texts are cut there and equal pieces done once."""
@@ -186,62 +87,85 @@ class BytePairCodec:
         is_cut[characters.bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces, codes, bounds = characters.tokens(cuts[:-1], cuts[1:])
-        packed = self._encode_pieces(pieces)
-        ids = as_lists(bounds_of([len(ids) for ids in packed]) // 4, np.frombuffer(b"".join(packed), np.int32))
-        in_texts = ids.take(codes)
-        return as_lists(in_texts.offsets.to_numpy()[bounds], in_texts.values)
+        words = pa.array(self._words_of(pieces), pa.list_(pa.string()))
+        distinct = words.values.dictionary_encode()
+        of_pieces = _joined(self._encode_words(distinct.dictionary), distinct.indices, words.offsets.to_numpy())
+        return _joined(of_pieces, codes, bounds)
 
     def decode_batch(self, token_ids: pa.ListArray) -> pa.StringArray:
         bounds = bounds_of(pc.list_value_length(token_ids).to_numpy())
         joined = pc.binary_join(as_lists(bounds, self._texts.take(token_ids.flatten())), self._separator)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as 32-bit integers. A task remembers a bounded number of pieces and words."""
-        known_pieces, known_words = self._known_pieces, self._known_words
-        for known in (known_pieces, known_words):
-            if len(known) > _REMEMBERED:
-                known.clear()
-        known_words |= {number: array("i", [number]).tobytes() for number in self._special.values()}
-        normalize = getattr(self._splitter.normalizer, "normalize_str", str)
-        split = self._splitter.pre_tokenizer.pre_tokenize_str
-
-        def words_of(piece: str) -> Iterator[str | int]:
-            for part in self._around_special.split(piece):
+    def _words_of(self, pieces: list[str]) -> list[list[str]]:
+        """The normalised words of each piece. A special token is given as its text after ``_SPECIAL``."""
+        joined = _PIECE_BORDER.join([piece.replace(_PIECE_BORDER, "") for piece in pieces])
+        joined = regex.sub(r"\s{2,}|[^\S ]", " ", joined) if _COLLAPSE_SPACES in self._steps else joined
+        joined = joined.lower() if _LOWERCASE in self._steps else joined
+        words = list(map(regex.compile(self._word_pattern).findall, joined.split(_PIECE_BORDER)[: len(pieces)]))
+
+        special = [regex.escape(token) for token in sorted(self._special, key=len, reverse=True)]
+        is_unusual = pc.match_substring_regex(pa.array(pieces, pa.string()), "|".join([_BEYOND_LATIN, *special]))
+        around_special = regex.compile(f"({'|'.join(special) or '(?!)'})")
+        known = {"NFC": normalizers.NFC(), "Replace": normalizers.Replace(Regex(r"\s+"), " ")}
+        normalizer = normalizers.Sequence([known.get(step["type"], normalizers.Lowercase()) for step in self._steps])
+        splitter = pre_tokenizers.Split(Regex(self._word_pattern), "removed", invert=True)
+        for place in pc.indices_nonzero(is_unusual).to_pylist():
+            words[place] = []
+            for part in around_special.split(pieces[place]):
                 if part in self._special:
-                    yield self._special[part]
+                    words[place].append(_SPECIAL + part)
                 else:
-                    yield from (word for word, _ in split(normalize(part)))
+                    words[place] += [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(part))]
+        return words
 
-        fresh = {piece: list(words_of(piece)) for piece in pieces if piece not in known_pieces}
-        words = list({word for words in fresh.values() for word in words if word not in known_words})
-        known_words |= {word: array("i", ids).tobytes() for word, ids in zip(words, self.merges.encode(words))}
-        known_pieces |= {piece: b"".join([known_words[word] for word in words]) for piece, words in fresh.items()}
-        return [known_pieces[piece] for piece in pieces]
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        bounds = bounds_of(pc.binary_length(words).to_numpy())
+        spelled = np.frombuffer(words.buffers()[2] or b"", np.uint8)[: bounds[-1]]
+        symbols = self._inner_bytes[spelled]
+        symbols[bounds[1:] - 1] = self._last_bytes[spelled[bounds[1:] - 1]]
+        tokens, token_bounds = self.merges.encode(symbols, bounds)
+        encoded = as_lists(token_bounds, tokens.astype(np.int32))
+        special = pc.index_in(words, pa.array([_SPECIAL + token for token in self._special], pa.string()))
+        of_special = pa.array([[number] for number in self._special.values()], encoded.type)
+        picks = pc.coalesce(pc.add(special, len(words)), pa.array(np.arange(len(words))))
+        return pa.concat_arrays([encoded, of_special]).take(picks)
+
+
+def _joined(lists: pa.ListArray, picks: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """For each group of picks, the picked lists joined into one."""
+    picked = lists.take(picks)
+    return as_lists(picked.offsets.to_numpy()[bounds], picked.values)
 
 
 def _border_kind(character: str) -> int:
     return _SPACE if character == " " else _VISIBLE if character.isprintable() else 0
 
 
-def _byte_reader() -> Callable[[str], bytes]:
+def _byte_alphabet() -> list[str]:
     """Visible Latin-1 characters stand for their own bytes, and code points from 256 on for the others in order."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    table = dict(enumerate(hidden, 256))
-    return lambda token: token.translate(table).encode("latin-1")
+    stand_ins = map(chr, range(256, 512))
+    return [chr(byte) if _border_kind(chr(byte)) == _VISIBLE else next(stand_ins) for byte in range(256)]
+
+
+def _steps(setting: dict | None, sequence: str) -> list[dict]:
+    return setting.get(sequence, [setting]) if setting else []
 
 
 def _require_supported(settings: dict) -> None:
-    model, splitting, normalizing = settings["model"], settings["pre_tokenizer"] or {}, settings["normalizer"] or {}
-    last_split = splitting.get("pretokenizers", [splitting])[-1]
-    steps = {step["type"] for step in normalizing.get("normalizers", [normalizing]) if step}
+    model, steps = settings["model"], _steps(settings["normalizer"], "normalizers")
+    splits = [
+        (step["type"], step.get("behavior"), step.get("invert"), step.get("use_regex"), step.get("add_prefix_space"))
+        for step in _steps(settings["pre_tokenizer"], "pretokenizers")
+    ]
+    by_own_pattern = [("Split", "Removed", True, None, None), ("ByteLevel", None, None, False, False)]
     loose = ("single_word", "lstrip", "rstrip", *(["normalized"] if steps else []))
     needs = {
         "a BPE model": model["type"] == "BPE",
         "plain merging": not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
-        "byte-level words without an added space": last_split.get("type") == "ByteLevel"
-        and not last_split["add_prefix_space"],
-        "normalisers that work within words": steps <= {"NFC", "NFD", "Lowercase", "Replace"},
+        "byte-level words cut by one pattern": splits in (by_own_pattern, [("ByteLevel", None, None, True, False)]),
+        "no normalising but NFC, collapsing spaces and lower case": steps
+        == [step for step in (_COMPOSE, _COLLAPSE_SPACES, _LOWERCASE) if step in steps],
         "a byte-level decoder or none": (settings["decoder"] or {"type": "ByteLevel"})["type"] == "ByteLevel",
         "special tokens that are matched literally and hold no space": not any(
             " " in token["content"] or any(map(token.get, loose)) for token in settings["added_tokens"]
