@@ -1,8 +1,4 @@
-"""Feature importance from a random forest: each feature's share of the decrease in Gini impurity.
-
-A table of a checked, small size is copied to several tasks that each grow some of the trees. A larger one stays
-partitioned by rows and goes to MLlib.
-"""
+"""Feature importance from an MLlib random forest: each feature's share of the decrease in Gini impurity."""
 
 from __future__ import annotations
 
@@ -11,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,121 +14,55 @@ from pyspark.sql import DataFrame
 from riskframe.columns import KEY, LABEL, VECTOR
 from riskframe.functions.missing import float_vector
 from riskframe.functions.text import quoted
-from riskframe.learning.arrays import examples
-from riskframe.learning.sets import TASK_ROWS
 from riskframe.operators.sampling import SEED
-from riskframe.operators.tables import derive_columns, project
+from riskframe.operators.tables import project
 
-_TASK_VALUES = 20_000_000
-_MAX_COPIES = 50
-_MLLIB_BINS = 128
-_MLLIB_TREES_PER_FIT = 25
+_MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees on bootstrap samples. Each node tries a random subset of the features, the square root of their number."""
+    """Trees on bootstrap samples. Each node tries a random subset of the features, the square root of their number.
+
+    A feature is cut at the borders of at most ``bins`` equally full bins, whatever the size of the table. MLlib holds
+    all nodes of a fit in one JVM, so the trees are grown ``trees_per_fit`` at a time.
+    """
 
     trees: int = 250
     depth: int = 15
+    bins: int = 64
+    trees_per_fit: int = 25
     seed: int = SEED
-    task_rows: int = TASK_ROWS
 
     def importance(self, cases: DataFrame, features: Sequence[str], rows: int) -> list[float]:
-        """Importances in feature order for ``rows`` complete, labelled cases. They sum to 1, or are all 0."""
-        table = project(cases, {VECTOR: float_vector([quoted(name) for name in features])}, keep=[KEY, LABEL])
-        fits_a_task = rows <= self.task_rows and rows * len(features) <= _TASK_VALUES
-        per_tree = self._spread_trees(table) if fits_a_task else self._spread_rows(table, len(features))
-        return _shares(sum(per_tree, np.zeros(len(features)))).tolist()
-
-    def _spread_trees(self, table: DataFrame) -> list[np.ndarray]:
-        trees, depth, seed = self.trees, self.depth, self.seed
-        tasks = min(table.sparkSession.sparkContext.defaultParallelism, trees, _MAX_COPIES)
+        """Importances in feature order for ``rows`` complete, labelled cases. They sum to 1, or are all 0.
 
-        def grow(copy: pa.Table) -> pa.Table:
-            matrix, labels = examples(copy)
-            ranks = np.array([np.unique(column, return_inverse=True)[1] for column in matrix.T], np.int32)
-            numbers = range(copy["_task"][0].as_py(), trees, tasks)
-            decreases = [_gini_decrease(ranks, labels, depth, np.random.default_rng([seed, tree])) for tree in numbers]
-            return pa.table({"tree": numbers, "shares": [_shares(decrease) for decrease in decreases]})
-
-        copies = derive_columns(table, {"_task": f"explode(sequence(0, {tasks - 1}))"}).repartitionById(tasks, "_task")
-        grown = copies.groupBy("_task").applyInArrow(grow, "tree bigint, shares array<double>")
-        return [np.array(shares) for _, shares in sorted(grown.collect())]
-
-    def _spread_rows(self, table: DataFrame, features: int) -> list[np.ndarray]:
-        """Trees are fitted a few at a time, since MLlib holds all nodes of a forest in one JVM.
-
-        Every partition sends histograms for all open nodes, so there is just one per core. MLlib draws its samples by
-        position, so rows are put in key order, which makes a recomputed partition draw the same again.
+        MLlib draws its samples by position. Rows are therefore placed by their key alone, which gives the same forest
+        on any cluster, and the same draws again for a partition that is lost.
         """
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        ordered = table.repartition(cores, KEY).sortWithinPartitions(KEY)
-        vectors = ordered.select(LABEL, array_to_vector(VECTOR).alias(VECTOR))
-        per_tree = []
-        for first in range(0, self.trees, _MLLIB_TREES_PER_FIT):
-            classifier = RandomForestClassifier(
-                labelCol=LABEL,
-                featuresCol=VECTOR,
-                numTrees=min(_MLLIB_TREES_PER_FIT, self.trees - first),
-                maxDepth=self.depth,
-                maxBins=_MLLIB_BINS,
-                featureSubsetStrategy=str(math.isqrt(features)),
-                cacheNodeIds=True,
-                seed=int(np.random.default_rng([self.seed, first]).integers(2**31)),
-            )
-            per_tree += [tree.featureImportances.toArray() for tree in classifier.fit(vectors).trees]
-        return per_tree
-
-
-def _shares(amounts: np.ndarray) -> np.ndarray:
-    return amounts / amounts.sum() if amounts.any() else amounts
-
-
-def _gini_decrease(ranks: np.ndarray, labels: np.ndarray, depth: int, random: np.random.Generator) -> np.ndarray:
-    """Grow one tree level by level and add up what each feature's splits gain. ``ranks`` has one row per feature."""
-    features, cases = ranks.shape
-    draws = np.bincount(random.integers(cases, size=cases), minlength=cases)
-    rows = np.flatnonzero(draws)
-    nodes = np.zeros(len(rows), np.int64)
-    decrease = np.zeros(features)
-    for _ in range(depth):
-        weights, defaulted = draws[rows], labels[rows]
-        node_weights, node_positives = np.bincount(nodes, weights), np.bincount(nodes, weights * defaulted)
-        mixed = (node_positives > 0) & (node_positives < node_weights)
-        if not mixed.any():
-            break
-        remaining = np.flatnonzero(mixed[nodes])
-        rows, nodes = rows[remaining], (mixed.cumsum() - 1)[nodes[remaining]]
-        tried = random.random((features, mixed.sum())).argsort(axis=0)[: math.isqrt(features)]
-        tags = weights[remaining] << 1 | defaulted[remaining]
-        level = (nodes, tags, node_weights[mixed], node_positives[mixed])
-        gains, cuts = zip(*(_best_cuts(ranks.take((feature * cases)[nodes] + rows), *level) for feature in tried))
-        winner = np.argmax(gains, axis=0), np.arange(tried.shape[1])
-        decrease += np.bincount(tried[winner], np.array(gains)[winner], features)
-        nodes = 2 * nodes + (ranks.take((tried[winner] * cases)[nodes] + rows) > np.array(cuts)[winner][nodes])
-    return decrease
-
-
-def _best_cuts(
-    ranks: np.ndarray, nodes: np.ndarray, tags: np.ndarray, node_weights: np.ndarray, node_positives: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the largest Gini decrease of any cut and the highest rank left of it.
-
-    Node, rank and tag (a row's weight and label, in one byte) are packed into an integer, so that one sort puts the
-    rows of every node in value order.
-    """
-    packed = (nodes << 32 | ranks) << 8 | tags
-    packed.sort()
-    weights = (packed & 255) >> 1
-    values = packed >> 8
-    ends = np.flatnonzero(np.append(values[1:] != values[:-1], True))
-    values, owner = values[ends], values[ends] >> 32
-    left = weights.cumsum()[ends] - (node_weights.cumsum() - node_weights)[owner]
-    left_positives = (weights * (packed & 1)).cumsum()[ends] - (node_positives.cumsum() - node_positives)[owner]
-    whole = node_weights[owner]
-    gains = (left_positives * whole - left * node_positives[owner]) ** 2 / np.maximum(left * (whole - left), 1)
-    numbers = np.arange(len(node_weights))
-    best = np.maximum.reduceat(gains, owner.searchsorted(numbers))
-    reaching = np.flatnonzero(gains == best[owner])
-    return best / node_weights, values[reaching[owner[reaching].searchsorted(numbers)]] & 0xFFFFFFFF
+        table = project(cases, {VECTOR: float_vector([quoted(name) for name in features])}, keep=[KEY, LABEL])
+        placed = table.repartition(_partitions(rows), KEY).sortWithinPartitions(KEY)
+        vectors = placed.select(LABEL, array_to_vector(VECTOR).alias(VECTOR)).persist()
+        try:
+            fits = range(0, self.trees, self.trees_per_fit)
+            total = sum(self._summed_shares(vectors, len(features), first) for first in fits)
+        finally:
+            vectors.unpersist()
+        return (total / total.sum() if total.any() else total).tolist()
+
+    def _summed_shares(self, vectors: DataFrame, features: int, first_tree: int) -> np.ndarray:
+        classifier = RandomForestClassifier(
+            labelCol=LABEL,
+            featuresCol=VECTOR,
+            numTrees=min(self.trees_per_fit, self.trees - first_tree),
+            maxDepth=self.depth,
+            maxBins=self.bins,
+            featureSubsetStrategy=str(math.isqrt(features)),
+            seed=int(np.random.default_rng([self.seed, first_tree]).integers(2**31)),
+        )
+        return classifier.getNumTrees() * classifier.fit(vectors).featureImportances.toArray()
+
+
+def _partitions(rows: int) -> int:
+    """Every partition sends histograms for all open nodes, so their number grows only with the root of the rows."""
+    return math.ceil(max(math.sqrt(rows / 2000), rows / _MAX_PARTITION_ROWS))

@@ -2,8 +2,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskframe.learning.forest import Forest, _gini_decrease
+from riskframe.learning.forest import Forest
 from riskframe.plans.screening import rank_features
+from tests.other_cluster import forest_importances, on_two_cores
 
 
 def cases_with(spark, target, **features):
@@ -11,51 +12,20 @@ def cases_with(spark, target, **features):
     return spark.createDataFrame(pa.table(columns | features))
 
 
-class EveryOtherLevel:
-    """Stands in for a random generator: draws given rows, and offers one feature to all nodes of a level in turn."""
+def test_importances_are_the_shares_of_the_gini_decrease(spark):
+    """Either feature alone lowers the impurity by the square of the gap between its two default rates."""
+    large, small = np.arange(8000) % 2, np.arange(8000) // 2 % 2
+    cases = cases_with(spark, np.arange(8000) // 4 % 10 < 1 + 6 * large + 2 * small, large=large, small=small)
+    stump_shares = Forest(trees=1, depth=1).importance(cases, ["large", "small"], 8000)
+    assert sorted(stump_shares) == [0, 1]
+    shares = Forest(trees=25, depth=2).importance(cases, ["large", "small"] * 18, 8000)
+    assert [sum(shares[::2]), sum(shares[1::2])] == pytest.approx([36 / 40, 4 / 40], abs=0.02)
 
-    def __init__(self, drawn):
-        self.drawn, self.level = drawn, -1
 
-    def integers(self, _, size):
-        return self.drawn
-
-    def random(self, shape):
-        self.level += 1
-        return np.tile(np.roll(np.arange(shape[0]), self.level)[:, None], shape[1])
-
-
-def recursive_decrease(matrix, labels, level, depth):
-    """The same tree by recursion and trying every cut, with impurity as p(1 - p) times the rows."""
-    decrease, feature = np.zeros(matrix.shape[1]), level % matrix.shape[1]
-    if level == depth or labels.var() == 0:
-        return decrease
-    column = matrix[:, feature]
-    sides = [(column <= value, column > value) for value in np.unique(column)[:-1]]
-    if not sides:
-        return recursive_decrease(matrix, labels, level + 1, depth)
-    remaining = [sum(side.sum() * labels[side].var() for side in pair) for pair in sides]
-    best = np.argmin(np.round(remaining, 9))
-    decrease[feature] = len(labels) * labels.var() - remaining[best]
-    return decrease + sum(recursive_decrease(matrix[side], labels[side], level + 1, depth) for side in sides[best])
-
-
-@pytest.mark.parametrize("depth", [1, 4, 15])
-def test_a_tree_gains_what_a_recursive_search_gains(depth):
-    random = np.random.default_rng(0)
-    ranks = np.array([random.permutation(400), random.integers(5, size=400), random.integers(40, size=400)], np.int32)
-    labels, drawn = (random.random(400) < ranks[1] / 6).astype(np.uint8), random.integers(400, size=400)
-    expected = recursive_decrease(ranks.T[drawn], labels[drawn], 0, depth)
-    assert _gini_decrease(ranks, labels, depth, EveryOtherLevel(drawn)) == pytest.approx(expected)
-
-
-def test_both_ways_of_spreading_a_forest_find_the_same_importances(spark):
-    random = np.random.default_rng(1)
-    features = {name: random.integers(30, size=2000).astype(float) for name in ("WEEK_NUM", "strong", "weak", "noise")}
-    cases = cases_with(spark, features["strong"] + features["weak"] / 2 > 25, **features)
-    by_trees, by_rows = (rank_features(cases, Forest(trees=40, depth=6, task_rows=rows)) for rows in (2000, 1999))
-    assert [line.feature for line in by_trees[:2]] == [line.feature for line in by_rows[:2]] == ["strong", "weak"]
-    assert [line.importance for line in by_trees] == pytest.approx([line.importance for line in by_rows], abs=0.03)
+def test_continuous_features_get_the_same_importances_on_any_number_of_cores(spark):
+    strong, weak, *noise = importances = forest_importances(spark)
+    assert strong > weak > 3 * max(noise)
+    assert on_two_cores()["forest_importances"] == importances
 
 
 def test_a_ranking_is_relative_to_the_week_and_the_same_for_any_layout(spark):
