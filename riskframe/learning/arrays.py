@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import io
-
 import numpy as np
 import pyarrow as pa
 
 from riskframe.columns import KEY, LABEL, USED, VECTOR
 
+_HEADER_BYTES = 48
+
 
-def used_columns(matrix: np.ndarray, used: int) -> np.ndarray:
-    """The columns whose bit is set in ``used``."""
-    return matrix.take([place for place in range(matrix.shape[1]) if used >> place & 1], axis=1)
+def pattern_places(pattern: int | str) -> list[int]:
+    """The positions of a pattern's features."""
+    marks = pattern if isinstance(pattern, str) else f"{pattern:b}"[::-1]
+    return [place for place, mark in enumerate(marks) if mark == "1"]
 
 
 def feature_matrix(rows: pa.Table) -> np.ndarray:
     """The equally long feature arrays of one set's rows as a matrix, narrowed to ``used_features`` if given."""
-    width, used = len(rows[VECTOR][0]), rows[USED][0].as_py() if USED in rows.column_names else -1
+    width = len(rows[VECTOR][0])
+    used = pattern_places(rows[USED][0].as_py()) if USED in rows.column_names else range(width)
     chunks = (chunk.flatten().to_numpy(zero_copy_only=False).reshape(-1, width) for chunk in rows[VECTOR].chunks)
-    return np.concatenate([used_columns(chunk, used) for chunk in chunks])
+    return np.concatenate([chunk.take(used, axis=1) for chunk in chunks])
 
 
 def examples(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -33,10 +35,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def to_bytes(array: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, array, allow_pickle=False)
-    return buffer.getvalue()
+    """A line with the type and shape, padded so that the numbers after it are aligned."""
+    return f"{array.dtype.str} {' '.join(map(str, array.shape))}".ljust(_HEADER_BYTES).encode() + array.tobytes()
 
 
 def from_bytes(payload: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(payload), allow_pickle=False)
+    kind, *shape = payload[:_HEADER_BYTES].decode().split()
+    return np.frombuffer(payload, kind, offset=_HEADER_BYTES).reshape([int(size) for size in shape])

@@ -1,4 +1,4 @@
-"""Training sets that are too large for one task, held across the cluster as blocks of rows.
+"""Training sets held across the cluster as blocks of rows.
 
 An iterative learner makes passes over the blocks. In each pass every block contributes a few sums, Spark adds them up,
 and only the outcome per set comes back. One pass serves all the sets together.
@@ -22,21 +22,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from riskframe.columns import KEY, LABEL, VECTOR
-from riskframe.learning.arrays import examples, feature_matrix, from_bytes, to_bytes, used_columns
+from riskframe.learning.arrays import examples, feature_matrix, from_bytes, pattern_places, to_bytes
 from riskframe.operators.tables import aggregate, derive_columns
 from riskframe.session import parallelism
 from riskframe.storage import LARGE_ROWS, ScratchFolder
 
-Measure = Callable[..., Iterable[tuple[int, np.ndarray]]]
+Measure = Callable[..., np.ndarray]
 Finish = Callable[[int, np.ndarray], np.ndarray]
 
 SET = "set_number"
 FAN_IN = 32
 _MIN_BLOCK_ROWS = 1_000
 _MAX_BLOCK_ROWS = 200_000
+_MAX_TASK_ROWS = 2_000_000
 _ARROW_BATCHES_PER_BLOCK = 2
-_BLOCKS = f"contents array<struct<{SET} bigint, rows bigint, positives bigint, used bigint>>, arrays array<binary>"
-_SUMS = f"{SET} bigint, lane bigint, part bigint, sums binary"
+_BLOCKS = f"contents array<struct<{SET} long, rows long, positives long, used array<long>>>, arrays array<binary>"
+_SUMS = f"{SET} bigint, lane bigint, sums binary"
 
 
 class SetSize(NamedTuple):
@@ -62,28 +63,35 @@ class Blocks:
             if min(row.positives, row.rows - row.positives) >= min_class_rows
         }
 
-    def total(self, sets: Iterable[int], measure: Measure, finish: Finish | None = None) -> dict[tuple, np.ndarray]:
-        """One pass: the sums per set and part of what ``measure(set, *arrays)`` yields for each block.
+    def total(self, sets: Iterable[int], measure: Measure, finish: Finish | None = None) -> dict[int, np.ndarray]:
+        """One pass: per set, ``finish(set, sums)`` of the sum of ``measure(set, *arrays)`` over its blocks.
 
-        Each task adds up its own blocks. The tasks' sums are then added in a tree, ``FAN_IN`` at a time, and
-        ``finish(set, sums)`` shrinks each total before it is collected.
+        Each task adds up its own blocks, and the tasks' sums are added in a tree, ``FAN_IN`` at a time. A sum is
+        finished as soon as it is complete, so that only the much smaller outcome travels on.
         """
-        sets = frozenset(sets)
-        finish = finish or (lambda _, sums: sums)
-        sums = self._table.mapInArrow(partial(_measure_blocks, sets, measure), _SUMS)
-        senders = [min(self.sizes[number].blocks, self._tasks) for number in sets]
+        sets, finish = frozenset(sets), finish or _unchanged
+        lone = frozenset(number for number in sets if self.sizes[number].blocks == 1)
+
+        def measure_block(number: int, *arrays: np.ndarray) -> np.ndarray:
+            return (finish if number in lone else _unchanged)(number, measure(number, *arrays))
+
+        def finish_sum(number: int, sums: np.ndarray) -> np.ndarray:
+            return (_unchanged if number in lone else finish)(number, sums)
+
+        sums = self._table.mapInArrow(partial(_measure_blocks, sets, measure_block), _SUMS)
+        senders = [min(self.sizes[number].blocks, self._tasks) for number in sets - lone]
         if sum(senders) <= FAN_IN:
-            totals = _added(((row[SET], row.part), from_bytes(row.sums)) for row in sums.collect())
-            return {(number, part): finish(number, total) for (number, part), total in totals.items()}
+            totals = _added((number, from_bytes(payload)) for number, _, payload in sums.collect())
+            return {number: finish_sum(number, total) for number, total in totals.items()}
         lanes = self._tasks if max(senders) > FAN_IN else 1
         while lanes > FAN_IN:
             lanes = math.ceil(lanes / FAN_IN)
-            sums = _add_lanes(sums, lanes, lambda _, total: total)
-        return {(row[SET], row.part): from_bytes(row.sums) for row in _add_lanes(sums, 1, finish).collect()}
+            sums = _add_lanes(sums, lanes, _unchanged)
+        return {number: from_bytes(payload) for number, _, payload in _add_lanes(sums, 1, finish_sum).collect()}
 
-    def rewrite(self, change: Callable[..., Sequence[np.ndarray]]) -> None:
-        """Replace each set's arrays by ``change(set, *arrays)``. The stored result has no lineage to replay."""
-        self._store(self._table.mapInArrow(partial(_change_blocks, frozenset(self.sizes), change), _BLOCKS))
+    def rewrite(self, sets: Iterable[int], change: Callable[..., Sequence[np.ndarray]]) -> None:
+        """Keep only the given sets, with ``change(set, *arrays)`` as their arrays. The result has no lineage."""
+        self._store(self._table.mapInArrow(partial(_change_blocks, frozenset(sets), change), _BLOCKS))
 
     def close(self) -> None:
         if self._folder:
@@ -98,32 +106,43 @@ class Blocks:
 
 
 def pack_by_set(rows: DataFrame, set_rows: Sequence[int]) -> DataFrame:
-    """Shuffle rows into blocks of one set each. Set number ``i`` is expected to have ``set_rows[i]`` rows."""
-    per_core = math.ceil(sum(set_rows) / rows.sparkSession.sparkContext.defaultParallelism)
-    counts = [math.ceil(size / min(max(per_core, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)) for size in set_rows]
-    tasks = min(sum(counts), parallelism(rows.sparkSession))
+    """Shuffle rows into blocks of one set each. Set number ``i`` is expected to have ``set_rows[i]`` rows.
+
+    The blocks are lined up by the work that they cause, and the line is cut into equal stretches, one per task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_core = math.ceil(sum(set_rows) / cores)
+    counts = np.ceil(np.divide(set_rows, min(max(per_core, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS))).astype(int)
+    work = np.floor_divide(set_rows, counts) + _MIN_BLOCK_ROWS
+    starts = np.cumsum([0, *(counts * work)])
+    tasks = min(int(counts.sum()), cores * math.ceil(per_core / _MAX_TASK_ROWS))
 
     def of_set(values: Iterable[int]) -> str:
         return f"array({', '.join(f'{value}L' for value in values)})[{SET}]"
 
-    block = f"({of_set(np.cumsum([0, *counts]))} + pmod(xxhash64({KEY}), {of_set(counts)}))"
-    placed = derive_columns(rows, {"_block": block, "_task": f"CAST({block} * {tasks} DIV {sum(counts)} AS INT)"})
+    block = f"({of_set(starts[:-1] + work // 2)} + {of_set(work)} * pmod(xxhash64({KEY}), {of_set(counts)}))"
+    placed = derive_columns(rows, {"_block": block, "_task": f"CAST({block} * {tasks} DIV {starts[-1]} AS INT)"})
     return placed.repartitionById(tasks, "_task").groupBy("_block", "_task").applyInArrow(_block_of_one_set, _BLOCKS)
 
 
-def pack_overlapping(members: DataFrame, cases: DataFrame, used: Sequence[int]) -> DataFrame:
-    """Pack each case with one bit per set. ``members`` pairs cases with sets; set ``i`` has the mask ``used[i]``."""
+def pack_overlapping(members: DataFrame, cases: DataFrame, used: Sequence[int | str]) -> DataFrame:
+    """Pack each case with one bit per set. ``members`` pairs cases with sets; set ``i`` has pattern ``used[i]``."""
     words = [f"bit_or(IF({SET} DIV 64 = {word}, shiftleft(1L, {SET}), 0))" for word in range(math.ceil(len(used) / 64))]
     marked = cases.join(aggregate(members, [KEY], {"member_of": f"array({', '.join(words)})"}), KEY)
-    return marked.select(LABEL, VECTOR, "member_of").mapInArrow(partial(_blocks_of_overlapping_sets, used), _BLOCKS)
+    pack = partial(_blocks_of_overlapping_sets, [pattern_places(pattern) for pattern in used])
+    return marked.select(LABEL, VECTOR, "member_of").mapInArrow(pack, _BLOCKS)
+
+
+def _unchanged(_: int, sums: np.ndarray) -> np.ndarray:
+    return sums
 
 
 def _block(contents: list[dict], arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
-    content = pa.struct([(name, pa.int64()) for name in (SET, "rows", "positives", "used")])
+    content = pa.struct(dict.fromkeys((SET, "rows", "positives"), pa.int64()) | {"used": pa.list_(pa.int64())})
     return pa.record_batch({"contents": pa.array([contents], pa.list_(content)), "arrays": [[*map(to_bytes, arrays)]]})
 
 
-def _content(number: int, labels: np.ndarray, used: int | None = None) -> dict:
+def _content(number: int, labels: np.ndarray, used: list[int] | None = None) -> dict:
     return {SET: number, "rows": len(labels), "positives": int(labels.sum()), "used": used}
 
 
@@ -132,12 +151,12 @@ def _block_of_one_set(rows: pa.Table) -> pa.Table:
     return pa.table(_block([_content(rows[SET][0].as_py(), labels)], [matrix, labels]))
 
 
-def _blocks_of_overlapping_sets(used: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks_of_overlapping_sets(used: list[list[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while group := list(islice(batches, _ARROW_BATCHES_PER_BLOCK)):
         cases = pa.Table.from_batches(group)
         labels = cases[LABEL].to_numpy().astype(np.uint8)
         words = cases["member_of"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1).T.copy()
-        contents = [_content(number, labels[_members(words, number)], mask) for number, mask in enumerate(used)]
+        contents = [_content(number, labels[_members(words, number)], places) for number, places in enumerate(used)]
         yield _block([content for content in contents if content["rows"]], [feature_matrix(cases), labels, words])
 
 
@@ -156,7 +175,7 @@ def _shares(sets: frozenset[int], batches: Iterable[pa.RecordBatch]) -> Iterator
             else:
                 matrix, labels, words = arrays
                 own = _members(words, content[SET])
-                yield content | {"used": None}, [used_columns(matrix.take(own, axis=0), content["used"]), labels[own]]
+                yield content | {"used": None}, [matrix.take(own, axis=0).take(content["used"], axis=1), labels[own]]
 
 
 def _change_blocks(sets: frozenset[int], change: Callable, batches: Iterable) -> Iterator[pa.RecordBatch]:
@@ -164,16 +183,12 @@ def _change_blocks(sets: frozenset[int], change: Callable, batches: Iterable) ->
 
 
 def _measure_blocks(sets: frozenset[int], measure: Measure, batches: Iterable) -> Iterator[pa.RecordBatch]:
-    totals = _added(
-        ((content[SET], TaskContext.get().partitionId(), part), sums)
-        for content, arrays in _shares(sets, batches)
-        for part, sums in measure(content[SET], *arrays)
-    )
-    if totals:
-        yield pa.record_batch([*zip(*totals), [*map(to_bytes, totals.values())]], [SET, "lane", "part", "sums"])
+    if totals := _added((content[SET], measure(content[SET], *arrays)) for content, arrays in _shares(sets, batches)):
+        lanes = [TaskContext.get().partitionId()] * len(totals)
+        yield pa.record_batch([list(totals), lanes, [*map(to_bytes, totals.values())]], [SET, "lane", "sums"])
 
 
-def _added(contributions: Iterable[tuple[tuple, np.ndarray]]) -> dict[tuple, np.ndarray]:
+def _added(contributions: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
     totals = {}
     for key, sums in contributions:
         totals[key] = totals.get(key, 0) + sums
@@ -186,4 +201,4 @@ def _add_lanes(sums: DataFrame, lanes: int, finish: Finish) -> DataFrame:
         first = lane.slice(0, 1).drop_columns("sums")
         return first.append_column("sums", pa.array([to_bytes(finish(first[SET][0].as_py(), total))]))
 
-    return derive_columns(sums, {"lane": f"lane % {lanes}"}).groupBy(SET, "lane", "part").applyInArrow(add, _SUMS)
+    return derive_columns(sums, {"lane": f"lane % {lanes}"}).groupBy(SET, "lane").applyInArrow(add, _SUMS)

@@ -1,10 +1,17 @@
-"""Gradient-boosted trees on log loss, for many training sets at once."""
+"""Gradient-boosted trees on log loss, for many training sets at once.
+
+Rows stay in blocks across the cluster. In each pass every block adds its rows to histograms, the histograms of a set
+are summed, and the best splits come back. One pass serves all sets.
+
+A tree needs one pass per level, so several trees are under way at a time, each a level behind the one before it. Every
+pass finishes one tree. All splits and leaf values go by the loss of the trees that are finished at that moment.
+"""
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -17,51 +24,33 @@ from pyspark.sql.types import StructType
 from riskframe.columns import SCORE, VECTOR
 from riskframe.learning.arrays import feature_matrix, sigmoid
 from riskframe.learning.blocks import Blocks
-from riskframe.learning.sets import TASK_ROWS, Fitter, TrainingSets
-from riskframe.learning.trees import (
-    ROOT,
-    Grid,
-    Split,
-    Tree,
-    TreeShape,
-    add_trees,
-    as_tree,
-    best_split,
-    choose_splits,
-    derivatives,
-    left_sums,
-    quantile_cuts,
-)
+from riskframe.learning.quantiles import quantile_cuts
+from riskframe.learning.sets import Fitter, TrainingSets
+from riskframe.learning.trees import Trees, TreeShape, best_splits, derivatives, histograms
 from riskframe.operators.joins import BLOCK, split_heavy_keys
 from riskframe.session import parallelism
 
-_TREES_PER_REWRITE = 20
+_TREES_PER_REWRITE = 30
+_ABOVE_ALL = np.finfo(np.float32).max
 
 
 @dataclass(frozen=True)
 class Boosted:
-    """``trees`` trees, each grown best leaf first within ``shape`` and added with weight ``rate``.
+    """``trees`` trees, each grown level by level within ``shape`` and added with weight ``rate``.
 
-    Every tree sees all rows and features, so a training set decides its model without any random draw. A model's row
-    holds its starting log-odds and its trees as JSON.
+    Every tree sees all rows and features, and all sums are exact. A training set therefore decides its model, whatever
+    the cluster and the sets fitted beside it. A model's row holds its starting log-odds and its trees as JSON.
     """
 
     trees: int = 300
     rate: float = 0.05
     shape: TreeShape = field(default_factory=TreeShape)
-    task_rows: int = TASK_ROWS
-    sets_per_wave: int = 128
+    sets_per_wave: int = 1024
     scoring_rows: int = 50_000
 
     def fit(self, sets: TrainingSets) -> DataFrame:
-        return Fitter(
-            "base_margin double, trees string",
-            partial(_fit_in_one_task, self.trees, self.rate, self.shape),
-            partial(_fit_across_tasks, self.trees, self.rate, self.shape),
-            self.task_rows,
-            tasks_per_core=4,
-            sets_per_wave=self.sets_per_wave,
-        ).fit(sets)
+        boost = partial(_boost, self.trees, self.rate, self.shape)
+        return Fitter("base_margin double, trees string", boost, self.sets_per_wave).fit(sets)
 
     def score(self, rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Models are too large to join to every row, so each meets its rows in blocks of about ``scoring_rows``."""
@@ -90,147 +79,77 @@ class Boosted:
 
 
 def _predict(block: pa.Table, model: pa.Table) -> pa.Array:
-    trees = [Tree(**tree) for tree in json.loads(model["trees"][0].as_py())]
     margins = np.full(block.num_rows, model["base_margin"][0].as_py())
-    return pa.array(sigmoid(add_trees(margins, trees, np.ascontiguousarray(feature_matrix(block).T))))
-
-
-def _as_json(trees: list[Tree], grid: Grid) -> str:
-    return json.dumps([tree._asdict() for tree in grid.in_feature_units(trees)], separators=(",", ":"))
-
-
-def _log_odds(positives: int, rows: int) -> float:
-    return math.log(positives / (rows - positives))
-
-
-def _sides(rows: np.ndarray, split: Split, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    goes_left = columns[split.feature].take(rows) <= split.cell
-    return rows.compress(goes_left), rows.compress(~goes_left)
-
-
-def _fit_in_one_task(count: int, rate: float, shape: TreeShape, matrix: np.ndarray, labels: np.ndarray) -> tuple:
-    grid = Grid(quantile_cuts(matrix, len(labels), shape))
-    cells = grid.locate(matrix)
-    columns = np.ascontiguousarray(cells.T)
-    base_margin = _log_odds(int(labels.sum()), len(labels))
-    margins, trees = np.full(len(labels), base_margin), []
-    while len(trees) < count and (chosen := _grow(grid.bounds, cells, columns, derivatives(margins, labels), shape)):
-        trees.append(as_tree(chosen, rate))
-        margins = add_trees(margins, trees[-1:], columns)
-    return base_margin, _as_json(trees, grid)
-
+    if stored := json.loads(model["trees"][0].as_py()):
+        trees = Trees(np.array(stored["features"]), np.float32(stored["thresholds"]), np.array(stored["values"]))
+        margins = trees.added_to(margins, feature_matrix(block).astype(np.float32))
+    return pa.array(sigmoid(margins))
 
-def _grow(
-    bounds: np.ndarray, cells: np.ndarray, columns: np.ndarray, slopes: np.ndarray, shape: TreeShape
-) -> dict[int, Split]:
-    """Only the smaller child of a split is summed; the larger is what remains of the parent."""
-    everyone = np.arange(len(slopes))
-    leaves = {ROOT: (everyone, left_sums(bounds, cells, slopes, everyone))}
 
-    def below(node: int, split: Split) -> list[Split | None]:
-        rows, sums = leaves.pop(node)
-        left, right = _sides(rows, split, columns)
-        if max(len(left), len(right)) < 2 * shape.leaf_rows:
-            return []
-        smaller = left_sums(bounds, cells, slopes, min(left, right, key=len))
-        both = (smaller, sums - smaller) if len(left) <= len(right) else (sums - smaller, smaller)
-        leaves[2 * node], leaves[2 * node + 1] = (left, both[0]), (right, both[1])
-        return [best_split(bounds, both[0], len(left), shape), best_split(bounds, both[1], len(right), shape)]
+def _as_json(trees: Trees, cuts: np.ndarray) -> str:
+    """The trees with thresholds in the features' own units instead of bin numbers."""
+    highest = np.column_stack([cuts, np.full(len(cuts), _ABOVE_ALL)])
+    arrays = trees._replace(thresholds=highest[trees.features, trees.thresholds])._asdict()
+    return json.dumps({name: array.tolist() for name, array in arrays.items()}, separators=(",", ":"))
 
-    root = best_split(bounds, leaves[ROOT][1], len(everyone), shape)
-    return choose_splits(root, below, shape)
 
-
-@dataclass
-class _Frontier:
-    """What a pass needs to know about one set's growing tree.
-
-    ``unapplied`` are the finished trees that the blocks' margins do not include yet. ``known`` has the best split of
-    every node measured so far, and ``asked`` the nodes to measure next.
-    """
-
-    bounds: np.ndarray
-    unapplied: list[Tree]
-    known: dict[int, Split | None] = field(default_factory=dict)
-    asked: list[int] = field(default_factory=lambda: [ROOT])
-
-    def choose(self, shape: TreeShape) -> dict[int, Split]:
-        """The best tree by what is known. It is final once no node is left in ``asked``."""
-        self.asked = []
-
-        def below(node: int, _: Split) -> list[Split | None]:
-            children = (2 * node, 2 * node + 1)
-            self.asked += [child for child in children if child not in self.known]
-            return [self.known.get(child) for child in children]
-
-        return choose_splits(self.known[ROOT], below, shape)
+def _boost(count: int, rate: float, shape: TreeShape, blocks: Blocks) -> Iterator[tuple[int, tuple]]:
+    """A set with too few rows for two leaves gets no trees, and so predicts its default rate."""
+    sizes = blocks.sizes
+    base = {number: math.log(size.positives / (size.rows - size.positives)) for number, size in sizes.items()}
+    growing = [number for number, size in sizes.items() if size.rows >= 2 * shape.leaf_rows]
+    yield from ((number, (base[number], "null")) for number in sizes.keys() - growing)
+    if growing:
+        cuts = quantile_cuts(blocks, growing, shape.bins)
+        blocks.rewrite(growing, partial(_binned, cuts, base))
+        trees = _grow(blocks, growing, count, rate, shape)
+        yield from ((number, (base[number], _as_json(trees.part(number), cuts[number]))) for number in growing)
+
+
+def _grow(blocks: Blocks, sets: list[int], count: int, rate: float, shape: TreeShape) -> Trees:
+    """The trees by set number. The blocks' margins are brought up to date only now and then, as that rewrites them."""
+    size, leaves, applied = (max(sets) + 1, count), 2**shape.depth, 0
+    inner = (*size, leaves - 1)
+    trees = Trees(np.zeros(inner, np.int16), np.zeros(inner, np.uint8), np.zeros((*size, leaves)))
+    for newest in range(count + shape.depth - 1):
+        under_way = range(max(newest - shape.depth + 1, 0), min(newest + 1, count))
+        if under_way[0] - applied == _TREES_PER_REWRITE:
+            blocks.rewrite(sets, partial(_with_trees, trees.part(slice(None), slice(applied, under_way[0]))))
+            applied = under_way[0]
+        levels = [newest - tree for tree in under_way]
+        measure = partial(_level_sums, trees.part(slice(None), slice(applied, under_way.stop)), levels, shape.bins)
+        found = blocks.total(sets, measure, lambda _, sums: best_splits(sums, shape))
+        splits = np.array([found[number] for number in sets])
+        for tree, level in zip(under_way, levels):
+            (own, splits), nodes = np.hsplit(splits, [2**level]), slice(2**level - 1, 2 ** (level + 1) - 1)
+            trees.features[sets, tree, nodes], trees.thresholds[sets, tree, nodes] = own[..., 0], own[..., 1]
+            if level == shape.depth - 1:
+                trees.values[sets, tree] = rate * own[..., 2:].reshape(len(sets), leaves)
+    return trees
+
+
+def _binned(
+    cuts: Mapping[int, np.ndarray], base: Mapping[int, float], number: int, matrix: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    bins = [own.searchsorted(column) for own, column in zip(cuts[number], matrix.T.astype(np.float32))]
+    return np.column_stack(bins).astype(np.uint8), labels, np.full(len(labels), base[number])
 
 
-def _fit_across_tasks(count: int, rate: float, shape: TreeShape, blocks: Blocks) -> dict[int, tuple]:
-    """Grow the next tree of all sets together. Cut points are the blocks' quantiles, averaged by rows."""
-    sizes = blocks.sizes
-    base_margins = {number: _log_odds(size.positives, size.rows) for number, size in sizes.items()}
-
-    def weighted_cuts(number: int, matrix: np.ndarray, labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        return [(0, quantile_cuts(matrix, sizes[number].rows, shape) * (len(labels) / sizes[number].rows))]
-
-    def binned(number: int, matrix: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        return grids[number].locate(matrix), labels, np.full(len(labels), base_margins[number])
-
-    grids = {number: Grid(cuts) for (number, _), cuts in blocks.total(sizes, weighted_cuts).items()}
-    blocks.rewrite(binned)
-    trees = {number: [] for number in sizes}
-    growing, applied = list(sizes), 0
-    for grown in range(count):
-        if grown - applied == _TREES_PER_REWRITE:
-            blocks.rewrite(partial(_apply_trees, {number: trees[number][applied:] for number in sizes}))
-            applied = grown
-        frontiers = {number: _Frontier(grids[number].bounds, trees[number][applied:]) for number in growing}
-        chosen = _grow_together(blocks, frontiers, shape)
-        growing = [number for number in growing if chosen[number]]
-        if not growing:
-            break
-        for number in growing:
-            trees[number].append(as_tree(chosen[number], rate))
-    return {number: (base_margins[number], _as_json(trees[number], grids[number])) for number in sizes}
-
-
-def _grow_together(blocks: Blocks, frontiers: dict[int, _Frontier], shape: TreeShape) -> dict[int, dict[int, Split]]:
-    """Each pass measures the children of every split that could still be chosen, so a tree costs a pass per level."""
-    chosen = {}
-    while waiting := {number: frontier for number, frontier in frontiers.items() if frontier.asked}:
-        bounds = {number: frontier.bounds for number, frontier in waiting.items()}
-        found = blocks.total(waiting, partial(_node_sums, waiting), partial(_pick_split, bounds, shape))
-        for (number, node), split in found.items():
-            waiting[number].known[node] = Split(*split[0].item()) if len(split) else None
-        chosen |= {number: frontier.choose(shape) for number, frontier in waiting.items()}
-    return chosen
-
-
-def _node_sums(
-    frontiers: dict[int, _Frontier], number: int, cells: np.ndarray, labels: np.ndarray, margins: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """A block's share of the derivative sums of each node asked for, followed by its rows in the node."""
-    frontier, columns = frontiers[number], np.ascontiguousarray(cells.T)
-    slopes = derivatives(add_trees(margins, frontier.unapplied, columns), labels)
-    members = {ROOT: np.arange(len(labels))}
-
-    def rows_of(node: int) -> np.ndarray:
-        if node not in members:
-            parent = node // 2
-            members[2 * parent], members[2 * parent + 1] = _sides(rows_of(parent), frontier.known[parent], columns)
-        return members[node]
-
-    for node in frontier.asked:
-        yield node, np.append(left_sums(frontier.bounds, cells, slopes, rows_of(node)), len(rows_of(node)))
-
-
-def _pick_split(bounds: dict[int, np.ndarray], shape: TreeShape, number: int, sums: np.ndarray) -> np.ndarray:
-    split = best_split(bounds[number], sums[:-1].reshape(2, -1), int(sums[-1]), shape)
-    return np.array([tuple(split)] if split else [], dtype="f8, i8, i8, c16, c16")
-
-
-def _apply_trees(
-    trees: dict[int, list[Tree]], number: int, cells: np.ndarray, labels: np.ndarray, margins: np.ndarray
+def _with_trees(
+    trees: Trees, number: int, binned: np.ndarray, labels: np.ndarray, margins: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    return cells, labels, add_trees(margins, trees[number], np.ascontiguousarray(cells.T))
+    return binned, labels, trees.part(number).added_to(margins, binned)
+
+
+def _level_sums(
+    recent: Trees, levels: list[int], bins: int, number: int, binned: np.ndarray, labels: np.ndarray, stale: np.ndarray
+) -> np.ndarray:
+    """A block's histograms. The last of the ``recent`` trees have reached ``levels``; the others are finished."""
+    finished = recent.features.shape[1] - len(levels)
+    slopes = derivatives(recent.part(number, slice(finished)).added_to(stale, binned), labels)
+    firsts = np.cumsum([0, *(2**level for level in levels)])
+    nodes = [
+        first + recent.part(number, slice(tree, tree + 1)).nodes(binned, level)
+        for tree, (level, first) in enumerate(zip(levels, firsts), finished)
+    ]
+    return histograms(binned, slopes, np.vstack(nodes), firsts[-1], bins)

@@ -37,12 +37,11 @@ class Logistic:
     def fit(self, sets: TrainingSets) -> DataFrame:
         return Fitter(
             "intercept double, coefficients array<double>, objective double",
-            partial(_fit_in_one_task, self.c),
             partial(_fit_across_tasks, self.c),
-            self.task_rows,
-            tasks_per_core=1,
-            sets_per_wave=self.sets_per_wave,
+            self.sets_per_wave,
             shares_cases=True,
+            in_one_task=partial(_fit_in_one_task, self.c),
+            task_rows=self.task_rows,
         ).fit(sets)
 
     def score(self, rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,7 +99,9 @@ class _NewtonSearch:
         else:
             self._step, self._expected_gain = self._step / 2, self._expected_gain / 2
         self._passes += 1
-        self.done = self._expected_gain <= noise or self._passes >= _MAX_PASSES
+        self.done = self._expected_gain <= noise
+        if not self.done and self._passes >= _MAX_PASSES:
+            raise ArithmeticError(f"a logistic model did not converge in {_MAX_PASSES} passes")
         self.trial = self._weights + self._step
 
     def model(self) -> tuple:
@@ -120,13 +121,13 @@ def _fit_in_one_task(c: float, matrix: np.ndarray, labels: np.ndarray) -> tuple:
     return search.model()
 
 
-def _fit_across_tasks(c: float, blocks: Blocks) -> dict[int, tuple]:
+def _fit_across_tasks(c: float, blocks: Blocks) -> list[tuple[int, tuple]]:
     searches = {number: _NewtonSearch(c) for number in blocks.sizes}
     while trials := {number: search.trial for number, search in searches.items() if not search.done}:
-        for (number, _), terms in blocks.total(trials, partial(_block_terms, trials)).items():
+        for number, terms in blocks.total(trials, partial(_block_terms, trials)).items():
             searches[number].advance(terms)
-    return {number: search.model() for number, search in searches.items()}
+    return [(number, search.model()) for number, search in searches.items()]
 
 
-def _block_terms(trials: dict, number: int, matrix: np.ndarray, labels: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    return [(0, _loss_terms(matrix, labels, trials[number]))]
+def _block_terms(trials: dict, number: int, matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return _loss_terms(matrix, labels, trials[number])

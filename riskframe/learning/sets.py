@@ -1,7 +1,7 @@
 """Fitting one model per training set, for any number of sets of any size.
 
-Sets of a checked, small size are shuffled to one task each and fitted side by side. Larger ones are cut into blocks and
-fitted by passes over the whole cluster. Both ways minimise the same loss over all rows of the set.
+Sets are cut into blocks and fitted by passes over the whole cluster. A learner whose loss has a single optimum may also
+have sets of a checked, small size shuffled to one task each, which reaches the same model without the passes.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import Protocol
 
 import numpy as np
@@ -33,6 +34,7 @@ from riskframe.storage import LARGE_ROWS, ScratchFolder
 SET_ROWS = "set_rows"
 TASK_ROWS = 500_000
 WAVE_ROWS_PER_CORE = 20_000_000
+_MODELS_PER_WRITE = 128
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class TrainingSets:
 class Learner(Protocol):
     """A kind of model. Fitted models are rows of a table, so they can be joined, stored and inspected.
 
-    ``sets_per_wave`` is how many large sets are worth fitting together. It has no effect on the models.
+    ``sets_per_wave`` is how many sets are worth fitting together. It has no effect on the models.
     """
 
     sets_per_wave: int
@@ -84,40 +86,37 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class Fitter:
-    """The two ways to fit one kind of model. Each gives a model as values of the columns in ``parameters``.
+    """How to fit one kind of model, which is given as values of the columns in ``parameters``.
 
-    A learner that keeps no state per row and sends only small sums ``shares_cases`` between overlapping sets.
+    ``across_tasks`` gives each set's number with its model. A learner that keeps no state per row and sends only small
+    sums ``shares_cases`` between overlapping sets. Sets of up to ``task_rows`` rows are fitted ``in_one_task``.
     """
 
     parameters: str
-    in_one_task: Callable[[np.ndarray, np.ndarray], tuple]
-    across_tasks: Callable[[Blocks], dict[int, tuple]]
-    task_rows: int
-    tasks_per_core: int
+    across_tasks: Callable[[Blocks], Iterable[tuple[int, tuple]]]
     sets_per_wave: int
     shares_cases: bool = False
+    in_one_task: Callable[[np.ndarray, np.ndarray], tuple] | None = None
+    task_rows: int = 0
 
     def fit(self, sets: TrainingSets) -> DataFrame:
-        """Large sets go in waves, so that only one wave's rows are ever stored and only its models collected."""
+        """Sets go in waves, so that only one wave's rows are ever stored and only its models collected."""
         spark, rows, sizes = sets.rows.sparkSession, sets.examples(), sets.sizes.select(*sets.keys, SET_ROWS)
-        cores = spark.sparkContext.defaultParallelism
-        tasks = self.tasks_per_core * cores
-        largest = _largest(sizes, tasks)
-        small = [size for size in largest if size[SET_ROWS] <= self.task_rows]
-        keep = partial(ScratchFolder(spark).hold, **LARGE_ROWS)
-        if small == largest:
-            return keep(self._fit_small(sets, rows, small))
-
-        small_sizes = sizes.where(f"{SET_ROWS} <= {self.task_rows}")
-        if len(largest) < min(tasks, self.sets_per_wave):
-            waves = [largest[: len(largest) - len(small)]]
-        else:
-            waves = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}"), self.sets_per_wave)
-            small = _largest(small_sizes, tasks)
+        cores, schema = spark.sparkContext.defaultParallelism, self._model_schema(sets)
+        keep, models = partial(ScratchFolder(spark).hold, **LARGE_ROWS), small_table(spark, [], schema)
+        if self.in_one_task:
+            largest = _largest(sizes, cores)
+            if all(size[SET_ROWS] <= self.task_rows for size in largest):
+                return keep(self._fit_small(sets, rows, largest))
+            small = sizes.where(f"{SET_ROWS} <= {self.task_rows}")
+            if largest := _largest(small, cores):
+                models = keep(self._fit_small(sets, join_lookup(rows, small.drop(SET_ROWS), sets.keys), largest))
+
+        waves = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}"), self.sets_per_wave)
         for wave in waves if self.shares_cases else _within_budget(waves, WAVE_ROWS_PER_CORE * cores):
-            models = keep(self._fit_large(sets, rows, wave))
-        if small:
-            models = keep(self._fit_small(sets, join_lookup(rows, small_sizes.drop(SET_ROWS), sets.keys), small))
+            fitted = self._fit_wave(sets, rows, wave)
+            while portion := list(islice(fitted, _MODELS_PER_WRITE)):
+                models = keep(small_table(spark, portion, schema))
         return models
 
     def _fit_small(self, sets: TrainingSets, rows: DataFrame, largest: list[Row]) -> DataFrame:
@@ -138,7 +137,7 @@ class Fitter:
         placed = derive_columns(rows.join(_numbered(sets, largest, "_task"), keys, "left"), {"_task": task})
         return placed.repartitionById(tasks, "_task").groupBy(*keys, "_task").applyInArrow(fit_group, schema)
 
-    def _fit_large(self, sets: TrainingSets, rows: DataFrame, members: list[Row]) -> DataFrame:
+    def _fit_wave(self, sets: TrainingSets, rows: DataFrame, members: list[Row]) -> Iterator[tuple]:
         in_wave = rows.where(F.col(sets.keys[0]).isin({member[0] for member in members}))
         numbered = in_wave.join(_numbered(sets, members, SET), list(sets.keys)).drop(*sets.keys)
         if self.shares_cases and sets.cases is not None:
@@ -146,11 +145,8 @@ class Fitter:
         else:
             packed = pack_by_set(numbered, [member[SET_ROWS] for member in members])
         with closing(Blocks(packed, sets.min_class_rows)) as blocks:
-            fitted = self.across_tasks(blocks)
-        models = [
-            (*members[number][:-1], size.rows, size.positives, *fitted[number]) for number, size in blocks.sizes.items()
-        ]
-        return small_table(rows.sparkSession, models, self._model_schema(sets))
+            for number, model in self.across_tasks(blocks):
+                yield *members[number][:-1], blocks.sizes[number].rows, blocks.sizes[number].positives, *model
 
     def _model_schema(self, sets: TrainingSets) -> StructType:
         return _keys_and(sets, f"fit_rows bigint, fit_positives bigint, {self.parameters}")

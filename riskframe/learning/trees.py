@@ -1,16 +1,14 @@
-"""The arithmetic that one Spark task contributes to a boosted tree.
+"""Trees of a fixed depth, and the sums from which one level of them is chosen.
 
-A tree is chosen from sums of loss derivatives per histogram cell. Sums add up across tasks, so the same
-functions serve a training set held by one task and a training set spread over thousands.
+Nodes are numbered level by level from 0, so node ``n`` has the children ``2n + 1`` and ``2n + 2``. Rows above a node's
+threshold go right. A node that is not split has a threshold that no row exceeds.
 
-A row's first and second derivative travel as the real and imaginary part of one complex number, which
-lets NumPy add both in a single pass.
+A row's first and second loss derivative travel as the real and imaginary part of one complex number, which lets NumPy
+add both at once.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,67 +16,52 @@ import numpy as np
 
 from riskframe.learning.arrays import sigmoid
 
-ROOT = 1
 _ROWS_PER_CHUNK = 2048
-_ROWS_PER_BIN = 3
 _MIN_LEAF_CURVATURE = 1e-3
 _DERIVATIVE_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
 class TreeShape:
-    """Limits on one tree."""
+    """A tree has at most ``2 ** depth`` leaves of about ``leaf_rows`` rows or more, and cuts between ``bins``."""
 
-    leaves: int = 25
-    depth: int = 15
+    depth: int = 4
     leaf_rows: int = 20
-    bins: int = 255
+    bins: int = 64
 
+    def __post_init__(self):
+        if not 2 <= self.bins <= 256:
+            raise ValueError("a feature must have between 2 and 256 bins")
 
-class Split(NamedTuple):
-    """The best cut of a node, with the derivative sums on either side. Cells up to ``cell`` go left."""
 
-    gain: float
-    feature: int
-    cell: int
-    left: complex
-    right: complex
+class Trees(NamedTuple):
+    """One row per tree: the ``features`` and ``thresholds`` of its inner nodes, and the ``values`` of its leaves."""
 
+    features: np.ndarray
+    thresholds: np.ndarray
+    values: np.ndarray
 
-class Tree(NamedTuple):
-    """All rows start in leaf 0. Step ``i`` moves the rows of ``leaves[i]`` above a threshold to leaf ``i + 1``."""
+    def part(self, *index: int | slice) -> Trees:
+        return Trees(*(array[index] for array in self))
 
-    leaves: list[int]
-    features: list[int]
-    thresholds: list[float]
-    values: list[float]
+    def nodes(self, matrix: np.ndarray, level: int) -> np.ndarray:
+        """For each tree and row, the node that the row reaches at a level, counted from the left of that level."""
+        trees, inner = self.features.shape
+        first_nodes, first_values = np.arange(trees)[:, None] * inner, np.arange(len(matrix)) * matrix.shape[1]
+        nodes = np.zeros((trees, len(matrix)), np.intp)
+        for _ in range(level):
+            own = first_nodes + nodes
+            nodes = 2 * nodes + 1 + (matrix.take(first_values + self.features.take(own)) > self.thresholds.take(own))
+        return nodes - (2**level - 1)
 
-
-class Grid:
-    """The histogram cells of all features, laid end to end. Feature ``i`` has ``bounds[i]`` up to ``bounds[i + 1]``."""
-
-    def __init__(self, cuts: np.ndarray):
-        self.edges = [np.append(np.unique(row.astype(np.float32)), np.inf) for row in cuts]
-        self.bounds = np.cumsum([0, *map(len, self.edges)])
-
-    def locate(self, matrix: np.ndarray) -> np.ndarray:
-        """The cell of every value."""
-        cells = np.empty(matrix.shape, np.min_scalar_type(self.bounds[-1]))
-        for feature, edges in enumerate(self.edges):
-            cells[:, feature] = self.bounds[feature] + np.searchsorted(edges, matrix[:, feature])
-        return cells
-
-    def in_feature_units(self, trees: Iterable[Tree]) -> list[Tree]:
-        """The same trees, cutting at feature values instead of cell numbers."""
-        upper = np.concatenate(self.edges)
-        return [tree._replace(thresholds=upper[tree.thresholds].tolist()) for tree in trees]
-
-
-def quantile_cuts(matrix: np.ndarray, set_rows: int, shape: TreeShape) -> np.ndarray:
-    """Evenly spaced quantiles, one row of them per feature."""
-    bins = max(2, min(shape.bins, set_rows // _ROWS_PER_BIN))
-    levels = np.arange(1, bins) / bins
-    return np.array([np.quantile(np.sort(column).astype(float), levels, method="midpoint") for column in matrix.T])
+    def added_to(self, margins: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """``margins`` plus the output of the trees, added one tree after the other."""
+        margins, depth = margins.copy(), self.features.shape[1].bit_length()
+        for start in range(0, len(matrix), _ROWS_PER_CHUNK):
+            chunk = slice(start, start + _ROWS_PER_CHUNK)
+            for values, leaves in zip(self.values, self.nodes(matrix[chunk], depth)):
+                margins[chunk] += values.take(leaves)
+        return margins
 
 
 def derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -88,82 +71,35 @@ def derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return (np.rint(pairs / _DERIVATIVE_UNIT) * _DERIVATIVE_UNIT).view(complex).ravel()
 
 
-def left_sums(bounds: np.ndarray, cells: np.ndarray, slopes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For every cell, both derivative sums over those of ``rows`` that a cut after the cell sends left."""
-    sums = np.zeros(bounds[-1], complex)
-    for start in range(0, len(rows), _ROWS_PER_CHUNK):
-        chunk = rows[start : start + _ROWS_PER_CHUNK]
-        np.add.at(sums, cells.take(chunk, axis=0).ravel(), slopes.take(chunk).repeat(cells.shape[1]))
-    # Each feature's cells add up to the same total; taking it off restarts the running sum at the next feature.
-    sums[bounds[1:-1]] -= sums[: bounds[1]].sum()
-    running = sums.cumsum()
-    return np.array([running.real, running.imag])
-
-
-def best_split(bounds: np.ndarray, sums: np.ndarray, rows: int, shape: TreeShape) -> Split | None:
-    """The cut that lowers the loss most. A side's share of the curvature stands for its share of the rows."""
-    if rows < 2 * shape.leaf_rows:
-        return None
-    slope, curvature = sums[0], sums[1]
-    total_slope, total_curvature = slope.item(-1), curvature.item(-1)
-    least = max(_MIN_LEAF_CURVATURE, total_curvature * (shape.leaf_rows - 0.5) / rows)
-    if total_curvature < 2 * least:
-        return None
-    balance = (total_curvature - curvature) * curvature
-    balance[balance < least * (total_curvature - least)] = np.inf
-    gains = np.square(slope - curvature * (total_slope / total_curvature)) / balance
-    cell = int(gains.argmax())
-    gain = gains.item(cell) * total_curvature
-    if gain <= 1e-12:
-        return None
-    left = complex(slope.item(cell), curvature.item(cell))
-    feature = int(bounds.searchsorted(cell, "right")) - 1
-    return Split(gain, feature, cell, left, complex(total_slope, total_curvature) - left)
-
-
-def choose_splits(
-    root: Split | None, below: Callable[[int, Split], Iterable[Split | None]], shape: TreeShape
-) -> dict[int, Split]:
-    """Keep splitting the leaf with the highest gain. Node ``n`` has the children ``2n`` and ``2n + 1``.
-
-    ``below`` gives the best splits of a node's two children.
+def histograms(binned: np.ndarray, slopes: np.ndarray, nodes: np.ndarray, count: int, bins: int) -> np.ndarray:
+    """For each of ``count`` nodes, the derivative sums of every feature and bin, followed by its number of rows.
+
+    ``nodes`` has one line per tree, which names the node that each row is in.
+    """
+    features = binned.shape[1]
+    sums = np.zeros((count, features * bins + 1), complex)
+    for start in range(0, len(binned), _ROWS_PER_CHUNK):
+        chunk = slice(start, start + _ROWS_PER_CHUNK)
+        cells, amounts = binned[chunk] + np.arange(features) * bins, slopes[chunk].repeat(features)
+        for of_rows in nodes[:, chunk]:
+            np.add.at(sums.ravel(), (cells + of_rows[:, None] * sums.shape[1]).ravel(), amounts)
+    sums[:, -1] = np.bincount(nodes.ravel(), minlength=count)
+    return sums
+
+
+def best_splits(sums: np.ndarray, shape: TreeShape) -> np.ndarray:
+    """Per node, the feature and last left bin of the cut that lowers the loss most, and each side's Newton step.
+
+    A side's share of the curvature stands for its share of the rows. Without a useful cut, all rows go left.
     """
-    chosen: dict[int, Split] = {}
-    waiting = [(-root.gain, ROOT, root)] if root else []
-    while waiting:
-        _, node, split = heapq.heappop(waiting)
-        chosen[node] = split
-        if len(chosen) + 1 >= shape.leaves:
-            break
-        if node.bit_length() < shape.depth:
-            for side, child in enumerate(below(node, split)):
-                if child:
-                    heapq.heappush(waiting, (-child.gain, 2 * node + side, child))
-    return chosen
-
-
-def as_tree(chosen: dict[int, Split], rate: float) -> Tree:
-    """The tree of the chosen splits, with a damped Newton step in each leaf."""
-    tree = Tree([], [], [], [0.0])
-    leaf_of = {ROOT: 0}
-    for node, split in chosen.items():
-        leaf = leaf_of[2 * node] = leaf_of[node]
-        leaf_of[2 * node + 1] = len(tree.values)
-        tree.leaves.append(leaf)
-        tree.features.append(split.feature)
-        tree.thresholds.append(split.cell)
-        tree.values[leaf] = -rate * split.left.real / split.left.imag
-        tree.values.append(-rate * split.right.real / split.right.imag)
-    return tree
-
-
-def add_trees(margins: np.ndarray, trees: Iterable[Tree], columns: np.ndarray) -> np.ndarray:
-    """``margins`` plus the output of the trees. ``columns`` holds one contiguous row per feature."""
-    margins = margins.copy()
-    for tree in trees:
-        place = np.zeros(len(margins), np.min_scalar_type(len(tree.values)))
-        for new_leaf, (leaf, feature, threshold) in enumerate(zip(tree.leaves, tree.features, tree.thresholds), 1):
-            moved = (place == leaf) & (columns[feature] > threshold)
-            place += moved.view(np.uint8) * place.dtype.type(new_leaf - leaf)
-        margins += np.take(tree.values, place)
-    return margins
+    left = sums[:, :-1].reshape(len(sums), -1, shape.bins).cumsum(axis=2).reshape(len(sums), -1)
+    slope, curvature, total, rows = left.real.copy(), left.imag.copy(), left[:, -1:], sums[:, -1:].real
+    least = np.maximum(_MIN_LEAF_CURVATURE, total.imag * (shape.leaf_rows - 0.5) / np.maximum(rows, 1))
+    remaining = total.imag - curvature
+    balance = np.where(np.minimum(curvature, remaining) < least, np.inf, curvature * remaining)
+    gains = np.square(slope - curvature * (total.real / np.maximum(total.imag, least))) / balance
+    cells = np.where(gains.max(axis=1) * total.imag[:, 0] > 1e-12, gains.argmax(axis=1), shape.bins - 1)
+
+    chosen = np.take_along_axis(left, cells[:, None], axis=1)
+    sides = np.hstack([chosen, total - chosen])
+    return np.column_stack([*np.divmod(cells, shape.bins), -sides.real / np.maximum(sides.imag, _MIN_LEAF_CURVATURE)])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from riskframe.learning import blocks
+from riskframe.learning import blocks, logistic
 from riskframe.learning.arrays import from_bytes
 from riskframe.learning.by_pattern import Sampling, fit_and_score
 from riskframe.learning.logistic import Logistic
@@ -93,6 +93,12 @@ def test_sets_spread_over_tasks_get_the_same_models(rows, models, monkeypatch, f
         assert margins(model, matrix) == pytest.approx(margins(whole, matrix), abs=1e-5)
 
 
+def test_a_search_that_has_not_converged_fails(rows, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        Logistic(task_rows=0).fit(TrainingSets.of(rows.where("model = 0"), ["model"]))
+
+
 def test_scores_follow_the_coefficients_and_are_null_without_a_model(rows, models):
     scored = as_pandas(Logistic().score(rows, models, ["model"])).sort_values("case_id")
     expected = 1 / (1 + np.exp(-margins(by_number(models)[0], problems()[0][0])))
@@ -125,6 +131,6 @@ def test_a_case_in_many_sets_is_stored_once(gappy):
     packed = blocks.pack_overlapping(members, gappy, used=[0b0010] * 70)
     assert sum(len(from_bytes(block.arrays[0])) for block in packed.collect()) == 6000
     with closing(blocks.Blocks(packed, min_class_rows=1)) as stored:
-        totals = stored.total(stored.sizes, lambda _, matrix, labels: [(0, matrix.sum(dtype=float))])
+        totals = stored.total(stored.sizes, lambda _, matrix, labels: matrix.sum(dtype=float))
     column = problems()[0][0][:, 1].astype(float)
-    assert [totals[number, 0] for number in range(70)] == pytest.approx([column[first:].sum() for first in range(70)])
+    assert [totals[number] for number in range(70)] == pytest.approx([column[first:].sum() for first in range(70)])
