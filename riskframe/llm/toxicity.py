@@ -83,8 +83,11 @@ _HOMOGLYPHS = {
     "y": "уУΥ",
     "z": "Ζ",
 }
-_TO_LATIN = {ord(twin): latin for latin, twins in _HOMOGLYPHS.items() for twin in twins}
-_INVISIBLE = dict.fromkeys(map(ord, "­​‌‍⁠﻿"))
+_INVISIBLE = (
+    "\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
+    "\N{ZERO WIDTH NO-BREAK SPACE}"
+)
+_TO_LATIN = {ord(twin): latin for latin, twins in (_HOMOGLYPHS | {"": _INVISIBLE}).items() for twin in twins}
 # Digits and signs that are written for letters. A 1 may mean i or l, so those two letters fold together as well.
 _TO_LETTERS = str.maketrans("01345789@$!l", "oieastbgasii")
 _WORD = re.compile(r"(?:\$(?=[^\W\d_]))?[^\W_]+(?:[@$!]{1,2}[^\W_]+)*")
