@@ -26,7 +26,7 @@ _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content":
 _LOWERCASE = {"type": "Lowercase"}
 # Text without these characters needs no composing, and every version of Unicode treats it alike.
 _BEYOND_LATIN = r"[^\x00-\x{24F}]"
-_PIECE_BORDER = "￿"
+_PIECE_BORDER = "\uffff"
 # No word holds a space after a visible character, so none can be mistaken for a special token marked with this.
 _SPECIAL = "special "
 _SPACE, _VISIBLE = 1, 2
