@@ -1,4 +1,9 @@
-"""Feature importance from an MLlib random forest: each feature's share of the decrease in Gini impurity."""
+"""Feature importance from an MLlib random forest: each feature's share of the decrease in Gini impurity.
+
+The trees are regression trees. The variance of a 0/1 label is half its Gini impurity, so they choose the same splits.
+MLlib's classifier would afterwards drop every split that leaves the majority class as it is, and with it its share of
+the decrease.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +12,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from riskframe.columns import KEY, LABEL, VECTOR
@@ -51,7 +56,7 @@ class Forest:
         return (total / total.sum() if total.any() else total).tolist()
 
     def _summed_shares(self, vectors: DataFrame, features: int, first_tree: int) -> np.ndarray:
-        classifier = RandomForestClassifier(
+        forest = RandomForestRegressor(
             labelCol=LABEL,
             featuresCol=VECTOR,
             numTrees=min(self.trees_per_fit, self.trees - first_tree),
@@ -60,7 +65,7 @@ class Forest:
             featureSubsetStrategy=str(math.isqrt(features)),
             seed=int(np.random.default_rng([self.seed, first_tree]).integers(2**31)),
         )
-        return classifier.getNumTrees() * classifier.fit(vectors).featureImportances.toArray()
+        return forest.getNumTrees() * forest.fit(vectors).featureImportances.toArray()
 
 
 def _partitions(rows: int) -> int:
