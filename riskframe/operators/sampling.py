@@ -17,11 +17,13 @@ from riskframe.functions.text import literal, quoted
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.session import parallelism
+from riskframe.storage import materialize
 
 SEED = 10
 NEGATIVES_PER_POSITIVE = 7
 FOLDS = 4
 MIN_CLASS_ROWS = 4
+HOLDOUT_ONE_IN = 5
 
 _SLICES_PER_TASK = 4
 # n uniform lots stray further than this over the root of n from their expected places with a chance below 1e-21.
@@ -64,6 +66,11 @@ def in_sample(ratio: int = NEGATIVES_PER_POSITIVE, label: str = LABEL) -> str:
     return f"({quoted(label)} = 1 OR draw <= {ratio} * positives)"
 
 
+def in_holdout(one_in: int = HOLDOUT_ONE_IN, seed: int = SEED) -> str:
+    """Whether a case is among the labelled ones set aside for evaluation. Other cases never change the answer."""
+    return f"({LABEL} IS NOT NULL AND pmod({_lot(KEY, seed, 'holdout')}, {one_in}) = 0)"
+
+
 def enough_of_both(positives: str = "positives", negatives: str = "negatives", least: int = MIN_CLASS_ROWS) -> str:
     """Whether both classes have enough cases to fit a model on."""
     return f"(least({positives}, {negatives}) >= {least})"
@@ -110,7 +117,7 @@ def keep_quotas(
     counts = aggregate(near, near.columns, {"_cases": "count(*)"})
     drawn = f"sum(_cases) OVER (PARTITION BY {', '.join(map(quoted, groups))} ORDER BY _last_lot)"
     reaching = derive_columns(counts, {"_drawn": drawn}).where("_drawn - _cases < _quota AND _quota <= _drawn")
-    last_lots = reaching.select(*groups, "_last_lot")
+    last_lots = materialize(reaching.select(*groups, "_last_lot"))
     kept = join_lookup(cases, last_lots, groups, at_most=group_count).where(f"{LABEL} = 1 OR {lot} <= _last_lot")
     return kept.drop("_last_lot")
 

@@ -56,6 +56,18 @@ class Header(NamedTuple):
         return _READING | ({"multiLine": "true", "lineSep": self.line_end} if line_breaks else {})
 
 
+def has_line_breaks(spark: SparkSession, shards: Sequence[str]) -> bool:
+    """Whether any line ends inside quotes. The files are scanned in parallel pieces, up to the first such line."""
+    is_open = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    return not spark.read.text(list(shards)).where(is_open).isEmpty()
+
+
+def shard_number(shard: str) -> int | None:
+    """The number that ends a shard's name."""
+    digits = re.search(r"[0-9]+\Z", shard.rpartition("/")[2].partition(".")[0])
+    return digits and int(digits[0])
+
+
 def with_shard_numbers(scan: DataFrame) -> DataFrame:
     """Add ``shard`` to a file scan that lacks it: the number that ends the name of each row's shard."""
     without_part = "substring_index(substring_index(_metadata.file_path, '/', -2), '/part-', 1)"
@@ -70,13 +82,13 @@ def read_shards(
     typed: bool = True,
     declared: Mapping[str, str] | None = None,
     numbered: bool = False,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read shards as one table, matching columns by header. A shard with other column names is an error.
 
     If ``typed``, columns take their ``declared`` type or that of their name suffix, loosely typed ones going by their
     values. If ``numbered``, ``shard`` tells where each row came from. Spark can split a large file over tasks only if
-    ``line_breaks`` in values are ruled out.
+    ``line_breaks`` in values are ruled out. Unless the caller knows, a first scan finds that out.
     """
     layouts = defaultdict(list)
     for shard, header in zip(shards, concurrently(spark, lambda shard: Header.of(spark, shard), shards)):
@@ -85,10 +97,10 @@ def read_shards(
             raise SchemaError(f"{shard} differs from the first shard in the columns {', '.join(sorted(differing))}")
     if not layouts:
         raise ValueError("there are no shards to read")
-    scans = [
-        spark.read.options(**header.reader_options(line_breaks)).csv(paths, header.text_schema())
-        for header, paths in layouts.items()
-    ]
+    scans = []
+    for header, paths in layouts.items():
+        options = header.reader_options(has_line_breaks(spark, paths) if line_breaks is None else line_breaks)
+        scans.append(spark.read.options(**options).csv(paths, header.text_schema()))
     table = union_all(map(with_shard_numbers, scans) if numbered else scans)
     if not typed:
         return table
@@ -101,7 +113,7 @@ def read_table(
     path: str,
     declared: Mapping[str, str] | None = None,
     if_empty: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read one table, inferring each type that is not ``declared`` from the whole column.
 

@@ -1,23 +1,24 @@
 """The lender's tables, found by name in one input folder.
 
 A table ``name`` may be delivered as ``name.parquet`` or ``name.csv``, as numbered shards such as ``name_0.csv``, or as
-a folder ``name`` of either kind of file. A ``train_`` or ``test_`` prefix is accepted.
+a folder ``name`` of either kind of file. A ``train_`` or ``test_`` prefix is accepted, and both may lie side by side.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.columns import KEY, LABEL, REGISTRY, STRUCTURE_TYPES, require_columns
+from riskframe.columns import HOLDOUT, KEY, LABEL, REGISTRY, SHARD, STRUCTURE_TYPES, require_columns
 from riskframe.functions.text import literal, quoted
+from riskframe.operators.sampling import in_holdout
 from riskframe.operators.tables import derive_columns, project, union_all
 from riskframe.session import concurrently
-from riskframe.sources.csv_files import Header, read_shards, with_shard_numbers
+from riskframe.sources.csv_files import Header, read_shards, shard_number, with_shard_numbers
 from riskframe.sources.schema import (
     cast_by_suffix,
     cast_columns,
@@ -27,7 +28,7 @@ from riskframe.sources.schema import (
     text_columns,
     union_relaxed,
 )
-from riskframe.storage import Location, subpath
+from riskframe.storage import Location, ScratchFolder, subpath
 
 BASE = "case_base"
 TAX_TABLE = "tax_registry_1"
@@ -49,6 +50,8 @@ SOURCE_TABLES = (
     TAX_TABLE,
 )
 
+LINE_BREAKS = "spark.riskframe.csv.lineBreaks"
+
 _CSV = r"\.csv(?:\.(?:gz|bz2|zst|lz4|snappy|deflate))?"
 
 
@@ -66,7 +69,8 @@ class _Shard(NamedTuple):
 class Dataset:
     """Opens each table of an input folder once, with keys, indexes and labels already typed.
 
-    The tax registries come stacked in one table or as one table each. Either form can be asked for.
+    The tax registries come stacked in one table or as one table each. Either form can be asked for. A base without a
+    ``holdout`` column gets one that sets a fifth of the labelled cases aside, by a seeded hash of their keys.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,6 +87,12 @@ class Dataset:
         concurrently(self.spark, self.delivered, sorted(tables - set(self._delivered)))
         return self
 
+    def has(self, source: str) -> bool:
+        try:
+            return bool(self._stored_in(source))
+        except FileNotFoundError:
+            return False
+
     def delivered(self, source: str, columns: Iterable[str] | None = None) -> DataFrame:
         """A table, or the given columns of it, as delivered: values that came as CSV are still text."""
         if source not in self._delivered:
@@ -119,10 +129,26 @@ class Dataset:
             return self.cases(*columns)
         return self.cases(LABEL, *columns).where(f"{LABEL} IS NULL").drop(LABEL)
 
+    def shard_numbers(self, source: str) -> set[int]:
+        """The numbers of a table's shards: from their names if that is where they stand, and else from their rows."""
+        shards = self._shards(source)
+        if SHARD not in self._own_columns(shards[0]):
+            return {shard_number(shard.path) for shard in shards}
+        return {number for (number,) in self.delivered(source, [SHARD]).distinct().collect()}
+
+    def as_parquet(self, sources: Sequence[str]) -> str:
+        """A folder from which the tables are cheap to read many times: this one, or a typed copy if any is CSV."""
+        if not any(map(self._is_text, sources)):
+            return self.folder
+        folder = ScratchFolder(self.spark).path
+        concurrently(self.spark, lambda name: self.table(name).write.parquet(f"{folder}/{name}.parquet"), sources)
+        return folder
+
     def stream(self, source: str, schema: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
         """The declared columns of a table's files as they arrive, with NaN as null.
 
         A file must be complete when it appears. Files are Parquet, unless CSV files are there, which share one header.
+        Files to come cannot be searched for line breaks, so CSV files are split only if ``LINE_BREAKS`` is false.
         """
         reader = self.spark.readStream
         if files_per_batch:
@@ -130,7 +156,8 @@ class Dataset:
         stem = subpath(self.folder, f"{{,train_,test_}}{{{','.join(_spellings(source))}}}{{,_[0-9]*}}")
         if sample := next((shard for shard in self._shards(source) if shard.is_csv), None):
             header = Header.of(self.spark, sample.path)
-            rows = reader.options(**header.reader_options()).csv(stem + "{,.csv,.csv.*}", header.text_schema())
+            options = header.reader_options(line_breaks=self._line_breaks() is not False)
+            rows = reader.options(**options).csv(stem + "{,.csv,.csv.*}", header.text_schema())
         else:
             declared = ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
             rows = reader.schema(declared).parquet(stem + "{,.parquet}")
@@ -149,7 +176,27 @@ class Dataset:
     def _is_text(self, source: str) -> bool:
         return any(shard.is_csv for table in self._stored_in(source) for shard in self._shards(table))
 
+    def _line_breaks(self) -> bool | None:
+        """Whether CSV values may hold line breaks, if the session says so."""
+        return {"true": True, "false": False}.get(self.spark.conf.get(LINE_BREAKS, "").lower())
+
+    def _own_columns(self, shard: _Shard) -> Sequence[str]:
+        return Header.of(self.spark, shard.path).names if shard.is_csv else self.spark.read.parquet(shard.path).columns
+
+    def _read_base(self) -> DataFrame:
+        """A test base may lack the label and the holdout flag of the training base beside it."""
+        by_prefix = defaultdict(list)
+        for shard in self._shards(BASE):
+            by_prefix[shard.path.startswith(subpath(self.folder, "test_"))].append(shard)
+        parts = [_with_typed_structure(scan) for shards in by_prefix.values() for scan in self._scans(shards)]
+        if any(LABEL in part.columns for part in parts):
+            for name, sql in ((LABEL, "bigint(NULL)"), (HOLDOUT, in_holdout())):
+                parts = [part if name in part.columns else derive_columns(part, {name: sql}) for part in parts]
+        return union_relaxed(parts)
+
     def _read(self, source: str) -> DataFrame:
+        if self._stored_in(source) == [BASE]:
+            return self._read_base()
         if self._stored_in(source) == [source]:
             return union_relaxed([_with_typed_structure(scan) for scan in self._scans(self._shards(source))])
         if source in TAX_REGISTRIES:
@@ -167,8 +214,7 @@ class Dataset:
             kinds[None if shard.is_csv else opened[shard.path].schema, shard.is_numbered].append(shard.path)
         for (schema, numbered), paths in kinds.items():
             if schema is None:
-                line_breaks = self.spark.conf.get("spark.riskframe.csv.lineBreaks", "true").lower() == "true"
-                yield read_shards(self.spark, paths, typed=False, numbered=numbered, line_breaks=line_breaks)
+                yield read_shards(self.spark, paths, typed=False, numbered=numbered, line_breaks=self._line_breaks())
             else:
                 scan = opened[paths[0]] if len(paths) == 1 else self.spark.read.schema(schema).parquet(*paths)
                 yield with_shard_numbers(scan) if numbered else scan

@@ -78,3 +78,14 @@ def test_a_feature_table_needs_one_row_per_case(spark, tmp_path):
     assert rows_of(unique) == [(1, 0, None), (2, 1, 1.5)]
     with pytest.raises(ValueError, match="has 2 with case_id 2"):
         read_features(spark, write_csv(table, tmp_path / "repeated.csv"))
+
+
+@pytest.mark.parametrize(("last_note", "is_split"), [('a "quoted", plain note', True), ("two\nlines", False)])
+def test_a_large_file_is_read_by_several_tasks_unless_a_value_spans_lines(
+    spark, configure, tmp_path, last_note, is_split
+):
+    configure("spark.sql.files.maxPartitionBytes", "20k")
+    notes = ["note"] * 9999 + [last_note]
+    table = read_shards(spark, [write_csv(pa.table({"case_id": range(10_000), "note_1M": notes}), tmp_path / "a.csv")])
+    assert (table.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    assert rows_of(table) == list(enumerate(notes))

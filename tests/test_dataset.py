@@ -5,7 +5,8 @@ import pytest
 
 from riskframe.columns import SchemaError
 from riskframe.plans import assembly, assembly_sql, screening
-from riskframe.sources.dataset import Dataset
+from riskframe.session import concurrently
+from riskframe.sources.dataset import BASE, LINE_BREAKS, SOURCE_TABLES, Dataset
 from tests.comparing import assert_same_table, physical_plan, rows_of, run_sql
 from tests.made_up import lender_tables, write_csv, write_parquet
 
@@ -47,13 +48,14 @@ def test_csv_shards_assemble_to_the_same_tables(spark, csv_delivery, odd_tables,
     "job", [screening.screen_static_cb, screening.screen_applprev, screening.screen_tax_registries]
 )
 def test_csv_shards_give_the_same_rankings(spark, csv_delivery, odd_tables, job):
-    assert_same_table(job(spark, csv_delivery), job(spark, odd_tables))
+    assert_same_table(*concurrently(spark, lambda folder: job(spark, folder), [csv_delivery, odd_tables]))
 
 
 def test_file_names_number_the_shards(spark, csv_delivery):
     dataset = Dataset(spark, csv_delivery)
     for source in ("static_0", "applprev_1"):
         assert rows_of(dataset.delivered(source, ["shard"]).distinct()) == [(0,), (1,), (3,)]
+        assert dataset.shard_numbers(source) == {0, 1, 3}
 
 
 def test_parquet_shards_with_differing_types_are_widened(spark, tmp_path):
@@ -93,3 +95,29 @@ def test_a_missing_table_or_column_fails_before_anything_is_written(spark, tmp_p
     with pytest.raises(FileNotFoundError, match="deposit_1"):
         assembly.build_train_table(spark, write_parquet(tables, tmp_path / "b"), tmp_path / "output")
     assert not (tmp_path / "output").exists()
+
+
+def test_a_typed_copy_of_a_csv_delivery_assembles_to_the_same_table(spark, csv_delivery, odd_tables):
+    copy, original = (Dataset(spark, each).as_parquet([BASE, *SOURCE_TABLES]) for each in (csv_delivery, odd_tables))
+    assert original == odd_tables and copy != csv_delivery
+    assert_same_table(assembly.build_train_table(spark, copy), run_sql(odd_tables, assembly_sql.TRAIN_TABLE))
+
+
+def test_training_and_test_bases_share_a_folder_and_get_a_holdout(spark, tmp_path):
+    write_csv(pa.table({"case_id": range(2000), "target": [0, 1] * 1000}), tmp_path / "train_base.csv")
+    alone = rows_of(Dataset(spark, tmp_path).cases("holdout").where("holdout"))
+    write_csv(pa.table({"case_id": range(2000, 2100)}), tmp_path / "test_base.csv")
+    dataset = Dataset(spark, tmp_path)
+    assert (dataset.labelled().count(), dataset.unlabelled().count()) == (2000, 100)
+    assert rows_of(dataset.cases("holdout").where("holdout")) == alone and 340 < len(alone) < 460
+
+
+def test_streamed_csv_files_are_split_once_line_breaks_are_ruled_out(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "20k")
+    configure(LINE_BREAKS, "false")
+    write_csv(pa.table({"case_id": range(20_000)}), tmp_path / "in" / "other_1.csv")
+    stream, tasks = Dataset(spark, tmp_path / "in").stream("other_1", {"case_id": "bigint"}), []
+    writer = stream.selectExpr("spark_partition_id()").writeStream
+    writer = writer.foreachBatch(lambda batch, _: tasks.extend(batch.collect()))
+    writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    assert len(tasks) == 20_000 and len(set(tasks)) > 1
