@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from riskframe.plans import (
+    ablation,
     assembly,
     audits,
     cleaning,
     evaluation,
+    feature_lists,
     histories,
     incremental,
     patterns,
@@ -97,10 +99,15 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     evaluation.auc_by_pattern,
     evaluation.score_calibration,
     evaluation.score_on_full_pools,
+    ablation.measure_source_value,
+    ablation.compare_with_single_model,
+    evaluation.score_test_delivery,
+    feature_lists.score_with_feature_list,
     scoring.score_new_cases,
     scoring.train_pattern_models,
     scoring.score_from_store,
     scoring.score_with_saved_models,
+    scoring.explain_scores,
     scoring.resume_pattern_training,
     scoring.pattern_logistic_coefficients,
     separation.roc_auc,
@@ -118,6 +125,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 
 _OPTIONS = {
     "input_dir": ("--input", {"help": "folder with the input tables"}),
+    "test_dir": ("--test-input", {"help": "folder with the tables of the unlabelled cases"}),
+    "features": ("--features", {"nargs": "+", "help": "feature names in order, or @FILE with one on each line"}),
     "model_table": ("--model-table", {"help": "a written model table to train on"}),
     "cases": ("--cases", {"help": "CSV of the cases to score, with the model table's features"}),
     "labels": ("--labels", {"help": "CSV of case_id and target"}),
@@ -133,7 +142,8 @@ _OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="riskframe", description="Credit-risk features and models on Spark.")
+    summary = "Credit-risk features and models on Spark."
+    parser = argparse.ArgumentParser(prog="riskframe", description=summary, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         description = inspect.getdoc(job).replace("``", "")

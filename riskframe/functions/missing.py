@@ -1,4 +1,8 @@
-"""Missing values, and the pattern of features that a row has."""
+"""Missing values, and the pattern of features that a row has.
+
+A pattern is a bit mask, or for any number of features a text with a 1 or a 0 for each. Functions that read a pattern
+take either form; Spark settles which one applies when it plans the query.
+"""
 
 from __future__ import annotations
 
@@ -21,14 +25,41 @@ def without_nan(field: StructField) -> str:
 def null_pattern(values: Sequence[str], first_bit: int = 0) -> str:
     """A bit mask in which bit ``first_bit + i`` tells that value ``i`` is not null."""
     if first_bit + len(values) > PATTERN_BITS:
-        raise ValueError(f"one pattern covers at most {PATTERN_BITS} features, not {first_bit + len(values)}")
+        raise ValueError(f"a bit mask covers at most {PATTERN_BITS} features, not {first_bit + len(values)}")
     bits = [f"IF({value} IS NULL, 0L, {1 << position}L)" for position, value in enumerate(values, first_bit)]
     return f"({' | '.join(bits) or '0L'})"
 
 
+def null_pattern_text(values: Sequence[str]) -> str:
+    """A text in which character ``i`` tells whether value ``i`` is not null."""
+    marks = [f"IF({value} IS NULL, '0', '1')" for value in values]
+    return f"concat({', '.join(marks)})"
+
+
+def _by_form(pattern: str, of_text: str, of_mask: str) -> str:
+    return f"IF(typeof({pattern}) = 'string', {of_text}, {of_mask})"
+
+
 def has_feature(pattern: str, position: int | str) -> str:
     """Whether the pattern includes the feature at a position."""
-    return f"(getbit({pattern}, {position}) = 1)"
+    of_text, of_mask = f"substr(string({pattern}), {position} + 1, 1)", f"getbit(bigint({pattern}), {position})"
+    return _by_form(pattern, f"{of_text} = '1'", f"{of_mask} = 1")
+
+
+def feature_count(pattern: str) -> str:
+    return _by_form(pattern, f"length(replace(string({pattern}), '0'))", f"bit_count(bigint({pattern}))")
+
+
+def feature_places(pattern: str) -> str:
+    """The positions of a pattern's features, as an array."""
+    width = _by_form(pattern, f"length(string({pattern}))", str(PATTERN_BITS))
+    return f"filter(sequence(0, {width} - 1), place -> {has_feature(pattern, 'place')})"
+
+
+def contains_pattern(outer: str, inner: str) -> str:
+    """Whether the outer pattern has all features of the inner one."""
+    of_text = f"forall({feature_places(inner)}, needed -> {has_feature(outer, 'needed')})"
+    return _by_form(inner, of_text, f"bigint({inner}) & ~bigint({outer}) = 0")
 
 
 def pattern_names(pattern: str, features: Sequence[str]) -> str:

@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from riskframe.columns import KEY, PATTERN, SCORE, VECTOR
-from riskframe.functions.missing import pattern_names, pattern_values
+from riskframe.functions.missing import feature_count, pattern_names, pattern_values
 from riskframe.learning.sets import SET_ROWS, Learner, TrainingSets
 from riskframe.operators.joins import exclude_keys, join_lookup
 from riskframe.operators.patterns import Pools, build_pools
@@ -59,7 +59,8 @@ def pools_for(labelled: DataFrame, scored: DataFrame, holdout: Literal["all", "f
 
 def plan_samples(pools: Pools, sampling: Sampling = SEVEN_TO_ONE) -> DataFrame:
     """Pool sizes with ``trainable`` and ``sample_negatives``, from counts alone. A pattern needs a feature to train."""
-    trainable = f"({PATTERN} != 0 AND {enough_of_both('pool_positives', 'pool_negatives', sampling.min_class_rows)})"
+    enough = enough_of_both("pool_positives", "pool_negatives", sampling.min_class_rows)
+    trainable = f"({feature_count(PATTERN)} > 0 AND {enough})"
     quota = "pool_negatives" if sampling.ratio is None else f"least(pool_negatives, {sampling.ratio} * pool_positives)"
     return derive_columns(pools.sizes, {"trainable": trainable, "sample_negatives": f"IF({trainable}, {quota}, 0)"})
 

@@ -45,15 +45,19 @@ class Logistic:
         ).fit(sets)
 
     def score(self, rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-        terms = f"zip_with(coefficients, {VECTOR}, (coefficient, value) -> coefficient * value)"
-        margin = f"aggregate({terms}, intercept, (margin, term) -> margin + term)"
-        scored = derive_columns(join_lookup(rows, models, keys, "left"), {SCORE: logistic_curve(margin)})
+        scored = derive_columns(join_lookup(rows, models, keys, "left"), {SCORE: logistic_curve(log_odds(VECTOR))})
         return scored.drop(VECTOR, "intercept", "coefficients", "objective")
 
     def settings(self) -> dict:
         return {"learner": "logistic", "c": self.c}
 
 
+def log_odds(values: str) -> str:
+    """SQL for the log-odds that a row's ``intercept`` and ``coefficients`` give an array of values."""
+    terms = f"zip_with(coefficients, {values}, (coefficient, value) -> coefficient * value)"
+    return f"aggregate({terms}, intercept, (margin, term) -> margin + term)"
+
+
 def logistic_curve(margin: str) -> str:
     """SQL for the probability with the given log-odds."""
     return f"1 / (1 + exp(-({margin})))"

@@ -1,7 +1,7 @@
 """Missing-value patterns, and the overlapping pools of cases that can train a model for each.
 
-A pattern is the set of features that a case has, as a bit mask. Its *pool* is every training case that has at least
-those features, so nothing needs to be imputed.
+A pattern is the set of features that a case has. Its *pool* is every training case that has at least those features, so
+nothing needs to be imputed.
 """
 
 from __future__ import annotations
@@ -9,11 +9,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from riskframe.columns import PATTERN, VECTOR
 from riskframe.functions.aggregates import class_counts
-from riskframe.functions.missing import PATTERN_BITS, float_vector, null_pattern, without_nan
+from riskframe.functions.missing import (
+    PATTERN_BITS,
+    contains_pattern,
+    feature_count,
+    feature_places,
+    float_vector,
+    has_feature,
+    null_pattern,
+    null_pattern_text,
+    without_nan,
+)
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.tables import aggregate, derive_columns, project, union_all
 from riskframe.storage import materialize
@@ -23,10 +33,14 @@ _SIGNATURE_BITS = 8
 
 
 def with_patterns(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace the feature columns by each row's ``pattern`` and a ``features`` array of 32-bit floats."""
+    """Replace the feature columns by each row's ``pattern`` and a ``features`` array of 32-bit floats.
+
+    The pattern is a bit mask if the features fit into one, and otherwise text. Models are the same for either form.
+    """
     values = [without_nan(table.schema[name]) for name in features]
     others = [name for name in table.columns if name not in features]
-    return project(table, {PATTERN: null_pattern(values), VECTOR: float_vector(values)}, keep=others)
+    pattern = null_pattern(values) if len(values) <= PATTERN_BITS else null_pattern_text(values)
+    return project(table, {PATTERN: pattern, VECTOR: float_vector(values)}, keep=others)
 
 
 def join_contained(case_patterns: DataFrame, patterns: DataFrame, pattern_rows: int | None = None) -> DataFrame:
@@ -36,23 +50,26 @@ def join_contained(case_patterns: DataFrame, patterns: DataFrame, pattern_rows:
     for the signatures that it contains, and the remaining features are checked on those matches. ``patterns`` is read
     several times, so it should be stored.
     """
-    signatures = [0]
-    for position in _telling_features(patterns):
-        signatures += [signature | 1 << position for signature in signatures]
-    every_signature = f"array({', '.join(f'{signature}L' for signature in signatures)})"
-    contained = f"filter({every_signature}, signature -> signature & {CASE_PATTERN} = signature)"
-    asking = derive_columns(case_patterns, {"_signature": f"explode({contained})"})
-    offered = derive_columns(patterns, {"_signature": f"{PATTERN} & {max(signatures)}L"})
+    telling = _telling_features(patterns)
+
+    def signature(pattern: str) -> str:
+        bits = (f"IF({has_feature(pattern, place)}, {1 << bit}, 0)" for bit, place in enumerate(telling))
+        return " | ".join(["0", *bits])
+
+    contained = "filter(sequence(0, _own), signature -> signature & _own = signature)"
+    asking = project(case_patterns, {"_own": signature(CASE_PATTERN)}, keep=case_patterns.columns)
+    asking = project(asking, {"_signature": f"explode({contained})"}, keep=case_patterns.columns)
+    offered = derive_columns(patterns, {"_signature": signature(PATTERN)})
     matches = join_lookup(asking, offered, ["_signature"], spread_by=CASE_PATTERN, at_most=pattern_rows)
-    return matches.where(f"{PATTERN} & {CASE_PATTERN} = {PATTERN}").drop("_signature")
+    return matches.where(contains_pattern(CASE_PATTERN, PATTERN)).drop("_signature")
 
 
 def _telling_features(patterns: DataFrame) -> list[int]:
-    """The positions of the features that split the patterns most evenly."""
-    bits = project(patterns, {"place": f"explode(sequence(0, {PATTERN_BITS - 1}))"}, keep=[PATTERN])
-    shares = aggregate(bits, ["place"], {"share": f"avg(getbit({PATTERN}, place))"}).collect()
-    ranked = sorted((abs(share - 0.5), place) for place, share in shares if share > 0)
-    return [place for _, place in ranked[:_SIGNATURE_BITS]]
+    """The positions of the features that split the patterns most evenly. Position -1 counts all patterns."""
+    places = project(patterns, {"place": f"explode(array_append({feature_places(PATTERN)}, -1))"})
+    counts = dict(aggregate(places, ["place"], {"patterns": "count(*)"}).collect())
+    half = counts.pop(-1, 0) / 2
+    return sorted(counts, key=lambda place: (abs(counts[place] - half), place))[:_SIGNATURE_BITS]
 
 
 @dataclass(frozen=True)
@@ -69,7 +86,7 @@ class Pools:
     rows: DataFrame
     sizes: DataFrame
 
-    def only(self, condition: str) -> Pools:
+    def only(self, condition: Column | str) -> Pools:
         """The pools whose keys meet a condition."""
         return replace(self, rows=self.rows.where(condition), sizes=self.sizes.where(condition))
 
@@ -102,9 +119,9 @@ def build_pools(training: DataFrame, wanted: DataFrame) -> Pools:
 def richest_contained(cases: DataFrame, available: DataFrame) -> DataFrame:
     """Add ``model_pattern``: of the available patterns that a case contains, the one with most features.
 
-    Ties go to the smallest number, and a case that contains none gets null.
+    Ties go to the smallest pattern, and a case that contains none gets null.
     """
     own = project(cases, {CASE_PATTERN: PATTERN}).distinct()
-    richest = {"model_pattern": f"max_by({PATTERN}, struct(bit_count({PATTERN}), -{PATTERN}))"}
+    richest = {"model_pattern": f"min_by({PATTERN}, struct(-{feature_count(PATTERN)}, {PATTERN}))"}
     routes = aggregate(join_contained(own, available.select(PATTERN)), [CASE_PATTERN], richest)
     return join_lookup(cases, materialize(routes).withColumnRenamed(CASE_PATTERN, PATTERN), [PATTERN], "left")

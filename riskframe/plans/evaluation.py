@@ -31,10 +31,10 @@ from riskframe.operators.patterns import build_pools, with_patterns
 from riskframe.operators.sampling import assign_folds
 from riskframe.operators.tables import aggregate, derive_columns, project, split_features_label, union_all
 from riskframe.plans.assembly import build_model_table, model_inputs, split_model_table
-from riskframe.plans.features import MODEL_FEATURES, feature_names
+from riskframe.plans.features import MODEL_FEATURES, assemble, feature_names
 from riskframe.plans.patterns import holdout_pools
-from riskframe.session import concurrently, side_by_side, small_table
-from riskframe.sources.csv_files import read_features, write_scores
+from riskframe.session import concurrently, small_table
+from riskframe.sources.csv_files import read_features, write_scores, write_table
 from riskframe.sources.dataset import Dataset
 from riskframe.storage import Location, materialize, output_folder, subpath
 
@@ -46,26 +46,33 @@ RISK_BANDS = (0.01, 0.02, 0.05, 0.1, 0.2, 0.5, 1.0)
 
 
 def labelled_inputs(spark: SparkSession, input_dir: str, model_table: str | None = None) -> DataFrame:
-    """The labelled cases as model inputs with their holdout flag, from a written model table or from the sources."""
+    """The labelled cases as model inputs with their holdout flag, from a written model table or from the sources.
+
+    A case of the model table that the base lacks fails the job, since nothing says on which side it belongs.
+    """
     dataset = Dataset(spark, input_dir)
     if model_table is None:
         return materialize(model_inputs(dataset, dataset.labelled(WEEK, HOLDOUT)))
     table = read_features(spark, model_table)
-    return materialize(with_patterns(table, _feature_columns(table)).join(dataset.cases(HOLDOUT), KEY))
+    inputs = with_patterns(table, _feature_columns(table))
+    return materialize(align_labels(inputs, dataset.cases(HOLDOUT), label=HOLDOUT))
 
 
-def report_scores(scores: DataFrame, labels: DataFrame, output_dir: str, in_sample: bool = False) -> DataFrame:
-    """Write the score file and its AUC, and return the scores with both label and AUC. Every score needs a label."""
+def report_auc(scores: DataFrame, labels: DataFrame, output_dir: str, in_sample: bool = False) -> DataFrame:
+    """Write the scores' AUC, and return them with both label and AUC. Every score needs a label."""
     labelled = materialize(align_labels(scores, labels).select(KEY, LABEL, PATTERN, "sample_rows", SCORE))
-    _, figures = side_by_side(
-        scores.sparkSession,
-        lambda: write_scores(labelled, subpath(output_dir, "scores")),
-        lambda: area_under_roc(labelled).first().asDict(),
-    )
+    figures = area_under_roc(labelled).first().asDict()
     Location(scores.sparkSession, subpath(output_dir, "auc.json")).write_record(figures | {"in_sample": in_sample})
     return labelled.withColumn("auc", F.lit(figures["auc"]).cast("double"))
 
 
+def report_scores(scores: DataFrame, labels: DataFrame, output_dir: str, in_sample: bool = False) -> DataFrame:
+    """Do ``report_auc`` and write the score file."""
+    reported = report_auc(scores, labels, output_dir, in_sample)
+    write_scores(reported, subpath(output_dir, "scores"))
+    return reported
+
+
 def evaluate_holdout(labelled: DataFrame, learner: Learner, output_dir: str) -> DataFrame:
     """Score the holdout cases with models that saw none of them, and report the scores."""
     unseen, labels = split_features_label(labelled.where(HOLDOUT))
@@ -106,19 +113,46 @@ def evaluate_files(
     spark: SparkSession,
     model_table: str,
     cases: str,
-    labels: str,
+    labels: str | None = None,
     output_dir: str | None = None,
     learner: LearnerName = "boosted",
     holdout: Literal["all", "first"] = "all",
 ) -> DataFrame:
-    """Fit on a model table, score a file of cases and report the AUC against a file of labels. All three are CSV."""
-    table = read_features(spark, model_table)
+    """Fit on a model table and score a file of cases. With a file of labels, also report the AUC. All three are CSV.
+
+    The score file is written before the labels are opened, so a fault in them never costs the scores.
+    """
+    table, output = read_features(spark, model_table), output_folder(spark, output_dir)
     names = _feature_columns(table)
-    labelled = materialize(with_patterns(table, names).where(f"{LABEL} IS NOT NULL"))
     to_score = project(require_columns(read_features(spark, cases), names, cases), {}, keep=[KEY, *names])
+    labelled = materialize(with_patterns(table, names).where(f"{LABEL} IS NOT NULL"))
     unseen = materialize(with_patterns(to_score, names))
     scores = fit_and_score(unseen, pools_for(labelled, unseen, holdout), LEARNERS[learner])
-    return report_scores(scores, read_features(spark, labels), output_folder(spark, output_dir), holdout == "first")
+    scores = materialize(scores.select(KEY, PATTERN, "sample_rows", SCORE))
+    write_scores(scores, subpath(output, "scores"))
+    return report_auc(scores, read_features(spark, labels), output, holdout == "first") if labels else scores
+
+
+def score_test_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    test_dir: str,
+    output_dir: str | None = None,
+    labels: str | None = None,
+    learner: LearnerName = "boosted",
+) -> DataFrame:
+    """Write the feature tables of a training and a test delivery, and score the test cases from those two tables.
+
+    They go to ``model`` and ``test_features``. The test delivery needs no labels. Returns its features and scores.
+    """
+    training, test, output = Dataset(spark, input_dir), Dataset(spark, test_dir), output_folder(spark, output_dir)
+    tables = {
+        subpath(output, "model"): assemble(training, training.labelled(WEEK), MODEL_FEATURES),
+        subpath(output, "test_features"): assemble(test, test.unlabelled(WEEK), MODEL_FEATURES),
+    }
+    _, features = concurrently(spark, lambda path: write_table(tables[path], path, order_by=[KEY]), tables)
+    scores = evaluate_files(spark, *tables, labels, output, learner)
+    return features.join(scores.select(KEY, PATTERN, "sample_rows", SCORE), KEY)
 
 
 def evaluate_out_of_time(
@@ -230,9 +264,13 @@ def _feature_columns(model_table: DataFrame) -> list[str]:
 
 
 def _summarise_runs(spark: SparkSession, runs: dict[str, DataFrame], run: str) -> DataFrame:
-    """One row per named table of scores, even an empty one, with its counts and its AUC."""
     columns = [LABEL, PATTERN, "sample_rows", SCORE]
     scored = union_all(project(scores, {run: literal(name)}, keep=columns) for name, scores in runs.items())
+    return summarise_scores(small_table(spark, [(name,) for name in runs], f"{run} string"), scored, run)
+
+
+def summarise_scores(runs: DataFrame, scored: DataFrame, run: str) -> DataFrame:
+    """Add to each row of ``runs`` the counts and the AUC of the scores with its value of ``run``, if there are any."""
     per_pattern = aggregate(scored, [run, PATTERN], {"cases": "count(*)", "sample": "max(sample_rows)"})
     counts = {
         "scored_cases": "sum(cases)",
@@ -241,8 +279,7 @@ def _summarise_runs(spark: SparkSession, runs: dict[str, DataFrame], run: str) -
         "sample_rows": "sum(sample)",
     }
     return (
-        small_table(spark, [(name,) for name in runs], f"{run} string")
-        .join(aggregate(per_pattern, [run], counts), run, "left")
+        runs.join(aggregate(per_pattern, [run], counts), run, "left")
         .join(area_under_roc(scored, [run]).select(run, "auc"), run, "left")
         .fillna(0, list(counts))
     )

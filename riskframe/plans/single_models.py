@@ -10,43 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import FOLD, HOLDOUT, KEY, LABEL, PATTERN, SCORE, WEEK
 from riskframe.functions.aggregates import class_counts
-from riskframe.learning.boosting import Boosted
 from riskframe.learning.by_pattern import FALLBACK_SCORE, coefficient_table, score_by_pattern
 from riskframe.learning.logistic import Logistic
 from riskframe.learning.sets import Learner, TrainingSets
-from riskframe.learning.stacking import Stacked, score_out_of_fold
+from riskframe.learning.stacking import score_out_of_fold
 from riskframe.operators.patterns import with_patterns
 from riskframe.operators.profile import complete_cases
 from riskframe.operators.sampling import MIN_CLASS_ROWS, assign_folds
 from riskframe.operators.tables import aggregate, derive_columns
+from riskframe.plans.evaluation import LEARNERS
 from riskframe.plans.features import APPLICATION_FEATURES, assemble, feature_names
 from riskframe.sources.dataset import Dataset
 from riskframe.storage import materialize
 
 _FEATURES = feature_names(APPLICATION_FEATURES)
 # A lone model cannot share the cluster with others, so its rows are spread over tasks at any size.
-_SPREAD_LOGISTIC = Logistic(task_rows=0)
+SPREAD_LOGISTIC = Logistic(task_rows=0)
 
 
 def fit_logistic(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit one regularised logistic regression to all complete applications, and return its coefficients."""
-    models = _SPREAD_LOGISTIC.fit(TrainingSets.of(materialize(_complete_applications(spark, input_dir)), [PATTERN]))
+    models = SPREAD_LOGISTIC.fit(TrainingSets.of(materialize(_complete_applications(spark, input_dir)), [PATTERN]))
     return coefficient_table(models, _FEATURES).select("term", "coefficient", "objective", "fit_rows", "fit_positives")
 
 
 def predict_logistic(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the complete holdout applications with one logistic model fitted on the others."""
-    return _score_holdout(spark, input_dir, _SPREAD_LOGISTIC).select(KEY, LABEL, SCORE)
+    return _score_holdout(spark, input_dir, SPREAD_LOGISTIC).select(KEY, LABEL, SCORE)
 
 
 def fit_boosted(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the complete holdout applications with one boosted model fitted on the others."""
-    return _score_holdout(spark, input_dir, Boosted()).select(KEY, LABEL, SCORE, "fit_rows")
+    return _score_holdout(spark, input_dir, LEARNERS["boosted"]).select(KEY, LABEL, SCORE, "fit_rows")
 
 
 def fit_stacked(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the complete holdout applications with one stacked model fitted on the others, showing both layers."""
-    scored = _score_holdout(spark, input_dir, Stacked())
+    scored = _score_holdout(spark, input_dir, LEARNERS["stacked"])
     return scored.select(KEY, LABEL, "base_score", "meta_slope", "meta_intercept", SCORE, "fit_rows")
 
 
@@ -56,7 +56,7 @@ def out_of_fold_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     if min(aggregate(cases, [], class_counts()).first()) < MIN_CLASS_ROWS:
         scored = derive_columns(cases, {SCORE: f"{FALLBACK_SCORE}D"})
     else:
-        scored = score_out_of_fold(TrainingSets.of(cases, [PATTERN]), Boosted())
+        scored = score_out_of_fold(TrainingSets.of(cases, [PATTERN]), LEARNERS["boosted"])
     return scored.select(KEY, LABEL, FOLD, SCORE)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -65,11 +65,14 @@ class Location:
 
     def write_record(self, record: dict) -> None:
         """Write one line of JSON. A new record appears whole or not at all, so its existence can serve as a marker."""
+        self.write_lines([json.dumps(record)])
+
+    def write_lines(self, lines: Iterable[str]) -> None:
         is_new = not self.exists()
         draft = self._hadoop.fs.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}") if is_new else self._path
         stream = self._fs.create(draft, True)
         try:
-            stream.write(f"{json.dumps(record)}\n".encode())
+            stream.write("".join(f"{line}\n" for line in lines).encode())
         finally:
             stream.close()
         if is_new and not self._fs.rename(draft, self._path):

@@ -28,13 +28,13 @@ def stream_score_cases(
     ``training`` at the first start, so a model is the same whenever its pattern turns up.
     """
     dataset, output = Dataset(spark, input_dir), output_folder(spark, output_dir)
-    models = open_models(spark, output, Logistic())
     training, scores = (AppendTable(spark, subpath(output, name)) for name in ("training", "case_scores"))
     training.commit("labelled", model_inputs(dataset, dataset.labelled(WEEK)))
+    models = open_models(spark, output, Logistic()).trained_on(training.read())
 
-    def score(arrivals: DataFrame) -> DataFrame:
+    def score(arrivals: DataFrame, _: str) -> DataFrame:
         cases = materialize(model_inputs(dataset, with_key_bounds(arrivals)))
-        models.train_missing(training.read(), cases)
+        models.train_missing(cases)
         return models.score(cases).select(KEY, PATTERN, "sample_rows", SCORE)
 
     unlabelled = dataset.stream(BASE, CASE_SCHEMA, files_per_batch).where(f"{LABEL} IS NULL").drop(LABEL)

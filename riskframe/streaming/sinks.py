@@ -12,17 +12,23 @@ from riskframe.storage import scratch_scope, subpath
 
 
 def commit_batches(
-    stream: DataFrame, table: AppendTable, mode: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    stream: DataFrame,
+    table: AppendTable,
+    mode: str,
+    prepare: Callable[[DataFrame, str], DataFrame] = lambda batch, label: batch,
 ) -> None:
-    """Commit every batch that is available now. The checkpoint lives inside the table, so the two cannot part."""
+    """Commit every batch that is available now. The checkpoint lives inside the table, so the two cannot part.
+
+    ``prepare`` is given a batch and the label of its commit, and returns the rows to store.
+    """
 
     @scratch_scope()
     def commit(batch: DataFrame, number: int) -> None:
-        if f"batch_{number}" in table.labels():
+        if (label := f"batch_{number}") in table.labels():
             # A replayed batch is already stored, but Spark saves its aggregation state only if the batch is read.
             batch.write.format("noop").mode("append").save()
         else:
-            table.commit(f"batch_{number}", prepare(batch))
+            table.commit(label, prepare(batch, label))
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", subpath(table.path, "checkpoint"))
     writer.foreachBatch(commit).trigger(availableNow=True).start().awaitTermination()

@@ -17,6 +17,13 @@ def test_a_report_is_saved_under_its_name_and_shown(spark, sample_tables, tmp_pa
     assert "unscored_cases" in capsys.readouterr().out
 
 
+def test_a_feature_list_is_read_from_a_file(spark, sample_tables, tmp_path):
+    (tmp_path / "list.txt").write_text("current_debt\nall_annuity_853A\nworstdpd_85P\n")
+    folders = ["--input", sample_tables, "--output", str(tmp_path)]
+    main(["score_with_feature_list", *folders, "--features", f"@{tmp_path / 'list.txt'}"])
+    assert lines_of(tmp_path / "features")[0] == "case_id,target,current_debt,all_annuity_853A,worstdpd_85P"
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_every_parameter_of_a_job_has_an_option(job, capsys):
     with pytest.raises(SystemExit):

@@ -8,12 +8,15 @@ from pyspark.ml.functions import array_to_vector
 
 from riskframe.learning import blocks, logistic
 from riskframe.learning.arrays import from_bytes
+from riskframe.learning.boosting import Boosted
 from riskframe.learning.by_pattern import Sampling, fit_and_score
 from riskframe.learning.logistic import Logistic
+from riskframe.learning.model_store import ModelStore
 from riskframe.learning.sets import TrainingSets
 from riskframe.operators.patterns import build_pools, with_patterns
+from riskframe.operators.tables import project
 from riskframe.storage import materialize
-from tests.comparing import as_pandas
+from tests.comparing import as_pandas, assert_same_table
 from tests.made_up import training_rows
 
 
@@ -126,6 +129,16 @@ def test_overlapping_pools_spread_over_tasks_get_the_same_scores(gappy):
     assert spread.score.to_numpy() == pytest.approx(whole.score.to_numpy(), abs=1e-8)
 
 
+@pytest.mark.parametrize("learner", [Logistic(), Logistic(task_rows=0), Boosted(trees=2)])
+def test_seventy_absent_features_in_front_change_no_score(spark, gappy, tmp_path, learner):
+    columns = {f"x{place}": "double(NULL)" if place < 70 else f"features[{place - 70}]" for place in range(74)}
+    wide = with_patterns(project(gappy, columns, keep=["case_id", "target"]), list(columns))
+    store = ModelStore(spark, tmp_path, list(columns), learner).trained_on(wide)
+    assert store.train_missing(wide) == 8
+    expected = fit_and_score(gappy, build_pools(gappy, gappy.select("pattern")), learner)
+    assert_same_table(store.score_with_richest(wide).select("case_id", "score"), expected.select("case_id", "score"))
+
+
 def test_a_case_in_many_sets_is_stored_once(gappy):
     members = gappy.selectExpr("case_id", f"explode(sequence(0, 69)) AS {blocks.SET}").where(f"case_id >= {blocks.SET}")
     packed = blocks.pack_overlapping(members, gappy, used=[0b0010] * 70)

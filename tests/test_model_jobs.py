@@ -9,7 +9,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
-from riskframe.plans import assembly_sql, evaluation, scoring, single_models
+from riskframe.columns import SchemaError
+from riskframe.plans import ablation, assembly_sql, evaluation, feature_lists, scoring, single_models
+from riskframe.session import concurrently
 from riskframe.storage import SettingsMismatch
 from tests.comparing import as_pandas, lines_of, pairwise_auc, run_sql
 from tests.made_up import SIGNAL, lender_tables, write_csv, write_parquet
@@ -33,10 +35,38 @@ def labelled(cases) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def evaluations(spark, odd_tables, tmp_path_factory):
-    jobs = {"logistic": evaluation.evaluate_logistic, "boosted": evaluation.evaluate_boosted}
+def flipped_tables(tmp_path_factory) -> str:
+    """The tables in reverse order, with the labels of the holdout cases turned around."""
+    tables = {name: table[::-1] for name, table in lender_tables().items()}
+    flipped = [
+        row | {"target": 1 - row["target"]} if row["holdout"] and row["target"] is not None else row
+        for row in tables["case_base"].to_pylist()
+    ]
+    return write_parquet(tables | {"case_base": pa.Table.from_pylist(flipped)}, tmp_path_factory.mktemp("flipped"))
+
+
+@pytest.fixture(scope="module")
+def boosted_runs(spark, odd_tables, flipped_tables, tmp_path_factory):
+    """The result and output folder of each job that boosts. They spend their time waiting, so they run side by side."""
+    jobs = {
+        "holdout": lambda output: evaluation.evaluate_boosted(spark, odd_tables, output),
+        "flipped": lambda output: evaluation.evaluate_boosted(spark, flipped_tables, output),
+        "stacked": lambda output: evaluation.evaluate_stacked(spark, odd_tables, output),
+        "compared": lambda output: evaluation.compare_learners(spark, odd_tables, output),
+        "leakage": lambda _: evaluation.holdout_leakage_gap(spark, odd_tables),
+        "new": lambda output: scoring.score_new_cases(spark, odd_tables, output),
+        "stored": lambda output: scoring.train_pattern_models(spark, odd_tables, output, "boosted"),
+    }
     folders = {name: tmp_path_factory.mktemp(name) for name in jobs}
-    return {name: (by_case(job(spark, odd_tables, folders[name])), folders[name]) for name, job in jobs.items()}
+    return dict(zip(jobs, concurrently(spark, lambda name: (jobs[name](folders[name]), folders[name]), jobs)))
+
+
+@pytest.fixture(scope="module")
+def evaluations(spark, odd_tables, boosted_runs, tmp_path_factory):
+    output = tmp_path_factory.mktemp("logistic")
+    logistic = evaluation.evaluate_logistic(spark, odd_tables, output)
+    runs = {"logistic": (logistic, output), "boosted": boosted_runs["holdout"]}
+    return {name: (by_case(scores), folder) for name, (scores, folder) in runs.items()}
 
 
 @pytest.fixture(scope="module")
@@ -89,14 +119,8 @@ def test_holdout_cases_are_scored_from_pools_without_them(evaluations, labelled,
     assert json.loads((output / "auc.json").read_text())["in_sample"] is False
 
 
-def test_holdout_labels_and_row_order_never_affect_a_score(spark, evaluations, tmp_path):
-    tables = {name: table[::-1] for name, table in lender_tables().items()}
-    flipped = [
-        row | {"target": 1 - row["target"]} if row["holdout"] and row["target"] is not None else row
-        for row in tables["case_base"].to_pylist()
-    ]
-    folder = write_parquet(tables | {"case_base": pa.Table.from_pylist(flipped)}, tmp_path)
-    assert by_case(evaluation.evaluate_boosted(spark, folder)).score.equals(evaluations["boosted"][0].score)
+def test_holdout_labels_and_row_order_never_affect_a_score(evaluations, boosted_runs):
+    assert by_case(boosted_runs["flipped"][0]).score.equals(evaluations["boosted"][0].score)
 
 
 def test_files_give_the_same_scores_as_the_sources(spark, odd_tables, evaluations, labelled, tmp_path):
@@ -111,13 +135,13 @@ def test_files_give_the_same_scores_as_the_sources(spark, odd_tables, evaluation
     pd.testing.assert_frame_equal(scores, evaluations["logistic"][0])
 
 
-def test_the_stacked_evaluation_leaves_out_only_each_patterns_first_case(spark, odd_tables, labelled, tmp_path):
-    scores = by_case(evaluation.evaluate_stacked(spark, odd_tables, tmp_path))
+def test_the_stacked_evaluation_leaves_out_only_each_patterns_first_case(boosted_runs, labelled):
+    scores, output = by_case(boosted_runs["stacked"][0]), boosted_runs["stacked"][1]
     first = labelled.reset_index().groupby("pattern").case_id.min()
     assert_scored(scores, labelled, lambda row: pool_of(labelled, row.pattern).drop(first[row.pattern]))
     assert_auc(scores, 0.9)
-    assert_score_file(tmp_path / "scores", scores)
-    assert json.loads((tmp_path / "auc.json").read_text())["in_sample"] is True
+    assert_score_file(output / "scores", scores)
+    assert json.loads((output / "auc.json").read_text())["in_sample"] is True
 
 
 def test_cross_validation_scores_each_fold_from_the_others(spark, odd_tables, labelled):
@@ -136,18 +160,19 @@ def test_the_breakdown_by_pattern_adds_up_the_same_scores(spark, odd_tables, eva
     assert not breakdown
 
 
-def test_compared_learners_score_as_they_do_alone(spark, odd_tables, evaluations, tmp_path):
-    compared = {row.learner: row[1:] for row in evaluation.compare_learners(spark, odd_tables, tmp_path).collect()}
+def test_compared_learners_score_as_they_do_alone(boosted_runs, evaluations):
+    summary, output = boosted_runs["compared"]
+    compared = {row.learner: row[1:] for row in summary.collect()}
     for learner, (scores, _) in evaluations.items():
         fitted = scores[scores.sample_rows > 0]
         counts = (len(scores), fitted.pattern.nunique(), len(scores) - len(fitted))
         assert compared[learner] == pytest.approx((*counts, scores.auc.max()))
-        assert_score_file(tmp_path / f"scores_{learner}", scores)
+        assert_score_file(output / f"scores_{learner}", scores)
     assert compared["stacked"][:3] == counts and compared["stacked"][3] > 0.8
 
 
-def test_leaking_scored_cases_overstates_the_auc(spark, odd_tables, evaluations):
-    honest, leaky = sorted(evaluation.holdout_leakage_gap(spark, odd_tables).collect())
+def test_leaking_scored_cases_overstates_the_auc(boosted_runs, evaluations):
+    honest, leaky = sorted(boosted_runs["leakage"][0].collect())
     scores, _ = evaluations["boosted"]
     assert honest.sample_rows == scores.groupby("pattern").sample_rows.max().sum() < leaky.sample_rows
     assert leaky.auc > honest.auc == pytest.approx(scores.auc.max())
@@ -191,11 +216,11 @@ def test_whole_pools_give_the_scores_that_mllib_gives(spark, odd_tables, labelle
     assert scores.score[own.index].to_numpy() == pytest.approx(expected, abs=1e-5)
 
 
-def test_new_cases_with_more_late_payments_score_higher(spark, odd_tables, cases, labelled, features, tmp_path):
-    scores = by_case(scoring.score_new_cases(spark, odd_tables, tmp_path))
+def test_new_cases_with_more_late_payments_score_higher(boosted_runs, cases, labelled, features):
+    scores, output = by_case(boosted_runs["new"][0]), boosted_runs["new"][1]
     assert_scored(scores, cases[cases.target.isna()], lambda row: pool_of(labelled, row.pattern))
     assert pairwise_auc(scores.score, features.loc[scores.index, SIGNAL] > 0.85) > 0.9
-    assert_score_file(tmp_path / "scores", scores)
+    assert_score_file(output / "scores", scores)
 
 
 def test_published_coefficients_reproduce_the_default_rate_of_their_samples(published, labelled, features):
@@ -223,15 +248,15 @@ def test_saved_models_score_with_the_richest_published_pattern(spark, odd_tables
     assert_score_file(tmp_path / "scores", scores)
 
 
-def test_models_trained_on_one_delivery_score_another_that_has_no_labels(spark, odd_tables, cases, tmp_path):
+def test_models_trained_on_one_delivery_score_another_that_has_no_labels(spark, boosted_runs, cases, tmp_path):
     base = lender_tables()["case_base"].drop_columns(["target", "holdout"])
     unlabelled = write_parquet(lender_tables() | {"case_base": base}, tmp_path / "in")
     with pytest.raises(FileNotFoundError):
         scoring.score_from_store(spark, unlabelled, tmp_path / "out", "boosted")
-    stored = as_pandas(scoring.train_pattern_models(spark, odd_tables, tmp_path / "out", "boosted"))
+    stored, output = as_pandas(boosted_runs["stored"][0]), boosted_runs["stored"][1]
     with pytest.raises(SettingsMismatch):
-        scoring.score_from_store(spark, unlabelled, tmp_path / "out", "logistic")
-    scores = by_case(scoring.score_from_store(spark, unlabelled, tmp_path / "out", "boosted"))
+        scoring.score_from_store(spark, unlabelled, output, "logistic")
+    scores = by_case(scoring.score_from_store(spark, unlabelled, output, "boosted"))
     assert (scores.model_pattern == scores.pattern).equals(cases.pattern.isin(stored.pattern))
     assert pairwise_auc(scores.score, cases.target) > 0.9
 
@@ -252,15 +277,22 @@ def test_one_logistic_model_reaches_the_minimum_of_its_objective(spark, sample_t
     assert (((chance - table.target) @ design + penalised).abs() / design.abs().sum()).max() < 1e-7
 
 
-@pytest.mark.parametrize("job", [single_models.predict_logistic, single_models.fit_boosted, single_models.fit_stacked])
-def test_one_model_separates_the_complete_holdout_cases(spark, odd_tables, complete, job):
-    scores = by_case(job(spark, odd_tables))
+@pytest.fixture(scope="module")
+def single_runs(spark, odd_tables) -> dict[str, pd.DataFrame]:
+    names = ["predict_logistic", "fit_boosted", "fit_stacked", "out_of_fold_scores"]
+    jobs = [getattr(single_models, name) for name in names]
+    return dict(zip(names, concurrently(spark, lambda job: by_case(job(spark, odd_tables)), jobs)))
+
+
+@pytest.mark.parametrize("job", ["predict_logistic", "fit_boosted", "fit_stacked"])
+def test_one_model_separates_the_complete_holdout_cases(single_runs, complete, job):
+    scores = single_runs[job]
     assert scores.index.equals(complete[complete.holdout].index) and pairwise_auc(scores.score, scores.target) > 0.8
     assert "fit_rows" not in scores or set(scores.fit_rows) == {(~complete.holdout).sum()}
 
 
-def test_out_of_fold_scores_cover_all_complete_cases(spark, odd_tables, complete):
-    scores = by_case(single_models.out_of_fold_scores(spark, odd_tables))
+def test_out_of_fold_scores_cover_all_complete_cases(single_runs, complete):
+    scores = single_runs["out_of_fold_scores"]
     assert scores.index.equals(complete.index) and 0.8 < pairwise_auc(scores.score, scores.target) < 0.99
 
 
@@ -272,3 +304,89 @@ def test_three_defaults_are_too_few_for_any_model(spark, tmp_path):
     for job in (single_models.out_of_fold_scores, single_models.fit_stacked, evaluation.evaluate_boosted):
         scores = as_pandas(job(spark, folder))
         assert set(scores.score) == {0} and scores.filter(regex="^base|^meta").isna().all(axis=None)
+
+
+def test_a_model_table_with_a_case_that_the_base_lacks_is_refused(spark, odd_tables, tmp_path):
+    table = write_csv(pa.table({"case_id": [1, 777_777], "target": [0, 1], "x": [1.0, 2.0]}), tmp_path / "model.csv")
+    with pytest.raises(Exception, match="case_id 777777 in holdout"):
+        evaluation.evaluate_logistic(spark, odd_tables, model_table=table)
+
+
+def test_two_csv_folders_give_a_score_file_also_for_a_pattern_that_is_new(spark, cases, labelled, features, tmp_path):
+    new = cases[cases.target.isna()].copy()
+    odd_one = new.index[new.pattern == new.pattern.mode()[0]][0]
+    new.loc[odd_one, "pattern"] &= ~0b110
+    for name, table in lender_tables().items():
+        rows = table.to_pandas().drop(columns=["holdout", "shard"], errors="ignore")
+        if name == "static_0":
+            rows.loc[rows.case_id == odd_one, ["price_1097A", "numrejects9m_859L"]] = None
+        is_training = rows.case_id.isin(labelled.index)
+        parts = {"train": rows[is_training], "test": rows[~is_training].drop(columns="target", errors="ignore")}
+        for delivery, own in parts.items():
+            write_csv(pa.Table.from_pandas(own, preserve_index=False), tmp_path / delivery / f"{delivery}_{name}.csv")
+
+    folders = [tmp_path / name for name in ("train", "test", "out")]
+    scores = by_case(evaluation.score_test_delivery(spark, *folders, learner="logistic"))
+    assert_scored(scores, new, lambda row: pool_of(labelled, row.pattern))
+    assert scores.pattern[odd_one] not in set(labelled.pattern) and scores.sample_rows[odd_one] > 0
+    others = new.index.drop(odd_one)
+    pd.testing.assert_frame_equal(scores.loc[others, features.columns].astype(float), features.loc[others])
+    assert_score_file(tmp_path / "out" / "scores", scores)
+    assert "target" not in lines_of(tmp_path / "out" / "test_features")[0] and not list(tmp_path.glob("out/auc.json"))
+
+
+def test_a_list_of_66_features_is_fitted_and_scored(spark, odd_tables, cases, tmp_path):
+    scores = by_case(feature_lists.score_with_feature_list(spark, odd_tables, tmp_path))
+    table = pd.concat(map(pd.read_csv, sorted((tmp_path / "features").glob("part-*")))).set_index("case_id")
+    present, is_scored = table.drop(columns="target").notna(), cases.holdout | cases.target.isna()
+    assert list(present) == list(feature_lists.WIDE_FEATURES) and present.shape == (len(cases), 66)
+    expected = cases.assign(pattern=present.astype(int).astype(str).agg("".join, axis=1))[is_scored]
+    assert_scored(scores, expected, lambda row: cases[~is_scored & (present >= present.loc[row.Index]).all(axis=1)])
+    assert_auc(scores.dropna(), 0.75)
+    assert_score_file(tmp_path / "scores", scores)
+
+
+def test_a_listed_feature_that_no_source_gives_is_named(spark, odd_tables, tmp_path):
+    with pytest.raises(SchemaError, match="shoesize_1L, all_annuity_780A, shop_93M$"):
+        names = ["deposit", "shoesize_1L", "all_annuity_780A", "shop_93M"]
+        feature_lists.score_with_feature_list(spark, odd_tables, tmp_path / "out", names)
+    assert not (tmp_path / "out").exists()
+
+
+def test_leaving_out_a_source_equals_a_run_without_its_features(spark, odd_tables, evaluations, features):
+    value = as_pandas(ablation.measure_source_value(spark, odd_tables)).set_index("left_out")
+    remaining = ["WEEK_NUM", *features.columns[15:]]
+    without = by_case(feature_lists.score_with_feature_list(spark, odd_tables, features=remaining)).dropna()
+    for source, scores in {"none": evaluations["logistic"][0], "static_0": without}.items():
+        samples = scores.groupby("pattern").sample_rows.max()
+        expected = [(samples > 0).sum(), samples.sum(), (scores.sample_rows == 0).sum(), scores.auc.max()]
+        assert list(value.loc[source, "models":"auc"]) == pytest.approx(expected)
+    assert len(value) == 13 and (38 - value.features).sum() == 37 and value.auc_loss.idxmax() == "static_0"
+    assert value.affected_cases["tax_registry_b"] == features.amount_4917619A[without.index].count()
+
+
+def test_the_single_model_is_the_pattern_model_of_a_table_filled_with_training_means(
+    spark, odd_tables, evaluations, labelled, features, tmp_path
+):
+    compared, training = by_case(ablation.compare_with_single_model(spark, odd_tables)), labelled[~labelled.holdout]
+    assert list(compared.pattern_score) == list(evaluations["logistic"][0].score)
+    assert list(compared.missing_features) == list(features.loc[compared.index].isna().sum(axis=1))
+
+    filled = features.fillna(features.loc[training.index].mean()).join(labelled.target.astype(int), how="inner")
+    parts = {"model": filled.loc[training.index], "cases": filled.loc[compared.index], "labels": filled[["target"]]}
+    paths = [write_csv(pa.table(part.reset_index()), tmp_path / f"{name}.csv") for name, part in parts.items()]
+    expected = by_case(evaluation.evaluate_files(spark, *paths, learner="logistic"))
+    single = compared[["single_score", "single_sample_rows", "single_auc"]].to_numpy()
+    assert single == pytest.approx(expected[["score", "sample_rows", "auc"]].to_numpy(), abs=1e-5)
+
+
+def test_reasons_add_up_to_the_score_of_the_saved_model(spark, odd_tables, published, labelled, features):
+    reasons, (coefficients, _) = as_pandas(scoring.explain_scores(spark, odd_tables)), published
+    for case, own in reasons.sort_values("reason_rank").groupby("case_id"):
+        (pattern,), terms = set(own.model_pattern), coefficients[coefficients.pattern.isin(own.model_pattern)]
+        assert list(own.reason_rank) == list(range(1, len(terms))) and own.contribution.is_monotonic_decreasing
+        pool = features.loc[pool_of(labelled, pattern).index, own.feature]
+        assert list(own.pool_mean) == pytest.approx(list(pool.mean()))
+        assert list(own.contribution) == pytest.approx(list(own.coefficient * (own.value - own.pool_mean)))
+        explained = 1 / (1 + np.exp(-own.base_log_odds.max() - own.contribution.sum()))
+        assert [explained, own.score.max()] == pytest.approx([probability(terms, features.loc[[case]]).item()] * 2)

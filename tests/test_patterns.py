@@ -35,6 +35,17 @@ def test_containment_equals_trying_all_pairs_without_a_nested_loop(spark):
     assert "NestedLoop" not in physical_plan(pairs) and "Cartesian" not in physical_plan(pairs)
 
 
+def test_patterns_of_any_width_are_matched_and_routed_as_text(spark):
+    random = np.random.default_rng(3)
+    rich, poor = ({"".join(random.choice(["1", "0"], 150, p=[p, 1 - p])) for _ in range(99)} for p in (0.9, 0.1))
+    cases, wanted = (small_table(spark, enumerate(texts), "case_id bigint, pattern string") for texts in (rich, poor))
+    usable = {own: [other for other in poor if all(map(str.__ge__, own, other))] for own in rich}
+    pairs = join_contained(cases.selectExpr("pattern AS case_pattern"), wanted.select("pattern"))
+    assert rows_of(pairs) == sorted((own, other) for own in rich for other in usable[own])
+    richest = [(own, min(usable[own], key=lambda text: (-text.count("1"), text), default=None)) for own in sorted(rich)]
+    assert rows_of(richest_contained(cases, wanted).select("pattern", "model_pattern")) == richest
+
+
 def test_pools_overlap_and_empty_ones_keep_their_size(spark):
     training = cases_of(spark, (0b01, 0, 1), (0b11, 1, 1), (0b10, 0, 1))
     pools = build_pools(training, masks(spark, [0b01, 0b01, 0b11, 0b100]))

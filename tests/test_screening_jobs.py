@@ -3,9 +3,12 @@ import pytest
 
 from riskframe.plans import assembly_sql, screening
 from riskframe.plans.features import CATEGORIES, TAX_AMOUNTS
+from riskframe.session import concurrently
 from tests.comparing import as_pandas, lines_of, rows_of, run_sql
 from tests.made_up import SIGNAL, lender_tables
 
+SINGLE_SCREENINGS = [name for name in screening.SCREENINGS if not name.startswith(("tax", "static_segments"))]
+
 
 @pytest.fixture(scope="module")
 def merged(spark, odd_tables, tmp_path_factory):
@@ -76,11 +79,15 @@ def test_the_merged_list_is_ordered_by_ratio_with_the_signal_first(merged):
     assert [line.split(",")[1] for line in lines_of(output / "rankings")[1:]] == list(ordered.feature)
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in screening.SCREENINGS if not name.startswith(("tax", "static_segments"))]
-)
-def test_a_single_screening_agrees_with_the_merged_list(spark, odd_tables, merged, name):
-    ratios = {row.feature: row.ratio for row in getattr(screening, f"screen_{name}")(spark, odd_tables).collect()}
+@pytest.fixture(scope="module")
+def singles(spark, odd_tables):
+    jobs = [getattr(screening, f"screen_{name}") for name in SINGLE_SCREENINGS]
+    return dict(zip(SINGLE_SCREENINGS, concurrently(spark, lambda job: job(spark, odd_tables).collect(), jobs)))
+
+
+@pytest.mark.parametrize("name", SINGLE_SCREENINGS)
+def test_a_single_screening_agrees_with_the_merged_list(singles, merged, name):
+    ratios = {row.feature: row.ratio for row in singles[name]}
     assert ratios == {"WEEK_NUM": 1} | merged[0].query("ranking == @name").set_index("feature").ratio.to_dict()
 
 
