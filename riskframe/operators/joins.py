@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from riskframe.storage import materialize
 BLOCK = "_block"
 BROADCAST_ROWS = 200_000
 MAX_HEAVY_KEYS = 50_000
+_KEY_RANGES = 64
 _KEY_ROWS = "_key_rows"
 
 
@@ -25,14 +27,30 @@ def star_join(base: DataFrame, sides: Iterable[DataFrame], key: str = KEY) -> Da
     return reduce(lambda joined, side: joined.join(side, key, "left"), sides, base)
 
 
+def key_ranges(cases: DataFrame, key: str = KEY) -> str:
+    """A filter of at most ``_KEY_RANGES`` ranges that together hold all of the cases' integer keys.
+
+    On a table that is stored in key order it skips every file and row group outside them. A few stray keys get narrow
+    ranges of their own, and do not widen that of the others.
+    """
+    ends = {"lowest": f"min({quoted(key)})", "highest": f"max({quoted(key)})"}
+    lowest, highest = aggregate(cases, [], ends).first()
+    if lowest is None:
+        return "false"
+    stretch = f"(CAST({quoted(key)} AS DECIMAL(20)) - {lowest}) DIV {(highest - lowest) // _KEY_RANGES + 1}"
+    stretches = aggregate(derive_columns(cases.dropna(subset=[key]), {"_stretch": stretch}), ["_stretch"], ends)
+    runs = groupby(enumerate(sorted(stretches.collect())), lambda entry: entry[1]["_stretch"] - entry[0])
+    ranges = [[row for _, row in run] for _, run in runs]
+    return " OR ".join(f"{quoted(key)} >= {run[0].lowest} AND {quoted(key)} <= {run[-1].highest}" for run in ranges)
+
+
 def with_key_bounds(cases: DataFrame, key: str = KEY) -> DataFrame:
-    """The same rows, with the range of their integer keys stated as a filter.
+    """The same rows, with their ``key_ranges`` stated as a filter.
 
     Spark carries the filter over to whatever is joined on the key, so an increment of recent cases skips the old files
     of every source.
     """
-    lowest, highest = aggregate(cases, [], {"lowest": f"min({quoted(key)})", "highest": f"max({quoted(key)})"}).first()
-    return cases.where("false" if lowest is None else f"{quoted(key)} >= {lowest} AND {quoted(key)} <= {highest}")
+    return cases.where(key_ranges(cases, key))
 
 
 def heavy_keys(table: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
@@ -124,6 +142,6 @@ def exclude_keys(table: DataFrame, excluded: DataFrame, key: str = KEY) -> DataF
 
 def align_labels(scores: DataFrame, labels: DataFrame, key: str = KEY, label: str = LABEL) -> DataFrame:
     """Pair scores with labels by key, never by position. Reading the label of a case that has none fails the job."""
-    complaint = f"raise_error(concat('no label for {key} ', {quoted(key)}))"
+    complaint = f"raise_error(concat('no label for {key} ', {quoted(key)}, ' in {label}'))"
     paired = scores.join(labels.select(key, label), key, "left")
     return derive_columns(paired, {label: f"coalesce({quoted(label)}, {complaint})"})

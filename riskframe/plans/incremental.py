@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import INDEX, KEY, LABEL, MONTH, PATTERN, SHARD, WEEK
-from riskframe.operators.joins import with_key_bounds
+from riskframe.operators.joins import key_ranges, with_key_bounds
 from riskframe.operators.patterns import with_patterns
 from riskframe.operators.tables import aggregate, project, union_all
 from riskframe.plans.features import (
@@ -22,12 +21,13 @@ from riskframe.plans.features import (
     feature_names,
     typed_inputs,
 )
+from riskframe.session import concurrently
 from riskframe.sources.csv_files import replace_output
 from riskframe.sources.dataset import BASE, Dataset
 from riskframe.sources.stored_tables import KeyedTable
-from riskframe.storage import Location, output_folder, subpath
+from riskframe.storage import Location, materialize, output_folder, scratch_scope, subpath
 
-MAX_COMMITS_PER_RUN = 8
+SHARDED_SOURCES = ("static_0", "applprev_1", "credit_bureau_a_1")
 
 _EARLIER_INCOME = copied("applprev_1", "mainoccupationinc_437A")
 _BUREAU_DEBTS = copied("credit_bureau_a_1", "debtoutstand_525A", "debtoverdue_47A")
@@ -45,7 +45,7 @@ _MERGE = {
 
 def shard_contributions(dataset: Dataset) -> DataFrame:
     """What each row of the three sharded sources adds to its case, with the row's ``shard``."""
-    dataset.open([BASE, "static_0", "applprev_1", "credit_bureau_a_1"])
+    dataset.open([BASE, *SHARDED_SOURCES])
     is_primary = f"{INDEX} = 0"
 
     def if_primary(features: Sequence[Feature]) -> dict[str, str]:
@@ -66,33 +66,42 @@ def shard_contributions(dataset: Dataset) -> DataFrame:
 
 def applied_shards(table: KeyedTable) -> set[int]:
     """The shards whose rows the table includes."""
-    return {shard for notes in table.notes() for shard in notes.get("shards", [])}
+    return {int(label.removeprefix("shard_")) for label in table.labels()}
 
 
-def apply_shards(table: KeyedTable, contributions: DataFrame, shards: Iterable[int]) -> bool:
-    """In one commit, insert or update just the cases that some shards touch. A shard applied before is passed over."""
-    new = sorted(set(shards) - applied_shards(table))
-    if not new:
+@scratch_scope()
+def apply_shard(table: KeyedTable, contributions: DataFrame, shard: int) -> bool:
+    """In one commit, insert or update just the cases that a shard touches. A shard applied before is passed over."""
+    if shard in applied_shards(table):
         return False
-    changes = aggregate(contributions.where(f"{SHARD} IN ({', '.join(map(str, new))})"), [KEY], _MERGE)
-    if (stored := table.read()) is not None:
-        changes = aggregate(union_all([stored.join(changes, KEY, "left_semi"), changes]), [KEY], _MERGE)
-    return table.commit(f"from_shard_{new[0]}", changes, shards=new)
+    changes = materialize(aggregate(contributions.where(f"{SHARD} = {shard}"), [KEY], _MERGE))
+    return table.commit(f"shard_{shard}", merged_with_stored(table, changes).repartitionByRange(KEY))
+
+
+def merged_with_stored(table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The new rows of the changed cases. Of the stored table, only the key ranges that they lie in are read."""
+    if (stored := table.read()) is None:
+        return changes
+    touched = stored.where(key_ranges(changes)).join(changes, KEY, "left_semi")
+    return aggregate(union_all([touched, changes]), [KEY], _MERGE)
+
+
+def case_features(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The stored table that ``upsert_late_shards`` keeps current."""
+    return KeyedTable(spark, subpath(output_dir, "case_features"), [KEY])
 
 
 def upsert_late_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the shards that ``case_features`` has not seen, in rising order, and return the known cases' features.
 
-    Shards are committed one by one, except that a long backlog is caught up in a few larger commits. Approvals are
-    counted from the start, but shown only once the case's latest earlier application has arrived.
+    Every shard is a commit of its own. Approvals are counted from the start, but shown only once the case's latest
+    earlier application has arrived.
     """
-    dataset = Dataset(spark, input_dir)
-    table = KeyedTable(spark, subpath(output_folder(spark, output_dir), "case_features"), [KEY])
+    dataset, table = Dataset(spark, input_dir), case_features(spark, output_folder(spark, output_dir))
     contributions = shard_contributions(dataset)
-    backlog = sorted({shard for (shard,) in contributions.select(SHARD).distinct().collect()} - applied_shards(table))
-    step = math.ceil(len(backlog) / MAX_COMMITS_PER_RUN) or 1
-    for start in range(0, len(backlog), step):
-        apply_shards(table, contributions, backlog[start : start + step])
+    delivered = set().union(*concurrently(spark, dataset.shard_numbers, SHARDED_SOURCES))
+    for shard in sorted(delivered - applied_shards(table)):
+        apply_shard(table, contributions, shard)
     stored = table.read() if table.labels() else aggregate(contributions, [KEY], _MERGE)
     return stored.join(dataset.cases(), KEY, "left_semi").selectExpr(
         KEY,

@@ -8,10 +8,12 @@ from riskframe.columns import INDEX, KEY
 from riskframe.operators.tables import derive_columns, union_all
 from riskframe.plans.features import CARD_AMOUNTS
 from riskframe.plans.histories import CARD_OPENED
-from riskframe.session import concurrently
+from riskframe.session import small_table
 from riskframe.sources.dataset import Dataset
 from riskframe.sources.schema import any_malformed, cast_by_suffix
-from riskframe.storage import output_folder, subpath
+from riskframe.sources.stored_tables import AppendTable
+from riskframe.storage import materialize, output_folder, subpath
+from riskframe.streaming.sinks import commit_batches
 
 CARD_SCHEMA = {KEY: "bigint", INDEX: "bigint"} | dict.fromkeys([*CARD_AMOUNTS, CARD_OPENED], "string")
 
@@ -19,18 +21,22 @@ CARD_SCHEMA = {KEY: "bigint", INDEX: "bigint"} | dict.fromkeys([*CARD_AMOUNTS, C
 def ingest_typed(records: DataFrame, folder: str) -> DataFrame:
     """Append a stream's well-formed rows to ``clean``, typed by name suffix, and the others raw to ``quarantine``.
 
-    Returns both tables together, typed, with a ``quarantined`` flag.
+    Every file is read once. Returns both tables together, typed, with a ``quarantined`` flag.
     """
     spark, malformed = records.sparkSession, any_malformed(records)
-    outputs = {"clean": cast_by_suffix(records.where(f"NOT {malformed}")), "quarantine": records.where(malformed)}
+    clean, quarantine = (AppendTable(spark, subpath(folder, name)) for name in ("clean", "quarantine"))
 
-    def append(name: str) -> DataFrame:
-        writer = outputs[name].writeStream.option("checkpointLocation", subpath(folder, "checkpoints", name))
-        writer.trigger(availableNow=True).start(subpath(folder, name), "parquet").awaitTermination()
-        stored = cast_by_suffix(spark.read.schema(outputs[name].schema).parquet(subpath(folder, name)))
-        return derive_columns(stored, {"quarantined": str(name == "quarantine")})
+    def sort_out(batch: DataFrame, label: str) -> DataFrame:
+        arrived = materialize(batch)
+        quarantine.commit(label, arrived.where(malformed))
+        return cast_by_suffix(arrived.where(f"NOT {malformed}"))
 
-    return union_all(concurrently(spark, append, outputs))
+    def typed(table: AppendTable) -> DataFrame:
+        rows = cast_by_suffix(table.read() or small_table(spark, [], records.schema))
+        return derive_columns(rows, {"quarantined": str(table is quarantine)})
+
+    commit_batches(records, clean, "append", sort_out)
+    return union_all(map(typed, (clean, quarantine)))
 
 
 def stream_typed_ingest(

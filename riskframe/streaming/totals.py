@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import INDEX, KEY, MONTH, PATTERN, WEEK
+from riskframe.operators.joins import key_ranges
 from riskframe.operators.patterns import with_patterns
 from riskframe.operators.reduce import primary_with_totals, sum_by_key
-from riskframe.operators.tables import aggregate
+from riskframe.operators.tables import aggregate, union_all
 from riskframe.plans.features import APPLICATION_FEATURES, APPROVED_APPLICATIONS, PAYMENT_VALUES, feature_names
+from riskframe.session import small_table
 from riskframe.sources.dataset import Dataset
-from riskframe.storage import output_folder, subpath
-from riskframe.streaming.sinks import keep_current
+from riskframe.sources.stored_tables import KeyedTable
+from riskframe.storage import materialize, output_folder, subpath
+from riskframe.streaming.sinks import commit_batches, keep_current
 
 _LATEST_VALUES = ("mainoccupationinc_437A", "annuity_853A")
 
@@ -39,12 +42,27 @@ def stream_approved_applications(
     return keep_current(features, subpath(output_folder(spark, output_dir), "approved_applications"), [KEY])
 
 
+def count_patterns(dataset: Dataset, applications: DataFrame) -> DataFrame:
+    """Count applications by decision month and pattern. Of the base, only the key ranges that they lie in are read."""
+    known = applications.join(dataset.cases(MONTH, WEEK).where(key_ranges(applications)), KEY)
+    patterns = with_patterns(known, feature_names(APPLICATION_FEATURES))
+    return aggregate(patterns, [MONTH, PATTERN], {"cases": "count(*)", "first_case_id": f"min({KEY})"})
+
+
 def stream_pattern_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count arriving applications by decision month and pattern in ``pattern_counts``, so a failing field shows."""
     dataset = Dataset(spark, input_dir)
-    applications = dataset.stream("static_0", APPLICATION_SCHEMA, files_per_batch).join(dataset.cases(MONTH, WEEK), KEY)
-    patterns = with_patterns(applications, feature_names(APPLICATION_FEATURES))
-    counts = aggregate(patterns, [MONTH, PATTERN], {"cases": "count(*)", "first_case_id": f"min({KEY})"})
-    return keep_current(counts, subpath(output_folder(spark, output_dir), "pattern_counts"), [MONTH, PATTERN])
+    table = KeyedTable(spark, subpath(output_folder(spark, output_dir), "pattern_counts"), [MONTH, PATTERN])
+
+    def new_counts(batch: DataFrame, _: str) -> DataFrame:
+        added = count_patterns(dataset, materialize(batch))
+        if (stored := table.read()) is None:
+            return added
+        totals = {"cases": "sum(cases)", "first_case_id": "min(first_case_id)"}
+        return aggregate(union_all([stored.join(added, table.keys, "left_semi"), added]), table.keys, totals)
+
+    arrivals = dataset.stream("static_0", APPLICATION_SCHEMA, files_per_batch)
+    commit_batches(arrivals, table, "append", new_counts)
+    return table.read() or count_patterns(dataset, small_table(spark, [], arrivals.schema))

@@ -9,11 +9,13 @@ from riskframe.columns import SchemaError
 from riskframe.learning.boosting import Boosted
 from riskframe.learning.model_store import ModelStore
 from riskframe.operators.patterns import with_patterns
-from riskframe.plans import assembly_sql, incremental, incremental_sql, workflow
+from riskframe.plans import assembly_sql, incremental, incremental_sql, scoring, workflow
+from riskframe.plans.feature_lists import resolve_features
+from riskframe.plans.screening import SCREENINGS, Ranked
 from riskframe.sources.dataset import Dataset
 from riskframe.sources.stored_tables import KeyedTable
-from riskframe.storage import Location, SettingsMismatch
-from tests.comparing import as_pandas, assert_same_table, files_of, rows_of, run_sql
+from riskframe.storage import Location, SettingsMismatch, materialize
+from tests.comparing import as_pandas, assert_same_table, files_of, physical_plan, rows_of, run_sql
 from tests.made_up import SIGNAL, lender_tables, write_parquet
 
 
@@ -27,27 +29,44 @@ def test_a_model_store_continues_after_a_stop_and_a_crash(spark, tmp_path, monke
     columns = {name: np.where(random.random(600) < gaps[name], np.nan, random.random(600)) for name in names}
     table = pa.table({"case_id": range(600), "target": random.integers(2, size=600), **columns})
     cases = with_patterns(spark.createDataFrame(table), names)
-    store, unbroken = (ModelStore(spark, tmp_path / name, names, learner) for name in ("stopped", "unbroken"))
+    store, unbroken = (
+        ModelStore(spark, tmp_path / name, names, learner).trained_on(cases) for name in ("stopped", "unbroken")
+    )
     assert rows_of(store.score(cases).select("score", "sample_rows").distinct()) == [(0, 0)]
 
-    assert store.train_missing(cases, cases, batch_models=1, max_batches=1) == 1
+    assert store.train_missing(cases, batch_models=1, max_batches=1) == 1
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "write_record", power_cut)
-        store.train_missing(cases, cases)
+        store.train_missing(cases)
     assert store.inventory().count() == 1
-    assert [store.train_missing(cases, cases, batch_models=2) for _ in range(2)] == [3, 0]
+    assert [store.train_missing(cases, batch_models=2) for _ in range(2)] == [3, 0]
 
-    assert unbroken.train_missing(cases, cases) == 4
+    assert unbroken.train_missing(cases) == 4
     assert_same_table(store.score(cases), unbroken.score(cases))
     for features, other in [(names[::-1], learner), (names, Boosted(trees=6))]:
         with pytest.raises(SettingsMismatch):
             ModelStore(spark, tmp_path / "stopped", features, other)
 
 
-@pytest.mark.parametrize("commits", [8, 1])
-def test_late_and_replayed_shards_leave_the_table_of_one_full_build(spark, odd_tables, tmp_path, monkeypatch, commits):
-    monkeypatch.setattr(incremental, "MAX_COMMITS_PER_RUN", commits)
+def test_models_that_saw_the_holdout_cases_are_not_resumed_as_holdout_models(spark, empty_tables, tmp_path):
+    scoring.train_pattern_models(spark, empty_tables, tmp_path, "boosted")
+    with pytest.raises(SettingsMismatch, match="holdout rule"):
+        scoring.resume_pattern_training(spark, empty_tables, tmp_path)
 
+
+def test_a_store_refuses_other_training_cases_but_not_another_layout(spark, odd_tables, sample_tables, tmp_path):
+    stored = rows_of(scoring.train_pattern_models(spark, odd_tables, tmp_path / "out"))
+    reordered = write_parquet({name: table[::-1] for name, table in lender_tables().items()}, tmp_path / "reordered")
+    assert rows_of(scoring.train_pattern_models(spark, reordered, tmp_path / "out")) == stored
+
+    people = lender_tables()["person_1"].to_pandas().eval("mainoccupationinc_384A = mainoccupationinc_384A + 1")
+    corrected = write_parquet(lender_tables() | {"person_1": pa.table(people)}, tmp_path / "corrected")
+    for job, tables in [(scoring.train_pattern_models, sample_tables), (scoring.score_with_saved_models, corrected)]:
+        with pytest.raises(SettingsMismatch, match="training cases"):
+            job(spark, tables, tmp_path / "out")
+
+
+def test_late_and_replayed_shards_leave_the_table_of_one_full_build(spark, odd_tables, tmp_path):
     def without_shard_one(table):
         return table.filter(pc.field("shard") != 1) if "shard" in table.column_names else table
 
@@ -57,10 +76,21 @@ def test_late_and_replayed_shards_leave_the_table_of_one_full_build(spark, odd_t
         assert_same_table(state, run_sql(folder, incremental_sql.FEATURES_FROM_ALL_SHARDS))
 
     table, before = KeyedTable(spark, tmp_path / "out" / "case_features", ["case_id"]), files_of(tmp_path)
-    assert not incremental.apply_shards(table, incremental.shard_contributions(Dataset(spark, odd_tables)), [3])
+    assert not incremental.apply_shard(table, incremental.shard_contributions(Dataset(spark, odd_tables)), 3)
     assert incremental.applied_shards(table) == {0, 1, 3} and files_of(tmp_path) == before
 
 
+def test_an_upsert_reads_only_the_key_ranges_that_it_touches(spark, configure, odd_tables, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    incremental.upsert_late_shards(spark, odd_tables, tmp_path)
+    table = incremental.case_features(spark, tmp_path)
+    changes = materialize(table.read().where("case_id = 7 OR case_id BETWEEN 1900 AND 1990"))
+    plan = physical_plan(incremental.merged_with_stored(table, changes))
+    (scan,) = (line for line in plan.splitlines() if "case_features" in line)
+    for lowest, highest in [(7, 7), (1900, 1990)]:
+        assert f"And(GreaterThanOrEqual(case_id,{lowest}),LessThanOrEqual(case_id,{highest}))" in scan
+
+
 def test_rebuilding_months_leaves_the_others_untouched(spark, odd_tables, tmp_path):
     stored = tmp_path / "out" / "model_by_month"
     incremental.load_months(spark, odd_tables, tmp_path / "out", range(202101, 202106))
@@ -105,3 +135,15 @@ def test_selection_finds_the_signal_and_evaluates_it(spark, odd_tables):
     inputs = as_pandas(workflow.select_features_and_evaluate(spark, odd_tables)).sort_values("position")
     assert list(inputs.feature[:2]) == ["WEEK_NUM", SIGNAL] and inputs.feature.is_unique
     assert (inputs.ratio[1:] > 1).all() and inputs.auc.min() > 0.7
+
+
+def test_selection_keeps_every_feature_that_beats_the_week(spark, odd_tables):
+    dataset = Dataset(spark, odd_tables)
+    candidates = {name: screening.candidates(dataset) for name, screening in SCREENINGS.items()}
+    rankings = {
+        name: [Ranked(feature.name, 0.1, 1.0 if feature.name == SIGNAL else 1.1, 1, 9, 4) for feature in features]
+        for name, features in candidates.items()
+    }
+    chosen = workflow.choose_features(dataset, rankings)
+    assert len(chosen) > 50 and set(chosen) == {f for own in candidates.values() for f in own if f.name != SIGNAL}
+    assert len(resolve_features(dataset, [feature.name for feature in chosen])) == len(chosen)

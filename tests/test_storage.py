@@ -51,9 +51,17 @@ def test_a_failed_commit_leaves_no_trace_and_a_repeated_one_no_effect(spark, tmp
 
 def test_the_latest_commit_wins_per_key_before_and_after_compaction(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, ["id"], compact_after=2), {}
-    for number, changes in enumerate([{1: 1.0, 2: 2.0}, {2: None}, {3: 3.0}, {1: 4.0}, {}, {3: 5.0}]):
+    history = [{1: 1.0, 2: 2.0}, {2: None}, {3: 3.0}, {1: 4.0, 4: 0.0, 5: 0.0}, {}, {3: 5.0}]
+    for number, changes in enumerate(history):
         table.commit(f"change_{number}", small_table(spark, changes.items(), "id int, amount double"))
         expected |= changes
         assert rows_of(table.read()) == sorted(expected.items())
     assert len(table.labels()) == 6
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
+def test_small_changes_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
+    for number, rows in enumerate([100, 1, 1, 1]):
+        table.commit(f"change_{number}", spark.range(rows).selectExpr("id", f"{number} AS version"))
+    assert not list(tmp_path.glob("data/*snapshot*")) and rows_of(table.read())[:2] == [(0, 3), (1, 0)]
