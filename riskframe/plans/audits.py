@@ -146,6 +146,7 @@ def audit_record_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count per date column the records that are dated after their case's decision, and so may leak its outcome.
 
     Only valid dates of known cases count. Records are counted per case and day first, so no case is heavy in the join.
+    A column without any such date is listed with zeros.
     """
     dataset = Dataset(spark, input_dir).open([BASE, *SOURCE_TABLES])
 
@@ -153,12 +154,13 @@ def audit_record_dates(spark: SparkSession, input_dir: str) -> DataFrame:
         dates = cast_by_suffix(dataset.delivered(source, [KEY, column]))
         return project(dates, {"source": literal(source), "column_name": literal(column), "day": column}, keep=[KEY])
 
-    records = union_all(
-        days_of(source, field.name)
+    columns = [
+        (source, field.name)
         for source in SOURCE_TABLES
         for field in dataset.delivered(source).schema
         if suffix_type(field) == "date"
-    )
+    ]
+    records = union_all(days_of(*column) for column in columns)
     per_day = aggregate(records, records.columns, {"day_rows": "count(day)"}).where("day_rows > 0")
     decided = per_day.join(cast_columns(dataset.cases(DECISION_DATE), {DECISION_DATE: "date"}).dropna(), KEY)
     figures = {
@@ -166,4 +168,5 @@ def audit_record_dates(spark: SparkSession, input_dir: str) -> DataFrame:
         "rows_after_decision": f"sum(IF(day > {DECISION_DATE}, day_rows, 0))",
         "most_days_after": f"greatest(max(datediff(day, {DECISION_DATE})), 0)",
     }
-    return aggregate(decided, ["source", "column_name"], figures)
+    listed = small_table(spark, columns, "source string, column_name string")
+    return listed.join(aggregate(decided, listed.columns, figures), listed.columns, "left").fillna(0)

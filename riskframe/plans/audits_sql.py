@@ -86,7 +86,6 @@ RECORDS_AFTER_DECISION = appended(
     SELECT '{table}' AS source, '{column}' AS column_name, count(days) AS dated_rows,
            count(*) FILTER (days > 0) AS rows_after_decision, greatest(max(days), 0)::INTEGER AS most_days_after
     FROM (SELECT {date_of(column)} - {date_of("date_decision")} AS days FROM {table} JOIN case_base USING (case_id))
-    HAVING count(days) > 0
     """
     for table, columns in PARSED_TEXT.items()
     for column in columns
