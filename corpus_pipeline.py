@@ -1,11 +1,13 @@
 """From raw documents to training tokens: drop toxic texts, near copies and benchmark leaks, redact, and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the ``labels`` and
-``benchmark`` tables. Null and empty texts pass through every stage and get no tokens. Further columns are carried along.
+``benchmark`` tables. Null and empty texts pass every stage and get no tokens. Further columns are carried along.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,12 @@ from riskframe.llm.queries import load_codec
 from riskframe.llm.starter_labels import personal_data_examples
 from riskframe.llm.tables import TEXT, read_table
 from riskframe.llm.toxicity import Lexicon
+from riskframe.session import build_session
 from riskframe.storage import ScratchFolder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows rejected by a lexicon fitted to the labelled documents, or by the built-in one if there are none."""
+    """Drop the rows rejected by a lexicon fitted to the labelled documents, or without any by the built-in one."""
     return Lexicon().fit(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
@@ -65,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.remove()
         earlier = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
