@@ -72,6 +72,16 @@ class JaccardJoin:
         links = self._verify(self._across(join_lookup(postings, lists, ["shingle"], spread_by="id")), sets)
         return members.selectExpr(f"id AS {DOC_ID}", "representative AS representative_id"), links
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """Per ``doc_id``, the number of other documents that it links with as ``n_links``. Copies are not paired up."""
+        members, links = self.pairs(docs)
+        copies = materialize(aggregate(members, ["representative_id"], {"copies": "count(*)"}))
+        ends = links.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (partner, representative_id)")
+        reached = join_lookup(materialize(ends), copies, ["representative_id"], spread_by="partner")
+        with_own = copies.union(reached.select("partner", "copies"))
+        totals = materialize(aggregate(with_own, ["representative_id"], {"n_links": "sum(copies) - 1"}))
+        return join_lookup(members, totals, ["representative_id"], spread_by=DOC_ID).select(DOC_ID, "n_links")
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that have the smallest id of their component, one for each id, and those without id."""
         others = self.components(docs).where(f"{DOC_ID} != component_id").select(DOC_ID)

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -64,6 +65,11 @@ def test_pairs_of_representatives_stand_for_all_links(documents):
     assert pairs == [(*pair, value) for pair, value in links.items() if set(pair) <= set(representatives)]
 
 
+def test_link_counts_include_all_copies(documents):
+    links = Counter(number for pair in all_links(corpus(), 5, 0.8) for number in pair)
+    assert rows_of(JaccardJoin().link_counts(documents(corpus()))) == [(n, links[n]) for n in range(len(corpus()))]
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_just_below_does_not(documents):
     texts = [" ".join(f"{mark}{n}" for n in range(size)) for mark, size in zip("aabb", (20, 17, 100, 84))]
     assert [row[2] for row in rows_of(JaccardJoin(1, 0.85).components(documents(texts)))] == [0, 0, 2, 3]
