@@ -91,7 +91,8 @@ class Decontamination:
 
 
 def _union(arrays: str) -> str:
-    return f"array_distinct(flatten(collect_set({arrays})))"
+    """SQL for all elements of a group's arrays. Sorting them lets the next grouping see equal unions as one."""
+    return f"sort_array(array_distinct(flatten(collect_set({arrays}))))"
 
 
 def _all_differ(values: str) -> str:
