@@ -39,7 +39,7 @@ class Stacked:
     """The ``meta`` model learns the label from the ``base`` model's out-of-fold probability alone.
 
     It is then applied to the base model refitted on the whole set. The fold models and the refit of all sets are
-    trained in the same Spark job.
+    trained in the same passes.
     """
 
     base: Boosted = field(default_factory=Boosted)
@@ -53,7 +53,7 @@ class Stacked:
 
     def fit(self, sets: TrainingSets) -> DataFrame:
         dealt = assign_folds(sets.examples(), sets.keys, self.folds, self.seed, purpose="sample")
-        sets = replace(sets, rows=materialize(dealt))
+        sets = replace(sets, rows=materialize(dealt.where(f"class_rows >= {sets.min_class_rows}")))
         variants = leave_folds_out(sets, [NO_FOLD, *range(self.folds)])
         base_models = self.base.fit(variants)
         out_of_fold = self.base.score(sets.rows, base_models.where(f"{FOLD} != {NO_FOLD}"), variants.keys)
