@@ -82,7 +82,7 @@ class ChatTemplate:
         """One training example per conversation: ``conv_id``, its whole ``text`` and its ``segments`` in order.
 
         Conversations are formatted whatever their order of roles. ``first_violation`` is the position of the first turn
-        that the machine rejects. ``valid`` means that there is none, and ``complete`` that it ends in a final state too.
+        that the machine rejects. ``valid`` means there is none, and ``complete`` that it ends in a final state too.
         """
         whole = self.segments(turns).groupBy(CONVERSATION).agg(
             F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),

@@ -46,7 +46,8 @@ def docs(documents):
 @pytest.mark.parametrize("filter_bits", [2**28, 64], ids=["sharp filter", "saturated filter"])
 def test_reparameterised_items_are_caught_and_inconsistent_ones_are_not(docs, benchmark, monkeypatch, filter_bits):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
-    flags = dict(zip(LEAKS | CLEAN, (row[1:3] for row in rows_of(Decontamination().flag(docs, benchmark))), strict=True))
+    rows = rows_of(Decontamination().flag(docs, benchmark))
+    flags = {name: row[1:3] for name, row in zip(LEAKS | CLEAN, rows, strict=True)}
     assert flags == dict.fromkeys(LEAKS, (True, 1)) | dict.fromkeys(CLEAN, (False, 0))
 
 

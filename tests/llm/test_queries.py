@@ -85,7 +85,8 @@ def test_exactly_the_documents_with_benchmark_passages_are_flagged(spark, sample
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "folds", "fold"), [(queries.score_quality, "quality", 5, 0), (queries.score_toxicity, "toxic", 4, 2)]
+    ("job", "label", "folds", "fold"),
+    [(queries.score_quality, "quality", 5, 0), (queries.score_toxicity, "toxic", 4, 2)],
 )
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_tables, tmp_path, job, label, folds, fold):
     folder = Path(sample_tables).with_name("sf0.01")
