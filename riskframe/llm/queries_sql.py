@@ -24,13 +24,13 @@ WITH split AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
     FROM documents
 ), named AS (
-    SELECT doc_id, len(w) AS n_words, list_transform(range(1, len(w)), i -> CASE
+    SELECT doc_id, len(w) AS n_words, list_transform(range(1, len(w)), lambda i: CASE
         WHEN w[i : i + 1] = ['mit', 'license'] THEN 'mit'
         WHEN w[i : i + 1] = ['apache', 'license'] THEN 'apache'
         WHEN w[i : i + 2] = ['general', 'public', 'license'] THEN 'gpl' END) AS names
     FROM split
 ), placed AS (
-    SELECT *, list_filter(range(len(names)), i -> names[i + 1] IS NOT NULL) AS places FROM named
+    SELECT *, list_filter(range(len(names)), lambda i: names[i + 1] IS NOT NULL) AS places FROM named
 )
 SELECT doc_id, n_words, len(places) AS n_base, places[1] AS first_word, places[-1] AS last_word,
        coalesce(array_to_string(list_sort(list_distinct(names)), ','), '') AS base_labels
