@@ -14,21 +14,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 GAP, WORD, MARK = 0, 1, 2
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def apply_to_texts(work: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
-    """A column computed by ``work`` from arrays of whole texts, about ``SLICE_BYTES`` at a time. Null is empty."""
+    """A column computed by ``work`` from arrays of whole texts, about ``SLICE_BYTES`` at a time. Null is empty.
+
+    Spark would hand over ten thousand texts at once, and hold several copies of them outside its heap. Unless the
+    session has its own limit on the bytes of a batch, it is therefore given one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * SLICE_BYTES)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for first, last in portions(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield work(texts[first:last].cast(pa.string()))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, returns)(F.coalesce(F.make_valid_utf8(text), F.lit("")))
 
@@ -151,7 +160,7 @@ def between_spaces(character: str) -> int:
 class Memo(dict):
     """The results of a function by argument. It starts afresh when full, which bounds a task's memory."""
 
-    def __init__(self, function: Callable, entries: int = 300_000):
+    def __init__(self, function: Callable, entries: int = 200_000):
         super().__init__()
         self._function, self._entries = function, entries
 
