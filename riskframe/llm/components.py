@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskframe.llm.tables import in_few_files, store
 from riskframe.operators.joins import join_lookup
-from riskframe.storage import ScratchFolder, materialize, scratch_scope
+from riskframe.storage import ScratchFolder, scratch_scope
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,15 +16,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids. The number of steps grows with the logarithm of the longest chain, and no step
     adds links.
     """
-    spark = links.sparkSession
-    folder = ScratchFolder(spark)
-    edges = folder.hold(_downward(links))
-    while not _are_stars(edges):
-        earlier, folder = folder, ScratchFolder(spark)
+    folder = ScratchFolder(links.sparkSession)
+    edges = folder.hold(in_few_files(_downward(links)))
+    while True:
+        nodes, unsettled = _progress(edges)
+        if not unsettled:
+            return edges.toDF("id", "component")
+        earlier, folder = folder, ScratchFolder(links.sparkSession)
         with scratch_scope():
-            edges = folder.hold(_small_star(materialize(_large_star(edges))))
+            edges = folder.hold(in_few_files(_small_star(store(_large_star(edges, nodes)), nodes)))
         earlier.remove()
-    return edges.toDF("id", "component")
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -36,20 +38,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("neighbour", "node"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
+def _progress(edges: DataFrame) -> Row:
+    """The number of nodes, and of those that have a smaller neighbour and yet are not the tip of a star."""
     nodes = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
-    return nodes.where("smallest < node AND degree > 1").count() == 0
+    return nodes.selectExpr("count(*)", "count_if(smallest < node AND degree > 1)").first()
 
 
-def _with_smallest(edges: DataFrame) -> DataFrame:
+def _with_smallest(edges: DataFrame, nodes: int) -> DataFrame:
     smallest = edges.groupBy("node").agg(F.min(F.least("node", "neighbour")).alias("smallest"))
-    return join_lookup(edges, smallest, ["node"], spread_by="neighbour")
+    return join_lookup(edges, smallest, ["node"], spread_by="neighbour", at_most=nodes)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    return _downward(_with_smallest(_both_ways(edges)).where("neighbour > node").select("neighbour", "smallest"))
+def _large_star(edges: DataFrame, nodes: int) -> DataFrame:
+    upward = _with_smallest(_both_ways(edges), nodes).where("neighbour > node")
+    return _downward(upward.select("neighbour", "smallest"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    return _downward(_with_smallest(edges).selectExpr("explode(array(node, neighbour))", "smallest"))
+def _small_star(edges: DataFrame, nodes: int) -> DataFrame:
+    return _downward(_with_smallest(edges, nodes).selectExpr("explode(array(node, neighbour))", "smallest"))

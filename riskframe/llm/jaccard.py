@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from riskframe.functions.text import quoted
 from riskframe.llm.components import connected_components
 from riskframe.llm.shingles import shingle_set, with_frequencies
-from riskframe.llm.tables import DOC_ID, TEXT, TILE, filter_by_ids, tiles, with_fields
+from riskframe.llm.tables import DOC_ID, TEXT, TILE, filter_by_ids, store, tiles, with_fields
 from riskframe.operators.joins import BLOCK, join_lookup, split_heavy_keys
 from riskframe.operators.tables import aggregate
-from riskframe.storage import ScratchFolder, materialize, scratch_scope
+from riskframe.storage import ScratchFolder, scratch_scope
 
 _BYTES_PER_WORD = 5
 _SIEVE_MARGIN = 1.6
@@ -68,18 +68,18 @@ class JaccardJoin:
         """
         members, sets = self._prepare(docs)
         postings = _postings(sets)
-        lists = materialize(_open_lists(postings, F.col("private")))
+        lists = store(_open_lists(postings, F.col("private")))
         links = self._verify(self._across(join_lookup(postings, lists, ["shingle"], spread_by="id")), sets)
         return members.selectExpr(f"id AS {DOC_ID}", "representative AS representative_id"), links
 
     def link_counts(self, docs: DataFrame) -> DataFrame:
         """Per ``doc_id``, the number of other documents that it links with as ``n_links``. Copies are not paired up."""
         members, links = self.pairs(docs)
-        copies = materialize(aggregate(members, ["representative_id"], {"copies": "count(*)"}))
+        copies = store(aggregate(members, ["representative_id"], {"copies": "count(*)"}))
         ends = links.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (partner, representative_id)")
-        reached = join_lookup(materialize(ends), copies, ["representative_id"], spread_by="partner")
+        reached = join_lookup(store(ends), copies, ["representative_id"], spread_by="partner")
         with_own = copies.union(reached.select("partner", "copies"))
-        totals = materialize(aggregate(with_own, ["representative_id"], {"n_links": "sum(copies) - 1"}))
+        totals = store(aggregate(with_own, ["representative_id"], {"n_links": "sum(copies) - 1"}))
         return join_lookup(members, totals, ["representative_id"], spread_by=DOC_ID).select(DOC_ID, "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -117,15 +117,15 @@ class JaccardJoin:
         words = (texts.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0) / _BYTES_PER_WORD
         may_link = f"size > 0 AND private < {self._prefix_size()}"
 
-        sieved = materialize(self._counted(texts, share, words * share).select("id", "size", "digest", "private"))
-        suspects = materialize(aggregate(sieved.where(may_link), ["digest"], {"first": "min(id)", "work": "max(size)"}))
+        sieved = store(self._counted(texts, share, words * share).select("id", "size", "digest", "private"))
+        suspects = store(aggregate(sieved.where(may_link), ["digest"], {"first": "min(id)", "work": "max(size)"}))
         members = join_lookup(sieved, suspects, ["digest"], "left", spread_by="id")
 
         work = suspects.agg(F.sum("work")).first()[0] or 0
         counted = self._counted(filter_by_ids(texts, "id", suspects.select("first"), keep=True), 1.0, work)
         rarest_first = "sort_array(arrays_zip(frequencies, shingles)).shingles"
         prefix = f"slice({rarest_first}, private + 1, {self._prefix_size()} - private) AS prefix"
-        sets = materialize(counted.where(may_link).selectExpr("id", "size", "private", prefix, "shingles"))
+        sets = store(counted.where(may_link).selectExpr("id", "size", "private", prefix, "shingles"))
         return members.selectExpr("id", "size", "coalesce(first, id) AS representative"), sets
 
     def _counted(self, texts: DataFrame, share: float, expected_shingles: float) -> DataFrame:
@@ -143,7 +143,7 @@ class JaccardJoin:
         postings, pairs_before = _postings(sets), math.inf
         for attempt in count():
             pivot_rank = F.xxhash64("id", F.lit(attempt)) if attempt else F.col("private")
-            lists = materialize(_open_lists(postings, pivot_rank))
+            lists = store(_open_lists(postings, pivot_rank))
             totals = lists.selectExpr("count(*)", "sum(members)", "sum(double(members) * outsiders)")
             shingles, entries, pairs = totals.first()
             if not shingles:
@@ -175,7 +175,7 @@ class JaccardJoin:
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The candidates that share prefixes in both hash orders too, and then prove similar enough."""
-        pairs = stored = materialize(candidates.toDF("left_id", "right_id"))
+        pairs = stored = store(candidates.toDF("left_id", "right_id"))
         for side, own, partner in (("one", "left_id", "right_id"), ("other", "right_id", "left_id")):
             held = sets.selectExpr(f"id AS {own}", f"struct(size, shingles) AS {side}")
             pairs, held = split_heavy_keys(pairs, held, [own], self.lane_rows, partner, counted_in=stored)

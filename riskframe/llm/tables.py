@@ -41,12 +41,21 @@ def with_fields(table: DataFrame, struct: Column) -> DataFrame:
     return table.select(*(quoted(name) for name in table.columns if name.lower() not in replaced), fields)
 
 
+def in_few_files(table: DataFrame) -> DataFrame:
+    """For storing a table that is small beside the corpus, where a file per shuffle partition would cost the most."""
+    return table.coalesce(2 * table.sparkSession.sparkContext.defaultParallelism)
+
+
+def store(table: DataFrame) -> DataFrame:
+    return materialize(in_few_files(table))
+
+
 def filter_by_ids(table: DataFrame, key: str, ids: DataFrame, keep: bool) -> DataFrame:
     """Keep or drop the rows whose key is in the only column of ``ids``. Null is an id like any other.
 
     The ids are counted and broadcast if they are few, which leaves the texts where they are.
     """
-    listed = materialize(ids.toDF("id"))
+    listed = store(ids.toDF("id"))
     side = F.broadcast(listed) if listed.count() <= BROADCAST_IDS else listed.hint("shuffle_hash")
     return table.join(side, table[quoted(key)].eqNullSafe(listed["id"]), "left_semi" if keep else "left_anti")
 
