@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import BoundedSemaphore
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -21,8 +23,12 @@ from riskframe.functions.missing import float_vector
 from riskframe.functions.text import quoted
 from riskframe.operators.sampling import SEED
 from riskframe.operators.tables import project
+from riskframe.session import concurrently
 
+_MIN_PARTITION_ROWS = 25_000
 _MAX_PARTITION_ROWS = 500_000
+# Shared by all forests, since the nodes of every running fit are in the same JVM.
+_RUNNING_FITS = BoundedSemaphore(8)
 
 
 @dataclass(frozen=True)
@@ -49,8 +55,8 @@ class Forest:
         placed = table.repartition(_partitions(rows), KEY).sortWithinPartitions(KEY)
         vectors = placed.select(LABEL, array_to_vector(VECTOR).alias(VECTOR)).persist()
         try:
-            fits = range(0, self.trees, self.trees_per_fit)
-            total = sum(self._summed_shares(vectors, len(features), first) for first in fits)
+            fit = partial(self._summed_shares, vectors, len(features))
+            total = sum(concurrently(cases.sparkSession, fit, range(0, self.trees, self.trees_per_fit)))
         finally:
             vectors.unpersist()
         return (total / total.sum() if total.any() else total).tolist()
@@ -63,11 +69,13 @@ class Forest:
             maxDepth=self.depth,
             maxBins=self.bins,
             featureSubsetStrategy=str(math.isqrt(features)),
+            cacheNodeIds=True,
             seed=int(np.random.default_rng([self.seed, first_tree]).integers(2**31)),
         )
-        return forest.getNumTrees() * forest.fit(vectors).featureImportances.toArray()
+        with _RUNNING_FITS:
+            return forest.getNumTrees() * forest.fit(vectors).featureImportances.toArray()
 
 
 def _partitions(rows: int) -> int:
     """Every partition sends histograms for all open nodes, so their number grows only with the root of the rows."""
-    return math.ceil(max(math.sqrt(rows / 2000), rows / _MAX_PARTITION_ROWS))
+    return math.ceil(max(math.sqrt(rows / _MIN_PARTITION_ROWS), rows / _MAX_PARTITION_ROWS))

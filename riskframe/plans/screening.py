@@ -10,7 +10,7 @@ Each screening writes ``screening/<name>/table``, its complete cases, and ``scre
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +53,9 @@ class Screening:
     """
 
     source: str
-    leading: Sequence[Feature] = ()
+    leading: tuple[Feature, ...] = ()
     all_numeric: bool = False
-    trailing: Sequence[Feature] = ()
+    trailing: tuple[Feature, ...] = ()
     all_cases: bool = False
     segment: str | None = None
 
@@ -65,14 +65,13 @@ class Screening:
         return [*self.leading, *copied(self.source, *values, input_type="double"), *self.trailing]
 
     def population(self, dataset: Dataset, cases: DataFrame) -> DataFrame:
-        """Those of the labelled cases that the ranking is about, with their week and all candidates."""
+        """The labelled cases of both segments that the ranking is about, with their week and all candidates."""
         side = reduce_source(dataset, self.source, self.candidates(dataset))
-        joined = with_week_of_year(cases).join(side, KEY, "left" if self.all_cases else "inner")
-        return split_segments(joined)[self.segment] if self.segment else joined
+        return with_week_of_year(cases).join(side, KEY, "left" if self.all_cases else "inner")
 
 
 def _application_screening(segment: str | None = None) -> Screening:
-    return Screening("static_0", all_numeric=True, trailing=[CURRENT_DEBT], all_cases=True, segment=segment)
+    return Screening("static_0", all_numeric=True, trailing=(CURRENT_DEBT,), all_cases=True, segment=segment)
 
 
 SCREENINGS = {
@@ -80,16 +79,16 @@ SCREENINGS = {
     **{f"static_segments_{segment}": _application_screening(segment) for segment in SEGMENTS},
     "static_cb": Screening("static_cb_0", all_numeric=True),
     "person": Screening("person_1", APPLICANT),
-    "applprev": Screening("applprev_1", [coded("applprev_1", "status_219L")], all_numeric=True),
+    "applprev": Screening("applprev_1", (coded("applprev_1", "status_219L"),), all_numeric=True),
     "bureau_a": Screening("credit_bureau_a_1", all_numeric=True),
     "bureau_b": Screening("credit_bureau_b_1", all_numeric=True),
     "bureau_payments": Screening("credit_bureau_b_2", PAYMENT_TOTALS),
     **{
-        f"tax_registries_{registry}": Screening(source, copied(source, TAX_AMOUNTS[registry]))
+        f"tax_registries_{registry}": Screening(source, tuple(copied(source, TAX_AMOUNTS[registry])))
         for source, registry in TAX_REGISTRIES.items()
     },
     "debitcard": Screening("debitcard_1", CARD_TOTALS),
-    "deposit": Screening("deposit_1", [DEPOSIT]),
+    "deposit": Screening("deposit_1", (DEPOSIT,)),
     "other": Screening("other_1", all_numeric=True),
 }
 
@@ -110,8 +109,8 @@ _MERGED = "ranking string, feature string, ratio double, fit_rows bigint, beats_
 
 
 def screening_table(population: DataFrame) -> DataFrame:
-    """The population without its sparse columns, and then without its incomplete cases."""
-    return complete_cases(drop_sparse_columns(materialize(population), _features_of(population)))
+    """A stored population without its sparse columns, and then without its incomplete cases."""
+    return complete_cases(drop_sparse_columns(population, _features_of(population)))
 
 
 def rank_features(table: DataFrame, forest: Forest = FOREST, baseline: str = WEEK) -> list[Ranked]:
@@ -128,23 +127,26 @@ def rank_features(table: DataFrame, forest: Forest = FOREST, baseline: str = WEE
     ]
 
 
+@scratch_scope()
 def run_screenings(
     dataset: Dataset, cases: DataFrame, screenings: Mapping[str, Screening], output_dir: str, forest: Forest = FOREST
 ) -> dict[str, list[Ranked]]:
     """Run screenings side by side on labelled cases with their week. An empty segment gives an empty ranking."""
     dataset.open([BASE, *(screening.source for screening in screenings.values())])
     concurrently(dataset.spark, dataset.table, {each.source for each in screenings.values() if each.all_numeric})
+    wholes = list({replace(screening, segment=None) for screening in screenings.values()})
+    stored = concurrently(dataset.spark, lambda whole: materialize(whole.population(dataset, cases)), wholes)
 
-    @scratch_scope()
     def run(name: str) -> list[Ranked]:
-        population = screenings[name].population(dataset, cases)
+        population, segment = stored[wholes.index(replace(screenings[name], segment=None))], screenings[name].segment
+        population = split_segments(population)[segment] if segment else population
         table = screening_table(population)
         ranking, _ = side_by_side(
             dataset.spark,
             lambda: rank_features(table, forest),
             lambda: write_table(table, subpath(output_dir, "screening", name, "table")),
         )
-        if screenings[name].segment and not ranking[0].fit_rows and population.isEmpty():
+        if segment and not ranking[0].fit_rows and population.isEmpty():
             ranking = []
         report = small_table(dataset.spark, ranking, _RANKING).coalesce(1)
         write_table(report, subpath(output_dir, "screening", name, "ranking"), order_by=["feature_rank"])
@@ -253,14 +255,14 @@ def screen_all_sources(spark: SparkSession, input_dir: str, output_dir: str | No
 def screen_model_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the dense model features against each other in one forest, across sources."""
     dataset = Dataset(spark, input_dir)
-    table = screening_table(assemble(dataset, dataset.labelled(WEEK), MODEL_FEATURES))
+    table = screening_table(materialize(assemble(dataset, dataset.labelled(WEEK), MODEL_FEATURES)))
     return small_table(spark, rank_features(table), _RANKING)
 
 
 def static_complete_cases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the application's screening table to ``complete_cases``, and return it with a row per case and feature."""
     dataset = Dataset(spark, input_dir)
-    table = screening_table(SCREENINGS["static_joined"].population(dataset, dataset.labelled(WEEK)))
+    table = screening_table(materialize(SCREENINGS["static_joined"].population(dataset, dataset.labelled(WEEK))))
     write_table(table, subpath(output_folder(spark, output_dir), "complete_cases"))
     values = melt(table, [KEY, LABEL], _features_of(table), "feature_value")
     return values.select(KEY, "feature", "feature_value", LABEL)
