@@ -10,6 +10,7 @@ many sets it belongs to.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from riskframe.columns import KEY, LABEL, VECTOR
 from riskframe.learning.arrays import examples, feature_matrix, from_bytes, pattern_places, to_bytes
@@ -36,8 +38,9 @@ _MIN_BLOCK_ROWS = 1_000
 _MAX_BLOCK_ROWS = 200_000
 _MAX_TASK_ROWS = 2_000_000
 _ARROW_BATCHES_PER_BLOCK = 2
+_LIBRARY_OBJECTS = 50_000
 _BLOCKS = f"contents array<struct<{SET} long, rows long, positives long, used array<long>>>, arrays array<binary>"
-_SUMS = f"{SET} bigint, lane bigint, sums binary"
+_SUMS = StructType().add(SET, "long").add("lane", "long").add("sums", "binary")
 
 
 class SetSize(NamedTuple):
@@ -183,6 +186,9 @@ def _change_blocks(sets: frozenset[int], change: Callable, batches: Iterable) ->
 
 
 def _measure_blocks(sets: frozenset[int], measure: Measure, batches: Iterable) -> Iterator[pa.RecordBatch]:
+    # A Python worker collects garbage after every task. Walking its loaded libraries would take longer than the pass.
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.freeze()
     if totals := _added((content[SET], measure(content[SET], *arrays)) for content, arrays in _shares(sets, batches)):
         lanes = [TaskContext.get().partitionId()] * len(totals)
         yield pa.record_batch([list(totals), lanes, [*map(to_bytes, totals.values())]], [SET, "lane", "sums"])
