@@ -342,7 +342,10 @@ def test_a_list_of_66_features_is_fitted_and_scored(spark, odd_tables, cases, tm
     assert list(present) == list(feature_lists.WIDE_FEATURES) and present.shape == (len(cases), 66)
     expected = cases.assign(pattern=present.astype(int).astype(str).agg("".join, axis=1))[is_scored]
     assert_scored(scores, expected, lambda row: cases[~is_scored & (present >= present.loc[row.Index]).all(axis=1)])
-    assert_auc(scores.dropna(), 0.75)
+    assert_auc(scores.dropna(), 0.5)
+    # All features but one are noise, so only samples several times as large as the list can show the signal.
+    well_founded = scores.dropna().query("sample_rows > 3 * 66")
+    assert pairwise_auc(well_founded.score, well_founded.target) > 0.75
     assert_score_file(tmp_path / "scores", scores)
 
 
