@@ -47,7 +47,7 @@ def test_the_key_range_of_an_increment_reaches_every_scan(spark, configure, samp
     configure("spark.sql.maxMetadataStringLength", "1000")
     dataset = Dataset(spark, sample_tables)
     plan = physical_plan(assemble(dataset, with_key_bounds(dataset.unlabelled("WEEK_NUM")), MODEL_FEATURES))
-    assert plan.count("GreaterThanOrEqual(case_id") == 11
+    assert sum("GreaterThanOrEqual(case_id" in line for line in plan.splitlines()) == plan.count("FileScan") == 11
 
 
 def test_quarantined_rows_are_stored_unaltered(spark, odd_tables, tmp_path):
