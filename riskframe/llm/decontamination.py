@@ -2,7 +2,8 @@
 
 Items and documents become templates, and windows of a few tokens are joined by hash. Windows that line up with an item
 in the same way must fill its slots consistently: one name for each name and one unit for each unit. Numbers may change
-freely, since two equal numbers in a question are often a coincidence.
+freely, since two equal numbers in a question are often a coincidence. Windows that keep the item's own names and units
+always count, so a slip in one slot does not hide a passage that is quoted around it.
 """
 
 from __future__ import annotations
@@ -60,15 +61,16 @@ class Decontamination:
 
         pair = [DOC_ID, "item_id", "version", "tokens"]
         fillings = "zip_with(slots, fills, (own, fill) -> struct(own.kind AS kind, own.value AS value, fill AS fill))"
-        alignments = aggregate(
-            matched.withColumn("shift", F.expr("at - place")),
-            [*pair, "shift"],
-            {"covered": _union("sequence(place, place + width - 1)"), "fillings": _union(fillings)},
-        )
+        places = "sequence(place, place + width - 1)"
+        gathered = {"covered": places, "quoted": f"IF(slots.value = fills, {places}, NULL)", "fillings": fillings}
+        shifted = matched.withColumn("shift", F.expr("at - place"))
+        alignments = aggregate(shifted, [*pair, "shift"], {name: _union(own) for name, own in gathered.items()})
+
         names = f"filter(fillings, filling -> filling.kind = {NAME}).fill"
-        consistent = alignments.where(f"{_all_differ('fillings.value')} AND {_all_differ(names)}")
-        changed = "any(exists(fillings, filling -> filling.value != filling.fill))"
-        totals = aggregate(consistent, pair, {"covered": f"size({_union('covered')})", "substituted": changed})
+        checked = alignments.selectExpr("*", f"{_all_differ('fillings.value')} AND {_all_differ(names)} AS consistent")
+        counted = f"size({_union('IF(consistent, covered, quoted)')})"
+        changed = "any(consistent AND exists(fillings, filling -> filling.value != filling.fill))"
+        totals = aggregate(checked, pair, {"covered": counted, "substituted": changed})
         leaked = totals.where(f"covered >= least({self.enough_tokens}, {self.min_share} * tokens)")
         return leaked.selectExpr(DOC_ID, "item_id", "covered / tokens AS coverage", "substituted")
 

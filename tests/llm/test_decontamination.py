@@ -21,6 +21,7 @@ LEAKS = {
     "other numbers": QUESTION.format("Tom", "1,250.5", "miles", "Sara", "twenty-one", "miles", "Tom", "Sara"),
     "other names and units": QUESTION.format("Ravi", 1, "kilometre", "Mei", "8", "km", "Ravi", "Mei"),
     "a word put in": ITEMS[0].replace("work.", "work. So:"),
+    "a quotation with one slip": QUESTION.format("Tom", 3, "miles", "Sara", 5, "miles", "Tom", "Sarah"),
     "a short item": "Tell me: Which river flows past both towns?",
 }
 CLEAN = {
@@ -55,6 +56,7 @@ def test_a_leak_names_its_item_and_tells_whether_slots_changed(docs, benchmark):
     leaks = dict(zip(LEAKS, (row[1:] for row in rows_of(Decontamination().leaks(docs, benchmark)))))
     assert leaks["verbatim"] == (0, 1, False) and leaks["other names and units"] == (0, 1, True)
     assert leaks["a short item"] == (1, 1, False)
+    assert leaks["a quotation with one slip"] == (0, pytest.approx(19 / 23), False)
 
 
 def test_an_item_is_found_at_the_end_of_a_long_text_but_not_across_two_texts(documents, benchmark):
