@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with multiprobe 2-stable hashing.
 
 One more coordinate puts all vectors on a unit sphere, where the largest inner product is the smallest distance. The
-buckets of each hash table are dealt to shards, and a query travels only to shards that hold a bucket that it probes.
-There its candidates get their exact inner products, and the best of all tables are merged and ranked.
+buckets of all hash tables are dealt to shards, and a query travels only to shards that hold a bucket that it probes.
+There the candidates of all tables are merged and get their exact inner products. The best of all shards are ranked.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +19,18 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.stable_hashing import HashTables
 from riskframe.llm.tables import TILE, tiles
-from riskframe.llm.texts import as_lists, bounds_of, ranges
+from riskframe.llm.texts import ranges
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.tables import aggregate
 from riskframe.storage import materialize
 
 VEC_ID = "vec_id"
 EMBEDDING = "embedding"
-_PLACED = "id bigint, vector array<{}>, shard bigint, buckets array<bigint>"
+_PLACED = "id bigint, vector array<{}>, shard bigint"
 _FOUND = pa.schema({"query_id": pa.int64(), VEC_ID: pa.int64(), "score": pa.float64()})
 _FOUND_COLUMNS = f"query_id bigint, {VEC_ID} bigint, score double"
 _MAX_FUNCTIONS = 24
-_MIN_SHARDS = 4
+_HASHED_AT_ONCE = 256
 _WIDTH_PER_DISTANCE = 3.0
 
 
@@ -44,7 +43,8 @@ class NeighbourSearch:
 
     The index is fitted to ``sample_queries`` rows, whose true neighbours among all rows are found by brute force. It
     gets the finest buckets, and then the fewest probes, that find the share ``recall`` of them. A task is given about
-    ``lane_rows`` rows and as many queries, however many vectors fall into one bucket.
+    ``lane_rows`` rows and as many queries, however many vectors fall into one bucket. The number of ``shards`` has no
+    effect on the result, and by default is chosen to move the fewest vectors.
     """
 
     k: int = 20
@@ -53,6 +53,7 @@ class NeighbourSearch:
     recall: float = 0.95
     sample_queries: int = 200
     lane_rows: int = 20_000
+    shards: int | None = None
     seed: int = 0
 
     def index(self, table: DataFrame) -> NeighbourIndex:
@@ -62,7 +63,7 @@ class NeighbourSearch:
         rows = usable.where(f"length = {length}").select("id", "vector")
         exhaustive = NeighbourIndex(self, rows, count, norm, _one_bucket(length), 1.0)
         sample = rows.orderBy(F.xxhash64("id", F.lit(self.seed)), "id").limit(self.sample_queries)
-        truth = materialize(exhaustive.nearest(sample).selectExpr("query_id", f"{VEC_ID} AS id"))
+        truth = materialize(exhaustive.nearest_to_few(sample.toArrow()).selectExpr("query_id", f"{VEC_ID} AS id"))
         asked = F.broadcast(truth.join(sample.toDF("query_id", "query"), "query_id"))
         pairs = rows.join(asked, "id").toArrow()
         if not pairs.num_rows:
@@ -110,22 +111,99 @@ class NeighbourIndex:
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """The best rows in the buckets probed by queries of ``id`` and ``vector``."""
-        k, lane_rows, hashing, norm = self.settings.k, self.settings.lane_rows, self.hashing, self.norm
-        shards = max(_MIN_SHARDS, math.ceil(self.count / lane_rows))
-        visits = _placed(queries, len(hashing), shards, lambda t, vectors: hashing.probes(t, _as_queries(vectors)))
-        members = _placed(
-            self.rows, len(hashing), shards, lambda t, vectors: hashing.buckets(t, _as_points(vectors, norm))[:, None]
-        )
+        k, lane_rows, shards = self.settings.k, self.settings.lane_rows, self.shards_for(queries.count())
+        finder = _Finder(k, self.hashing, self.norm, shards)
+        visits, members = _placed(queries, finder.probes, shards), _placed(self.rows, finder.buckets, shards)
         sides = visits.selectExpr("shard", "true AS asks").union(members.selectExpr("shard", "false AS asks"))
         lanes = {name: f"ceil(count_if({side}) / {lane_rows})" for name, side in (("left", "asks"), ("right", "!asks"))}
         busy = materialize(aggregate(sides, ["shard"], lanes).where("left > 0 AND right > 0"))
-        sized = (join_lookup(side, busy, ["shard"], "inner", "id", len(hashing) * shards) for side in (visits, members))
+        sized = (join_lookup(side, busy, ["shard"], "inner", "id", shards) for side in (visits, members))
         left, right = (side.drop(*lanes).groupBy("shard", *TILE) for side in tiles(*sized, [*map(F.col, lanes)]))
-        found = left.cogroup(right).applyInArrow(lambda asking, held: _best_in_tile(k, asking, held), _FOUND_COLUMNS)
 
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID)
-        ranked = found.select("query_id", F.dense_rank().over(best_first).alias("rank"), VEC_ID, "score")
-        return ranked.where(f"rank <= {k}").distinct()
+        def in_tile(tile: tuple, asking: pa.Table, held: pa.Table) -> pa.Table:
+            return finder.best(asking, held, shard=tile[0].as_py())
+
+        return _ranked(left.cogroup(right).applyInArrow(in_tile, _FOUND_COLUMNS), k)
+
+    def nearest_to_few(self, queries: pa.Table) -> DataFrame:
+        """As ``nearest``, for queries that are few enough to be sent to every task. The rows stay where they are."""
+        finder = _Finder(self.settings.k, self.hashing, self.norm, shards=1)
+
+        def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from finder.best(queries, pa.table(batch), shard=0).to_batches()
+
+        return _ranked(self.rows.mapInArrow(in_batches, _FOUND_COLUMNS), self.settings.k)
+
+    def shards_for(self, queries: int) -> int:
+        """One shard, or enough of them that each fills a lane, whichever makes fewer copies of vectors.
+
+        With one, a row travels once for all tables, but every query visits every lane. With many, a row travels once
+        per table, and a query at most once per probe however large the index is.
+        """
+        lane_rows, tables = self.settings.lane_rows, len(self.hashing)
+
+        def copies(shards: int) -> int:
+            held = self.count * min(shards, tables)
+            asking = queries * min(shards, tables * len(self.hashing.perturbations))
+            return held * math.ceil(asking / shards / lane_rows) + asking * math.ceil(held / shards / lane_rows)
+
+        return self.settings.shards or min(1, self.count * tables // lane_rows + 1, key=copies)
+
+
+@dataclass(frozen=True)
+class _Finder:
+    """The part of an index that tasks need. Bucket ``b`` lies in shard ``b % shards``."""
+
+    k: int
+    hashing: HashTables
+    norm: float
+    shards: int
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
+        points = _as_points(vectors, self.norm)
+        return np.column_stack([self.hashing.buckets(table, points) for table in range(len(self.hashing))])
+
+    def probes(self, vectors: np.ndarray) -> np.ndarray:
+        points = _as_queries(vectors)
+        return np.hstack([self.hashing.probes(table, points) for table in range(len(self.hashing))])
+
+    def best(self, asking: pa.Table, held: pa.Table, shard: int) -> pa.Table:
+        """The ``k`` best candidates of each query.
+
+        A fast product picks the contenders. Their scores are then added up in the order of the components, so that a
+        pair gets the very same score in every shard and on every machine.
+        """
+        if not asking.num_rows or not held.num_rows:
+            return _FOUND.empty_table()
+        ids, vectors, queries = held["id"].to_numpy(), _matrix(held["vector"]), _matrix(asking["vector"])
+        query_ids, rounding = asking["id"].to_numpy(), 1e-12 * np.abs(vectors).max()
+        best_ids, best_scores = [], []
+        for query_id, query, rows in zip(query_ids, queries, self._candidates(queries, vectors, shard)):
+            rows = rows[ids[rows] != query_id]
+            if len(rows) > self.k:
+                rough = vectors.take(rows, axis=0) @ query
+                rows = rows[rough >= np.partition(rough, -self.k)[-self.k] - rounding * np.abs(query).sum()]
+            scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
+            best = np.lexsort((ids[rows], -scores))[: self.k]
+            best_ids.append(ids[rows[best]])
+            best_scores.append(scores[best])
+        askers = np.repeat(query_ids, [len(found) for found in best_ids])
+        return pa.table([askers, np.concatenate(best_ids), np.concatenate(best_scores)], _FOUND)
+
+    def _candidates(self, queries: np.ndarray, vectors: np.ndarray, shard: int) -> Iterator[np.ndarray]:
+        """For each query, the vectors in the buckets that it probes in this shard. Each is listed once."""
+        buckets = self.buckets(vectors).ravel()
+        order = np.argsort(buckets)
+        buckets, members = buckets[order], order // len(self.hashing)
+        listed_at = np.zeros(len(vectors), np.intp)
+        for first in range(0, len(queries), _HASHED_AT_ONCE):
+            for probed in self.probes(queries[first : first + _HASHED_AT_ONCE]):
+                here = np.sort(probed[probed % self.shards == shard])
+                starts = buckets.searchsorted(here)
+                rows = members[ranges(starts, buckets.searchsorted(here, "right") - starts)]
+                listed_at[rows] = places = np.arange(len(rows))
+                yield rows[listed_at[rows] == places]
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -154,53 +232,23 @@ def _as_queries(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors / np.hypot.reduce(vectors, axis=1, initial=0)[:, None], np.zeros(len(vectors))])
 
 
-def _placed(
-    rows: DataFrame, tables: int, shards: int, buckets_of: Callable[[int, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Each row once for every shard in which it has buckets, with those ``buckets``."""
+def _placed(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], shards: int) -> DataFrame:
+    """Each row once for every ``shard`` in which it has buckets."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            vectors = _matrix(batch["vector"])
-            for table in range(tables):
-                buckets = buckets_of(table, vectors)
-                stops = (np.arange(len(batch))[:, None] * shards + (buckets >> 24) % shards).ravel()
-                order = np.argsort(stops)
-                visited, firsts = np.unique(stops[order], return_index=True)
-                listed = as_lists(np.append(firsts, len(order)), buckets.ravel()[order])
-                shard = pa.array(table * shards + visited % shards)
-                yield batch.take(visited // shards).append_column("shard", shard).append_column("buckets", listed)
-
+        for batch in batches:
+            for part in filter(len, pa.table(batch).to_batches(_HASHED_AT_ONCE)):
+                stops = np.sort(buckets_of(_matrix(part["vector"])) % shards)
+                is_new = np.diff(stops, prepend=-1) > 0
+                yield part.take(is_new.nonzero()[0]).append_column("shard", pa.array(stops[is_new]))
+
+    if shards == 1:
+        return rows.withColumn("shard", F.lit(0))
     return rows.mapInArrow(place, _PLACED.format(rows.schema["vector"].dataType.elementType.simpleString()))
 
 
-def _best_in_tile(k: int, asking: pa.Table, held: pa.Table) -> pa.Table:
-    """The ``k`` best candidates of each query.
-
-    A fast product picks the contenders. Their scores are then added up in the order of the components, so that a pair
-    gets the very same score in every table and on every machine.
-    """
-    if not asking.num_rows or not held.num_rows:
-        return _FOUND.empty_table()
-    buckets = pc.list_flatten(held["buckets"]).to_numpy()
-    order = np.argsort(buckets)
-    buckets, ids, vectors = buckets[order], held["id"].to_numpy()[order], _matrix(held["vector"])[order]
-    probed = pc.list_flatten(asking["buckets"]).to_numpy()
-    starts = buckets.searchsorted(probed)
-    sizes = buckets.searchsorted(probed, "right") - starts
-    queries, query_ids = _matrix(asking["vector"]), asking["id"].to_numpy()
-    rounding = 1e-12 * np.abs(vectors).max() * np.abs(queries).sum(axis=1)
-
-    best_ids, best_scores = [], []
-    for place, (first, last) in enumerate(pairwise(bounds_of(pc.list_value_length(asking["buckets"]).to_numpy()))):
-        rows = ranges(starts[first:last], sizes[first:last])
-        rows = rows[ids[rows] != query_ids[place]]
-        if len(rows) > k:
-            rough = vectors.take(rows, axis=0) @ queries[place]
-            rows = rows[rough >= np.partition(rough, -k)[-k] - rounding[place]]
-        scores = np.cumsum(vectors[rows] * queries[place], axis=1)[:, -1]
-        best = np.lexsort((ids[rows], -scores))[:k]
-        best_ids.append(ids[rows[best]])
-        best_scores.append(scores[best])
-    askers = np.repeat(query_ids, [len(found) for found in best_ids])
-    return pa.table([askers, np.concatenate(best_ids), np.concatenate(best_scores)], _FOUND)
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query. A row that was found in several shards counts once."""
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID)
+    ranked = found.select("query_id", F.dense_rank().over(best_first).alias("rank"), VEC_ID, "score")
+    return ranked.where(f"rank <= {k}").distinct()

@@ -33,7 +33,8 @@ def perturbation_sets(functions: int, probes: int) -> np.ndarray:
 class HashTables:
     """A point's cell in a table is ``floor(point @ projections + offsets)``. Its bucket is a hash of that cell.
 
-    The hash is a sum of random ``steps``, one per function, so the bucket next door is one addition away.
+    The hash is the table's number plus random ``steps``, one per function. So no two tables share a bucket, and the
+    bucket next door is one addition away.
     """
 
     projections: np.ndarray
@@ -55,7 +56,7 @@ class HashTables:
         return len(self.projections)
 
     def buckets(self, table: int, points: np.ndarray) -> np.ndarray:
-        return np.floor(self._positions(table, points)).astype(np.int64) @ self.steps[table]
+        return np.floor(self._positions(table, points)).astype(np.int64) @ self.steps[table] + table
 
     def probes(self, table: int, points: np.ndarray) -> np.ndarray:
         """For each point, the buckets to visit in order, starting with its own."""

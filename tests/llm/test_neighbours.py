@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -52,6 +53,15 @@ def test_recall_against_brute_force_with_uneven_norms_and_a_third_of_the_rows_eq
     assert len(found) == 3600 and hits >= 0.9 * len(found)
 
 
+def test_the_number_of_shards_follows_the_size_and_changes_no_result(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(900, 12)).tolist()))
+    queries, index = table.where("vec_id % 3 = 0"), NeighbourSearch(k=5, lane_rows=400).index(table)
+    spread = replace(index, settings=replace(index.settings, shards=13))
+    assert index.shards_for(300) == 1 and spread.shards_for(300) == 13
+    assert replace(index, count=10**9).shards_for(10**7) > 10**6
+    assert rows_of(spread.search(queries)) == rows_of(index.search(queries))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [2.0, -1.0]), (3, [-4.0, 0.0]), (1, [2.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [9.0, 9.0, 9.0]]
