@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 CONVERSATION = "conv_id"
 START = "<start>"
+STRETCH_TURNS = 1024
 _LAST_STRETCH = 2**63 - 1
 
 
@@ -52,46 +53,43 @@ class ChatTemplate:
         if len(self.escape) != 1 or any(not mark or mark[0].isdigit() or self.escape in mark for mark in markers):
             raise ValueError("no marker may be empty, start with a digit or hold the escape, which is one character")
 
-    def segments(self, turns: DataFrame, stretch_turns: int = 1024) -> DataFrame:
+    def segments(self, turns: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
         """Per row of ``conv_id``, ``turn``, ``role`` and ``text``: its ``position`` and its ``segments``.
 
         A segment is a ``text`` and a ``loss`` flag. ``allowed`` says whether the machine accepts the turn. Null roles
         and texts are empty, null turns come last, and ties go by role and text. Repeated rows are repeated turns, and
         the rows without ``conv_id`` form one conversation. Other columns are ignored.
         """
-        said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-        stretch = F.expr(f"coalesce(turn DIV {stretch_turns}, {_LAST_STRETCH})").alias("stretch")
-        rows = turns.select(F.struct(CONVERSATION).alias("key"), stretch, "turn", *said)
+        walked = self._walk(_in_stretches(turns, stretch_turns).withColumn("rows", F.lit(1)), "text")
+        segments = self._segments(F.col("role"), F.col("text")).alias("segments")
+        return walked.select(f"key.{CONVERSATION}", "position", "role", "allowed", segments)
 
-        last = F.max(F.struct("turn", "role"))["role"].alias("last_role")
-        stretches = rows.groupBy("key", "stretch").agg(F.count("*").alias("turns"), last)
-        in_order = Window.partitionBy("key").orderBy("stretch")
-        turns_before = (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before")
-        entries = stretches.select("*", turns_before, F.lag("last_role", 1, START).over(in_order).alias("entry_state"))
+    def validate(self, turns: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
+        """Per ``conv_id``: the position of the first turn that the machine rejects, as ``first_violation``.
 
-        within = Window.partitionBy("key", "stretch").orderBy("turn", "role", "text")
-        placed = rows.join(entries, ["key", "stretch"]).withColumns(
-            {
-                "position": F.col("turns_before") + F.row_number().over(within) - 1,
-                "state": F.coalesce(F.lag("role").over(within), "entry_state"),
-            }
+        ``valid`` means there is none, and ``complete`` that the conversation ends in a final state too. No text is
+        read, and rows with the same turn and role are counted before they are shuffled.
+        """
+        runs = _in_stretches(turns, stretch_turns).groupBy("key", "stretch", "turn", "role").count()
+        may_repeat = (F.col("rows") == 1) | self._allows(F.col("role"), F.col("role"))
+        violation = F.when(~F.col("allowed"), F.col("position")).when(~may_repeat, F.col("position") + 1)
+        valid, ends_well = F.count(violation) == 0, F.max_by("role", "position").isin(list(self.final_states))
+        conversations = self._walk(runs.withColumnRenamed("count", "rows")).groupBy(f"key.{CONVERSATION}")
+        return conversations.agg(
+            F.min(violation).alias("first_violation"), valid.alias("valid"), (valid & ends_well).alias("complete")
         )
-        return placed.select(f"key.{CONVERSATION}", "position", "role", self._is_allowed(), self._segments())
 
     def format(self, turns: DataFrame) -> DataFrame:
-        """One training example per conversation: ``conv_id``, its whole ``text`` and its ``segments`` in order.
+        """One training example per conversation: its ``segments`` in order, its whole ``text``, and its validation.
 
-        Conversations are formatted whatever their order of roles. ``first_violation`` is the position of the first turn
-        that the machine rejects. ``valid`` means there is none, and ``complete`` that it ends in a final state too.
+        Conversations are formatted whatever their order of roles. The texts are shuffled once. An example is one row,
+        so a conversation that is too long for that must be taken from ``segments``.
         """
-        whole = self.segments(turns).groupBy(CONVERSATION).agg(
-            F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
-            F.min(F.when(~F.col("allowed"), F.col("position"))).alias("first_violation"),
-            F.max_by("role", "position").isin(list(self.final_states)).alias("ends_well"),
-        )
-        valid = F.col("first_violation").isNull()
-        added = {"text": F.array_join("segments.text", ""), "valid": valid, "complete": valid & F.col("ends_well")}
-        return whole.withColumns(added).drop("ends_well")
+        said = F.sort_array(F.collect_list(F.struct("stretch", "turn", "role", "text")))
+        segments = F.flatten(F.transform(said, lambda turn: self._segments(turn.role, turn.text)))
+        examples = _in_stretches(turns, STRETCH_TURNS).groupBy("key").agg(segments.alias("segments"))
+        verdicts = self.validate(turns).withColumn("key", F.struct(CONVERSATION)).hint("shuffle_hash")
+        return verdicts.join(examples, "key").drop("key").withColumn("text", F.array_join("segments.text", ""))
 
     def read_turns(self, text: Column | str) -> Column:
         """The array of ``role`` and ``text`` that a formatted text was made from."""
@@ -112,20 +110,40 @@ class ChatTemplate:
         controls = (self.escape, self.opening, self.closing, *more)
         return [(control, f"{self.escape}{digit}") for digit, control in enumerate(controls)]
 
-    def _is_allowed(self) -> Column:
-        moves = [(F.col("state") == state) & F.col("role").isin(*roles) for state, roles in self.transitions.items()]
-        return F.array_contains(F.array(*moves), True).alias("allowed")
+    def _walk(self, runs: DataFrame, *ties_by: str) -> DataFrame:
+        """Run the machine over ``runs`` of so many ``rows``. Adds ``position`` and ``allowed`` for each first row."""
+        last = F.max(F.struct("turn", "role"))["role"].alias("last_role")
+        stretches = runs.groupBy("key", "stretch").agg(F.sum("rows").alias("turns"), last)
+        in_order = Window.partitionBy("key").orderBy("stretch")
+        turns_before = (F.sum("turns").over(in_order) - F.col("turns")).alias("turns_before")
+        entries = stretches.select("*", turns_before, F.lag("last_role", 1, START).over(in_order).alias("entry_state"))
+
+        within = Window.partitionBy("key", "stretch").orderBy("turn", "role", *ties_by)
+        rows_before = F.sum("rows").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")
+        state = F.coalesce(F.lag("role").over(within), "entry_state")
+        added = {"position": F.col("turns_before") + rows_before, "allowed": self._allows(state, F.col("role"))}
+        return runs.join(entries, ["key", "stretch"]).withColumns(added)
 
-    def _segments(self) -> Column:
-        learned = F.col("role").isin(list(self.learned_roles))
-        role = _replaced(F.col("role"), self._codes(self.separator))
+    def _allows(self, state: Column, role: Column) -> Column:
+        moves = [(state == source) & role.isin(*roles) for source, roles in self.transitions.items()]
+        return F.array_contains(F.array(*moves), True)
+
+    def _segments(self, role: Column, said: Column) -> Column:
+        learned, written_role = role.isin(list(self.learned_roles)), _replaced(role, self._codes(self.separator))
         parts = (
-            (F.concat(F.lit(self.opening), role, F.lit(self.separator)), F.lit(False)),
-            (_replaced(F.col("text"), self._codes()), learned),
+            (F.concat(F.lit(self.opening), written_role, F.lit(self.separator)), F.lit(False)),
+            (_replaced(said, self._codes()), learned),
             (F.lit(self.closing), learned & F.lit(self.learn_closing)),
             (F.lit(self.between), F.lit(False)),
         )
-        return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts)).alias("segments")
+        return F.array(*(F.struct(text.alias("text"), loss.alias("loss")) for text, loss in parts))
+
+
+def _in_stretches(turns: DataFrame, stretch_turns: int) -> DataFrame:
+    """The turns with their ``stretch``, and with a ``key`` that also joins where ``conv_id`` is null."""
+    said = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    stretch = F.expr(f"coalesce(turn DIV {stretch_turns}, {_LAST_STRETCH})").alias("stretch")
+    return turns.select(F.struct(CONVERSATION).alias("key"), stretch, "turn", *said)
 
 
 def _replaced(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:

@@ -52,6 +52,29 @@ def test_stretches_give_what_running_the_machine_turn_by_turn_gives(spark, stret
     assert rows_of(segments) == [(position, *turn) for position, turn in enumerate(expected)]
 
 
+def test_whole_examples_agree_with_their_turns_where_rows_tie_or_repeat(spark):
+    random, roles = Random(2), ["user", "assistant", "tool", "tool", "assistant"]
+    rows = [
+        (conversation, None if random.random() < 0.05 else 500 * turn, role, random.choice("ab"))
+        for conversation in range(80)
+        for turn, role in enumerate(roles)
+        for _ in range(random.choice([0, *[1] * 8, 3]))
+    ]
+    expected = {}
+    for turn in TEMPLATE.segments(turns_of(spark, rows)).orderBy("position").collect():
+        segments, violation = expected.get(turn.conv_id, ([], None))
+        first_violation = turn.position if violation is None and not turn.allowed else violation
+        expected[turn.conv_id] = segments + turn.segments, first_violation
+    examples = TEMPLATE.format(turns_of(spark, rows)).collect()
+    assert {row.conv_id: (row.segments, row.first_violation) for row in examples} == expected
+    assert {None, 0, 1, 2} <= {row.first_violation for row in examples}
+
+
+def test_validation_reads_no_text(spark):
+    turns = spark.range(3).selectExpr("1 conv_id", "0 turn", "'user' role", "string(raise_error('read')) text")
+    assert rows_of(TEMPLATE.validate(turns)) == [(1, 1, False, False)]
+
+
 def test_any_text_and_role_is_read_back_and_forges_no_turn(spark):
     random, parts = Random(1), ["<|im_start|>", "<|im_end|>", "<|im_", "end|>", TEMPLATE.escape, *"0123\n\\ é😀"]
     said = [tuple("".join(random.choices(parts, k=random.randrange(9))) for _ in range(2)) for _ in range(400)]
