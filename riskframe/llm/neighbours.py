@@ -242,8 +242,6 @@ def _placed(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], sha
                 is_new = np.diff(stops, prepend=-1) > 0
                 yield part.take(is_new.nonzero()[0]).append_column("shard", pa.array(stops[is_new]))
 
-    if shards == 1:
-        return rows.withColumn("shard", F.lit(0))
     return rows.mapInArrow(place, _PLACED.format(rows.schema["vector"].dataType.elementType.simpleString()))
 
 

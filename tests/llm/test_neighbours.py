@@ -7,7 +7,7 @@ import pytest
 from riskframe.llm.neighbours import NeighbourSearch
 from riskframe.llm.stable_hashing import HashTables, perturbation_sets
 from riskframe.session import small_table
-from tests.comparing import as_pandas, rows_of
+from tests.comparing import as_pandas, physical_plan, rows_of
 
 SCHEMA = "vec_id bigint, embedding array<float>, score string"
 
@@ -60,6 +60,7 @@ def test_the_number_of_shards_follows_the_size_and_changes_no_result(spark):
     assert index.shards_for(300) == 1 and spread.shards_for(300) == 13
     assert replace(index, count=10**9).shards_for(10**7) > 10**6
     assert rows_of(spread.search(queries)) == rows_of(index.search(queries))
+    assert "NestedLoop" not in physical_plan(index.nearest(index.rows))
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
