@@ -145,11 +145,11 @@ def _level_sums(
     recent: Trees, levels: list[int], bins: int, number: int, binned: np.ndarray, labels: np.ndarray, stale: np.ndarray
 ) -> np.ndarray:
     """A block's histograms. The last of the ``recent`` trees have reached ``levels``; the others are finished."""
-    finished = recent.features.shape[1] - len(levels)
-    slopes = derivatives(recent.part(number, slice(finished)).added_to(stale, binned), labels)
+    finished, by_column = recent.features.shape[1] - len(levels), np.asfortranarray(binned)
+    slopes = derivatives(recent.part(number, slice(finished)).added_to(stale, by_column), labels)
     firsts = np.cumsum([0, *(2**level for level in levels)])
     nodes = [
-        first + recent.part(number, slice(tree, tree + 1)).nodes(binned, level)
+        first + recent.part(number, slice(tree, tree + 1)).nodes(by_column, level)
         for tree, (level, first) in enumerate(zip(levels, firsts), finished)
     ]
     return histograms(binned, slopes, np.vstack(nodes), firsts[-1], bins)

@@ -16,7 +16,8 @@ import numpy as np
 
 from riskframe.learning.arrays import sigmoid
 
-_ROWS_PER_CHUNK = 2048
+_ROWS_PER_CHUNK = 512
+_TESTS_PER_CHUNK = 2**20
 _MIN_LEAF_CURVATURE = 1e-3
 _DERIVATIVE_UNIT = 2.0**-24
 
@@ -45,22 +46,26 @@ class Trees(NamedTuple):
         return Trees(*(array[index] for array in self))
 
     def nodes(self, matrix: np.ndarray, level: int) -> np.ndarray:
-        """For each tree and row, the node that the row reaches at a level, counted from the left of that level."""
-        trees, inner = self.features.shape
-        first_nodes, first_values = np.arange(trees)[:, None] * inner, np.arange(len(matrix)) * matrix.shape[1]
-        nodes = np.zeros((trees, len(matrix)), np.intp)
-        for _ in range(level):
-            own = first_nodes + nodes
-            nodes = 2 * nodes + 1 + (matrix.take(first_values + self.features.take(own)) > self.thresholds.take(own))
-        return nodes - (2**level - 1)
+        """For each tree and row, the node that the row reaches at a level, counted from the left of that level.
+
+        Every node tests a whole column. In shallow trees that is quicker than looking up each row's own test.
+        """
+        columns, numbers = np.ascontiguousarray(matrix.T), np.arange(2**level, dtype=np.min_scalar_type(2**level))
+        nodes = np.zeros((len(self.features), 1, len(matrix)), numbers.dtype)
+        for width in (2**above for above in range(level)):
+            own = slice(width - 1, 2 * width - 1)
+            goes_right = columns[self.features[:, own]] > self.thresholds[:, own, None]
+            nodes += nodes + (goes_right & (nodes == numbers[:width, None])).any(axis=1, keepdims=True)
+        return nodes[:, 0].astype(np.intp)
 
     def added_to(self, margins: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """``margins`` plus the output of the trees, added one tree after the other."""
         margins, depth = margins.copy(), self.features.shape[1].bit_length()
-        for start in range(0, len(matrix), _ROWS_PER_CHUNK):
-            chunk = slice(start, start + _ROWS_PER_CHUNK)
-            for values, leaves in zip(self.values, self.nodes(matrix[chunk], depth)):
-                margins[chunk] += values.take(leaves)
+        rows = _TESTS_PER_CHUNK // max(self.features.size, 1) + 1
+        for start in range(0, len(matrix), rows):
+            chunk = margins[start : start + rows]
+            for values, leaves in zip(self.values, self.nodes(matrix[start : start + rows], depth)):
+                chunk += values.take(leaves)
         return margins
 
 
@@ -74,17 +79,31 @@ def derivatives(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def histograms(binned: np.ndarray, slopes: np.ndarray, nodes: np.ndarray, count: int, bins: int) -> np.ndarray:
     """For each of ``count`` nodes, the derivative sums of every feature and bin, followed by its number of rows.
 
-    ``nodes`` has one line per tree, which names the node that each row is in.
+    ``nodes`` has one line per tree, which names the node that each row is in from a range of its own. All lines add up
+    to the same totals, so from the second line on the fullest node is whatever the others leave.
     """
+    sums, totals = np.zeros((count, binned.shape[1] * bins + 1), complex), None
+    for of_rows in nodes:
+        own = sums[of_rows.min() : of_rows.max() + 1]
+        if totals is None:
+            _add_rows(sums, binned, slopes, of_rows, bins)
+            totals = own.sum(axis=0)
+        else:
+            fullest = np.bincount(of_rows).argmax()
+            others = np.flatnonzero(of_rows != fullest)
+            _add_rows(sums, binned.take(others, axis=0), slopes[others], of_rows[others], bins)
+            sums[fullest] = totals - own.sum(axis=0)
+    sums[:, -1] = np.bincount(nodes.ravel(), minlength=count)
+    return sums
+
+
+def _add_rows(sums: np.ndarray, binned: np.ndarray, slopes: np.ndarray, nodes: np.ndarray, bins: int) -> None:
     features = binned.shape[1]
-    sums = np.zeros((count, features * bins + 1), complex)
     for start in range(0, len(binned), _ROWS_PER_CHUNK):
         chunk = slice(start, start + _ROWS_PER_CHUNK)
-        cells, amounts = binned[chunk] + np.arange(features) * bins, slopes[chunk].repeat(features)
-        for of_rows in nodes[:, chunk]:
-            np.add.at(sums.ravel(), (cells + of_rows[:, None] * sums.shape[1]).ravel(), amounts)
-    sums[:, -1] = np.bincount(nodes.ravel(), minlength=count)
-    return sums
+        cells = np.add.outer(nodes[chunk] * sums.shape[1], np.arange(features) * bins)
+        cells += binned[chunk]
+        np.add.at(sums.ravel(), cells.ravel(), slopes[chunk].repeat(features))
 
 
 def best_splits(sums: np.ndarray, shape: TreeShape) -> np.ndarray:
