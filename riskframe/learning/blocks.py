@@ -38,7 +38,7 @@ _MIN_BLOCK_ROWS = 1_000
 _MAX_BLOCK_ROWS = 200_000
 _MAX_TASK_ROWS = 2_000_000
 _ARROW_BATCHES_PER_BLOCK = 2
-_LIBRARY_OBJECTS = 50_000
+_LIBRARY_OBJECTS = 10_000
 _BLOCKS = f"contents array<struct<{SET} long, rows long, positives long, used array<long>>>, arrays array<binary>"
 _SUMS = StructType().add(SET, "long").add("lane", "long").add("sums", "binary")
 

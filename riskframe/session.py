@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -22,13 +23,16 @@ _DEFAULTS = {
     # One assembly generates about as many classes as Spark keeps by default, so each job would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
+# Over TCP every Python task waits some 40 ms longer. On clusters the temporary path may be too long for a socket.
+_LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"} if sys.platform == "linux" else {}
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Per-case stream state is kept on disk unless the cluster chooses otherwise."""
-    builder = SparkSession.builder.appName("riskframe").config(map={**_DEFAULTS, **(settings or {})})
+    local = _LOCAL_DEFAULTS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("riskframe").config(map={**_DEFAULTS, **local, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if not spark.sparkContext.getConf().contains(_STATE_STORE):
         spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
