@@ -28,6 +28,7 @@ _NEXT_EMAIL = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL.pattern}")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_CARD_DIGITS = range(13, 20)
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "checked": pa.bool_()})
 _SPANS = "array<struct<kind: string, start: int, end: int, checked: boolean>>"
 
@@ -36,13 +37,20 @@ def checked_spans(text: str) -> list[Span]:
     """The leftmost matches of each fixed form that pass its check. Spans of different kinds may overlap."""
     matches = (
         _emails(text),
-        (match for match in _IP.finditer(text) if all(map(_is_octet, match[0].split(".")))),
-        (match for match in _CARD.finditer(text) if _is_card(_digits(match[0]))),
+        (match for match in _IP.finditer(text) if _is_ip(match[0])),
+        (match for match in _CARD.finditer(text) if is_card(match[0])),
         (match for match in _PHONE.finditer(text) if 9 <= len(_digits(match[0])) <= 15),
     )
     return [Span(kind, *match.span()) for kind, found in zip(CHECKED_KINDS, matches) for match in found]
 
 
+def is_card(number: str) -> bool:
+    """Whether there are 13 to 19 digits that pass the Luhn check."""
+    digits = _digits(number)
+    doubled = (sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return len(digits) in _CARD_DIGITS and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
+
+
 @dataclass(frozen=True)
 class PersonalData:
     """Works on the whole ``text`` of every row by itself. Null and empty texts hold no personal data."""
@@ -73,10 +81,14 @@ class PersonalData:
         return docs.withColumn(TEXT, F.when(F.col(TEXT).isNotNull(), apply_to_texts(self._redacted, TEXT, "string")))
 
     def _spans(self, texts: pa.Array) -> Iterator[list[tuple[str, int, int, bool]]]:
-        """All checked spans, and those of the tagger that reach beyond them."""
+        """All checked spans, and those of the tagger that reach beyond them and that no check refutes."""
         may_have_forms = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
         for text, may_have_form, tagged in zip(texts, may_have_forms, self.tagger.tag(texts)):
-            checked = checked_spans(text.as_py()) if may_have_form else []
+            checked = []
+            if may_have_form:
+                whole = text.as_py()
+                checked = checked_spans(whole)
+                tagged = [span for span in tagged if not _is_refuted(span.kind, whole[span.start : span.end])]
             covered = bytearray(max((span.end for span in (*checked, *tagged)), default=0))
             for span in checked:
                 covered[span.start : span.end] = b"\1" * (span.end - span.start)
@@ -112,11 +124,12 @@ def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character.isdigit()]
 
 
-def _is_octet(part: str) -> bool:
-    return len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255
+def _is_ip(address: str) -> bool:
+    return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in address.split("."))
 
 
-def _is_card(digits: list[int]) -> bool:
-    """Whether there are 13 to 19 digits that pass the Luhn check."""
-    doubled = (sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 13 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
+def _is_refuted(kind: str, value: str) -> bool:
+    """Shapes cannot tell a card from an order number, or an IP address from a version, but their checks can."""
+    if kind == "card" and _CARD.fullmatch(value) and len(_digits(value)) in _CARD_DIGITS:
+        return not is_card(value)
+    return kind == "ip" and bool(_IP.fullmatch(value)) and not _is_ip(value)

@@ -11,6 +11,7 @@ from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.llm.personal_data import is_card
 from riskframe.session import small_table
 
 # Words typical of gambling, pharmacy spam, adult, piracy, fraud and tracking sites.
@@ -126,6 +127,13 @@ def _filled(random: Random, pattern: str) -> str:
     return "".join(fillers[sign]() if sign in fillers else sign for sign in pattern)
 
 
+def _made_valid(kind: str, value: str) -> str:
+    """A card number with the right check digit, an IP address with parts below 256, and anything else as it is."""
+    if kind == "card":
+        return next(filter(is_card, (value[:-1] + digit for digit in string.digits)))
+    return ".".join(str(int(part) % 256) for part in value.split(".")) if kind == "ip" else value
+
+
 def _prose(random: Random) -> str:
     """A few words in the style of running text, of headings, of very short sentences or of spam."""
     capitals, stops, signs = random.choice(((1, 1, 0), (1, 1, 0), (1, 1, 0), (12, 1, 0), (8, 8, 0), (2, 1, 3)))
@@ -146,7 +154,7 @@ def _sentence(random: Random) -> tuple[str, list[dict]]:
         before, *mention = re.split(r"\{(\w+):(.*)\}", pattern)
         text += _filled(random, before)
         if mention:
-            kind, value, after = mention[0], _filled(random, mention[1]), mention[2]
+            kind, value, after = mention[0], _made_valid(mention[0], _filled(random, mention[1])), mention[2]
             spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
             text += value + after
         text += random.choice((" ", " ", " ", ". ", ", ")) + _prose(random)

@@ -5,6 +5,7 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,6 +93,12 @@ def test_personal_data_is_replaced_and_everything_else_kept(documents, finder):
     assert [row.text for row in finder.redact(documents(texts)).collect()] == list(texts.values())
 
 
+def test_a_number_that_fails_its_check_is_kept_although_its_shape_is_tagged(documents, finder):
+    texts = ["the parcel 4111 1111 1111 1112 is late", "it runs on 310.412.7.19 since then"]
+    assert [[span.kind for span in own] for own in finder.tagger.tag(pa.array(texts))] == [["card"], ["ip"]]
+    assert [row.text for row in finder.redact(documents(texts)).collect()] == texts
+
+
 def test_spans_count_code_points_and_checked_ones_may_overlap(documents, finder):
     (row,) = finder.find(documents(["😀é 1.2.3.4@a.b"])).collect()
     assert [tuple(span) for span in row.spans] == [("email", 3, 14, True), ("ip", 3, 10, True)]
