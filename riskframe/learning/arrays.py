@@ -42,3 +42,13 @@ def to_bytes(array: np.ndarray) -> bytes:
 def from_bytes(payload: bytes) -> np.ndarray:
     kind, *shape = payload[:_HEADER_BYTES].decode().split()
     return np.frombuffer(payload, kind, offset=_HEADER_BYTES).reshape([int(size) for size in shape])
+
+
+def compressed(array: np.ndarray) -> bytes:
+    """For bins and counts, which use few of their bits. Spark's own shuffle codec gains little on them."""
+    payload = to_bytes(array)
+    return len(payload).to_bytes(8, "little") + pa.compress(payload, "zstd", asbytes=True)
+
+
+def decompressed(payload: bytes) -> np.ndarray:
+    return from_bytes(pa.decompress(payload[8:], int.from_bytes(payload[:8], "little"), "zstd", asbytes=True))

@@ -136,6 +136,12 @@ def pack_overlapping(members: DataFrame, cases: DataFrame, used: Sequence[int |
     return marked.select(LABEL, VECTOR, "member_of").mapInArrow(pack, _BLOCKS)
 
 
+def spare_libraries_from_collection() -> None:
+    """A Python worker collects garbage after every task. Walking its loaded libraries would take longer than a pass."""
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 def _unchanged(_: int, sums: np.ndarray) -> np.ndarray:
     return sums
 
@@ -186,9 +192,7 @@ def _change_blocks(sets: frozenset[int], change: Callable, batches: Iterable) ->
 
 
 def _measure_blocks(sets: frozenset[int], measure: Measure, batches: Iterable) -> Iterator[pa.RecordBatch]:
-    # A Python worker collects garbage after every task. Walking its loaded libraries would take longer than the pass.
-    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
-        gc.freeze()
+    spare_libraries_from_collection()
     if totals := _added((content[SET], measure(content[SET], *arrays)) for content, arrays in _shares(sets, batches)):
         lanes = [TaskContext.get().partitionId()] * len(totals)
         yield pa.record_batch([list(totals), lanes, [*map(to_bytes, totals.values())]], [SET, "lane", "sums"])

@@ -6,12 +6,18 @@ settles four more bits of every quantile. The result does not depend on how rows
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import closing
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from riskframe.learning.blocks import Blocks
+from riskframe.columns import VECTOR
+from riskframe.learning.arrays import feature_matrix
+from riskframe.learning.blocks import SET, Blocks, pack_by_set
+from riskframe.operators.tables import aggregate, derive_columns
 
 _BITS_PER_PASS = 4
 
@@ -26,6 +32,37 @@ def quantile_cuts(blocks: Blocks, sets: Sequence[int], bins: int) -> dict[int, n
     return {number: _mirrored(bits).view(np.float32) for number, bits in known.items()}
 
 
+def distinct_cuts(table: DataFrame, rows: int, bins: int) -> list[np.ndarray]:
+    """For each feature of a table of ``rows`` labelled cases, fewer than ``bins`` different cuts in rising order.
+
+    A feature with no more values than bins is cut after each value. Any other is cut at its quantiles. A value that
+    fills several bins gets one to itself, and the cuts that this leaves over go to the smallest values.
+    """
+    with closing(Blocks(pack_by_set(derive_columns(table, {SET: "0"}), [rows]), min_class_rows=0)) as blocks:
+        quantiles = quantile_cuts(blocks, [0], bins)[0]
+    lowest = table.select(VECTOR).mapInArrow(partial(_lowest_values, bins + 1), "feature long, value float")
+    first = {"values": f"slice(sort_array(collect_set(value)), 1, {bins + 1})"}
+    smallest = dict(aggregate(lowest, ["feature"], first).collect())
+    return [_without_repeats(own, smallest[feature]) for feature, own in enumerate(quantiles)]
+
+
+def _lowest_values(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lowest = {}
+    for batch in filter(len, batches):
+        for feature, column in enumerate(feature_matrix(pa.table(batch)).T):
+            lowest[feature] = np.union1d(lowest.get(feature, column[:0]), column)[:count]
+    return (pa.record_batch({"feature": [feature] * len(own), "value": own}) for feature, own in lowest.items())
+
+
+def _without_repeats(quantiles: np.ndarray, smallest: list[float]) -> np.ndarray:
+    if len(smallest) <= len(quantiles) + 1:
+        return np.float32(smallest[:-1])
+    values, repeats = np.unique(quantiles, return_counts=True)
+    just_below = np.nextafter(values[(repeats > 1) & (values > smallest[-1])], -np.inf)
+    wanted = dict.fromkeys([*values.tolist(), *just_below.tolist(), *smallest])
+    return np.sort(np.float32(list(wanted)[: len(quantiles)]))
+
+
 def _mirrored(bits: np.ndarray) -> np.ndarray:
     """Turns the bits of floats into whole numbers with the same order, and back."""
     return np.where(bits < 0, bits ^ 0x7FFFFFFF, bits)

@@ -1,10 +1,15 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 
 from riskframe.learning.forest import Forest
+from riskframe.learning.quantiles import distinct_cuts
 from riskframe.plans.screening import rank_features
-from tests.other_cluster import forest_importances, on_two_cores
+from tests.other_cluster import continuous, forest_importances, on_two_cores
 
 
 def cases_with(spark, target, **features):
@@ -44,3 +49,43 @@ def test_without_a_split_all_importances_are_zero_in_column_order(spark, target)
     ranking = rank_features(cases_with(spark, target, WEEK_NUM=np.ones(len(target)), x=np.ones(len(target))))
     counts = (len(target), sum(target))
     assert ranking == [("WEEK_NUM", 0, None, 1, *counts), ("x", 0, None, 2, *counts)]
+
+
+def continuous_cases(spark, rows):
+    matrix, labels = continuous(rows, 3)
+    return cases_with(spark, labels, **dict(zip("abcd", matrix.T)))
+
+
+def test_only_the_large_nodes_of_deep_trees_are_collected(spark, monkeypatch):
+    finish, collected = Forest._finish_branches, []
+
+    def note_nodes(forest, blocks, width, splits, branches, bundle_rows):
+        collected.append((len(splits) + len(branches), max(branches.values())))
+        return finish(forest, blocks, width, splits, branches, bundle_rows)
+
+    monkeypatch.setattr(Forest, "_finish_branches", note_nodes)
+    Forest(trees=4).importance(continuous_cases(spark, 40_000), "abcd", 40_000)
+    [(nodes, largest_branch)] = collected
+    assert nodes < 4 * 50 and largest_branch <= 10_000
+
+
+def test_trees_are_the_same_wherever_their_branches_start(spark):
+    cases, forest = continuous_cases(spark, 9000), Forest(trees=6, depth=7)
+    by_counts_alone = replace(forest, branch_rows=0, trees_per_fit=4).importance(cases, "abcd", 9000)
+    assert forest.importance(cases, "abcd", 9000) == pytest.approx(by_counts_alone, rel=1e-12)
+
+
+def test_importances_agree_with_those_of_mllib(spark):
+    cases = continuous_cases(spark, 3000)
+    vectors = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(cases).coalesce(1)
+    mllib = RandomForestRegressor(labelCol="target", numTrees=150, maxDepth=8, maxBins=64, seed=1)
+    expected = mllib.setFeatureSubsetStrategy("2").fit(vectors).featureImportances.toArray()
+    assert Forest(depth=8).importance(cases, "abcd", 3000) == pytest.approx(expected, abs=0.015)
+
+
+def test_rare_values_beside_a_very_common_one_can_be_cut_off(spark):
+    features = "array(float(id > 3), float(least(id, 100)), float(id), float(7)) AS features"
+    table = spark.range(20_000).selectExpr("id AS case_id", "id % 2 AS target", features)
+    flag, capped, even, constant = distinct_cuts(table, 20_000, bins=8)
+    assert list(flag) == [0] and list(even) == list(range(2499, 19_999, 2500)) and not len(constant)
+    assert capped.searchsorted(99) < capped.searchsorted(100) and len(capped) == 7
