@@ -148,8 +148,10 @@ def audit_record_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     Only valid dates of known cases count. Records are counted per case and day first, so no case is heavy in the join.
     A column without any such date is listed with zeros.
     """
-    dataset = Dataset(spark, input_dir).open([BASE, *SOURCE_TABLES])
+    return Dataset(spark, input_dir).summarise([BASE, *SOURCE_TABLES], _late_records)
+
 
+def _late_records(dataset: Dataset) -> DataFrame:
     def days_of(source: str, column: str) -> DataFrame:
         dates = cast_by_suffix(dataset.delivered(source, [KEY, column]))
         return project(dates, {"source": literal(source), "column_name": literal(column), "day": column}, keep=[KEY])
@@ -168,5 +170,5 @@ def audit_record_dates(spark: SparkSession, input_dir: str) -> DataFrame:
         "rows_after_decision": f"sum(IF(day > {DECISION_DATE}, day_rows, 0))",
         "most_days_after": f"greatest(max(datediff(day, {DECISION_DATE})), 0)",
     }
-    listed = small_table(spark, columns, "source string, column_name string")
+    listed = small_table(dataset.spark, columns, "source string, column_name string")
     return listed.join(aggregate(decided, listed.columns, figures), listed.columns, "left").fillna(0)

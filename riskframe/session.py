@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.functions.text import quoted
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SORTED_TASK_ROWS = 2_000_000
+NARROW_TASK_BYTES = 8 * 2**20
 _CONCURRENT_JOBS = 8
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,6 +49,28 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread_for_sorting(table: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Partition a table for a join or window over ``rows`` rows, so that a task sorts about ``SORTED_TASK_ROWS``."""
+    tasks = math.ceil(rows / SORTED_TASK_ROWS)
+    return table.repartition(max(tasks, parallelism(table.sparkSession)), *map(quoted, keys)) if tasks > 1 else table
+
+
+def for_narrow_rows(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """A copy of a session with smaller tasks, more of them for more input. The given session is left as it is.
+
+    Spark sizes tasks by compressed bytes. Keys, dates and flags take some 25 times that room in a hash table or sort.
+    """
+    narrow = spark.newSession()
+    for name, value in spark.conf.getAll.items() - narrow.conf.getAll.items():
+        narrow.conf.set(name, value)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    tasks = max(int(spark.conf.get(initial, "1")), parallelism(spark), math.ceil(input_bytes / NARROW_TASK_BYTES))
+    narrow.conf.set(initial, tasks)
+    narrow.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", NARROW_TASK_BYTES)
+    narrow.conf.set("spark.sql.files.maxPartitionBytes", NARROW_TASK_BYTES)
+    return narrow
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
     items = list(items)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from riskframe.columns import HOLDOUT, KEY, LABEL, REGISTRY, SHARD, STRUCTURE_TY
 from riskframe.functions.text import literal, quoted
 from riskframe.operators.sampling import in_holdout
 from riskframe.operators.tables import derive_columns, project, union_all
-from riskframe.session import concurrently
+from riskframe.session import concurrently, for_narrow_rows
 from riskframe.sources.csv_files import Header, read_shards, shard_number, with_shard_numbers
 from riskframe.sources.schema import (
     cast_by_suffix,
@@ -144,6 +144,14 @@ class Dataset:
         concurrently(self.spark, lambda name: self.table(name).write.parquet(f"{folder}/{name}.parquet"), sources)
         return folder
 
+    def summarise(self, sources: Sequence[str], report: Callable[[Dataset], DataFrame]) -> DataFrame:
+        """Compute and store a report on keys, dates or flags of some tables, in tasks that do not grow with them."""
+        tables = {table for source in sources for table in self._stored_in(source)}
+        size = sum(Location(self.spark, shard.path).size() for table in tables for shard in self._shards(table))
+        result = report(Dataset(for_narrow_rows(self.spark, size), self.folder).open(sources))
+        folder = ScratchFolder(self.spark)
+        return self.spark.read.schema(folder.hold(result).schema).parquet(folder.path)
+
     def stream(self, source: str, schema: Mapping[str, str], files_per_batch: int | None = None) -> DataFrame:
         """The declared columns of a table's files as they arrive, with NaN as null.
 

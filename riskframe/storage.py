@@ -42,6 +42,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._fs.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self, hidden: bool = False) -> list[str]:
         """What the folder holds, in name order. Entries that Spark skips are left out unless ``hidden`` is set."""
         if not self.is_folder():
