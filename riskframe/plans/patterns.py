@@ -13,8 +13,7 @@ from riskframe.operators.sampling import downsample, enough_of_both, fold_of_dra
 from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.plans.assembly import model_patterns
 from riskframe.plans.features import AS_DELIVERED, MODEL_FEATURES, Feature, assemble, feature_names
-from riskframe.sources.dataset import Dataset
-from riskframe.storage import materialize
+from riskframe.sources.dataset import BASE, Dataset
 
 WIDE_SOURCES = ("static_0", "static_cb_0", "person_1", "applprev_1", "credit_bureau_a_1", "credit_bureau_b_1")
 _SKETCH_BITS = 14
@@ -90,7 +89,11 @@ def approx_pattern_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Only one small sketch per month and task is shuffled, and the running union is over one row per calendar month.
     """
-    cases, masks = _wide_masks(Dataset(spark, input_dir), MONTH)
+    return Dataset(spark, input_dir).summarise([BASE, *WIDE_SOURCES], _pattern_growth)
+
+
+def _pattern_growth(dataset: Dataset) -> DataFrame:
+    cases, masks = _wide_masks(dataset, MONTH)
     sketch = f"hll_sketch_agg(xxhash64({', '.join(mask.name for mask in masks)}), {_SKETCH_BITS})"
     estimates = {
         "patterns": "hll_sketch_estimate(sketch)",

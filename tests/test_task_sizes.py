@@ -40,3 +40,8 @@ def test_a_session_for_narrow_rows_keeps_settings_and_has_more_tasks_for_more_in
 def test_the_date_audit_is_cut_by_its_input(spark, monkeypatch, sample_tables):
     job = audits.audit_record_dates
     assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "NARROW_TASK_BYTES", 1024)
+
+
+def test_pattern_growth_is_cut_by_its_input(spark, monkeypatch, sample_tables):
+    job = patterns.approx_pattern_growth
+    assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "NARROW_TASK_BYTES", 1024)
