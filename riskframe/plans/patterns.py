@@ -73,7 +73,11 @@ def wide_null_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A pattern is written as one digit per column, in order of column name.
     """
-    cases, masks = _wide_masks(Dataset(spark, input_dir))
+    return Dataset(spark, input_dir).summarise([BASE, *WIDE_SOURCES], _wide_patterns)
+
+
+def _wide_patterns(dataset: Dataset) -> DataFrame:
+    cases, masks = _wide_masks(dataset)
     digit = {name: f"getbit({mask.name}, {place})" for mask in masks for place, name in enumerate(mask.inputs)}
     figures = {
         PATTERN: f"concat({', '.join(f'string({digit[name]})' for name in sorted(digit))})",
