@@ -19,7 +19,10 @@ from riskframe.sources.schema import cast_by_suffix, cast_columns, suffix_type
 
 def audit_source_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per source the repeated keys, unknown cases, missing primary records and skew that would upset a join."""
-    dataset = Dataset(spark, input_dir).open([BASE, *SOURCE_TABLES])
+    return Dataset(spark, input_dir).summarise([BASE, *SOURCE_TABLES], _key_faults)
+
+
+def _key_faults(dataset: Dataset) -> DataFrame:
     rows = union_all([_record_bits(dataset.delivered(source), source) for source in SOURCE_TABLES], fill_missing=True)
     runs = aggregate(
         rows,
@@ -50,9 +53,10 @@ def audit_source_keys(spark: SparkSession, input_dir: str) -> DataFrame:
         "cases_without_primary": "count_if(NOT has_primary)",
         "max_case_rows": "max(case_rows)",
     }
-    known_cases = derive_columns(dataset.cases(), {"known": "true"})
+    # Keys compress so well that Spark would otherwise broadcast millions of them.
+    known_cases = derive_columns(dataset.cases(), {"known": "true"}).hint("merge")
     per_source = aggregate(per_case.join(known_cases, KEY, "left"), ["place"], findings)
-    every_source = small_table(spark, enumerate(SOURCE_TABLES), "place int, source string")
+    every_source = small_table(dataset.spark, enumerate(SOURCE_TABLES), "place int, source string")
     zero_if_empty = {name: f"coalesce({name}, 0)" for name in findings}
     return project(every_source.join(per_source, "place", "left"), zero_if_empty, keep=["source"])
 

@@ -47,6 +47,11 @@ def test_pattern_growth_is_cut_by_its_input(spark, monkeypatch, sample_tables):
     assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "NARROW_TASK_BYTES", 1024)
 
 
+def test_the_key_audit_is_cut_by_its_input(spark, monkeypatch, sample_tables):
+    job = audits.audit_source_keys
+    assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "NARROW_TASK_BYTES", 1024)
+
+
 def test_wide_patterns_are_cut_by_their_input(spark, monkeypatch, sample_tables):
     job = patterns.wide_null_patterns
     assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "NARROW_TASK_BYTES", 1024)
