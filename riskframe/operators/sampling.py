@@ -16,7 +16,7 @@ from riskframe.functions.aggregates import class_counts
 from riskframe.functions.text import literal, quoted
 from riskframe.operators.joins import join_lookup
 from riskframe.operators.tables import aggregate, derive_columns, project
-from riskframe.session import parallelism
+from riskframe.session import SORTED_TASK_ROWS, parallelism, spread_for_sorting
 from riskframe.storage import materialize
 
 SEED = 10
@@ -35,14 +35,22 @@ def _lot(key: str, seed: int, purpose: str) -> str:
 
 
 def number_at_random(
-    cases: DataFrame, purpose: str, groups: Sequence[str] = (), seed: int = SEED, key: str = KEY, label: str = LABEL
+    cases: DataFrame,
+    purpose: str,
+    groups: Sequence[str] = (),
+    seed: int = SEED,
+    key: str = KEY,
+    label: str = LABEL,
+    rows: int = 0,
 ) -> DataFrame:
     """Add ``draw``: 1, 2, 3, ... in random order within each group and class; and the group's two class counts.
 
     No class is sorted in one task. The range of the hash is cut into slices, rows are numbered within their slice, and
-    the counts of the slices before it are added. Each ``purpose`` has an independent order.
+    the counts of the slices before it are added. Each ``purpose`` has an independent order. If the number of ``rows``
+    is given, there are more slices and tasks for more rows, which has no effect on the order.
     """
-    slice_bits = (_SLICES_PER_TASK * parallelism(cases.sparkSession) - 1).bit_length()
+    tasks = max(parallelism(cases.sparkSession), rows // SORTED_TASK_ROWS)
+    slice_bits = (_SLICES_PER_TASK * tasks - 1).bit_length()
     lot = _lot(key, seed, purpose)
     sliced = derive_columns(cases, {"_slice": f"shiftright({lot}, {64 - slice_bits})"})
     counts = aggregate(sliced, [*groups, "_slice"], class_counts(quoted(label)))
@@ -57,7 +65,8 @@ def number_at_random(
         },
     )
     draw = f"_before + row_number() OVER ({same_class}, _slice ORDER BY {lot}, {quoted(key)})"
-    placed = sliced.join(offsets, [*groups, label, "_slice"])
+    slice_keys = [*groups, label, "_slice"]
+    placed = spread_for_sorting(sliced, slice_keys, rows).join(offsets, slice_keys)
     return project(placed, {"draw": draw}, keep=[*cases.columns, "positives", "negatives"])
 
 
@@ -88,9 +97,10 @@ def downsample(
     seed: int = SEED,
     key: str = KEY,
     label: str = LABEL,
+    rows: int = 0,
 ) -> DataFrame:
     """Per group, every positive and exactly ``ratio`` negatives for each, or all negatives if there are fewer."""
-    return number_at_random(cases, "sample", groups, seed, key, label).where(in_sample(ratio, label))
+    return number_at_random(cases, "sample", groups, seed, key, label, rows).where(in_sample(ratio, label))
 
 
 def keep_quotas(

@@ -64,7 +64,8 @@ def plan_pattern_training(spark: SparkSession, input_dir: str) -> DataFrame:
 def pattern_training_samples(spark: SparkSession, input_dir: str) -> DataFrame:
     """Draw the seven-to-one sample of every holdout pattern's pool at once, and deal each into four folds."""
     pools = holdout_pools(_labelled_patterns(spark, input_dir))
-    samples = downsample(pools.rows, pools.keys).where(enough_of_both())
+    (rows,) = aggregate(pools.sizes, [], {"rows": "coalesce(sum(pool_positives + pool_negatives), 0)"}).first()
+    samples = downsample(pools.rows, pools.keys, rows=rows).where(enough_of_both())
     return project(samples, {FOLD: fold_of_draw()}, keep=[PATTERN, LABEL, "draw", KEY])
 
 
@@ -107,8 +108,8 @@ def _pattern_growth(dataset: Dataset) -> DataFrame:
 
 
 def _labelled_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
-    dataset = Dataset(spark, input_dir)
-    return materialize(model_patterns(dataset, dataset.labelled(WEEK, HOLDOUT)))
+    sources = [BASE, *(feature.source for feature in MODEL_FEATURES)]
+    return Dataset(spark, input_dir).summarise(sources, lambda own: model_patterns(own, own.labelled(WEEK, HOLDOUT)))
 
 
 def _wide_masks(dataset: Dataset, *columns: str) -> tuple[DataFrame, list[Feature]]:

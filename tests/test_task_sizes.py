@@ -55,3 +55,8 @@ def test_the_key_audit_is_cut_by_its_input(spark, monkeypatch, sample_tables):
 def test_wide_patterns_are_cut_by_their_input(spark, monkeypatch, sample_tables):
     job = patterns.wide_null_patterns
     assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "NARROW_TASK_BYTES", 1024)
+
+
+def test_pools_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch, sample_tables):
+    job = patterns.pattern_training_samples
+    assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "SORTED_TASK_ROWS", 30)
