@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.columns import KEY, LABEL
 from riskframe.functions.text import quoted
 from riskframe.operators.tables import aggregate, derive_columns
-from riskframe.session import small_table
+from riskframe.session import small_table, spread_for_sorting
 from riskframe.storage import materialize
 
 BLOCK = "_block"
@@ -83,7 +83,8 @@ def attach_group_totals(
     """Put aggregates over all rows of a key on each of those rows. The key must not be null."""
     per_key = materialize(aggregate(history, [key], {**totals, _KEY_ROWS: "count(*)"}))
     heavy = per_key.where(f"{_KEY_ROWS} > {heavy_rows}").orderBy(F.desc(_KEY_ROWS), key).limit(MAX_HEAVY_KEYS)
-    light = history.join(F.broadcast(heavy), key, "left_anti").join(per_key, key)
+    (rows,) = aggregate(per_key, [], {"rows": f"coalesce(sum({_KEY_ROWS}), 0)"}).first()
+    light = spread_for_sorting(history.join(F.broadcast(heavy), key, "left_anti"), [key], rows).join(per_key, key)
     return light.unionByName(history.join(F.broadcast(heavy), key)).drop(_KEY_ROWS)
 
 

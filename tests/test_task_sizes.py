@@ -60,3 +60,8 @@ def test_wide_patterns_are_cut_by_their_input(spark, monkeypatch, sample_tables)
 def test_pools_are_numbered_in_tasks_of_bounded_size(spark, monkeypatch, sample_tables):
     job = patterns.pattern_training_samples
     assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "SORTED_TASK_ROWS", 30)
+
+
+def test_payments_meet_their_totals_in_tasks_of_bounded_size(spark, monkeypatch, sample_tables):
+    job = histories.attach_payment_totals
+    assert_same_rows_from_more_tasks(spark, monkeypatch, job, sample_tables, "SORTED_TASK_ROWS", 100)
