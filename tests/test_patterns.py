@@ -96,3 +96,14 @@ def test_pattern_growth_is_close_to_the_exact_counts(spark, odd_tables):
     for row in months:
         assert row.patterns == pytest.approx(cases[cases.MONTH == row.MONTH].pattern.nunique(), rel=0.02)
         assert row.patterns_so_far == pytest.approx(cases[cases.MONTH <= row.MONTH].pattern.nunique(), rel=0.02)
+
+
+def test_wide_patterns_are_matched_by_masks_across_their_whole_width(spark):
+    marks = np.random.default_rng(5).random((60, 130)) < np.repeat([0.02, 0.9], 30)[:, None]
+    marks = np.vstack([marks, np.eye(130, dtype=bool)[[0, 62, 63, 125, 126, 129]], np.ones(130, bool)])
+    texts = {"".join(map(str, row.astype(int))): row for row in marks}
+    wanted = small_table(spark, [(text,) for text in texts], "pattern string").repartition(2)
+    pairs = join_contained(wanted.toDF("case_pattern"), wanted)
+    expected = [(outer, inner) for outer in texts for inner in texts if (texts[outer] >= texts[inner]).all()]
+    assert sorted(map(tuple, pairs.collect())) == sorted(expected)
+    assert "forall" not in physical_plan(pairs)
