@@ -34,6 +34,8 @@ from riskframe.storage import LARGE_ROWS, ScratchFolder
 SET_ROWS = "set_rows"
 TASK_ROWS = 500_000
 WAVE_ROWS_PER_CORE = 20_000_000
+ALWAYS_COPIED_ROWS = 25_000
+_THIN_SET_FACTOR = 32
 _MODELS_PER_WRITE = 128
 
 
@@ -104,15 +106,18 @@ class Fitter:
         spark, rows, sizes = sets.rows.sparkSession, sets.examples(), sets.sizes.select(*sets.keys, SET_ROWS)
         cores, schema = spark.sparkContext.defaultParallelism, self._model_schema(sets)
         keep, models = partial(ScratchFolder(spark).hold, **LARGE_ROWS), small_table(spark, [], schema)
+        task_rows = self.task_rows
         if self.in_one_task:
             largest = _largest(sizes, cores)
-            if all(size[SET_ROWS] <= self.task_rows for size in largest):
+            if largest and self.shares_cases and sets.cases is not None:
+                task_rows = min(task_rows, _worth_copying(largest[0][SET_ROWS]))
+            if all(size[SET_ROWS] <= task_rows for size in largest):
                 return keep(self._fit_small(sets, rows, largest))
-            small = sizes.where(f"{SET_ROWS} <= {self.task_rows}")
+            small = sizes.where(f"{SET_ROWS} <= {task_rows}")
             if largest := _largest(small, cores):
                 models = keep(self._fit_small(sets, join_lookup(rows, small.drop(SET_ROWS), sets.keys), largest))
 
-        waves = _waves(sizes.where(f"{SET_ROWS} > {self.task_rows}"), self.sets_per_wave)
+        waves = _waves(sizes.where(f"{SET_ROWS} > {task_rows}"), self.sets_per_wave)
         for wave in waves if self.shares_cases else _within_budget(waves, WAVE_ROWS_PER_CORE * cores):
             fitted = self._fit_wave(sets, rows, wave)
             while portion := list(islice(fitted, _MODELS_PER_WRITE)):
@@ -152,6 +157,15 @@ class Fitter:
         return _keys_and(sets, f"fit_rows bigint, fit_positives bigint, {self.parameters}")
 
 
+def _worth_copying(largest_set: int) -> int:
+    """Up to how many rows an overlapping set gets its own copy of its cases.
+
+    Copies of all sets would shuffle the table many times over. Shared blocks suit all but the sets that are so thin
+    that each block would hold only a few of their rows.
+    """
+    return max(ALWAYS_COPIED_ROWS, largest_set // _THIN_SET_FACTOR)
+
+
 def _largest(sizes: DataFrame, count: int) -> list[Row]:
     return sizes.orderBy(F.desc(SET_ROWS)).limit(count).collect()
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from riskframe.learning import blocks, logistic
+from riskframe.learning import blocks, logistic, sets
 from riskframe.learning.arrays import from_bytes
 from riskframe.learning.boosting import Boosted
 from riskframe.learning.by_pattern import Sampling, fit_and_score
@@ -147,3 +147,13 @@ def test_a_case_in_many_sets_is_stored_once(gappy):
         totals = stored.total(stored.sizes, lambda _, matrix, labels: matrix.sum(dtype=float))
     column = problems()[0][0][:, 1].astype(float)
     assert [totals[number] for number in range(70)] == pytest.approx([column[first:].sum() for first in range(70)])
+
+
+def test_pools_that_hold_much_of_a_large_table_are_not_copied(gappy, monkeypatch):
+    pools = build_pools(gappy, gappy.select("pattern"))
+    copied = as_pandas(fit_and_score(gappy, pools, Logistic())).sort_values("case_id")
+    monkeypatch.setattr(sets, "ALWAYS_COPIED_ROWS", 100)
+    monkeypatch.delattr(sets.Fitter, "_fit_small")
+    shared = as_pandas(fit_and_score(gappy, pools, Logistic())).sort_values("case_id")
+    assert list(shared.sample_rows) == list(copied.sample_rows)
+    assert shared.score.to_numpy() == pytest.approx(copied.score.to_numpy(), abs=1e-8)
