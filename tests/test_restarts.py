@@ -147,3 +147,11 @@ def test_selection_keeps_every_feature_that_beats_the_week(spark, odd_tables):
     chosen = workflow.choose_features(dataset, rankings)
     assert len(chosen) > 50 and set(chosen) == {f for own in candidates.values() for f in own if f.name != SIGNAL}
     assert len(resolve_features(dataset, [feature.name for feature in chosen])) == len(chosen)
+
+
+def test_the_smallest_samples_are_trained_first(spark, tmp_path):
+    columns = ["id AS case_id", "id % 2 AS target", "double(id) AS a", "IF(id < 20, double(id % 7), NULL) AS b"]
+    cases = with_patterns(spark.range(200).selectExpr(*columns), ["a", "b"])
+    store = ModelStore(spark, tmp_path, ["a", "b"], Boosted(trees=1)).trained_on(cases)
+    assert store.train_missing(cases, batch_models=1, max_batches=1) == 1
+    assert rows_of(store.inventory()) == [(0b11, 20, 10)]
