@@ -100,3 +100,9 @@ def test_labels_are_matched_by_key_and_none_may_be_missing(spark):
     for case in (3, 4):
         with pytest.raises(Exception, match=f"no label for case_id {case}"):
             align_labels(scores.where(f"case_id = {case}"), labels).collect()
+
+
+@pytest.mark.parametrize("join", [align_labels, exclude_keys])
+def test_keys_and_labels_are_not_broadcast_however_small_they_look(spark, join):
+    labels = spark.range(50).selectExpr("id AS case_id", "id % 2 AS target")
+    assert "Broadcast" not in physical_plan(join(spark.range(20).toDF("case_id"), labels))
