@@ -32,7 +32,7 @@ def never_broadcast(table: DataFrame) -> DataFrame:
 
 def star_join(base: DataFrame, sides: Iterable[DataFrame], key: str = KEY) -> DataFrame:
     """Left-join tables with one row per key onto the base. Sides reduced by that key are not shuffled again."""
-    return reduce(lambda joined, side: joined.join(side, key, "left"), sides, base)
+    return reduce(lambda joined, side: joined.join(never_broadcast(side), key, "left"), sides, base)
 
 
 def key_ranges(cases: DataFrame, key: str = KEY) -> str:

@@ -106,3 +106,8 @@ def test_labels_are_matched_by_key_and_none_may_be_missing(spark):
 def test_keys_and_labels_are_not_broadcast_however_small_they_look(spark, join):
     labels = spark.range(50).selectExpr("id AS case_id", "id % 2 AS target")
     assert "Broadcast" not in physical_plan(join(spark.range(20).toDF("case_id"), labels))
+
+
+def test_no_side_of_a_star_is_broadcast(spark, history):
+    joined = star_join(spark.range(20).toDF("case_id"), [primary_record(history), sum_by_key(history, [], "records")])
+    assert len(joined.collect()) == 20 and "Broadcast" not in physical_plan(joined)
