@@ -4,7 +4,8 @@ import pytest
 from riskframe.plans import assembly_sql, screening
 from riskframe.plans.features import CATEGORIES, TAX_AMOUNTS
 from riskframe.session import concurrently
-from tests.comparing import as_pandas, lines_of, rows_of, run_sql
+from riskframe.sources.dataset import Dataset
+from tests.comparing import as_pandas, lines_of, physical_plan, rows_of, run_sql
 from tests.made_up import SIGNAL, lender_tables
 
 SINGLE_SCREENINGS = [name for name in screening.SCREENINGS if not name.startswith(("tax", "static_segments"))]
@@ -103,3 +104,10 @@ def test_the_model_table_is_screened_across_sources(spark, odd_tables):
     ranking = as_pandas(screening.screen_model_table(spark, odd_tables))
     assert set(ranking.feature) == set(expected) - {"case_id", "target"} and ranking.feature[0] == SIGNAL
     assert (ranking.fit_rows[0], ranking.fit_positives[0]) == (len(expected), expected.target.sum())
+
+
+@pytest.mark.parametrize("name", ["bureau_a", "other", "static_joined"])
+def test_no_table_of_cases_passes_through_a_broadcast(spark, odd_tables, name):
+    dataset = Dataset(spark, odd_tables)
+    population = screening.SCREENINGS[name].population(dataset, dataset.labelled("WEEK_NUM"))
+    assert "Broadcast" not in physical_plan(population)
