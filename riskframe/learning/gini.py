@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from riskframe.learning.arrays import sweeps
+
 TREE_SHIFT = 32
 
 
@@ -64,6 +66,19 @@ def class_histograms(
     return counts
 
 
+def node_histogram(
+    columns: np.ndarray, rows: np.ndarray, marks: np.ndarray, tried: np.ndarray, bins: int
+) -> np.ndarray:
+    """Counts by class, tried feature and bin for one node. Its rows all read the same columns, which is quicker."""
+    counts = np.zeros((len(tried), 2 * bins))
+    for chunk in sweeps(len(rows)):
+        firsts = (marks[chunk] & 1).astype(np.min_scalar_type(2 * bins)) * bins
+        weights = (marks[chunk] >> 1).astype(float)
+        for of_slot, feature in zip(counts, tried.tolist()):
+            of_slot += np.bincount(columns[feature].take(rows[chunk]) + firsts, weights, 2 * bins)
+    return counts.reshape(-1, 2, bins).swapaxes(0, 1)
+
+
 def best_cuts(counts: np.ndarray, tried: np.ndarray) -> Cuts:
     """A gain is half the decrease in impurity times the node's rows. It is 0 where no cut helps."""
     negatives, positives = counts.cumsum(axis=3, dtype=float).reshape(2, len(tried), -1)

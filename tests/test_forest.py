@@ -6,7 +6,8 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
-from riskframe.learning.forest import Forest
+from riskframe.learning.forest import Forest, _Block
+from riskframe.learning.gini import class_histograms, node_histogram, root
 from riskframe.learning.quantiles import distinct_cuts
 from riskframe.plans.screening import rank_features
 from tests.other_cluster import continuous, forest_importances, on_two_cores
@@ -89,3 +90,19 @@ def test_rare_values_beside_a_very_common_one_can_be_cut_off(spark):
     flag, capped, even, constant = distinct_cuts(table, 20_000, bins=8)
     assert list(flag) == [0] and list(even) == list(range(2499, 19_999, 2500)) and not len(constant)
     assert capped.searchsorted(99) < capped.searchsorted(100) and len(capped) == 7
+
+
+def test_a_block_tests_each_cut_once_and_counts_like_a_walk_from_the_root():
+    random, rows = np.random.default_rng(0), 5003
+    columns, labels = random.integers(64, size=(3, rows), dtype=np.uint8), random.random(rows) < 0.3
+    block = _Block(0, columns, labels, random.choice([1, 1, 1, 2, 900], rows))
+    common, rare = columns[0] <= 60, (columns[0] > 60) & (columns[1] > 9)
+    for tree in range(3):
+        top, marks, tried = root(tree), block.marks(10, tree), np.array([2, 0])
+        assert (marks >> 1).max() > 900 and np.array_equal(marks & 1, labels)
+        members = block.members(marks, {top: (0, 60), top + 2: (1, 9)}, [top + 1, top + 6])
+        for own, wanted in zip(members, (common, rare), strict=True):
+            assert np.array_equal(own, np.flatnonzero(wanted & (marks > 1)))
+            expected = class_histograms(columns, own, marks[own], np.zeros_like(own), tried[None], 64)[:, 0]
+            assert np.array_equal(node_histogram(columns, own, marks[own], tried, 64), expected)
+    assert len(block._tests) == 2
