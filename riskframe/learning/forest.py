@@ -8,6 +8,7 @@ node are shuffled to one task, which finishes that *branch* and returns only its
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,7 @@ from riskframe.learning.gini import (
     class_histograms,
     left_child,
     node_histogram,
+    own_values,
     root,
     tried_features,
 )
@@ -39,11 +41,13 @@ from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.storage import materialize, scratch_scope
 
 Splits = Mapping[int, tuple[int, int]]
+NodeRows = tuple[int, np.ndarray]
 
 _MIN_BLOCK_ROWS = 4_000
 _MAX_BLOCK_ROWS = 500_000
 _MIN_BRANCHES = 4
 _MIN_BUNDLE_ROWS = 30_000
+_GROUP_ROWS = 65_536
 _TASK_VALUES = 200_000_000
 _KEPT_TEST_BITS = 2**28
 # A case is drawn as often as its 16-bit lot exceeds one of these bounds, which is Poisson with mean 1.
@@ -255,23 +259,82 @@ def _branch_gains(seed: int, bins: int, depth: int, bundle: pa.Table) -> pa.Tabl
     spare_libraries_from_collection()
     pieces = ([decompressed(array) for array in piece] for piece in bundle["arrays"].to_pylist())
     columns, marks, (starts, sizes) = (np.concatenate(arrays, axis=-1) for arrays in zip(*pieces))
-    nodes, places = np.unique(starts, return_inverse=True)
-    trees, rows, places = np.unique(nodes >> TREE_SHIFT), np.arange(len(marks)), places.repeat(sizes)
+    stretches = defaultdict(list)
+    for node, end, size in zip(starts.tolist(), sizes.cumsum().tolist(), sizes.tolist()):
+        stretches[node].append(np.arange(end - size, end))
+    members = [(node, np.concatenate(stretches.pop(node))) for node in sorted(stretches)]
+    trees = np.unique(starts >> TREE_SHIFT)
     gains = np.zeros((len(trees), len(columns)))
-    while len(nodes):
-        tried = tried_features(nodes, len(columns), seed)
-        cuts = best_cuts(class_histograms(columns, rows, marks, places, tried, bins), tried)
+    for nodes, cuts in _Branches(columns, marks, seed, bins, depth).cuts_below(members):
         np.add.at(gains, (trees.searchsorted(nodes >> TREE_SHIFT), cuts.features), cuts.gains)
-        below = children(nodes).ravel()
-        growing = cuts.mixed_sides().ravel() & (below % 2**TREE_SHIFT < 2**depth)
-        values = columns.take((cuts.features * columns.shape[1]).take(places) + rows)
-        sides = 2 * places + (values > cuts.thresholds.astype(np.uint8).take(places))
-        nodes, places = below[growing], np.where(growing, growing.cumsum() - 1, -1).take(sides)
-        if len(kept := np.flatnonzero(places >= 0)) < len(rows):
-            rows, marks, places = rows.take(kept), marks.take(kept), places.take(kept)
     return pa.table({"tree": trees, "bundle": [bundle["bundle"][0].as_py()] * len(trees), "gains": gains.tolist()})
 
 
+@dataclass(frozen=True)
+class _Branches:
+    """The binned rows of a bundle's branches, with their marks."""
+
+    columns: np.ndarray
+    marks: np.ndarray
+    seed: int
+    bins: int
+    depth: int
+
+    def cuts_below(self, members: list[NodeRows]) -> Iterator[tuple[np.ndarray, Cuts]]:
+        """All nodes from the given ones down, some at a time, with their cuts. ``members`` is used up.
+
+        Nodes are cut singly until they fit into groups, whose rows and counts stay in the processor's cache.
+        """
+        group, room = [], _GROUP_ROWS
+        while members:
+            node, rows = members.pop()
+            if 2 * len(rows) > _GROUP_ROWS:
+                cuts, sides = self._cut_singly(node, rows)
+                members += sides
+                yield np.array([node]), cuts
+                continue
+            if len(rows) > room:
+                yield from self._cut_by_level(group)
+                group, room = [], _GROUP_ROWS
+            group.append((node, rows))
+            room -= len(rows)
+        if group:
+            yield from self._cut_by_level(group)
+
+    def _cut_singly(self, node: int, rows: np.ndarray) -> tuple[Cuts, list[NodeRows]]:
+        tried = tried_features(np.array([node]), len(self.columns), self.seed)
+        cuts = best_cuts(node_histogram(self.columns, rows, self.marks.take(rows), tried[0], self.bins)[:, None], tried)
+        goes_right = self.columns[cuts.features[0]].take(rows) > int(cuts.thresholds[0])
+        sides = zip(*self._children(np.array([node]), cuts), (~goes_right, goes_right))
+        return cuts, [(child, rows.compress(side)) for child, growing, side in sides if growing]
+
+    def _cut_by_level(self, group: list[NodeRows]) -> Iterator[tuple[np.ndarray, Cuts]]:
+        """Rows that have reached a leaf count as not drawn, until there are enough of them to be worth taking out."""
+        nodes, members = zip(*group)
+        nodes, rows = np.array(nodes), np.concatenate(members)
+        columns, marks = self.columns.take(rows, axis=1), self.marks.take(rows)
+        rows, places = np.arange(len(rows)), np.arange(len(nodes)).repeat([*map(len, members)])
+        while True:
+            tried = tried_features(nodes, len(columns), self.seed)
+            cuts = best_cuts(class_histograms(columns, rows, marks, places, tried, self.bins), tried)
+            yield nodes, cuts
+            below, growing = self._children(nodes, cuts)
+            if not growing.any():
+                return
+            thresholds = cuts.thresholds.astype(np.uint8).take(places)
+            sides = places + places + (own_values(columns, rows, places, cuts.features) > thresholds)
+            nodes, places = below[growing], np.maximum(growing.cumsum() - 1, 0).take(sides)
+            marks *= growing.take(sides)
+            if 5 * np.count_nonzero(marks) < 4 * len(marks):
+                kept = np.flatnonzero(marks > 0)
+                rows, marks, places = rows.take(kept), marks.take(kept), places.take(kept)
+
+    def _children(self, nodes: np.ndarray, cuts: Cuts) -> tuple[np.ndarray, np.ndarray]:
+        """Both children of every node, and which of them are to be cut again."""
+        below = children(nodes).ravel()
+        return below, cuts.mixed_sides().ravel() & (below % 2**TREE_SHIFT < 2**self.depth)
+
+
 def _chosen_cuts(of_fit: Mapping[int, np.ndarray], width: int, seed: int, counts: pa.Table) -> pa.Table:
     fit = counts["fit"][0].as_py()
     total = sum(decompressed(payload.as_py()).astype(float) for payload in counts["counts"])
