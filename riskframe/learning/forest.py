@@ -60,7 +60,8 @@ class Forest:
 
     A feature is cut at the borders of at most ``bins`` equally full bins, whatever the size of the table. The counts of
     ``trees_per_fit`` trees are added up together. A node is small once it has at most ``branch_rows`` rows and a
-    quarter of the table. Neither setting has an effect on the trees.
+    quarter of the table; where cases are so alike that the whole table has no more different rows, the quarter is
+    enough. Neither setting has an effect on the trees.
     """
 
     trees: int = 250
@@ -82,9 +83,11 @@ class Forest:
         any cluster, and the same draws again for a block that is lost.
         """
         table = project(cases, {VECTOR: float_vector([quoted(name) for name in features])}, keep=[KEY, LABEL])
-        blocks = _binned_blocks(table, distinct_cuts(table, rows, self.bins), self.seed, self.trees).persist()
+        alike = _binned_rows(table, distinct_cuts(table, rows, self.bins))
+        different = alike.count()
+        blocks = _binned_blocks(alike, different, self.seed, self.trees).persist()
         try:
-            small = min(self.branch_rows, rows // _MIN_BRANCHES)
+            small = min(self.branch_rows if different > self.branch_rows else rows, rows // _MIN_BRANCHES)
             gains, splits, branches = self._cut_large_nodes(blocks, len(features), small)
             if branches:
                 gains += self._finish_branches(blocks, len(features), splits, branches, max(small, _MIN_BUNDLE_ROWS))
@@ -213,11 +216,14 @@ def _set_bits(bits: np.ndarray) -> np.ndarray:
     return filled.take(places >> 3) << 3 | places & 7
 
 
-def _binned_blocks(table: DataFrame, cuts: Sequence[np.ndarray], seed: int, trees: int) -> DataFrame:
-    """One block per partition. Each sends counts for all large nodes, so their number grows with the rows' root."""
+def _binned_rows(table: DataFrame, cuts: Sequence[np.ndarray]) -> DataFrame:
+    """A stored table with one row for all cases that have the same bins and label."""
     binned = table.select(LABEL, VECTOR).mapInArrow(partial(_with_bins, cuts), "bins binary, positive boolean")
-    alike = materialize(aggregate(binned, binned.columns, {"copies": "count(*)"}))
-    rows = alike.count()
+    return materialize(aggregate(binned, binned.columns, {"copies": "count(*)"}))
+
+
+def _binned_blocks(alike: DataFrame, rows: int, seed: int, trees: int) -> DataFrame:
+    """One block per partition. Each sends counts for all large nodes, so their number grows with the rows' root."""
     count = math.ceil(max(math.sqrt(rows / _MIN_BLOCK_ROWS), rows / _MAX_BLOCK_ROWS))
     placed = derive_columns(alike, {"block": f"int(pmod(xxhash64(bins), {count}))"})
     pack = partial(_packed, seed, trees)

@@ -19,3 +19,16 @@ def test_a_stored_block_does_not_draw_its_repeated_rows_again(rows, monkeypatch)
         draws = forest._DRAW_BOUNDS.searchsorted(random.integers(2**16, size=rows, dtype=np.uint16))
         draws[copies > 1] = random.poisson(copies[copies > 1])
         assert np.array_equal(block.marks(10, tree), 2 * draws + labels)
+
+
+def test_more_cases_of_the_same_few_kinds_need_no_further_passes(spark, monkeypatch):
+    cases = spark.range(16_000).selectExpr("id AS case_id", "int(id % 101 < id % 16 * 5 + 5) AS target", "id % 16 AS a")
+    per_group, grouped_by = forest._per_group, []
+
+    def note_grouping(rows, number, *others):
+        grouped_by.append(number)
+        return per_group(rows, number, *others)
+
+    monkeypatch.setattr(forest, "_per_group", note_grouping)
+    assert forest.Forest(trees=1, branch_rows=100).importance(cases, ["a"], 16_000) == [1]
+    assert grouped_by.count("fit") <= 3
