@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gc
 import math
+from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice
@@ -58,6 +59,7 @@ class SetSize(NamedTuple):
     rows: int
     positives: int
     blocks: int
+    tasks: int
 
 
 class Blocks:
@@ -74,9 +76,10 @@ class Blocks:
         self._spark, self._folder, self._blocks = packed.sparkSession, None, None
         self._outdated: list[RDD] = []
         self._store(packed.rdd.map(_from_row), StorageLevel.DISK_ONLY)
+        counted = self._blocks.mapPartitions(_sizes).reduceByKeyLocally(add)
         self.sizes = {
-            number: SetSize(int(rows), int(positives), int(blocks))
-            for number, (rows, positives, blocks) in self._blocks.flatMap(_sizes).reduceByKeyLocally(add).items()
+            number: SetSize(int(rows), int(positives), int(blocks), int(tasks))
+            for number, (rows, positives, blocks, tasks) in counted.items()
             if min(positives, rows - positives) >= min_class_rows
         }
 
@@ -89,7 +92,7 @@ class Blocks:
         needed, finish = {number: self.sizes[number].blocks for number in sets}, finish or _unchanged
         tasks, cores = self._blocks.getNumPartitions(), self._spark.sparkContext.defaultParallelism
         sums = self._blocks.mapPartitionsWithIndex(partial(_measure_blocks, needed, measure, finish))
-        senders = [min(blocks, tasks) for blocks in needed.values() if blocks > 1]
+        senders = [self.sizes[number].tasks for number in needed if self.sizes[number].tasks > 1]
         lanes = 1 if sum(senders) <= FAN_IN else tasks if max(senders) > FAN_IN else FAN_IN
         while lanes > 1:
             lanes = math.ceil(lanes / FAN_IN)
@@ -203,8 +206,13 @@ def _from_row(row: Row) -> Block:
     return [content.asDict() for content in row.contents], [*map(from_bytes, row.arrays)]
 
 
-def _sizes(block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    return ((content[SET], np.array([content["rows"], content["positives"], 1])) for content in block[0])
+def _sizes(blocks: Iterable[Block]) -> Iterable[tuple[int, np.ndarray]]:
+    """One task's part in the ``SetSize`` of each set that it holds."""
+    sizes = defaultdict(lambda: np.array(SetSize(rows=0, positives=0, blocks=0, tasks=1)))
+    for contents, _ in blocks:
+        for content in contents:
+            sizes[content[SET]] += content["rows"], content["positives"], 1, 0
+    return sizes.items()
 
 
 def _shares(sets: Container[int], blocks: Iterable[Block]) -> Iterator[tuple[dict, list[np.ndarray]]]:
