@@ -15,14 +15,14 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import islice
 from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 
 from riskframe.columns import KEY, LABEL, VECTOR
 from riskframe.learning.arrays import (
@@ -34,7 +34,7 @@ from riskframe.learning.arrays import (
     pattern_places,
     to_bytes,
 )
-from riskframe.operators.tables import aggregate, derive_columns
+from riskframe.operators.tables import aggregate, derive_columns, project
 from riskframe.storage import Location, ScratchFolder, subpath
 
 Measure = Callable[..., np.ndarray]
@@ -50,7 +50,9 @@ _MAX_BLOCK_ROWS = 200_000
 _MAX_TASK_ROWS = 2_000_000
 # Whatever its size, a block causes about as much work as this many further rows.
 _BLOCK_COST_ROWS = 5_000
-_ARROW_BATCHES_PER_BLOCK = 2
+_MIN_SHARED_BLOCK_ROWS = 20_000
+_MAX_SHARED_BLOCK_ROWS = 65_000
+_SETS_PER_PAGE = 1024
 _LIBRARY_OBJECTS = 10_000
 _BLOCKS = f"contents array<struct<{SET} long, rows long, positives long, used array<long>>>, arrays array<binary>"
 
@@ -76,7 +78,7 @@ class Blocks:
         self._spark, self._folder, self._blocks = packed.sparkSession, None, None
         self._outdated: list[RDD] = []
         self._store(packed.rdd.map(_from_row), StorageLevel.DISK_ONLY)
-        counted = self._blocks.mapPartitions(_sizes).reduceByKeyLocally(add)
+        counted = self._blocks.mapPartitions(_sizes).reduceByKey(add, 1, int).collectAsMap()
         self.sizes = {
             number: SetSize(int(rows), int(positives), int(blocks), int(tasks))
             for number, (rows, positives, blocks, tasks) in counted.items()
@@ -158,11 +160,31 @@ def pack_by_set(rows: DataFrame, set_rows: Sequence[int]) -> DataFrame:
 
 
 def pack_overlapping(members: DataFrame, cases: DataFrame, used: Sequence[int | str]) -> DataFrame:
-    """Pack each case with one bit per set. ``members`` pairs cases with sets; set ``i`` has pattern ``used[i]``."""
-    words = [f"bit_or(IF({SET} DIV 64 = {word}, shiftleft(1L, {SET}), 0))" for word in range(math.ceil(len(used) / 64))]
-    marked = cases.join(aggregate(members, [KEY], {"member_of": f"array({', '.join(words)})"}), KEY)
-    pack = partial(_blocks_of_overlapping_sets, [pattern_places(pattern) for pattern in used])
-    return marked.select(LABEL, VECTOR, "member_of").mapInArrow(pack, _BLOCKS)
+    """Pack each case with one bit per set. ``members`` pairs cases with sets; set ``i`` has pattern ``used[i]``.
+
+    The bits travel apart from the features, in pages of consecutive sets, and a page without any is not sent. Every
+    task sends sums for all sets in each pass, so there are no more tasks than the cores and the rows call for.
+    """
+    cores, rows = cases.sparkSession.sparkContext.defaultParallelism, max(cases.count(), 1)
+    tasks = min(math.ceil(rows / _MIN_SHARED_BLOCK_ROWS), cores * math.ceil(rows / cores / _MAX_TASK_ROWS))
+    count = tasks * math.ceil(rows / tasks / _MAX_SHARED_BLOCK_ROWS)
+
+    def by_block(side: DataFrame, key: str) -> GroupedData:
+        places = {"_task": f"int(pmod(xxhash64({key}), {tasks}))", "_block": f"pmod(xxhash64({key}), {count})"}
+        return derive_columns(side, places).repartitionById(tasks, "_task").groupBy(*places)
+
+    width = math.ceil(min(len(used), _SETS_PER_PAGE) / 64)
+    words = [f"bit_or(IF(_word = {word}, _bit, 0))" for word in range(width)]
+    bit = {
+        "member": KEY,
+        "page": f"{SET} DIV {_SETS_PER_PAGE}",
+        "_word": f"{SET} % {_SETS_PER_PAGE} DIV 64",
+        "_bit": f"shiftleft(1L, {SET})",
+    }
+    pages = aggregate(project(members, bit), ["member", "page"], {"member_of": f"array({', '.join(words)})"})
+    pack = partial(_block_of_overlapping_sets, [pattern_places(pattern) for pattern in used])
+    together = by_block(cases.select(KEY, LABEL, VECTOR), KEY).cogroup(by_block(pages, "member"))
+    return together.applyInArrow(lambda own_cases, own_pages: pack(own_cases, own_pages), _BLOCKS)
 
 
 def spare_libraries_from_collection() -> None:
@@ -189,17 +211,36 @@ def _block_of_one_set(rows: pa.Table) -> pa.Table:
     return pa.table(_block([_content(rows[SET][0].as_py(), labels)], [matrix, labels]))
 
 
-def _blocks_of_overlapping_sets(used: list[list[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while group := list(islice(batches, _ARROW_BATCHES_PER_BLOCK)):
-        cases = pa.Table.from_batches(group)
-        labels = cases[LABEL].to_numpy().astype(np.uint8)
-        words = cases["member_of"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1).T.copy()
-        contents = [_content(number, labels[_members(words, number)], places) for number, places in enumerate(used)]
-        yield _block([content for content in contents if content["rows"]], [feature_matrix(cases), labels, words])
+def _block_of_overlapping_sets(used: list[list[int]], cases: pa.Table, pages: pa.Table) -> pa.Table:
+    """Features, labels, the compressed bits of one set after the other, and where each set's bits start."""
+    if not (cases.num_rows and pages.num_rows):
+        return pa.table(_block([], [np.zeros(0)])).slice(0, 0)
+    cases = cases.sort_by(KEY)
+    labels, contents, bits = cases[LABEL].to_numpy().astype(np.uint8), [], [b""] * len(used)
+    for number, is_member in _memberships(cases[KEY], pages):
+        contents.append(_content(number, labels.compress(is_member), used[number]))
+        bits[number] = compressed(np.packbits(is_member))
+    lined_up = np.frombuffer(b"".join(bits), np.uint8), np.cumsum([0, *map(len, bits)])
+    return pa.table(_block(contents, [feature_matrix(cases), labels, *lined_up]))
+
+
+def _memberships(keys: pa.ChunkedArray, pages: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each set that has some of the cases, and which of them it has."""
+    for page in sorted(pages["page"].unique().to_pylist()):
+        own = pages.filter(pc.equal(pages["page"], page))
+        words = own["member_of"].combine_chunks().flatten().to_numpy().reshape(own.num_rows, -1)
+        lines = pc.index_in(keys, value_set=own["member"], skip_nulls=True).fill_null(own.num_rows).to_numpy()
+        for word, of_members in enumerate(words.T):
+            of_cases = np.append(of_members, 0).take(lines).astype("<i8", copy=False)
+            octets = of_cases.view(np.uint8).reshape(-1, 8).T.copy()
+            for bit in range(64):
+                if (is_member := octets[bit // 8] & 1 << bit % 8 > 0).any():
+                    yield page * _SETS_PER_PAGE + word * 64 + bit, is_member
 
 
-def _members(words: np.ndarray, number: int) -> np.ndarray:
-    return np.flatnonzero(words[number // 64] >> number % 64 & 1)
+def _members(bits: np.ndarray, starts: np.ndarray, number: int) -> np.ndarray:
+    own = decompressed(bits[starts[number] : starts[number + 1]].tobytes())
+    return np.flatnonzero(np.unpackbits(own).view(bool))
 
 
 def _from_row(row: Row) -> Block:
@@ -222,8 +263,8 @@ def _shares(sets: Container[int], blocks: Iterable[Block]) -> Iterator[tuple[dic
             if content["used"] is None:
                 yield content, arrays
             else:
-                matrix, labels, words = arrays
-                own = _members(words, content[SET])
+                matrix, labels, bits, starts = arrays
+                own = _members(bits, starts, content[SET])
                 yield content | {"used": None}, [matrix.take(own, axis=0).take(content["used"], axis=1), labels[own]]
 
 

@@ -6,9 +6,10 @@ about ten passes. Each block of rows contributes its loss, gradient and Hessian.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ class Logistic:
     def fit(self, sets: TrainingSets) -> DataFrame:
         return Fitter(
             "intercept double, coefficients array<double>, objective double",
-            partial(_fit_across_tasks, self.c),
+            partial(_fit_across_tasks, self.c, self.sets_per_wave),
             self.sets_per_wave,
             shares_cases=True,
             in_one_task=partial(_fit_in_one_task, self.c),
@@ -125,12 +126,16 @@ def _fit_in_one_task(c: float, matrix: np.ndarray, labels: np.ndarray) -> tuple:
     return search.model()
 
 
-def _fit_across_tasks(c: float, blocks: Blocks) -> list[tuple[int, tuple]]:
-    searches = {number: _NewtonSearch(c) for number in blocks.sizes}
-    while trials := {number: search.trial for number, search in searches.items() if not search.done}:
+def _fit_across_tasks(c: float, together: int, blocks: Blocks) -> Iterator[tuple[int, tuple]]:
+    """A pass serves at most ``together`` sets, which bounds the sums collected. A finished set makes room at once."""
+    waiting = ((number, _NewtonSearch(c)) for number in blocks.sizes)
+    searches = dict(islice(waiting, together))
+    while trials := {number: search.trial for number, search in searches.items()}:
         for number, terms in blocks.total(trials, partial(_block_terms, trials)).items():
             searches[number].advance(terms)
-    return [(number, search.model()) for number, search in searches.items()]
+            if searches[number].done:
+                yield number, searches.pop(number).model()
+        searches.update(islice(waiting, together - len(searches)))
 
 
 def _block_terms(trials: dict, number: int, matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
+from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
@@ -35,8 +36,9 @@ from riskframe.storage import LARGE_ROWS, ScratchFolder
 SET_ROWS = "set_rows"
 TASK_ROWS = 500_000
 WAVE_ROWS_PER_CORE = 20_000_000
+# Up to this size, a copy of an overlapping set costs little more than the sums that all tasks would send for it.
 ALWAYS_COPIED_ROWS = 25_000
-_THIN_SET_FACTOR = 32
+_SETS_SHARING_BLOCKS = 16_384
 _MODELS_PER_WRITE = 128
 
 
@@ -109,28 +111,34 @@ class Fitter:
     task_rows: int = 0
 
     def fit(self, sets: TrainingSets) -> DataFrame:
-        """Sets go in waves, so that only one wave's rows are ever stored and only its models collected."""
+        """Sets go in waves, so that only one wave's rows are ever stored and only its models collected.
+
+        A wave of overlapping sets moves the whole table however few they are, so such waves are far longer.
+        """
         spark, rows, sizes = sets.rows.sparkSession, sets.examples(), sets.sizes.select(*sets.keys, SET_ROWS)
         cores, schema = spark.sparkContext.defaultParallelism, self._model_schema(sets)
         keep, models = partial(ScratchFolder(spark).hold, **LARGE_ROWS), small_table(spark, [], schema)
-        task_rows = self.task_rows
+        task_rows, sets_per_wave = self.task_rows, self.sets_per_wave
+        if self._shares_blocks(sets):
+            task_rows, sets_per_wave = min(task_rows, ALWAYS_COPIED_ROWS), max(sets_per_wave, _SETS_SHARING_BLOCKS)
         if self.in_one_task:
             largest = _largest(sizes, cores)
-            if largest and self.shares_cases and sets.cases is not None:
-                task_rows = min(task_rows, _worth_copying(largest[0][SET_ROWS]))
             if all(size[SET_ROWS] <= task_rows for size in largest):
                 return keep(self._fit_small(sets, rows, largest))
             small = sizes.where(f"{SET_ROWS} <= {task_rows}")
             if largest := _largest(small, cores):
                 models = keep(self._fit_small(sets, join_lookup(rows, small.drop(SET_ROWS), sets.keys), largest))
 
-        waves = _waves(sizes.where(f"{SET_ROWS} > {task_rows}"), self.sets_per_wave)
+        waves = _waves(sizes.where(f"{SET_ROWS} > {task_rows}"), sets_per_wave)
         for wave in waves if self.shares_cases else _within_budget(waves, WAVE_ROWS_PER_CORE * cores):
             fitted = self._fit_wave(sets, rows, wave)
             while portion := list(islice(fitted, _MODELS_PER_WRITE)):
                 models = keep(small_table(spark, portion, schema))
         return models
 
+    def _shares_blocks(self, sets: TrainingSets) -> bool:
+        return self.shares_cases and sets.cases is not None
+
     def _fit_small(self, sets: TrainingSets, rows: DataFrame, largest: list[Row]) -> DataFrame:
         """The largest sets get a task each and start first; the others are spread over the same tasks by hash."""
         keys, least, fit, tasks = list(sets.keys), sets.min_class_rows, self.in_one_task, max(len(largest), 1)
@@ -150,9 +158,12 @@ class Fitter:
         return placed.repartitionById(tasks, "_task").groupBy(*keys, "_task").applyInArrow(fit_group, schema)
 
     def _fit_wave(self, sets: TrainingSets, rows: DataFrame, members: list[Row]) -> Iterator[tuple]:
+        if self._shares_blocks(sets):
+            # Thin sets then share their pages, which most cases do not need.
+            members = sorted(members, key=itemgetter(SET_ROWS), reverse=True)
         in_wave = rows.where(F.col(sets.keys[0]).isin({member[0] for member in members}))
         numbered = in_wave.join(_numbered(sets, members, SET), list(sets.keys)).drop(*sets.keys)
-        if self.shares_cases and sets.cases is not None:
+        if self._shares_blocks(sets):
             packed = pack_overlapping(numbered, sets.cases, [member[PATTERN] for member in members])
         else:
             packed = pack_by_set(numbered, [member[SET_ROWS] for member in members])
@@ -164,15 +175,6 @@ class Fitter:
         return _keys_and(sets, f"fit_rows bigint, fit_positives bigint, {self.parameters}")
 
 
-def _worth_copying(largest_set: int) -> int:
-    """Up to how many rows an overlapping set gets its own copy of its cases.
-
-    Copies of all sets would shuffle the table many times over. Shared blocks suit all but the sets that are so thin
-    that each block would hold only a few of their rows.
-    """
-    return max(ALWAYS_COPIED_ROWS, largest_set // _THIN_SET_FACTOR)
-
-
 def _largest(sizes: DataFrame, count: int) -> list[Row]:
     return sizes.orderBy(F.desc(SET_ROWS)).limit(count).collect()
 
